@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import MONEY_TOTAL, money_sum, or_zero
+from perilbook.functions.amounts import money_sum, or_zero
 from perilbook.functions.dates import (
     day_of,
     midnight,
@@ -146,20 +146,21 @@ def premium_development_triangle(spark: SparkSession, book: Book) -> DataFrame:
     )
     lag = F.greatest((month_distance("origin_quarter", "quarter") / 3).cast("int"), F.lit(0))
     by_lag = Window.partitionBy("origin_quarter").orderBy("lag")
-    cells = (
+    booked = F.col("quarter_lag") == F.col("lag")
+    premium = or_zero(F.when(booked, F.col("premium")))
+    return (
         quarterly.join(origins, "policy_key")
         .groupBy("origin_quarter", lag.alias("lag"))
         .agg(F.sum("entries").alias("entries"), money_sum("premium").alias("premium"))
-        .withColumn("cumulative_premium", F.sum("premium").over(by_lag).cast(MONEY_TOTAL))
-        .withColumn("gap_end", F.coalesce(F.lead("lag").over(by_lag) - 1, "lag"))
-    )
-    booked = F.col("quarter_lag") == F.col("lag")
-    return cells.withColumn("quarter_lag", F.explode(F.sequence("lag", "gap_end"))).select(
-        "origin_quarter",
-        "quarter_lag",
-        or_zero(F.when(booked, F.col("entries"))).alias("entries"),
-        or_zero(F.when(booked, F.col("premium"))).alias("premium"),
-        "cumulative_premium",
+        .withColumn("gap_start", F.lag("lag", default=-1).over(by_lag) + 1)
+        .withColumn("quarter_lag", F.explode(F.sequence("gap_start", "lag")))
+        .select(
+            "origin_quarter",
+            "quarter_lag",
+            or_zero(F.when(booked, F.col("entries"))).alias("entries"),
+            premium.alias("premium"),
+            F.sum(premium).over(by_lag.orderBy("quarter_lag")).alias("cumulative_premium"),
+        )
     )
 
 

@@ -85,6 +85,11 @@ def covered_deductibles(spark: SparkSession, book: Book) -> DataFrame:
     )
 
 
+def flood_eligible_policies(spark: SparkSession, book: Book) -> DataFrame:
+    """The policies whose locations may show a flood limit."""
+    return coverage.flood_eligible_policies(load_sources(spark, book))
+
+
 def default_flags(spark: SparkSession, book: Book) -> DataFrame:
     """Every policy number's Terrorism and TRIA flags as printed, 'N' where no limit answers."""
     src = load_sources(spark, book)

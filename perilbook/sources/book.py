@@ -32,10 +32,14 @@ class Sources:
     Besides the sixteen ``RELATIONS`` it offers ``insured_names``, each name with its policy id,
     and ``ledger_arrivals``, the ledger with the time at which each row reached the warehouse.
     A relation is opened and checked on first use, so a job needs only the tables that it reads.
+    ``paths`` says where each table lies, if the book is a folder of extracts.
     """
 
-    def __init__(self, open_relation: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_relation: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None
+    ):
         self._open_relation = cache(open_relation)
+        self.paths = paths or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in RELATIONS and name not in _VIEWS:
@@ -52,36 +56,39 @@ class Sources:
 Book = str | PathLike | Sources
 
 
-def table_path(folder: str | PathLike, table: str) -> str:
-    """Where an extract lies: a Parquet file, or a folder of them, named after its table."""
-    return child_path(folder, f"{table}.parquet")
-
-
-def read_table(spark: SparkSession, folder: str | PathLike, table: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Open one extract and check it against its declared schema."""
-    path = table_path(folder, table)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise SourceError(f"table {table} is missing: no Parquet data at {path}") from error
+    stored = _parquet_files(spark, path, table)
+    if stored is None:
+        raise SourceError(f"table {table} is missing: {path} holds no Parquet file")
     return conform(stored, table, TABLES[table])
 
 
+def check_arrivals(spark: SparkSession, path: str, table: str) -> None:
+    """Check the schema of a stream's landing folder, which must exist but may still be empty."""
+    arrived = _parquet_files(spark, path, table)
+    if arrived is not None:
+        conform(arrived, table, TABLES[table])
+
+
 def load_sources(
     spark: SparkSession, book: Book, finance_dir: str | PathLike | None = None
 ) -> Sources:
-    """Open a folder of extracts. The ledger and finance's book may lie in ``finance_dir``."""
+    """Open a folder that holds each table as ``<table>.parquet``, a file or a folder of files.
+
+    The ledger and finance's book may lie apart, in ``finance_dir``.
+    """
     if isinstance(book, Sources):
         if finance_dir is not None:
             raise ValueError("finance_dir applies to a folder of extracts, not to open Sources")
         return book
 
+    folders = dict.fromkeys(TABLES, book) | dict.fromkeys(FINANCE_TABLES, finance_dir or book)
+    paths = {table: child_path(folder, f"{table}.parquet") for table, folder in folders.items()}
+
     @cache
     def open_table(table: str) -> DataFrame:
-        in_finance = finance_dir is not None and table in FINANCE_TABLES
-        return read_table(spark, finance_dir if in_finance else book, table)
+        return read_table(spark, paths[table], table)
 
     def open_relation(name: str) -> DataFrame:
         table, columns = RELATIONS.get(name) or _VIEWS[name]
@@ -91,7 +98,7 @@ def load_sources(
         rows = rows.selectExpr(*columns)
         return rows.distinct() if name == "policy_insured" else rows
 
-    return Sources(open_relation)
+    return Sources(open_relation, paths)
 
 
 def sources_from_relations(relations: Mapping[str, DataFrame]) -> Sources:
@@ -115,3 +122,14 @@ def sources_from_relations(relations: Mapping[str, DataFrame]) -> Sources:
         return checked(name)
 
     return Sources(open_relation)
+
+
+def _parquet_files(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise SourceError(f"table {table} is missing: there is no {path}") from error
+        raise

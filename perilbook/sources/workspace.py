@@ -4,7 +4,7 @@ import tempfile
 from os import PathLike, fspath
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,10 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, also counting the rows as they are written."""
+def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, also counting the rows (or those ``where`` holds) as they are written."""
     written = Observation()
-    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    rows = F.count("*") if where is None else F.count_if(where)
+    stored = materialize(df.observe(written, rows.alias("rows")))
     return stored, written.get["rows"]
 
 
