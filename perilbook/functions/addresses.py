@@ -32,8 +32,10 @@ _NUMBERED_STREET = r"(?:^|\|)\s*(\d[^|]*\s\p{L}[^|]*)"
 
 def standard_words(text: str | Column) -> Column:
     """Lower-case words without accents or punctuation, one space apart."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    return F.coalesce(F.translate(F.trim(words), _ACCENTED, _PLAIN), F.lit(""))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    is_ascii = F.octet_length(lower) == F.length(lower)
+    plain = F.when(is_ascii, lower).otherwise(F.translate(lower, _ACCENTED, _PLAIN))
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 
 
 def standard_street(street: str) -> Column:

@@ -1,5 +1,7 @@
 """Exact decimal arithmetic on money, and reading amounts that were typed as text."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ WHOLE = "decimal(18,0)"
 WHOLE_TOTAL = "decimal(38,0)"
 PERCENT = "decimal(19,6)"
 
+# The widest money that can be added or subtracted: at full width Spark gives up a decimal place.
+MONEY_OPERAND = "decimal(37,4)"
+
+# The smallest amount of money.
+UNIT = Decimal("0.0001")
+
 # An optional sign and ASCII digits with at most one point, with spaces allowed around them.
 PLAIN_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
@@ -45,9 +53,8 @@ def or_zero(number: ColumnOrName) -> Column:
 
 
 def money_difference(total: ColumnOrName, less: ColumnOrName) -> Column:
-    """Subtract two totals. At full width Spark would give up a decimal place for the carry."""
-    narrower = "decimal(37,4)"
-    return as_column(total).cast(narrower) - as_column(less).cast(narrower)
+    """Subtract two totals exactly; null if either is."""
+    return as_column(total).cast(MONEY_OPERAND) - as_column(less).cast(MONEY_OPERAND)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

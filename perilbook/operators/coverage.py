@@ -17,7 +17,7 @@ from perilbook.operators.policies import (
     policy_parties,
 )
 from perilbook.rules import COVER_NAMES, DEDUCTIBLE_LABELS, FLOOD, POLICY_LIMIT, TERRORISM, TRIA
-from perilbook.sources import Sources
+from perilbook.sources import Sources, shared_view
 
 PART_ID = "policy_coverage_part_id"
 
@@ -25,6 +25,7 @@ PART_ID = "policy_coverage_part_id"
 FLAG_COLUMNS = {"include_terror": TERRORISM, "include_tria": TRIA}
 
 
+@shared_view
 def labelled_limits(src: Sources) -> DataFrame:
     """Every limit with its folded ``definition`` and ``is_defined``.
 
@@ -110,12 +111,15 @@ def quota_limits(src: Sources) -> DataFrame:
     return _with_policy_key(worded.join(src.policy_coverage_part, PART_ID), src)
 
 
+def share() -> Column:
+    """The percentage that the insurer takes of a limit; 0 if it states no full quota."""
+    no_quota = or_zero("full_quota_amount") == 0
+    return F.when(no_quota, 0).otherwise(percentage("amount", "full_quota_amount"))
+
+
 def quota_share(limits: DataFrame) -> DataFrame:
-    """The distinct percentages that the insurer takes of a number's limits; 0 without a quota."""
-    share = F.when(or_zero("full_quota_amount") == 0, 0).otherwise(
-        percentage("amount", "full_quota_amount")
-    )
-    return limits.select("policy_key", share.alias("part_of_limit")).distinct()
+    """The distinct shares under each policy number."""
+    return limits.select("policy_key", share().alias("part_of_limit")).distinct()
 
 
 def is_covered() -> Column:
@@ -146,19 +150,22 @@ def flag_combinations(src: Sources) -> DataFrame:
     return flags
 
 
-def flood_eligible_policies(src: Sources) -> DataFrame:
-    """The ids of the policies that are in finance's book and have a defined limit."""
-    parts = limited_parts(src).where("has_defined_limit").join(src.policy_coverage_part, PART_ID)
-    limited = numbered_policies(src).join(
-        parts.select("policy_id").distinct(), "policy_id", "left_semi"
-    )
-    return skew_join(limited, book_numbers(src), "policy_key", "left_semi").select("policy_id")
+def with_flood_eligibility(policies: DataFrame, src: Sources) -> DataFrame:
+    """Add ``flood_eligible``: the policy is in finance's book and has a defined limit.
 
+    Only then does the report show the flood limits of its locations.
+    """
+    limited = policy_limits(src).groupBy("policy_id").agg(F.lit(True).alias("_limited"))
+    listed = book_numbers(src).withColumn("_listed", F.lit(True))
+    marked = skew_join(policies.join(limited, "policy_id", "left"), listed, "policy_key", "left")
+    eligible = F.col("_limited").isNotNull() & F.col("_listed").isNotNull()
+    return marked.withColumn("flood_eligible", eligible).drop("_limited", "_listed")
 
-def with_flood_eligibility(policies: DataFrame, src: Sources) -> DataFrame:
-    """Add ``flood_eligible``: whether the report shows the flood limits of a policy's locations."""
-    eligible = flood_eligible_policies(src).withColumn("flood_eligible", F.lit(True))
-    return policies.join(eligible, "policy_id", "left").fillna({"flood_eligible": False})
+
+def flood_eligible_policies(src: Sources) -> DataFrame:
+    """The ids of the policies that are eligible for flood limits."""
+    policies = with_flood_eligibility(numbered_policies(src), src)
+    return policies.where("flood_eligible").select("policy_id")
 
 
 def flood_limit_total(src: Sources) -> DataFrame:

@@ -6,11 +6,10 @@ the ledger sends one row per task, not one per entry.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import MONEY, MONEY_TOTAL, money_difference, money_sum
-from perilbook.functions.dates import next_cutoff
+from perilbook.functions.amounts import MONEY, money_sum
 from perilbook.functions.text import fold, is_label
 from perilbook.operators.filters import booked_ledger
 from perilbook.rules import DEDUCTION, PREMIUM
@@ -45,30 +44,3 @@ def gross_premiums(ledger: DataFrame, asof: date | None = None) -> DataFrame:
     entries = keyed_entries(booked_ledger(ledger, asof, types=[PREMIUM]))
     numbers = entries.where(F.col("amt").isNotNull()).groupBy("policy_key")
     return numbers.agg(money_sum("amt").alias("gross_premium"))
-
-
-def premium_balances(ledger: DataFrame, opening: date | None = None) -> DataFrame:
-    """Each number's premium movement and running balances at the monthly cutoffs it has entries in.
-
-    Entries booked before ``opening`` are brought forward into that cutoff. The window runs over
-    monthly totals, so the calendar bounds its size however many entries a number has.
-    """
-    cutoff = next_cutoff("d_book")
-    if opening is not None:
-        cutoff = F.greatest(cutoff, F.lit(opening))
-    monthly = (
-        keyed_entries(ledger)
-        .where(F.col("d_book").isNotNull())
-        .groupBy("policy_key", cutoff.alias("cutoff"))
-        .agg(F.sum(amount_of(PREMIUM)).alias("gross"), F.sum(amount_of(DEDUCTION)).alias("less"))
-    )
-    to_date = Window.partitionBy("policy_key").orderBy("cutoff")
-    gross, deducted = F.sum("gross").over(to_date), F.sum("less").over(to_date)
-    running = monthly.withColumns({"gross_to_date": gross, "less_to_date": deducted})
-    return running.select(
-        "policy_key",
-        "cutoff",
-        F.col("gross").cast(MONEY_TOTAL).alias("premium_movement"),
-        F.col("gross_to_date").cast(MONEY_TOTAL).alias("gross_balance"),
-        money_difference("gross_to_date", "less_to_date").alias("net_balance"),
-    )

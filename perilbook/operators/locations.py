@@ -1,23 +1,18 @@
 """Insured locations with their addresses and buildings."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold, squeeze
-from perilbook.operators.columns import (
-    clip_text,
-    construction_type,
-    occupancy_type,
-    personal_terror,
-    street_line,
-)
+from perilbook.operators.columns import clip_text, construction_type, occupancy_type, street_line
 from perilbook.operators.filters import active_locations, in_force
 from perilbook.operators.joins import pad_missing, skew_join, union_all
 from perilbook.operators.policies import policy_terms
-from perilbook.rules import DEFAULT_RULES, EARLIEST_YEAR_BUILT, Rules
-from perilbook.sources import Sources
+from perilbook.rules import EARLIEST_YEAR_BUILT
+from perilbook.sources import Sources, shared_view
 
 ADDRESS_COLUMNS = ("street", "city", "state", "postal_code", "country_code")
 BUILDING_COLUMNS = (
@@ -29,6 +24,7 @@ BUILDING_COLUMNS = (
 )
 
 
+@shared_view
 def all_locations(src: Sources) -> DataFrame:
     """Every location, keyed by ``location_id``, whether or not its policy exists."""
     return src.policy_risk_location.withColumnsRenamed(
@@ -120,33 +116,29 @@ def printed_buildings(src: Sources, occupancy_width: int | None = None) -> DataF
     return distinct_locations(renamed, *BUILDING_COLUMNS)
 
 
-def location_spine(policies: DataFrame, src: Sources, *details: DataFrame) -> DataFrame:
+def location_spine(
+    policies: DataFrame, src: Sources, details: Sequence[DataFrame], measures: DataFrame | None = None
+) -> DataFrame:
     """Each policy's locations with every combination of their ``details``, such as addresses.
 
-    A location that lacks a detail has nulls there. A policy without any location leaves one row
-    that holds only its number.
+    ``measures`` has at most one row per location and is attached before the details multiply them.
+    A location that lacks either has nulls there. A number whose policy has no location at all
+    leaves one row that holds nothing else.
     """
     locations = all_locations(src)
     spine = locations_of(policies, src)
+    if measures is not None:
+        spine = spine.join(measures, "location_id", "left")
     for detail in details:
         spine = skew_join(spine, pad_missing(detail, locations, "location_id"), "location_id")
     bare = policies.join(locations.select("policy_id").distinct(), "policy_id", "left_anti")
     return union_all([spine, bare.select("policy_number", "policy_key").distinct()])
 
 
-def location_schedule(
-    policies: DataFrame,
-    src: Sources,
-    asof: date,
-    rules: Rules = DEFAULT_RULES,
-    occupancy_width: int | None = None,
-) -> DataFrame:
-    """The distinct printed rows of the locations that remain on the policies on ``asof``.
+def printed_details(src: Sources, occupancy_width: int | None = None) -> list[DataFrame]:
+    """The details for a spine of distinct printed rows.
 
-    Repeats are removed from addresses and buildings before the two are combined, so copies never
+    Repeats are removed from buildings and addresses before the two are combined, so copies never
     multiply and the wide result needs no further deduplication.
     """
-    spine = location_spine(
-        policies, src, printed_buildings(src, occupancy_width), printed_addresses(src)
-    )
-    return personal_terror(active_locations(spine, asof), rules.personal_terror_prefixes)
+    return [printed_buildings(src, occupancy_width), printed_addresses(src)]

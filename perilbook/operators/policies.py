@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from perilbook.functions.text import fold
 from perilbook.operators.columns import term_dates, underwriter_name
 from perilbook.operators.joins import broadcast_if_small
-from perilbook.sources import Sources
+from perilbook.sources import Sources, shared_view
 
 
+@shared_view
 def policy_terms(src: Sources) -> DataFrame:
     """Every policy, with its ``policy_key`` and its term as dates."""
     return term_dates(src.policy).withColumn("policy_key", fold("policy_number"))
 
 
+@shared_view
 def numbered_policies(src: Sources) -> DataFrame:
     """The policies that have a number, and so can be matched to the ledger."""
     return policy_terms(src).where(F.col("policy_number").isNotNull())

@@ -12,12 +12,13 @@ from perilbook.operators.columns import (
     contents_fallback,
     default_flags,
     net_premium,
+    personal_terror,
     whole_amounts,
 )
-from perilbook.operators.filters import booked_ledger, exclude_products, in_force
+from perilbook.operators.filters import active_locations, booked_ledger, exclude_products, in_force
 from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import premium_totals
-from perilbook.operators.locations import location_schedule
+from perilbook.operators.locations import location_spine, printed_details
 from perilbook.operators.policies import numbered_policies, with_product
 from perilbook.operators.properties import AMOUNT_COLUMNS, amount_texts
 from perilbook.rules import DEFAULT_RULES, Rules
@@ -84,55 +85,62 @@ def cover_blocks(src: Sources) -> list[DataFrame]:
     ]
 
 
+def listed_policies(reportable: DataFrame, src: Sources) -> DataFrame:
+    """The policies whose locations the report lists, with their ``flood_eligible`` flag.
+
+    Those of an expired policy are listed too if a reportable policy shares its number.
+    """
+    policies = coverage.with_flood_eligibility(numbered_policies(src), src)
+    numbers = reportable.select("policy_key").distinct()
+    return skew_join(policies, numbers, "policy_key", "left_semi").select(
+        "policy_id", "policy_number", "policy_key", "flood_eligible"
+    )
+
+
 def assemble_exposure(
-    spine: DataFrame,
-    numbers: DataFrame,
-    by_policy: Sequence[DataFrame],
-    by_location: Sequence[DataFrame],
-    how: str = "left",
+    spine: DataFrame, numbers: DataFrame, blocks: Sequence[DataFrame], rules: Rules, how: str
 ) -> DataFrame:
-    """Attach blocks keyed by ``policy_key`` and by ``location_id`` to a location schedule.
+    """Attach ``blocks`` keyed by ``policy_key`` to a location spine, and settle the three flags.
 
-    The ``by_policy`` blocks first meet one another on ``numbers``, sharing one partitioning, so
-    the much longer schedule is shuffled by number only once. ``how="inner"`` keeps only the
-    schedule rows whose number is in ``numbers``.
+    The blocks first meet one another on ``numbers``, sharing one partitioning, so the much longer
+    spine is shuffled by number only once. ``how`` is the type of that last join.
     """
-    for block in by_policy:
+    for block in blocks:
         numbers = numbers.join(block, "policy_key", "left")
-    for block in by_location:
-        spine = skew_join(spine, block, "location_id", "left")
-    return default_flags(skew_join(spine, numbers, "policy_key", how), list(coverage.FLAG_COLUMNS))
+    rows = default_flags(skew_join(spine, numbers, "policy_key", how), list(coverage.FLAG_COLUMNS))
+    return personal_terror(rows, rules.personal_terror_prefixes)
 
 
 def exposure_rows(
-    src: Sources, first: date, last: date, rules: Rules, *premiums: DataFrame
+    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The finished rows of all reports from ``first`` to ``last``, with the ``premiums`` attached.
+    """The finished rows of all reports from ``first`` to ``last``, with ``premiums`` attached.
 
     Terms and products are filtered before anything is joined, and each block is reduced to the
     report's grain while it is still narrow, so the 35 columns are never grouped or deduplicated.
-    Locations of an expired policy are reported too if a policy in force shares its number.
     """
     reportable = reportable_policies(src, first, last, rules)
-    policies = skew_join(
-        numbered_policies(src).select("policy_id", "policy_number", "policy_key"),
-        reportable.select("policy_key").distinct(),
-        "policy_key",
-        "left_semi",
-    )
-    schedule = location_schedule(
-        coverage.with_flood_eligibility(policies, src), src, first, rules, rules.occupancy_width
+    spine = location_spine(
+        listed_policies(reportable, src),
+        src,
+        printed_details(src, rules.occupancy_width),
+        amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict),
     )
     rows = assemble_exposure(
-        schedule,
+        reported_flood_limit(active_locations(spine, first)),
         coverage.policy_details(reportable, src),
-        by_policy=[*premiums, *cover_blocks(src)],
-        by_location=[amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict)],
-        how="inner",
-    ).withColumn("flood_limit", F.when(F.col("flood_eligible"), F.col("flood_limit")))
+        [premiums, *cover_blocks(src)],
+        rules,
+        "inner",
+    )
     return report_amounts(rows, rules)
 
 
+def reported_flood_limit(df: DataFrame) -> DataFrame:
+    """Blank the flood limit of locations whose policy is not eligible for one."""
+    return df.withColumn("flood_limit", F.when(F.col("flood_eligible"), F.col("flood_limit")))
+
+
 def report_amounts(df: DataFrame, rules: Rules) -> DataFrame:
     """Round location amounts and deductibles to whole units, then default missing contents."""
     rounded = whole_amounts(df, [*AMOUNT_COLUMNS, *coverage.DEDUCTIBLE_LABELS], rules.strict)

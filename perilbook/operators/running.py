@@ -38,4 +38,4 @@ def running_totals(
         + F.zeroifnull(F.sum(measure).over(earlier_rows))
         for name, measure in measures.items()
     }
-    return blocked.join(carried, block_keys).withColumns(before).drop("_block")
+    return blocked.join(carried, block_keys, "left").withColumns(before).drop("_block")

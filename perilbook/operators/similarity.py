@@ -20,11 +20,13 @@ from perilbook.sources.workspace import materialize, materialize_counted
 
 LONGEST_PATH = 8
 
+# Trigrams are counted in this many hash buckets, which bounds the table that every task receives.
+_COUNTERS = 1 << 15
+
 
 def trigrams(text: str) -> Column:
-    """The distinct runs of three code points in a text of at least that length."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    """The distinct runs of three code points in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
 
 
 def similar_texts(
@@ -45,46 +47,47 @@ def similar_texts(
     least = Fraction(int(threshold * 1000), 1000)
     distinct = texts.select("text").where(F.length("text") >= 3).distinct()
     paths = _settle(_lengthen(materialize(_empty_paths(distinct, least))), row_cost, lane_pairs)
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (
-        _candidates(paths, least)
-        .withColumns({"grams_a": trigrams("text_a"), "grams_b": trigrams("text_b")})
-        .withColumn("shared", F.explode(F.array(shared)))
-        .withColumn("similarity", F.expr("shared / (size(grams_a) + size(grams_b) - shared)"))
-        .where(F.col("similarity") >= threshold)
-        .select("text_a", "text_b", "similarity")
-    )
+    grams = trigrams("text_a"), trigrams("text_b")
+    similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))
+    measured = _candidates(paths, least).withColumn("similarity", similarity)
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def _floor_share(size: Column, share: Fraction) -> Column:
     return F.floor(size.cast("long") * share.numerator / share.denominator).cast("int")
 
 
+def _frequencies(hashed: DataFrame) -> Column:
+    """A constant array that says how many texts have a trigram in each hash bucket."""
+    grams = hashed.select(F.explode("grams").alias("gram"))
+    counts = dict(grams.groupBy(F.pmod("gram", F.lit(_COUNTERS))).count().collect())
+    listed = ",".join(str(min(counts.get(bucket, 0), 2**31 - 1)) for bucket in range(_COUNTERS))
+    return F.split(F.lit(listed), ",").cast("array<bigint>")
+
+
 def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
     """Each text with its rarest trigrams ``ahead``, its allowance of ``skips`` and a bitmap.
 
-    The smaller text of a pair may skip less; it ``leads`` while more than ``reserve`` is left.
+    The smaller text of a pair may skip less: it can lead only while ``reserve`` skips are left.
+    Hashes stand in for trigrams; a collision adds candidates but cannot lose one.
     """
-    grams = texts.select("text", F.explode(trigrams("text")).alias("gram"))
-    ordered = (
-        skew_join(grams, grams.groupBy("gram").count(), "gram")
-        .groupBy("text")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"),
-            F.expr("bit_xor(shiftleft(1L, pmod(hash(gram), 64)))").alias("bitmap"),
-        )
-    )
+    hashed = texts.select("text", F.transform(trigrams("text"), lambda g: F.hash(g)).alias("grams"))
+    frequencies = _frequencies(hashed)
+
+    def by_rarity(gram: Column) -> Column:
+        return F.shiftleft(F.get(frequencies, F.pmod(gram, F.lit(_COUNTERS))), 32) + gram
+
     size = F.size("grams")
     skips = _floor_share(size, 1 - least)
-    rarest = F.slice("grams", 1, skips + LONGEST_PATH)
-    return ordered.select(
+    rarest_first = F.sort_array(F.transform("grams", by_rarity))
+    return hashed.select(
         "text",
-        "bitmap",
+        F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, gram))").alias("bitmap"),
         size.alias("size"),
         skips.alias("skips"),
         (skips - _floor_share(size, (1 - least) / (1 + least))).alias("reserve"),
         (size - skips).alias("matches_due"),
-        F.transform(rarest, lambda entry: F.hash(entry["gram"])).alias("ahead"),
+        F.slice(rarest_first, 1, skips + LONGEST_PATH).alias("ahead"),
         F.lit(0).cast("long").alias("path"),
     )
 

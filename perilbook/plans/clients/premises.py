@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.addresses import standard_postal_code, standard_street, standard_words
 from perilbook.functions.amounts import whole_sum
 from perilbook.functions.text import empty_to_null
-from perilbook.operators.joins import skew_join
+from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.operators.locations import ADDRESS_COLUMNS, addresses, all_locations, live_locations
 from perilbook.operators.properties import with_amounts
 from perilbook.rules import REPORT_DATE
@@ -47,14 +47,21 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
             }
         )
     ).withColumn("postal_key", F.col("written_postal"))
-    evidence = written.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
+    evidence = materialize(
+        written.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
+        .groupBy("street_key", "postal_key", "city_key", "state_key", "country_key")
+        .count()
+    )
 
-    rows = _fill_in(
-        written, evidence, ["street_key", "city_key"], ["postal_key", "state_key", "country_key"]
+    slips = broadcast_if_small(materialize(_slips(evidence, slip_ratio)))
+    corrected = skew_join(written, slips, ["street_key", "postal_key"], "left").withColumn(
+        "street_key", F.coalesce("correction", "street_key")
     )
-    rows = skew_join(rows, _slips(evidence, slip_ratio), ["street_key", "postal_key"], "left")
-    rows = rows.withColumn("street_key", F.coalesce("correction", "street_key"))
-    rows = _fill_in(rows, evidence, ["street_key", "postal_key"], ["country_key"])
+    complete = (F.col("postal_key") != "") & (F.col("country_key") != "")
+    filled = corrected.where(~complete)
+    filled = _fill_in(filled, evidence, "city_key", ["postal_key", "state_key", "country_key"])
+    filled = _fill_in(filled, evidence, "postal_key", ["country_key"])
+    rows = corrected.where(complete).unionByName(filled)
 
     no_postal = F.col("postal_key") == ""
     unresolved = (F.col("street_key") == "") | (no_postal & (F.col("city_key") == ""))
@@ -98,16 +105,15 @@ def premises_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_D
     )
 
 
-def _fill_in(
-    rows: DataFrame, evidence: DataFrame, keys: Sequence[str], parts: Sequence[str]
-) -> DataFrame:
-    """Fill the empty ``parts`` of a row with what all other addresses under its ``keys`` agree on.
+def _fill_in(rows: DataFrame, evidence: DataFrame, area: str, parts: Sequence[str]) -> DataFrame:
+    """Fill a row's empty ``parts`` with what all addresses of its street and ``area`` agree on.
 
     A row that contradicts them in any of the parts is left as it is.
     """
+    keys = ["street_key", area]
     known = {part: empty_to_null(part) for part in parts}
     agreed = (
-        evidence.where(F.col(keys[-1]) != "")
+        evidence.where(F.col(area) != "")
         .groupBy(*keys)
         .agg(
             *[
@@ -133,7 +139,7 @@ def _slips(evidence: DataFrame, ratio: int) -> DataFrame:
     Only letters inside longer words are dropped, which keeps '12a' from '12b' and 'dr' from 'rd'.
     """
     street = F.col("street_key")
-    uses = evidence.groupBy("postal_key", street).count()
+    uses = evidence.groupBy("postal_key", street).agg(F.sum("count").alias("count"))
     uses = uses.withColumn("house", F.substring_index(street, " ", 1))
     common = uses.where(F.col("count") >= ratio)
     suspects = skew_join(

@@ -5,16 +5,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import or_zero, whole_sum
-from perilbook.functions.text import fold
-from perilbook.operators.coverage import is_covered, policy_limits, with_flood_eligibility
-from perilbook.operators.locations import live_locations, with_places
-from perilbook.operators.policies import policy_terms
-from perilbook.operators.properties import with_amounts
-from perilbook.operators.report import exposure_rows
+from perilbook.functions.amounts import WHOLE, or_zero, whole_sum
+from perilbook.functions.text import is_label
+from perilbook.operators import coverage
+from perilbook.operators.filters import active_locations
+from perilbook.operators.joins import skew_join
+from perilbook.operators.locations import live_locations, locations_of, with_places
+from perilbook.operators.policies import (
+    located_policies,
+    numbered_policies,
+    policy_terms,
+    with_product,
+)
+from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
+from perilbook.operators.report import reportable_policies, reported_flood_limit
 from perilbook.operators.subtotals import at_levels, with_blank_row
 from perilbook.rules import COVER_NAMES, DEFAULT_RULES, REPORT_DATE, Rules
-from perilbook.sources import Book, load_sources
+from perilbook.sources import Book, Sources, load_sources
 
 # Each peril and the prefix of its limit and deductible columns.
 PERILS = {"earthquake": "eq", "windstorm": "ws", "flood": "flood"}
@@ -48,7 +55,7 @@ def flood_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE
     The report omits a flood limit if the policy is outside finance's book or has no defined limit.
     """
     src = load_sources(spark, book)
-    live = live_locations(src, asof, with_flood_eligibility(policy_terms(src), src))
+    live = live_locations(src, asof, coverage.with_flood_eligibility(policy_terms(src), src))
     limit, eligible = F.col("flood_limit"), F.col("flood_eligible")
     return (
         with_places(with_amounts(live, src, "flood_limit").where(limit > 0), src)
@@ -65,8 +72,8 @@ def terrorism_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_
     """Live contents by city, and how much of them carries TRIA or Terrorism cover."""
     src = load_sources(spark, book)
     covers = (
-        policy_limits(src, *COVER_NAMES)
-        .where(is_covered())
+        coverage.policy_limits(src, *COVER_NAMES)
+        .where(coverage.is_covered())
         .groupBy("policy_id")
         .agg(*[F.bool_or(F.col("definition") == cover).alias(cover) for cover in COVER_NAMES])
     )
@@ -92,28 +99,27 @@ def peril_total_loss(
 
     A location loses its contents up to its limit for the peril. Per policy number, the deductible
     and the excess come off, the insurer's share is taken, and the policy limit caps the rest. Where
-    the report has several values for any of these, the greatest is used.
+    the report has several values for any of these, the greatest is used; it is taken from the
+    report's blocks, so the multiplied rows are never built.
     """
-    rows = exposure_rows(load_sources(spark, book), asof, asof, rules)
-    group = ["country", "state", "policy_key"]
-    terms = ["excess", "part_of_limit", "policy_limit"]
-    terms += [f"{prefix}_deductible" for prefix in PERILS.values()]
-    values = ["contents", *[f"{prefix}_limit" for prefix in PERILS.values()]]
+    src = load_sources(spark, book)
+    terms = _greatest_terms(src, asof, rules)
+    policies = skew_join(
+        coverage.with_flood_eligibility(numbered_policies(src), src), terms, "policy_key"
+    )
+    listed = active_locations(locations_of(policies, src), asof)
+    contents = F.coalesce(F.nullifzero("contents"), "fallback_limit")
+    valued = reported_flood_limit(with_amounts(listed, src, *AMOUNT_COLUMNS))
     by_number = (
-        rows.withColumns({"country": fold("country_code"), "state": fold("state")})
-        .groupBy(*group, "location_id")
-        .agg(*[F.max(name).alias(name) for name in (*terms, *values)])
-        .groupBy(*group)
-        .agg(
-            *[F.max(name).alias(name) for name in terms],
-            *[F.sum(_damage(prefix)).alias(f"{prefix}_damage") for prefix in PERILS.values()],
-        )
+        with_places(valued.withColumn("contents", contents), src)
+        .groupBy("country", "state", *terms.columns)
+        .agg(*[F.sum(_damage(prefix)).alias(f"{prefix}_damage") for prefix in PERILS.values()])
     )
     scenarios = [
         F.struct(
             F.lit(peril).alias("peril"),
             F.col(f"{prefix}_damage").alias("damage"),
-            F.col(f"{prefix}_deductible").alias("deductible"),
+            F.col(f"{prefix}_deductible").cast(WHOLE).alias("deductible"),
         )
         for peril, prefix in PERILS.items()
     ]
@@ -129,6 +135,26 @@ def peril_total_loss(
     )
 
 
+def _greatest_terms(src: Sources, asof: date, rules: Rules) -> DataFrame:
+    """One row per reported number. ``fallback_limit`` stands in for contents that are missing."""
+    policies = located_policies(reportable_policies(src, asof, asof, rules), src)
+    limit = F.col("limit_amount").cast(WHOLE)
+    falls_back = is_label("product", rules.fallback_product)
+    shares = coverage.quota_limits(src).groupBy("policy_key")
+    return (
+        with_product(policies, src)
+        .join(coverage.greatest_policy_limit(src), "policy_id")
+        .groupBy("policy_key")
+        .agg(
+            F.max("attachment_point").alias("excess"),
+            F.max(limit).alias("policy_limit"),
+            F.max(F.when(falls_back, limit)).alias("fallback_limit"),
+        )
+        .join(shares.agg(F.max(coverage.share()).alias("part_of_limit")), "policy_key", "left")
+        .join(coverage.peril_deductibles(coverage.covered_deductibles(src)), "policy_key", "left")
+    )
+
+
 def _damage(prefix: str) -> Column:
     contents, limit = F.col("contents"), F.col(f"{prefix}_limit")
     return F.when((contents > 0) & (limit > 0), F.least(contents, limit))

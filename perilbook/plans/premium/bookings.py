@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import money_sum, or_zero
+from perilbook.functions.amounts import money_difference, money_sum, or_zero
 from perilbook.functions.dates import (
     day_of,
     midnight,
@@ -17,18 +17,32 @@ from perilbook.functions.dates import (
 from perilbook.operators.calendar import calendar
 from perilbook.operators.filters import booked_ledger
 from perilbook.operators.joins import union_all
-from perilbook.operators.ledger import complete_entries, premium_balances
+from perilbook.operators.ledger import amount_of, complete_entries, keyed_entries
 from perilbook.operators.policies import numbered_policies
-from perilbook.rules import PREMIUM
+from perilbook.rules import DEDUCTION, PREMIUM
 from perilbook.sources import Book, load_sources
 
 
 def monthly_premium_balances(spark: SparkSession, book: Book) -> DataFrame:
     """Each policy number's premium movement and running balances at the monthly cutoffs.
 
-    The balances are the gross and net premium that a report as of that cutoff would show.
+    The balances are the gross and net premium that a report as of that cutoff would show. The
+    window runs over monthly totals, so the calendar bounds it however many entries a number has.
     """
-    return premium_balances(booked_ledger(load_sources(spark, book).fact_prem))
+    ledger = keyed_entries(booked_ledger(load_sources(spark, book).fact_prem))
+    to_date = Window.partitionBy("policy_key").orderBy("cutoff")
+    return (
+        ledger.where(F.col("d_book").isNotNull())
+        .groupBy("policy_key", next_cutoff("d_book").alias("cutoff"))
+        .agg(
+            money_sum(amount_of(PREMIUM)).alias("premium_movement"),
+            money_sum(amount_of(DEDUCTION)).alias("deducted"),
+        )
+        .withColumn("gross_balance", F.sum("premium_movement").over(to_date))
+        .withColumn("deducted", F.sum("deducted").over(to_date))
+        .withColumn("net_balance", money_difference("gross_balance", "deducted"))
+        .drop("deducted")
+    )
 
 
 def premium_restatement(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import WHOLE, money_difference, money_sum, prorate
+from perilbook.functions.amounts import MONEY_OPERAND, UNIT, WHOLE, money_difference, prorate
 from perilbook.functions.dates import month_range
 from perilbook.operators.filters import has_duration
 from perilbook.operators.joins import skew_join
@@ -20,7 +20,8 @@ from perilbook.sources import Book, Sources, load_sources
 
 def unearned_premium(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
     """Split each policy number's booked premium into the earned share and the unearned reserve."""
-    earned = _earned_by(F.lit(asof))
+    term_days = F.datediff("term_end", "term_start")
+    earned = prorate("gross_premium", _days_before(F.lit(asof)), term_days)
     return _priced_terms(load_sources(spark, book), asof).select(
         "policy_key",
         "term_start",
@@ -35,16 +36,27 @@ def earned_premium_by_month(spark: SparkSession, book: Book) -> DataFrame:
     """Earned premium per product and calendar month, spread evenly over the days of each term.
 
     A month earns the difference between two rounded running totals, so the months of a term add up
-    to its premium exactly.
+    to its premium exactly. To spare each month a decimal division, the premium is split once into
+    an exact daily amount and a rest of less than 0.0001 a day; only that rest needs rounding.
     """
     src = load_sources(spark, book)
-    month = F.col("month")
-    earned = money_difference(_earned_by(F.add_months(month, 1)), _earned_by(month))
+    month, term_days = F.col("month"), F.datediff("term_end", "term_start")
+    rest = F.col("gross_premium") % (term_days * UNIT)
+    opening, closing = _days_before(month), _days_before(F.add_months(month, 1))
+
+    def units_earned(days: Column) -> Column:
+        units = F.floor(F.abs("rest_units") * days / term_days + 0.5)
+        return F.when(F.col("rest_units") < 0, -units).otherwise(units)
+
+    whole_days = F.sum(F.col("daily") * (closing - opening)).cast(MONEY_OPERAND)
+    earned = whole_days + F.sum(units_earned(closing) - units_earned(opening)) * UNIT
     return (
         with_product(_priced_terms(src), src)
+        .withColumn("daily", prorate(money_difference("gross_premium", rest), F.lit(1), term_days))
+        .withColumn("rest_units", (rest / UNIT).cast("long"))
         .withColumn("month", F.explode(month_range("term_start", F.date_sub("term_end", 1))))
         .groupBy("product", month)
-        .agg(F.count("*").alias("policies"), money_sum(earned).alias("earned"))
+        .agg(F.count("*").alias("policies"), earned.alias("earned"))
     )
 
 
@@ -103,8 +115,6 @@ def _priced_terms(src: Sources, asof: date | None = None) -> DataFrame:
     return terms.join(gross_premiums(src.fact_prem, asof), "policy_key")
 
 
-def _earned_by(day: Column) -> Column:
-    """The premium for the days of the term before ``day``. The last day earns nothing."""
-    term_days = F.datediff("term_end", "term_start")
-    elapsed = F.least(F.greatest(F.datediff(day, "term_start"), F.lit(0)), term_days)
-    return prorate("gross_premium", elapsed, term_days)
+def _days_before(day: Column) -> Column:
+    """How many days of the term lie before ``day``. The day on which it ends is not one of them."""
+    return F.greatest(F.datediff(F.least(day, "term_end"), "term_start"), F.lit(0))

@@ -47,13 +47,13 @@ def source_control_counts(
 
     Fails naming the table or column if one is missing or mistyped.
     """
-    src = load_sources(spark, book, finance_dir)
+    src = load_sources(spark, book, finance_dir).open()
     return union_all(_control_counts(name, src[name]) for name in RELATIONS)
 
 
 def orphan_rows(spark: SparkSession, book: Book) -> DataFrame:
     """For every reference between tables, the rows that lead nowhere and so miss the report."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open({name for pair in REFERENCES.values() for name in pair})
     return union_all(_orphan_counts(src, reference) for reference in REFERENCES)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.amounts import plain_amount
 from perilbook.functions.text import fold
 from perilbook.operators import coverage, locations, properties
+from perilbook.operators.columns import personal_terror
 from perilbook.operators.filters import active_locations, exclude_products, in_force
 from perilbook.operators.policies import numbered_policies, policy_parties, policy_terms
 from perilbook.operators.report import premium_block
@@ -24,7 +25,8 @@ def location_schedule(
     no location keeps a row of nulls; one whose locations were all removed disappears.
     """
     src = load_sources(spark, book)
-    return locations.location_schedule(policy_terms(src), src, asof, rules).select(
+    spine = locations.location_spine(policy_terms(src), src, locations.printed_details(src))
+    return personal_terror(active_locations(spine, asof), rules.personal_terror_prefixes).select(
         "policy_number",
         "location_number",
         "location_id",

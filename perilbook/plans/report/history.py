@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import MONEY, money_sum, or_zero, whole_sum
-from perilbook.functions.dates import month_starts
+from perilbook.functions.dates import month_starts, next_cutoff
 from perilbook.functions.text import fold
 from perilbook.operators.calendar import calendar
+from perilbook.operators.columns import net_premium
 from perilbook.operators.filters import active_locations, booked_ledger, in_force
 from perilbook.operators.joins import union_all
-from perilbook.operators.ledger import premium_balances
+from perilbook.operators.ledger import amount_of, keyed_entries
 from perilbook.operators.report import exposure_rows, report_layout
-from perilbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, REPORT_DATE, Rules
 from perilbook.session import run_together
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.sinks import store_table
 from perilbook.sources.workspace import child_path, finished_children, materialize, output_folder
 
 HISTORY_TABLE = "exposure_report_history"
+MONTHS_PER_PASS = 12
+
+_TOTALS = {"gross_policy_premium": PREMIUM, "add_ded": DEDUCTION}
 
 
 def exposure_report_history(
@@ -43,13 +47,9 @@ def exposure_report_history(
     table = child_path(output_folder(spark, output_dir), HISTORY_TABLE)
     finished = [] if rerun else finished_children(spark, table)
     pending = [month for month in months if _partition(month) not in finished]
-    if pending:
-        rows = materialize(_period_rows(load_sources(spark, book), pending[0], pending[-1], rules))
-        run_together(
-            spark,
-            lambda month: store_table(_month_report(rows, month, rules), table, _partition(month)),
-            pending,
-        )
+    for start in range(0, len(pending), MONTHS_PER_PASS):
+        src = load_sources(spark, book).open()
+        _store_months(src, pending[start : start + MONTHS_PER_PASS], rules, table)
     return _control_totals(read_history(spark, table, months), months)
 
 
@@ -64,25 +64,35 @@ def _partition(month: date) -> str:
     return f"as_of_date={month}"
 
 
-def _period_rows(src: Sources, first: date, last: date, rules: Rules) -> DataFrame:
-    """Join the book once for all months. A row carries at most one balance per month."""
-    ledger = booked_ledger(src.fact_prem, last, rules.ledger_source)
-    balance = F.struct(
-        "cutoff",
-        F.col("gross_balance").cast(MONEY).alias("gross_policy_premium"),
-        F.col("net_balance").cast(MONEY).alias("net_policy_premium"),
-    )
-    balances = premium_balances(ledger, opening=first).groupBy("policy_key")
-    premiums = balances.agg(F.collect_list(balance).alias("balances"))
-    return exposure_rows(src, first, last, rules, premiums)
+def _store_months(src: Sources, months: Sequence[date], rules: Rules, table: str) -> None:
+    """Join the book once for all months. Each month is then a filter of that, with no shuffle."""
+    premiums = _premium_columns(src, months, rules)
+    rows = materialize(exposure_rows(src, months[0], months[-1], premiums, rules))
+
+    def store(month: date) -> None:
+        live = active_locations(in_force(rows, month), month)
+        priced = live.withColumnsRenamed({f"{name}_{month:%Y%m}": name for name in _TOTALS})
+        store_table(report_layout(net_premium(priced), rules.currency), table, _partition(month))
 
+    run_together(rows.sparkSession, store, months)
 
-def _month_report(rows: DataFrame, month: date, rules: Rules) -> DataFrame:
-    """One month's report: a filter and a projection of the period's rows, with no shuffle."""
-    booked = F.filter("balances", lambda balance: balance["cutoff"] <= month)
-    live = active_locations(in_force(rows, month), month)
-    priced = live.withColumn("latest", F.array_max(booked)).select("*", "latest.*")
-    return report_layout(priced, rules.currency)
+
+def _premium_columns(src: Sources, months: Sequence[date], rules: Rules) -> DataFrame:
+    """Per policy number, a premium and a deduction column for each month, from one ledger scan."""
+    ledger = keyed_entries(booked_ledger(src.fact_prem, months[-1], rules.ledger_source))
+    cutoff = F.greatest(next_cutoff("d_book"), F.lit(months[0]))
+    movements = ledger.groupBy("policy_key", cutoff.alias("cutoff")).agg(
+        *[F.sum(amount_of(entry_type)).alias(name) for name, entry_type in _TOTALS.items()]
+    )
+    return movements.groupBy("policy_key").agg(
+        *[
+            F.expr(f"sum({name}) FILTER (WHERE cutoff <= DATE '{month}')")
+            .cast(MONEY)
+            .alias(f"{name}_{month:%Y%m}")
+            for month in months
+            for name in _TOTALS
+        ]
+    )
 
 
 def _control_totals(history: DataFrame, months: Sequence[date]) -> DataFrame:

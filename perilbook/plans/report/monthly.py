@@ -9,8 +9,8 @@ from perilbook.functions.dates import current_month_start
 from perilbook.operators import report
 from perilbook.operators.columns import clip_text, whole_amounts
 from perilbook.operators.coverage import policy_details
-from perilbook.operators.filters import exclude_products, in_force
-from perilbook.operators.locations import location_schedule
+from perilbook.operators.filters import active_locations, exclude_products, in_force
+from perilbook.operators.locations import location_spine, printed_details
 from perilbook.operators.policies import numbered_policies, policy_terms
 from perilbook.operators.properties import amount_texts
 from perilbook.plans.report.blocks import flood_limit_values
@@ -32,9 +32,9 @@ def exposure_report(
     A location can have several rows, and policy amounts repeat on every row of the policy: do not
     sum the rows. ``report_fanout_audit`` and ``location_premium_allocation`` deal with both.
     """
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open()
     asof = asof or current_month_start()
-    rows = report.exposure_rows(src, asof, asof, rules, report.premium_block(src, asof, rules))
+    rows = report.exposure_rows(src, asof, asof, report.premium_block(src, asof, rules), rules)
     return report.report_order(report.report_layout(rows, rules.currency))
 
 
@@ -73,23 +73,21 @@ def staging_rows(
     Unlike the report, it keeps deductibles unrounded, earthquake and windstorm limits as text,
     the occupancy uncut, contents without a fallback, and one row per flood limit.
     """
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open()
+    spine = location_spine(
+        policy_terms(src).select("policy_id", "policy_number", "policy_key"),
+        src,
+        [flood_limit_values(spark, src, rules), *printed_details(src)],
+        amount_texts(src, "contents", "eq_limit", "ws_limit"),
+    )
     policies = numbered_policies(src)
+    blocks = [report.premium_block(src, asof, rules), policy_details(policies, src)]
     rows = report.assemble_exposure(
-        location_schedule(
-            policy_terms(src).select("policy_id", "policy_number", "policy_key"), src, asof, rules
-        ),
+        active_locations(spine, asof),
         policies.select("policy_key").distinct(),
-        by_policy=[
-            report.premium_block(src, asof, rules),
-            policy_details(policies, src),
-            *report.cover_blocks(src),
-        ],
-        by_location=[
-            amount_texts(src, "contents", "eq_limit", "ws_limit").join(
-                flood_limit_values(spark, src, rules), "location_id", "full"
-            )
-        ],
+        [*blocks, *report.cover_blocks(src)],
+        rules,
+        "left",
     )
     staged = whole_amounts(rows, ["contents"], rules.strict)
     return report.report_layout(staged, rules.currency, report.STAGING_COLUMNS)
@@ -117,5 +115,6 @@ def report_from_staging(staged: DataFrame, asof: date, rules: Rules = DEFAULT_RU
     """
     rows = staged.toDF(*[heading.lower() for heading in staged.columns])
     reported = exclude_products(in_force(rows, asof), rules.excluded_products)
-    printed = clip_text(report.report_amounts(reported, rules), "occupancy_type", rules.occupancy_width)
+    rounded = report.report_amounts(reported, rules)
+    printed = clip_text(rounded, "occupancy_type", rules.occupancy_width)
     return report.report_layout(report.collapse_perils(printed), rules.currency)

@@ -1,27 +1,30 @@
-"""Steps from the assembled blocks to the printed report, by way of the staging rows."""
+"""Steps from the assembled blocks to the printed report."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.operators import report
-from perilbook.plans.report.monthly import report_from_staging, staging_rows
+from perilbook.plans.report.monthly import exposure_report, report_from_staging, staging_rows
 from perilbook.rules import DEFAULT_RULES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
-
-def collapse_perils(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
-    """The staging rows in force, merged into one row for all flood limits of a location."""
-    return report_from_staging(staging_rows(spark, book, asof), asof)
+_ROW_KEYS = ("Policy_Number", "Location_Number", "location_ID")
 
 
-def report_order(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
-    """The merged staging rows in the order of the report, to compare with it line by line."""
-    return report.report_order(collapse_perils(spark, book, asof))
+def collapse_perils(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+    """The peril amounts that remain once the staging rows in force have been merged."""
+    merged = report_from_staging(staging_rows(spark, book, asof), asof)
+    return merged.select(*_ROW_KEYS, "EQ_Limit", "EQ_Deductible", "Flood_Limit")
 
 
 def report_layout(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
     """The report's 35 columns before the sort, for readers that do not need the order."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open()
     premiums = report.premium_block(src, asof, DEFAULT_RULES)
-    return report.report_layout(report.exposure_rows(src, asof, asof, DEFAULT_RULES, premiums))
+    return report.report_layout(report.exposure_rows(src, asof, asof, premiums, DEFAULT_RULES))
+
+
+def report_order(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+    """The policy number and location of every report row, in printed order."""
+    return exposure_report(spark, book, asof).select(*_ROW_KEYS)

@@ -35,7 +35,7 @@ def location_spine(spark: SparkSession, book: Book) -> DataFrame:
     """Every policy with its locations, addresses and buildings as stored, repeats included."""
     src = load_sources(spark, book)
     spine = locations.location_spine(
-        policy_terms(src), src, locations.buildings(src), locations.addresses(src)
+        policy_terms(src), src, [locations.buildings(src), locations.addresses(src)]
     )
     return spine.select("location_id", *_SPINE_COLUMNS, "removed_from_policy_date")
 
@@ -47,7 +47,7 @@ def distinct_locations(spark: SparkSession, book: Book, asof: date = REPORT_DATE
         locations.distinct_locations(rows, *rows.drop("location_id").columns)
         for rows in (locations.buildings(src), locations.addresses(src))
     ]
-    spine = locations.location_spine(policy_terms(src), src, *details)
+    spine = locations.location_spine(policy_terms(src), src, details)
     return filters.active_locations(spine, asof).select("location_id", *_SPINE_COLUMNS)
 
 

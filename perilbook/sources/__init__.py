@@ -1,6 +1,6 @@
 """Reading the policy and finance extracts, and writing results."""
 
-from perilbook.sources.book import Book, Sources, load_sources, sources_from_relations
+from perilbook.sources.book import Book, Sources, load_sources, shared_view, sources_from_relations
 from perilbook.sources.schemas import RELATIONS, TABLES, SourceError
 
 __all__ = [
@@ -10,5 +10,6 @@ __all__ = [
     "SourceError",
     "Sources",
     "load_sources",
+    "shared_view",
     "sources_from_relations",
 ]

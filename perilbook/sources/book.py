@@ -1,7 +1,8 @@
 """The book of business: the sixteen relations that every job reads."""
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from os import PathLike
 
 from pyspark.errors import AnalysisException
@@ -39,6 +40,7 @@ class Sources:
         self, open_relation: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None
     ):
         self._open_relation = cache(open_relation)
+        self._shared_views: dict[Callable, DataFrame] = {}
         self.paths = paths or {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -51,6 +53,24 @@ class Sources:
             raise AttributeError(f"no relation is named {name!r}")
         return self._open_relation(name)
 
+    def open(self, names: Iterable[str] = RELATIONS) -> "Sources":
+        """Open and check several relations side by side, instead of one by one as they are used."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.__getitem__, names))
+        return self
+
+
+def shared_view(build: Callable[[Sources], DataFrame]) -> Callable[[Sources], DataFrame]:
+    """Declare a view once per book, however many operators start from it. No data is cached."""
+
+    @wraps(build)
+    def view(src: Sources) -> DataFrame:
+        if build not in src._shared_views:
+            src._shared_views[build] = build(src)
+        return src._shared_views[build]
+
+    return view
+
 
 # What a job accepts as its input: a folder of extracts, or relations that are already open.
 Book = str | PathLike | Sources

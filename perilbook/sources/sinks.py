@@ -58,7 +58,7 @@ def read_export(
     reader = spark.read.schema(schema).options(**_options(file_format))
     if file_format == "csv":
         # An unquoted empty field is null anyway; the default marker would turn "" into null too.
-        reader = reader.option("nullValue", "￿").option("mode", "FAILFAST")
+        reader = reader.option("nullValue", "\uffff").option("mode", "FAILFAST")
     return reader.format(file_format).load(fspath(path))
 
 
