@@ -36,11 +36,6 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def minute_number(time: ColumnOrName) -> Column:
-    """Whole minutes since the start of 1970."""
-    return (F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
-
-
 def last_midnight_before(time: ColumnOrName) -> Column:
     """The last day whose 00:00 is strictly before the time."""
     return day_of(as_column(time).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))

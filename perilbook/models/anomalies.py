@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.dates import day_of
 from perilbook.functions.text import fold
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.operators.joins import skew_join
 from perilbook.operators.policies import numbered_policies
-from perilbook.operators.running import running_totals
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.workspace import materialize
 
@@ -58,7 +57,7 @@ def booking_anomaly_scores(spark: SparkSession, book: Book) -> DataFrame:
         )
         .withColumn("score", _hundredths(total))
     )
-    return scored.join(_ranks(scored), "score").select(*scored.columns, "rank")
+    return scored.join(F.broadcast(_ranks(scored)), "score").select(*scored.columns, "rank")
 
 
 def _hundredths(number: Column) -> Column:
@@ -97,8 +96,6 @@ def _yardsticks(entries: DataFrame, src: Sources) -> DataFrame:
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Scores are bounded and have two decimals, so there are few of them."""
-    counts = scored.groupBy("score").count().withColumn("position", -F.col("score"))
-    ahead = running_totals(counts, [], F.floor("position"), "position", {"entries": F.col("count")})
-    ranks = ahead.select("score", (F.col("entries_before") + 1).alias("rank"))
-    return broadcast_if_small(materialize(ranks))
+    """The rank of each score. A score is below 100 and has two decimals: 10,000 rows at most."""
+    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
+    return scored.groupBy("score").count().select("score", (ahead + 1).alias("rank"))

@@ -15,7 +15,7 @@ from perilbook.operators.filters import has_duration
 from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import numbered_policies
-from perilbook.operators.renewals import named_policies, predecessors, with_renewed
+from perilbook.operators.renewals import name_keys, predecessors, with_renewed
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
@@ -62,7 +62,7 @@ def renewal_propensity(
     """
     src = load_sources(spark, book)
     name, expired = "renewal_propensity", F.col("expiration_date") < asof
-    names = named_policies(src.policy, src).groupBy("policy_id").agg(F.count("*").alias("names"))
+    names = name_keys(src).groupBy("policy_id").agg(F.count("*").alias("names"))
     rows, can_train = training.stage_examples(
         with_renewed(policy_profiles(src).where(has_duration()), src)
         .join(predecessors(src), "policy_id", "left")

@@ -3,6 +3,7 @@
 from os import PathLike
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,48 +17,41 @@ from perilbook.sources.sinks import store_table
 from perilbook.sources.workspace import materialize, materialize_counted, output_folder
 
 DIMENSIONS = ("product", "underwriter_id", "effective_year")
+_LEVELS = [f"{dimension}_level" for dimension in DIMENSIONS]
 
 # The fit ends when every total is matched to this relative error.
 TOLERANCE = 1e-12
-MOST_SWEEPS = 200_000
+MOST_SWEEPS = 2000
 
 
 def rating_relativities(
     spark: SparkSession,
     book: Book,
     output_dir: str | PathLike | None = None,
-    max_local_cells: int = 100_000,
+    max_local_cells: int = 50_000,
 ) -> DataFrame:
     """Fit rate factors for product, underwriter and year that reproduce the premium along each.
 
     The factors are stored as the table ``rating_factors``; the result has one row per cell of the
-    tariff. Spark reduces the book to those cells. Up to ``max_local_cells`` of them are balanced in
-    memory, where a sweep takes microseconds; a larger tariff is balanced by Spark.
+    tariff. Spark reduces the book to those cells, whose number depends on the organisation and not
+    on the number of policies. Up to ``max_local_cells`` are balanced in memory, more by Spark.
     """
     cells, count = materialize_counted(_tariff_cells(load_sources(spark, book)))
     # JSON names a level by dimension and value, and keeps null apart from every real value.
-    levels = {
-        f"{name}_level": F.to_json(F.struct(name), {"ignoreNullFields": "false"})
-        for name in DIMENSIONS
-    }
+    levels = [F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in DIMENSIONS]
     design = cells.withColumns(
         {
-            **levels,
+            **dict(zip(_LEVELS, levels)),
             "fitted_premium": F.col("total_limit").cast("double"),
             "target": F.col("premium").cast("double"),
         }
     )
     balance = _balance_in_memory if count <= max_local_cells else _balance_in_spark
-    factors = store_table(
-        balance(design, list(levels)).selectExpr(
-            "explode(from_json(level, 'map<string,string>')) AS (dimension, value)",
-            "level",
-            "factor",
-        ),
-        output_folder(spark, output_dir),
-        "rating_factors",
+    described = balance(design).selectExpr(
+        "explode(from_json(level, 'map<string,string>')) AS (dimension, value)", "factor", "level"
     )
-    for level in levels:
+    factors = store_table(described, output_folder(spark, output_dir), "rating_factors")
+    for level in _LEVELS:
         design = _scale(design, level, factors)
     return design.select(*cells.columns, "fitted_premium")
 
@@ -90,39 +84,63 @@ def _scale(design: DataFrame, level: str, factors: DataFrame) -> DataFrame:
     return scaled.withColumn("fitted_premium", F.expr("fitted_premium * factor")).drop("factor")
 
 
-def _balance_in_memory(design: DataFrame, levels: list[str]) -> DataFrame:
-    cells = design.select("fitted_premium", "target", *levels).collect()
-    fitted, target = (np.array([cell[column] for cell in cells]) for column in (0, 1))
-    names, index = np.unique([[cell[level] for cell in cells] for level in levels], return_inverse=True)
-    factors = np.ones(len(names))
-    for _ in range(MOST_SWEEPS):
-        before = factors.copy()
-        for members in index.reshape(len(levels), len(cells)):
-            wanted, reached = (np.bincount(members, sums, len(names)) for sums in (target, fitted))
-            step = np.divide(wanted, reached, out=np.ones(len(names)), where=reached > 0)
-            factors *= step
-            fitted *= step[members]
-        if np.allclose(factors, before, rtol=TOLERANCE, atol=0):
-            rows = list(zip(names.tolist(), factors.tolist()))
-            return design.sparkSession.createDataFrame(rows, "level string, factor double")
-    raise ArithmeticError(f"the tariff did not balance in {MOST_SWEEPS} sweeps")
-
-
-def _balance_in_spark(design: DataFrame, levels: list[str]) -> DataFrame:
+def _balance_in_spark(design: DataFrame) -> DataFrame:
+    """Scale each dimension in turn until its totals match, and repeat until none moves."""
     factors = []
     for _ in range(MOST_SWEEPS):
         unbalanced = 0
-        for level in levels:
+        for level in _LEVELS:
             totals = design.groupBy(F.col(level).alias("level"))
-            step, off = materialize_counted(
+            step, moved = materialize_counted(
                 totals.agg((F.sum("target") / F.sum("fitted_premium")).alias("factor")),
                 F.abs(F.col("factor") - 1) > TOLERANCE,
             )
             design = _scale(design, level, step)
             factors.append(step)
-            unbalanced += off
+            unbalanced += moved
         combined = union_all(factors).groupBy("level").agg(F.product("factor").alias("factor"))
         if not unbalanced:
             return combined
         design, factors = materialize(design), [materialize(combined)]
     raise ArithmeticError(f"the tariff did not balance in {MOST_SWEEPS} sweeps")
+
+
+def _balance_in_memory(design: DataFrame) -> DataFrame:
+    """The same sweeps, with a Newton step between them for tariffs whose cells differ vastly."""
+    cells = design.select("fitted_premium", "target", *_LEVELS).toArrow()
+    limits, target, *levels = (column.to_numpy() for column in cells.columns)
+    names, positions = np.unique(np.concatenate(levels), return_inverse=True)
+    products, underwriters, years = members = positions.reshape(len(levels), len(target))
+    shared = np.union1d(products, years)
+    indicators = (products[:, None] == shared) | (years[:, None] == shared)
+    factors = np.ones(len(names))
+
+    def fitted() -> np.ndarray:
+        return limits * factors[members].prod(axis=0)
+
+    for _ in range(MOST_SWEEPS):
+        for index in (underwriters, products, years, underwriters):
+            wanted, reached = (np.bincount(index, sums)[index] for sums in (target, fitted()))
+            factors[index] *= wanted / reached
+        if np.allclose(fitted() @ indicators, target @ indicators, rtol=TOLERANCE, atol=0):
+            table = pa.table({"level": pa.array(names, pa.string()), "factor": factors})
+            return design.sparkSession.createDataFrame(table)
+        factors[shared] *= np.exp(_newton_step(indicators, underwriters, fitted(), target))
+    raise ArithmeticError(f"the tariff did not balance in {MOST_SWEEPS} sweeps")
+
+
+def _newton_step(
+    indicators: np.ndarray, groups: np.ndarray, fitted: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """The change in the indicators' log factors, given that each group's own factor will follow.
+
+    Matching the totals maximises a Poisson likelihood, so this is one weighted regression within
+    groups. A ridge as small as the remaining error holds still what the data leave open, and the
+    step is shortened so that no cell moves by more than a factor of e, which cannot overshoot.
+    """
+    sums = np.column_stack([np.bincount(groups, fitted * column) for column in indicators.T])
+    centred = indicators - sums[groups] / np.bincount(groups, fitted)[groups, None]
+    totals, shortfall = target @ indicators, (target - fitted) @ centred
+    ridge = np.diag(totals) * max(np.abs(shortfall / totals).max(), TOLERANCE) / 10
+    step = np.linalg.solve(centred.T * fitted @ centred + ridge, shortfall)
+    return step / max(1.0, np.abs(centred @ step).max())

@@ -17,10 +17,15 @@ from perilbook.sources import Sources
 _HANDOVER = ["division_id", "name_key", "day"]
 
 
-def named_policies(policies: DataFrame, src: Sources) -> DataFrame:
-    """One row per policy and non-empty insured name, folded as ``name_key``."""
+def name_keys(src: Sources) -> DataFrame:
+    """Each non-empty insured name, folded as ``name_key``, with its ``policy_id``."""
     names = src.insured_names.select("policy_id", fold("name").alias("name_key"))
-    return names.where(F.col("name_key") != "").join(policies, "policy_id")
+    return names.where(F.col("name_key") != "")
+
+
+def named_policies(policies: DataFrame, src: Sources) -> DataFrame:
+    """The given policies, once for each of their ``name_keys``."""
+    return skew_join(name_keys(src), policies, "policy_id")
 
 
 def predecessors(src: Sources) -> DataFrame:

@@ -1,41 +1,54 @@
-"""Running totals and numbering within groups that may be too large for one task."""
+"""Running totals within groups that may be too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from perilbook.sources.workspace import materialize
+
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], block: Column, order: str, measures: Mapping[str, Column]
+    df: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]
 ) -> DataFrame:
     """For each measure ``m``, add ``m_before`` (over the group's earlier rows) and ``m_total``.
 
-    A window over a whole group would run in one task. Here a group is cut into blocks: one window
-    runs over the block totals and another within each block, so no task sees more than one block
-    or one row per block. Rows count in order of ``block`` and then ``order``, which together must
-    be unique within a group. Keys, blocks and measures must not be null.
+    A window over a whole group would run in one task. Here the rows are range-partitioned into
+    blocks of equal size, whatever their distribution, and the window runs within a block. Only the
+    first and last group of a block can reach beyond it, so the totals to carry over come to at most
+    two rows per block. ``order`` must be unique within a group, and nothing may be null.
     """
-    blocked = df.withColumn("_block", block)
-    block_keys = [*keys, "_block"]
-    blocks_in_order = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = blocks_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = blocks_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = (
-        Window.partitionBy(*block_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # Stored, because the range bounds come from a sample and must not change between the passes.
+    blocked = materialize(
+        df.repartitionByRange(*keys, order).withColumn("_block", F.spark_partition_id())
     )
-
-    block_totals = blocked.groupBy(*block_keys).agg(
-        *[F.sum(measure).alias(name) for name, measure in measures.items()]
+    in_block = [*keys, "_block"]
+    group = F.struct(*keys)
+    edge_groups = (
+        blocked.groupBy("_block")
+        .agg(F.array(F.min(group), F.max(group)).alias("edges"))
+        .select("_block", F.inline("edges"))
     )
-    carried = block_totals.select(
-        *block_keys,
-        *[F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in measures],
-        *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in measures],
+    carried = (
+        blocked.join(F.broadcast(edge_groups), in_block, "left_semi")
+        .groupBy(*in_block)
+        .agg(*[F.sum(measure).alias(measure) for measure in measures])
+        .withColumns(_totals(Window.partitionBy(*keys).orderBy("_block"), measures))
+        .drop(*measures)
     )
-    before = {
-        f"{name}_before": F.zeroifnull(f"{name}_before")
-        + F.zeroifnull(F.sum(measure).over(earlier_rows))
-        for name, measure in measures.items()
+    totals = _totals(Window.partitionBy(*in_block).orderBy(order), measures)
+    for measure in measures:
+        totals[f"{measure}_before"] += F.zeroifnull(f"{measure}_before")
+        totals[f"{measure}_total"] = F.coalesce(f"{measure}_total", totals[f"{measure}_total"])
+    return blocked.join(F.broadcast(carried), in_block, "left").withColumns(totals).drop("_block")
+
+
+def _totals(window: WindowSpec, measures: Sequence[str]) -> dict[str, Column]:
+    ends = {"before": -1, "total": Window.unboundedFollowing}
+    return {
+        f"{measure}_{name}": F.zeroifnull(
+            F.sum(measure).over(window.rowsBetween(Window.unboundedPreceding, end))
+        )
+        for measure in measures
+        for name, end in ends.items()
     }
-    return blocked.join(carried, block_keys, "left").withColumns(before).drop("_block")

@@ -61,34 +61,29 @@ def earned_premium_by_month(spark: SparkSession, book: Book) -> DataFrame:
 
 
 def location_premium_allocation(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, blocks: int = 1 << 14
+    spark: SparkSession, book: Book, asof: date = REPORT_DATE
 ) -> DataFrame:
     """Share each policy number's premium among its live locations in proportion to their contents.
 
     Unlike the report's repeated premium, the result can be summed by place. Each location gets the
     difference between two rounded running totals, so the shares add up to the premium exactly. If
-    no location has contents, all weigh the same. A number's locations are hashed into ``blocks``,
-    so a master policy's are shared out in parallel.
+    no location has contents, all weigh the same.
     """
     src = load_sources(spark, book)
     priced = skew_join(numbered_policies(src), gross_premiums(src.fact_prem, asof), "policy_key")
     valued = with_amounts(live_locations(src, asof, priced), src, "contents").select(
-        "location_id", "policy_key", "gross_premium", F.greatest("contents", F.lit(0)).alias("value")
-    )
-    running = running_totals(
-        valued,
-        ["policy_key"],
-        F.pmod(F.xxhash64("location_id"), F.lit(blocks)),
         "location_id",
-        {"value": F.col("value"), "count": F.lit(1)},
+        "policy_key",
+        "gross_premium",
+        F.greatest("contents", F.lit(0)).alias("value"),
+        F.lit(1).alias("count"),
     )
+    running = running_totals(valued, ["policy_key"], "location_id", ["value", "count"])
 
-    def weighed(by_value: str, by_count: Column) -> Column:
-        return F.when(F.col("value_total") > 0, F.col(by_value)).otherwise(by_count)
-
-    weight = weighed("value", F.lit(1))
-    before = weighed("value_before", F.col("count_before"))
-    total = weighed("value_total", F.col("count_total"))
+    weight, before, total = (
+        F.when(F.col("value_total") > 0, F.col(f"value{part}")).otherwise(F.col(f"count{part}"))
+        for part in ("", "_before", "_total")
+    )
     share = money_difference(
         prorate("gross_premium", before + weight, total), prorate("gross_premium", before, total)
     )

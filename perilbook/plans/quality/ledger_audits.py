@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.functions.amounts import money_sum, or_zero
-from perilbook.functions.dates import minute_number, month_of
+from perilbook.functions.amounts import money_sum
+from perilbook.functions.dates import month_of
 from perilbook.functions.text import fold
 from perilbook.operators.filters import booked_ledger
 from perilbook.operators.joins import skew_join, union_all
@@ -52,15 +52,13 @@ def ledger_policy_reconciliation(
     )
 
 
-def ledger_reversal_matching(
-    spark: SparkSession, book: Book, page_size: int = 1 << 16
-) -> DataFrame:
+def ledger_reversal_matching(spark: SparkSession, book: Book, lanes: int = 1 << 16) -> DataFrame:
     """Pair each negative ledger entry with a positive one that it cancels, one to one.
 
     Among entries of one number, type and size, the n-th negative by booking time cancels the n-th
-    positive. No group is ever sorted in one task: entries of one instant are counted instead of
-    listed, those counts are accumulated minute by minute, and the resulting ranges of numbers are
-    expanded and paired in pages of ``page_size``.
+    positive. No group is ever sorted in one task: the entries of one instant are counted instead of
+    listed, running totals turn those counts into ranges of numbers, and the ranges are dealt over
+    ``lanes`` before they are expanded and paired.
     """
     group = ["policy_key", "amt_type", "amount"]
     ledger = complete_entries(booked_ledger(load_sources(spark, book).fact_prem, types=None))
@@ -76,8 +74,8 @@ def ledger_reversal_matching(
             F.count_if(~F.col("negative")).alias("originals"),
         )
     )
-    sides = {name: F.col(name) for name in ("reversals", "originals")}
-    numbered = running_totals(instants, group, minute_number("d_book"), "d_book", sides)
+    sides = ["reversals", "originals"]
+    numbered = running_totals(instants, group, "d_book", sides)
 
     def number_range(side: str) -> Column:
         before = F.col(f"{side}_before")
@@ -87,20 +85,20 @@ def ledger_reversal_matching(
             F.least(before + F.col(side), "reversals_total").alias("last"),
         )
 
-    first, last, page = F.col("first"), F.col("last"), F.col("page")
-    page_numbers = F.sequence(F.greatest(first, page), F.least(last, page + page_size - 1))
+    first, last = F.col("first"), F.col("last")
     return (
         numbered.select(*group, "d_book", F.inline(F.array(*map(number_range, sides))))
         .where(first <= last)
-        .withColumn("page", F.explode(F.sequence(first - first % page_size, last, F.lit(page_size))))
-        .repartition(*group, "page")
-        .withColumn("pair_number", F.explode(page_numbers))
-        .groupBy(*group, "page", "pair_number")
+        .withColumn("first", F.explode(F.sequence(first, F.least(last, first + lanes - 1))))
+        .withColumn("lane", first % lanes)
+        .repartition(*group, "lane")
+        .withColumn("pair_number", F.explode(F.sequence(first, last, F.lit(lanes))))
+        .groupBy(*group, "lane", "pair_number")
         .agg(
             F.max(F.when(F.col("negative"), F.col("d_book"))).alias("reversed_at"),
             F.max(F.when(~F.col("negative"), F.col("d_book"))).alias("original_at"),
         )
-        .drop("page")
+        .drop("lane")
     )
 
 
@@ -147,7 +145,7 @@ def approx_booked_policies(spark: SparkSession, book: Book, precision_bits: int
         monthly.withColumn("booking_month", F.explode(F.array("month", F.lit(None))))
         .groupBy("source", "booking_month")
         .agg(
-            or_zero(F.sum("entries")).alias("entries"),
+            F.sum("entries").alias("entries"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("policies"),
         )
     )

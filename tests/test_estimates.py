@@ -24,8 +24,9 @@ def book(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("blocks", [3, 1 << 14])
-def test_allocations_are_proportional_and_add_up_exactly(spark, book, blocks):
+@pytest.mark.parametrize("one_block", ["true", "false"])
+def test_allocations_are_proportional_and_add_up_exactly(spark, book, settings, one_block):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": one_block})
     by_number = defaultdict(dict)
     for key, gross, location, contents in query(
         book,
@@ -36,7 +37,7 @@ def test_allocations_are_proportional_and_add_up_exactly(spark, book, blocks):
     ):
         by_number[key, gross][location] = int(contents)
 
-    result = location_premium_allocation(spark, book, blocks=blocks).collect()
+    result = location_premium_allocation(spark, book).collect()
     shares = {row.location_id: row for row in result}
     assert len(result) == sum(map(len, by_number.values())) > 0
     for (key, gross), weights in by_number.items():

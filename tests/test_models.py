@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -148,14 +149,36 @@ def assert_balanced(spark, tariff, folder) -> None:
     assert actual and dict(fitted) == pytest.approx(dict(actual), rel=1e-9)
 
 
-@pytest.mark.parametrize("book", ["sample_book", "messy_book"])
-def test_the_tariff_reproduces_every_margin(spark, request, tmp_path, book):
-    book = request.getfixturevalue(book)
+def test_the_tariff_reproduces_every_margin(spark, sample_book, tmp_path):
+    tariff = rating_relativities(spark, sample_book, tmp_path)
+    assert_matches_sql(tariff.drop("fitted_premium"), sample_book, specification("tariff_cells"))
+    assert_balanced(spark, tariff, tmp_path)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_sparse_tariff_with_wildly_unequal_cells_balances(spark, tmp_path, seed):
+    book = write_book(tmp_path, messy_tables(seed))
     tariff = rating_relativities(spark, book, tmp_path)
     assert_matches_sql(tariff.drop("fitted_premium"), book, specification("tariff_cells"))
     assert_balanced(spark, tariff, tmp_path)
 
 
+def test_a_tariff_too_large_for_memory_is_balanced_by_spark(spark, tmp_path):
+    cells = list(enumerate(product([1, 5], [1, None], [2020, 2021])))
+    tables = {
+        "code_list": CODES,
+        "insurance_policy": [
+            (n, f"A-{n}", f"{year}-01-01", None, 0, division, underwriter)
+            for n, (division, underwriter, year) in cells
+        ],
+        "policy_coverage_part": [(n, n) for n, _ in cells],
+        "policy_limit": [(n, 0, None, 100_000 + n * n, None, None) for n, _ in cells],
+        "fact_prem": [(f"A-{n}", 50 + n**3, None, "bus", "premium", None) for n, _ in cells],
+    }
+    tariff = rating_relativities(spark, write_book(tmp_path, tables), tmp_path, max_local_cells=0)
+    assert_balanced(spark, tariff, tmp_path)
+
+
 def test_segments_recover_distinct_kinds_of_location(spark, tmp_path):
     # Made-up kinds: contents, year built, stories, construction and occupancy.
     kinds = [(20_000, 1900, 1, 1, 1), (900_000, 1960, 5, 3, 7), (60_000_000, 2015, 40, 6, 5)]

@@ -8,8 +8,30 @@ from tests.compare import assert_matches_sql
 
 SPECIFIED = [name for name in JOBS if has_specification(name)]
 
+# The jobs that owe rows even when there is no data, and how many.
+NEVER_EMPTY = {
+    "source_control_counts": 16,
+    "orphan_rows": 12,
+    "premium_rollup": 1,
+    "peril_accumulation": 1,
+    "premium_restatement": 60,
+}
+
+
+def check(spark, book: str, name: str) -> int:
+    return assert_matches_sql(JOBS[name](spark, book), book, specification(name))
+
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_a_messy_book(spark, messy_book, name):
-    compared = assert_matches_sql(JOBS[name](spark, messy_book), messy_book, specification(name))
-    assert compared > 0
+    assert check(spark, messy_book, name) > 0
+
+
+@pytest.mark.parametrize("name", [*NEVER_EMPTY, "exposure_report", "stream_ledger_ingest"])
+def test_on_an_empty_book(spark, empty_book, name):
+    assert check(spark, empty_book, name) == NEVER_EMPTY.get(name, 0)
+
+
+def test_the_report_needs_neither_ansi_mode_nor_broadcasts(spark, sample_book, settings):
+    settings({"spark.sql.ansi.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert check(spark, sample_book, "exposure_report") > 0
