@@ -1,5 +1,6 @@
-"""``python -m perilbook``, and the script to hand to ``spark-submit``."""
+"""``python -m perilbook``."""
 
 from perilbook.cli import main
 
-raise SystemExit(main())
+if __name__ == "__main__":
+    raise SystemExit(main())

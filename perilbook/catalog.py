@@ -12,15 +12,18 @@ from perilbook import models, plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def _is_job(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and [*inspect.signature(member).parameters][:2] == ["spark", "book"]
+
+
 def _find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
-        for found in walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                defined_here = function.__module__ == found.name and not name.startswith("_")
-                if defined_here and [*inspect.signature(function).parameters][:2] == ["spark", "book"]:
-                    if jobs.setdefault(name, function) is not function:
-                        raise RuntimeError(f"two jobs are named {name}")
+        for module in walk_packages(package.__path__, f"{package.__name__}."):
+            for name, job in inspect.getmembers(import_module(module.name), _is_job):
+                if job.__module__ == module.name and jobs.setdefault(name, job) is not job:
+                    raise RuntimeError(f"two jobs are named {name}")
     return jobs
 
 

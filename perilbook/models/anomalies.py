@@ -1,4 +1,10 @@
-"""Scoring ledger entries for keying errors."""
+"""Scoring ledger entries for keying errors.
+
+A policy's entries are a few large ones (a deposit, or equal instalments) among many small
+adjustments, so their mean or median would make every instalment look suspect. Instead, an entry is
+measured against the *established* sizes of its number and type: those that recur on different
+days, and that of the opening booking.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,86 +18,96 @@ from perilbook.sources.workspace import materialize
 
 _PEERS = ["policy_key", "entry_type"]
 
-# Amounts are compared by order of magnitude, in bands of a twentieth.
-_BANDS = 20
+# Amounts count as the same size within a band; this many bands make a doubling.
+_BANDS = 6
 
-# Instalments are often identical; entries this many orders of magnitude apart are still normal.
-_LEAST_SPREAD = 0.3
+# A size recurs only if it makes up this share of the entries; in a large account errors repeat too.
+_LEAST_SHARE = 0.005
 
 # Small adjustments are routine and cheap, so a small amount counts for less than a large one.
-_SMALL_AMOUNT_WEIGHT = 0.25
+_SMALL_AMOUNT_WEIGHT = 0.1
 
-# A booking this many days outside its term scores 1; each doubling beyond adds about 1 more.
+# A booking this close to the start of the term opens it, and one this far outside scores 1.
 _GRACE_DAYS = 60
 
 
 def booking_anomaly_scores(spark: SparkSession, book: Book) -> DataFrame:
     """Rank every ledger entry by how unusual its amount and timing are for its policy number.
 
-    ``amount_score`` is the distance of the entry's size from ``typical_amount``, the median for its
-    number and type, in robust standard deviations of the logarithm; the errors themselves barely
-    move that yardstick. ``timing_score`` grows with ``days_outside_term``. Either is null if it
-    cannot be judged. ``score`` is their sum, and ``rank`` 1 is the most unusual; ties share a rank.
+    ``amount_score`` counts the doublings by which the entry exceeds ``usual_maximum``, its
+    number's largest established size: a lost decimal point scores 6.6. ``timing_score`` grows by
+    one as ``days_outside_term`` doubles. Either is null if it cannot be judged. ``score`` combines
+    them as a distance, and ``rank`` 1 is the most unusual entry; ties share a rank.
     """
     src = load_sources(spark, book)
     entries = src.fact_prem.withColumns(
         {
             "policy_key": fold("pol_num"),
             "entry_type": F.coalesce(fold("amt_type"), F.lit("")),
-            "magnitude": F.log10(F.abs(F.col("amt").cast("double"))),
+            "size": F.nullifzero(F.abs(F.col("amt").cast("double"))),
         }
     )
-    deviation = (F.col("magnitude") - F.col("median")) / F.col("spread")
+    too_large = F.log2(F.col("size") / F.col("usual_maximum"))
+    too_small = F.log2(F.col("usual_minimum") / F.col("size")) * _SMALL_AMOUNT_WEIGHT
     day = day_of("d_book")
-    outside = F.greatest(F.datediff("term_start", day), F.datediff(day, "term_end"))
-    days_outside = F.when(outside < 0, 0).otherwise(outside)
-    total = F.zeroifnull("amount_score") + F.zeroifnull("timing_score")
+    days_outside = _worst(F.datediff("term_start", day), F.datediff(day, "term_end"))
+    combined = F.hypot(F.zeroifnull("amount_score"), F.zeroifnull("timing_score"))
     scored = materialize(
         skew_join(entries, _yardsticks(entries, src), _PEERS, "left")
         .select(
             *src.fact_prem.columns,
-            _hundredths(F.pow(10.0, "median")).alias("typical_amount"),
+            "usual_maximum",
             days_outside.alias("days_outside_term"),
-            _hundredths(F.greatest(deviation, -deviation * _SMALL_AMOUNT_WEIGHT)).alias("amount_score"),
+            _hundredths(_worst(too_large, too_small)).alias("amount_score"),
             _hundredths(F.log2(days_outside / _GRACE_DAYS + 1)).alias("timing_score"),
         )
-        .withColumn("score", _hundredths(total))
+        .withColumn("score", _hundredths(combined))
     )
     return scored.join(F.broadcast(_ranks(scored)), "score").select(*scored.columns, "rank")
 
 
+def _worst(*excesses: Column) -> Column:
+    """The greatest excess, or 0 if there is none; null if none is known."""
+    greatest = F.greatest(*excesses)
+    return F.when(greatest < 0, 0).otherwise(greatest)
+
+
 def _hundredths(number: Column) -> Column:
-    return F.abs(F.rint(number * 100) / 100)
+    return F.rint(number * 100) / 100
 
 
 def _yardsticks(entries: DataFrame, src: Sources) -> DataFrame:
-    """Median and spread of the magnitudes per number and type, with the number's overall term.
+    """The range of established sizes per number and type, with the number's overall term.
 
-    The quartiles come from a histogram, so a number has a few hundred rows at most to sort.
+    The windows run over a histogram of sizes, which has a few hundred bands at most.
     """
-    by_band = Window.partitionBy(*_PEERS).orderBy("band")
-    reached = F.try_divide(
-        F.sum("entries").over(by_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        F.sum("entries").over(
-            by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ),
-    )
-    lower, median, upper = (
-        F.min(F.when(F.col("reached") >= share, F.col("magnitude"))) for share in (0.25, 0.5, 0.75)
-    )
-    # The nearer quartile is the one that outliers have not pulled away; 0.6745 makes it a deviation.
-    spread = F.least(median - lower, upper - median) / 0.6745
-    terms = numbered_policies(src).groupBy("policy_key").agg(
+    numbers = numbered_policies(src).groupBy("policy_key")
+    terms = numbers.agg(
         F.min("effective_date").alias("term_start"), F.max("expiration_date").alias("term_end")
     )
+    bands = entries.groupBy(*_PEERS, F.floor(F.log2("size") * _BANDS).alias("band")).agg(
+        F.count("*").alias("entries"),
+        F.max("size").alias("size"),
+        F.min(day_of("d_book")).alias("first_day"),
+        F.max(day_of("d_book")).alias("last_day"),
+    )
+    by_size = Window.partitionBy(*_PEERS).orderBy("band")
+    all_sizes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_day = F.col("first_day")
+    common = F.col("entries") >= F.sum("entries").over(all_sizes) * _LEAST_SHARE
+    recurs = common & (first_day < F.col("last_day"))
+    near_start = F.abs(F.datediff(first_day, "term_start")) <= _GRACE_DAYS
+    opens = near_start | (first_day == F.min(first_day).over(all_sizes))
+    # An opening booking of exactly 100 times the next size has lost its decimal point.
+    slipped = F.abs(F.col("size") / F.lag("size").over(by_size) - 100) < 1e-9
+    established = F.when(recurs | (opens & ~slipped.eqNullSafe(True)), F.col("size"))
     return (
-        entries.groupBy(*_PEERS, F.floor(F.col("magnitude") * _BANDS).alias("band"))
-        .agg(F.count("magnitude").alias("entries"), F.max("magnitude").alias("magnitude"))
-        .repartition("policy_key")
-        .withColumn("reached", reached)
-        .groupBy(*_PEERS)
-        .agg(median.alias("median"), F.hypot(spread, _LEAST_SPREAD).alias("spread"))
-        .join(terms, "policy_key", "left")
+        bands.join(terms, "policy_key", "left")
+        .withColumn("established", established)
+        .groupBy(*_PEERS, "term_start", "term_end")
+        .agg(
+            F.min("established").alias("usual_minimum"), F.max("established").alias("usual_maximum")
+        )
     )
 
 

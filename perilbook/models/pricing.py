@@ -36,10 +36,11 @@ def premium_model(
     """
     src = load_sources(spark, book)
     numbers = numbered_policies(src).groupBy("policy_key").agg(F.count("*").alias("holders"))
-    premiums = gross_premiums(src.fact_prem).toDF("policy_key", "premium").join(numbers, "policy_key")
+    premiums = gross_premiums(src.fact_prem).withColumnRenamed("gross_premium", "premium")
+    labels = numbers.join(premiums, "policy_key")
     finished = has_duration() & (F.col("expiration_date") < asof)
     labelled = finished & (F.col("holders") == 1) & (F.col("premium") > 0)
-    rows = skew_join(policy_profiles(src), premiums, "policy_key", "left").select(
+    rows = skew_join(policy_profiles(src), labels, "policy_key", "left").select(
         "policy_id", training.role(labelled, "policy_id").alias("role"), "premium", *_PROFILE
     )
     features = [*limit_features(), *log_features("term_days"), *log_features("locations")]

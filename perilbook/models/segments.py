@@ -51,7 +51,8 @@ def location_segments(
     occupancy = [F.col("occupancy_code").eqNullSafe(code).cast("int") for code in OCCUPANCY_CLASSES]
     steps = [F.rint(score * _GRID_STEPS).alias(name) for name, score in scores.items()]
     cell = F.array(*[F.col(name) / _GRID_STEPS for name in scores], *occupancy)
-    grid = materialize(rows.groupBy(*steps, "occupancy_code").count().orderBy(*scores, "occupancy_code"))
+    cells = rows.groupBy(*steps, "occupancy_code").count()
+    grid = materialize(cells.orderBy(*cells.columns))
     model = train_and_save(
         KMeans(k=segments, seed=1, weightCol="count", tol=0.01),
         grid.select(array_to_vector(cell).alias("features"), "count"),
@@ -88,11 +89,9 @@ def _standard_scores(rows: DataFrame) -> dict[str, Column]:
         "height": F.log("stories"),
         "fire_resistance": F.col("construction_code"),
     }
-    moments = rows.select(
-        *[F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in measures.items()]
-    ).first()
+    summary = rows.select([F.array(F.avg(each), F.stddev_pop(each)) for each in measures.values()])
     scores = {}
-    for name, value in measures.items():
-        mean, deviation = (round(moment or 0.0, 6) for moment in moments[name])
+    for (name, value), moments in zip(measures.items(), summary.first()):
+        mean, deviation = (round(moment or 0.0, 6) for moment in moments)
         scores[name] = F.zeroifnull((value - mean) / (deviation or 1.0))
     return scores

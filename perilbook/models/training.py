@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from perilbook.functions import ColumnOrName, as_column
 from perilbook.operators.joins import union_all
-from perilbook.sources.workspace import child_path, materialize, materialize_counted, output_folder
+from perilbook.sources.workspace import (
+    archive_earlier,
+    child_path,
+    materialize,
+    materialize_counted,
+    output_folder,
+)
 
 # One labelled row in this many, chosen by its id, is held out to measure a model.
 HOLD_OUT = 5
@@ -71,7 +77,8 @@ def train_and_save(
     """Fit a model, save it as ``name`` in the output folder, and return the saved copy."""
     path = child_path(output_folder(training.sparkSession, output_dir), name)
     model = estimator.fit(training)
-    model.write().overwrite().save(path)
+    archive_earlier(training.sparkSession, path)
+    model.save(path)
     return type(model).load(path)
 
 

@@ -117,7 +117,10 @@ def printed_buildings(src: Sources, occupancy_width: int | None = None) -> DataF
 
 
 def location_spine(
-    policies: DataFrame, src: Sources, details: Sequence[DataFrame], measures: DataFrame | None = None
+    policies: DataFrame,
+    src: Sources,
+    details: Sequence[DataFrame],
+    measures: DataFrame | None = None,
 ) -> DataFrame:
     """Each policy's locations with every combination of their ``details``, such as addresses.
 

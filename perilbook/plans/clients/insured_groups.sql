@@ -2,7 +2,8 @@ WITH RECURSIVE marks AS (
     SELECT policy_id, 'name ' || nullif(lower(rtrim(name, ' ')), '') AS mark
     FROM policy_insured SEMI JOIN insurance_policy USING (policy_id)
     UNION
-    SELECT policy_id, 'number ' || nullif(lower(rtrim(policy_number, ' ')), '') FROM insurance_policy
+    SELECT policy_id, 'number ' || nullif(lower(rtrim(policy_number, ' ')), '')
+    FROM insurance_policy
 ), links AS (
     SELECT DISTINCT a.policy_id, b.policy_id AS neighbour FROM marks a JOIN marks b USING (mark)
 ), reached AS (

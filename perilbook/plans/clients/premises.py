@@ -17,7 +17,7 @@ from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.operators.locations import ADDRESS_COLUMNS, addresses, all_locations, live_locations
 from perilbook.operators.properties import with_amounts
 from perilbook.rules import REPORT_DATE
-from perilbook.sources import Book, load_sources
+from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.workspace import materialize
 
 
@@ -34,35 +34,7 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
     - 'city_only': no postal code could be inferred, so the city stands in for it;
     - 'unresolved': too little is known, and the address is shared with no other location.
     """
-    src = load_sources(spark, book)
-    stored = addresses(src).select("location_id", *ADDRESS_COLUMNS).distinct()
-    written = materialize(
-        skew_join(stored, all_locations(src), "location_id", "left_semi").withColumns(
-            {
-                "street_key": standard_street("street"),
-                "written_postal": standard_postal_code("postal_code"),
-                "city_key": standard_words("city"),
-                "state_key": standard_words("state"),
-                "country_key": standard_words("country_code"),
-            }
-        )
-    ).withColumn("postal_key", F.col("written_postal"))
-    evidence = materialize(
-        written.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
-        .groupBy("street_key", "postal_key", "city_key", "state_key", "country_key")
-        .count()
-    )
-
-    slips = broadcast_if_small(materialize(_slips(evidence, slip_ratio)))
-    corrected = skew_join(written, slips, ["street_key", "postal_key"], "left").withColumn(
-        "street_key", F.coalesce("correction", "street_key")
-    )
-    complete = (F.col("postal_key") != "") & (F.col("country_key") != "")
-    filled = corrected.where(~complete)
-    filled = _fill_in(filled, evidence, "city_key", ["postal_key", "state_key", "country_key"])
-    filled = _fill_in(filled, evidence, "postal_key", ["country_key"])
-    rows = corrected.where(complete).unionByName(filled)
-
+    rows = _repair(_standardised(load_sources(spark, book)), slip_ratio)
     no_postal = F.col("postal_key") == ""
     unresolved = (F.col("street_key") == "") | (no_postal & (F.col("city_key") == ""))
     identity = F.concat_ws(
@@ -81,7 +53,8 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
         .otherwise("as_written")
     )
     return rows.select(
-        *stored.columns,
+        "location_id",
+        *ADDRESS_COLUMNS,
         F.md5(identity).alias("premises_id"),
         empty_to_null("street_key").alias("premises_street"),
         empty_to_null("postal_key").alias("premises_postal_code"),
@@ -90,7 +63,7 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
 
 
 def premises_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
-    """Live policies, locations and contents per resolved building, however its address is spelled."""
+    """Live policies, locations and contents per building, however its address is spelled."""
     src = load_sources(spark, book)
     building = ["premises_id", "premises_street", "premises_postal_code"]
     members = premises_resolution(spark, src).select("location_id", *building).distinct()
@@ -105,6 +78,39 @@ def premises_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_D
     )
 
 
+def _standardised(src: Sources) -> DataFrame:
+    """Each location's distinct addresses with the standard spelling of every part."""
+    stored = addresses(src).select("location_id", *ADDRESS_COLUMNS).distinct()
+    standard = {
+        "street_key": standard_street("street"),
+        "written_postal": standard_postal_code("postal_code"),
+        "city_key": standard_words("city"),
+        "state_key": standard_words("state"),
+        "country_key": standard_words("country_code"),
+    }
+    of_locations = skew_join(stored, all_locations(src), "location_id", "left_semi")
+    written = materialize(of_locations.withColumns(standard))
+    return written.withColumn("postal_key", F.col("written_postal"))
+
+
+def _repair(written: DataFrame, slip_ratio: int) -> DataFrame:
+    """Correct typing slips and fill gaps, on the evidence of the addresses with a postal code."""
+    evidence = materialize(
+        written.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
+        .groupBy("street_key", "postal_key", "city_key", "state_key", "country_key")
+        .count()
+    )
+    slips = broadcast_if_small(materialize(_slips(evidence, slip_ratio)))
+    corrected = skew_join(written, slips, ["street_key", "postal_key"], "left").withColumn(
+        "street_key", F.coalesce("correction", "street_key")
+    )
+    complete = (F.col("postal_key") != "") & (F.col("country_key") != "")
+    gaps = corrected.where(~complete)
+    gaps = _fill_in(gaps, evidence, "city_key", ["postal_key", "state_key", "country_key"])
+    gaps = _fill_in(gaps, evidence, "postal_key", ["country_key"])
+    return corrected.where(complete).unionByName(gaps)
+
+
 def _fill_in(rows: DataFrame, evidence: DataFrame, area: str, parts: Sequence[str]) -> DataFrame:
     """Fill a row's empty ``parts`` with what all addresses of its street and ``area`` agree on.
 
@@ -135,8 +141,9 @@ def _fill_in(rows: DataFrame, evidence: DataFrame, area: str, parts: Sequence[st
 def _slips(evidence: DataFrame, ratio: int) -> DataFrame:
     """The ``correction`` of each rare spelling that is one slip from a much commoner one.
 
-    Two spellings are one slip apart if dropping at most one letter from each makes them equal.
-    Only letters inside longer words are dropped, which keeps '12a' from '12b' and 'dr' from 'rd'.
+    A slip adds, drops, changes or moves one letter, so dropping at most one letter from each of the
+    two spellings makes them equal. Only letters of longer words are dropped, which keeps '12a' from
+    '12b' and 'dr' from 'rd'.
     """
     street = F.col("street_key")
     uses = evidence.groupBy("postal_key", street).agg(F.sum("count").alias("count"))
@@ -157,10 +164,13 @@ def _slips(evidence: DataFrame, ratio: int) -> DataFrame:
         .groupBy("postal_key", "variant")
         .agg(F.max(F.struct("count", street)).alias("best"))
     )
+    spellings = street, F.col("best.street_key")
+    letters, best_letters = (F.sort_array(F.split(spelling, "")) for spelling in spellings)
     return (
         suspects.withColumn("variant", variant)
         .join(commonest, ["postal_key", "variant"])
         .where(F.col("best.count") >= F.col("count") * ratio)
+        .where((F.levenshtein(*spellings) == 1) | (letters == best_letters))
         .groupBy("postal_key", street)
         .agg(F.max("best")["street_key"].alias("correction"))
     )

@@ -55,7 +55,7 @@ def renewal_rate_change(spark: SparkSession, book: Book) -> DataFrame:
 
 
 def renewal_chains(spark: SparkSession, book: Book) -> DataFrame:
-    """Follow each policy back through its renewals to the first term, giving the client's tenure."""
+    """Follow each policy back through its renewals to the first term: the client's tenure."""
     src = load_sources(spark, book)
     chains = follow_chains(predecessors(src).toDF("node", "parent"))
     traced = src.policy.join(chains, F.col("policy_id") == F.col("node"), "left").select(

@@ -5,7 +5,8 @@ WITH classes AS (
     FROM {{live_locations}}
     LEFT JOIN policy_risk_location_building ON policy_risk_location_id = location_id
 ), members AS (
-    SELECT if(grouping(construction_code) = 0, 'c', '-') || if(grouping(occupancy_code) = 0, 'o', '-')
+    SELECT if(grouping(construction_code) = 0, 'c', '-')
+               || if(grouping(occupancy_code) = 0, 'o', '-')
                || if(grouping(decade) = 0, 'd', '-') AS dimensions,
            construction_code, occupancy_code, decade, contents
     FROM classes

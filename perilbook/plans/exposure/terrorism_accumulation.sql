@@ -6,5 +6,6 @@ SELECT country, state, city, count(*) AS locations, sum(contents) AS contents,
            policy_id IN (SELECT policy_id FROM covers WHERE definition = 'terrorism')
        ) AS terrorism_contents
 FROM {{live_locations}}
-JOIN (SELECT DISTINCT location_id, country, state, city FROM {{location_places}}) USING (location_id)
+JOIN (SELECT DISTINCT location_id, country, state, city FROM {{location_places}})
+    USING (location_id)
 GROUP BY country, state, city

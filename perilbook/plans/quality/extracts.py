@@ -76,7 +76,9 @@ def property_value_quarantine(
         "property_clean": checked.where(F.col("amount").isNotNull()),
     }
     folder = output_folder(spark, output_dir)
-    quarantine, _ = run_together(spark, lambda name: store_table(tables[name], folder, name), tables)
+    quarantine, _ = run_together(
+        spark, lambda name: store_table(tables[name], folder, name), tables
+    )
 
     keys = ["instance_id", "property", "property_value"]
     failures = quarantine.groupBy(*keys).agg(F.count("*").alias("copies"))

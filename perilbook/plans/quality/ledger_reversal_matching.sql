@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT policy_key, entry_type, abs(amt) AS amount, amt, d_book,
-           row_number() OVER (PARTITION BY policy_key, entry_type, amt ORDER BY d_book) AS pair_number
+           row_number() OVER (PARTITION BY policy_key, entry_type, amt ORDER BY d_book)
+               AS pair_number
     FROM {{ledger_entries}}
     WHERE policy_key IS NOT NULL AND entry_type IS NOT NULL AND d_book IS NOT NULL
 )

@@ -49,7 +49,7 @@ def deliver_report(
     """Write the report as files for finance, and return what a reader of those files will see."""
     rows = exposure_report(spark, book, asof, rules)
     path = child_path(output_folder(spark, output_dir), f"exposure_report_{asof}.{file_format}")
-    export_report(rows, path, file_format)
+    export_report(rows, path, file_format, replace=True)
     return read_export(spark, path, rows.schema, file_format)
 
 

@@ -1,5 +1,6 @@
 SELECT p.policy_key,
-       first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC) AS insured_name,
+       first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC)
+           AS insured_name,
        p.effective_date, p.expiration_date, p.product_label AS product, u.underwriter,
        l.amount::DECIMAL(18,0) AS policy_limit, p.attachment_point AS excess
 FROM {{policy_terms}} p

@@ -5,7 +5,7 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from perilbook.sources.workspace import child_path, output_folder
+from perilbook.sources.workspace import archive_earlier, child_path, output_folder
 
 # With these options a CSV file keeps edge spaces, line breaks, quotes and backslashes, and tells
 # null (nothing) from empty text (two quotes).
@@ -24,13 +24,13 @@ FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 def store_table(df: DataFrame, folder: str | PathLike, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` inside ``folder`` and return it read back.
 
-    It replaces an earlier table of that name, finished or not, and nothing else in the folder.
+    It takes the place of any earlier table of that name, finished or not, which is archived.
     """
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} is not a table name")
     path = child_path(folder, name)
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    archive_earlier(df.sparkSession, path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,13 +42,16 @@ def stage_table(df: DataFrame, name: str, output_dir: str | PathLike | None = No
 
 
 def export_report(
-    df: DataFrame, path: str | PathLike, file_format: str = "parquet", mode: str = "errorifexists"
+    df: DataFrame, path: str | PathLike, file_format: str = "parquet", replace: bool = False
 ) -> None:
     """Deliver a result as a folder of Parquet or CSV files, whose names follow the row order.
 
-    ``mode`` is Spark's save mode; by default an earlier delivery is left alone.
+    An existing ``path`` is an error unless ``replace`` is set, in which case it is archived.
     """
-    df.write.options(**_options(file_format)).mode(mode).format(file_format).save(fspath(path))
+    writer = df.write.options(**_options(file_format)).format(file_format)
+    if replace:
+        archive_earlier(df.sparkSession, fspath(path))
+    writer.save(fspath(path))
 
 
 def read_export(

@@ -1,6 +1,7 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from datetime import datetime, timezone
 from os import PathLike, fspath
 from uuid import uuid4
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARCHIVE_FOLDER = "_replaced"
 
 
 def child_path(folder: str | PathLike, *names: str) -> str:
@@ -71,6 +73,22 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def archive_earlier(spark: SparkSession, location: str) -> None:
+    """Make way for a new output by filing any earlier one under ``_replaced`` beside it.
+
+    Spark's readers skip that folder. What lies there is kept, so a restated figure can be traced
+    and a mistaken path loses nothing.
+    """
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return
+    archive = file_system.makeQualified(path).getParent().suffix(f"/{ARCHIVE_FOLDER}")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    file_system.mkdirs(archive)
+    if not file_system.rename(path, archive.suffix(f"/{path.getName()}.{stamp}")):
+        raise OSError(f"could not archive the earlier {location}")
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

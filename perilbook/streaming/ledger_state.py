@@ -7,7 +7,7 @@ much of a batch is not a bottleneck.
 from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import MONEY_TOTAL, money_difference, money_sum
@@ -43,9 +43,9 @@ def stream_premium_totals(
 def stream_repeated_bookings(
     spark: SparkSession, book: Book, output_dir: str | PathLike | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Keep ``repeated_bookings`` current: the entries that arrived more than once, however far apart.
+    """Keep ``repeated_bookings`` current: the entries that arrived more than once.
 
-    The report sums every copy; ``excess_amount`` is what the extra copies add.
+    The report sums every copy, however far apart they came; ``excess_amount`` is what that adds.
     """
     entry = ["policy_key", "amt_type", "d_book", "amt"]
     copies = F.count("*")
@@ -100,7 +100,7 @@ def _keep_current(
     folder = output_folder(spark, output_dir)
     stored = updates if delete_if is None else updates.drop(delete_if)
     table = KeyedTable(child_path(folder, name), keys, stored.schema)
-    keep: Column | None = None if delete_if is None else ~F.col(delete_if)
+    keep = None if delete_if is None else ~F.col(delete_if)
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changes, batch_id: table.upsert(changes, batch_id, keep)
     )

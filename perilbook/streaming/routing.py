@@ -20,7 +20,7 @@ from perilbook.streaming.feed import CATCH_UP, Feed
 def stream_ledger_ingest(
     spark: SparkSession, book: Book, output_dir: str | PathLike | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Land arriving ledger entries in a table divided by booking month, setting unusable ones aside.
+    """Land arriving entries in a table divided by booking month, setting unusable ones aside.
 
     Entries are stored unchanged in ``ledger`` or, with the reason, in ``ledger_quarantine``.
     Returns counts and totals per outcome and month, taken from those two tables.

@@ -61,7 +61,7 @@ CODES = code_list(
         5: " Value at Risk",
         6: None,
     },
-    underwriting_employee={1: ("Sam", "Lee"), 2: (None, "Okoro"), 3: (None, None), 4: ("Sam", "Lee")},
+    underwriting_employee={1: ("Sam", "Lee"), 2: (None, "Ng"), 3: (None, None), 4: ("Sam", "Lee")},
 )
 
 _TERM_DAYS = [
@@ -84,14 +84,14 @@ _AMOUNTS = [None, 0, "0.4", "0.5", "-2.5", "0.0001", 1, "999.5", 1000, "33333.33
 _AMOUNT_TEXTS = [
     *[None, "0", "0 ", " 0", "0.00", "0.4", "0.5", "-0.5", "+7", "007", "5.", ".5", " 12 ", "-300"],
     *["900000", "1000000", "45000", "45000.50", "9" * 18, "9" * 18 + ".5", "1" + "0" * 18],
-    *["1." + "4" + "9" * 45, "0" * 45 + "8", "", " ", ".", "-", "12\n", "\t12", "1 2", "1.2.3"],
+    *["1.4" + "9" * 45, "0" * 45 + "8", "", " ", ".", "-", "12\n", "\t12", "1 2", "1.2.3"],
     *["TBD", "1e6", "1,000", "NaN", "５０"],
 ]
 _STREETS = [
     *[None, "", " ", "1 Elm Street", "1 Elm  Street", "1 ELM ST.", "2 Fjørd Road", "2 FJØRD ROAD"],
     *['3 Mill Lane, "The Barn"', "4 Quay Road\nrear entrance", "5 Dock Road c\\o porter"],
 ]
-_CLASS_TEXTS = [None, "", "Adobe", "🔒 Climate-controlled viewing vault", "🔒 Climate-controlled viewing van"]
+_CLASS_TEXTS = [None, "", "Adobe", *[f"🔒 Climate-controlled viewing vault {n}" for n in (1, 2)]]
 
 
 def messy_tables(seed: int, policies: int = 160) -> Tables:
@@ -107,7 +107,8 @@ def messy_tables(seed: int, policies: int = 160) -> Tables:
 
     def spelled(values: Sequence[str]) -> str | None:
         text = pick(values)
-        return some([text] * 12 + [text.lower(), text.upper() + "  "] * 3 + [" " + text, text + "\t"])
+        equal_when_folded = [text] * 12 + [text.lower(), text.upper() + "  "] * 3
+        return some([*equal_when_folded, " " + text, text + "\t"])
 
     def reference(ids: Sequence[int]) -> int | None:
         return some([pick(ids)] * 30 + [ids[0], -1, -2])

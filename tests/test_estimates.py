@@ -112,7 +112,7 @@ def test_the_audit_sample_follows_the_sizes_of_the_entries(spark, book):
 
 def test_the_audit_sample_draws_copies_singly_and_ignores_row_order(spark, tmp_path):
     entries = [("A-1", 10, "2024-01-01", "bus", "premium", None)] * 1000
-    entries += [(f"B-{number}", -10, "2024-01-01", "bus", "premium", None) for number in range(3000)]
+    entries += [(f"B-{n}", -10, "2024-01-01", "bus", "premium", None) for n in range(3000)]
     forward, backward = (
         rows(ledger_audit_sample(spark, write_book(tmp_path / name, {"fact_prem": ledger})))
         for name, ledger in (("forward", entries), ("backward", entries[::-1]))

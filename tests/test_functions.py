@@ -31,7 +31,7 @@ def rounded(value: Fraction, places: int) -> Fraction:
 
 @few_batches
 @given(st.lists(st.text("0159.+- e,\n\t５", max_size=6), min_size=100, max_size=200))
-@example(["9" * 18 + ".4", "9" * 18 + ".5", "-2.5", "0." + "4" + "9" * 60, "0" * 60 + "1", "5.", "."])
+@example(["9" * 18 + ".4", "9" * 18 + ".5", "-2.5", "0.4" + "9" * 60, "0" * 60 + "1", "5.", "."])
 def test_plain_amounts(spark, texts):
     def expected(text: str) -> Fraction | None:
         digits = re.sub(r"\A[+-]", "", text.strip(" ")).replace(".", "", 1)

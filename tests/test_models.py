@@ -207,17 +207,24 @@ def test_every_live_location_of_a_messy_book_has_a_segment(spark, messy_book):
     assert {row.segment for row in result} == set(range(1, 9))
 
 
-def test_keying_errors_rank_first(spark, tmp_path):
+def test_keying_errors_rank_above_deposits_instalments_and_adjustments(spark, tmp_path):
+    def entry(number: str, amount: float, month: int, year: int = 2023) -> tuple:
+        return number, round(amount), f"{year}-{month:02}-03", "bus", "premium", None
+
     rng, numbers = random.Random(0), [f"A-{n}" for n in range(40)]
-    ledger = [
-        (number, round(size * share * rng.uniform(0.8, 1.2)), f"2023-{month:02}-03", "bus", kind, None)
-        for number, size in ((number, 10 ** rng.uniform(2, 6)) for number in numbers)
-        for month in range(1, 7)
-        for kind, share in (("premium", 1), ("add_ded", 0.2))
+    sizes = {number: round(10 ** rng.uniform(3, 6)) for number in numbers}
+    ledger = [entry(number, sizes[number], month) for number in numbers[:20] for month in (5, 9)]
+    ledger += [entry(number, sizes[number], 1) for number in numbers[1:]]
+    ledger += [
+        entry(number, sizes[number] * rng.uniform(-0.1, 0.1), rng.randrange(2, 13))
+        for number in numbers * 6
+    ]
+    # Made-up errors: lost decimal points in a first and a later instalment, and a wrong year.
+    errors = [
+        entry("a-0", sizes["A-0"] * 100, 1),
+        entry("a-1", sizes["A-1"] * 100, 12),
+        entry("a-2", sizes["A-2"], 12, year=2013),
     ]
-    # Made-up errors: two lost decimal points on one policy, and a wrong year on another.
-    errors = [(entry[0].lower(), entry[1] * 100, *entry[2:]) for entry in ledger[0:4:2]]
-    errors.append((*ledger[30][:2], "2013-01-03", *ledger[30][3:]))
     tables = {
         "insurance_policy": [
             (n, number, "2023-01-01", "2024-01-01", 0, 1, 1) for n, number in enumerate(numbers)

@@ -15,6 +15,7 @@ ADDRESSES = [
     ("depot", "7 Harbour Dr", "FRESNO", "CA", None, None, "inferred_postal_code"),
     ("depot", "7 Harbuor Dr", "Fresno", "CA", "93650", "US", "corrected_street"),
     ("depot", "7 Harbor Drive", "Fresno", "CA", "93650", None, "corrected_street"),
+    ("two slips away", "7 Arbours Drive", "Fresno", "CA", "93650", "US", "as_written"),
     ("next door", "9 Harbour Drive", "Fresno", "CA", "93650", "US", "as_written"),
     ("annex", "7a Harbour Drive", "Fresno", "CA", "93650", "US", "as_written"),
     ("the road", "7 Harbour Road", "Fresno", "CA", "93650", "US", "as_written"),
@@ -39,7 +40,8 @@ def test_spellings_of_one_building_merge_and_different_buildings_do_not(spark, t
         "postal_address": [*addresses, addresses[0], (-1, *addresses[0][1:])],
         "policy_risk_location": [(n, None, None, None) for n in range(len(ADDRESSES))],
     }
-    resolved = premises_resolution(spark, write_book(tmp_path, tables)).sort("location_id").collect()
+    book = write_book(tmp_path, tables)
+    resolved = premises_resolution(spark, book).sort("location_id").collect()
 
     assert [row.matched_by for row in resolved] == [address[-1] for address in ADDRESSES]
     pairs = {(address[0], row.premises_id) for address, row in zip(ADDRESSES, resolved)}
@@ -58,5 +60,5 @@ def test_accumulation_counts_a_live_location_once_per_building(spark, messy_book
         values = [contents for _, _, contents in locations if contents is not None]
         return len({row[1] for row in locations}), len(locations), sum(values) if values else None
 
-    result = premises_accumulation(spark, messy_book).drop("premises_street", "premises_postal_code")
-    assert_same_rows(rows(result), [(key, *totals(found)) for key, found in members.items()])
+    result = [(row[0], *row[3:]) for row in rows(premises_accumulation(spark, messy_book))]
+    assert_same_rows(result, [(key, *totals(found)) for key, found in members.items()])

@@ -124,8 +124,8 @@ def test_history_resumes_after_a_stop_and_reruns_single_months(
         )
     assert_same_rows(totals, expected_totals)
 
-    emptied = exposure_report_history(spark, empty_book, JUNE, JUNE, output_dir=tmp_path, rerun=True)
-    assert rows(emptied) == [(JUNE, 0, 0, 0, None, None)]
+    rerun = exposure_report_history(spark, empty_book, JUNE, JUNE, output_dir=tmp_path, rerun=True)
+    assert rows(rerun) == [(JUNE, 0, 0, 0, None, None)]
     assert files(may) == finished_files
 
 

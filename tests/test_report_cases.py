@@ -87,7 +87,10 @@ def add(table: str, *more: tuple) -> dict:
 
 CASES = {
     "the base policy": ({}, UNCHANGED),
-    "a term may end on the day": (change("insurance_policy", expiration_date="1998-06-01"), [{"Expiration_Date": ASOF}]),
+    "a term may end on the day": (
+        change("insurance_policy", expiration_date="1998-06-01"),
+        [{"Expiration_Date": ASOF}],
+    ),
     "a term may start later that day": (
         change("insurance_policy", effective_date="1998-06-01 09:00"),
         [{"Effective_Date": ASOF}],
@@ -154,7 +157,7 @@ CASES = {
     ),
     "limits and shares multiply": (
         add("policy_limit", (20, 0, "Policy Limit", 2000000, 4000000, False)),
-        [{"Policy_Limit": n * 1000000, "Part_of_Limit": share} for n in (1, 2) for share in (25, 50)],
+        [{"Policy_Limit": n * 10**6, "Part_of_Limit": share} for n in (1, 2) for share in (25, 50)],
     ),
     "a building that differs only in description": (
         add("policy_risk_location_building", (10, 1950, 3, "Annex", 2, None, 7, None)),
@@ -199,7 +202,9 @@ CASES = {
     "the policy's flood limit is not printed": (change("policy_limit", 1, amount=80000), UNCHANGED),
     "unknown classes": (
         change(
-            "policy_risk_location_building", occupancy_class_type_id=11, construction_class_type_id=7
+            "policy_risk_location_building",
+            occupancy_class_type_id=11,
+            construction_class_type_id=7,
         ),
         [{"Occupancy_Type": None, "Construction_Type": None, "Construction_Type_Code": 7}],
     ),
@@ -209,7 +214,8 @@ CASES = {
         [{"Product": "Jewelers Block", "Contents": 1000000}],
     ),
     "jewelers without contents": (
-        change("insurance_policy", division_id=2) | {"custom_property": BASE["custom_property"][1:]},
+        change("insurance_policy", division_id=2)
+        | {"custom_property": BASE["custom_property"][1:]},
         [{"Product": "Jewelers Block", "Contents": 1000000}],
     ),
     "a second address": (
@@ -263,8 +269,8 @@ def test_an_earlier_date_moves_only_the_premium(spark, tmp_path):
 
 def test_no_date_means_the_start_of_this_month(spark, tmp_path):
     day = current_month_start().isoformat()
-    book = single_book(tmp_path, change("insurance_policy", effective_date=day, expiration_date=day))
-    assert exposure_report(spark, book, asof=None).count() == 1
+    one_day = change("insurance_policy", effective_date=day, expiration_date=day)
+    assert exposure_report(spark, single_book(tmp_path, one_day), asof=None).count() == 1
 
 
 def test_rules_can_be_changed(spark, tmp_path):

@@ -92,11 +92,15 @@ def test_exports_keep_awkward_text(spark, tmp_path, file_format):
     assert_same_rows(rows(read_export(spark, tmp_path / "out", df.schema, file_format)), written)
 
 
-def test_an_export_leaves_an_earlier_one_alone(spark, tmp_path):
+def test_an_export_replaces_an_earlier_one_only_if_asked_and_keeps_it(spark, tmp_path):
     export_report(spark.range(3), tmp_path / "out")
     with pytest.raises(AnalysisException, match="already exists"):
         export_report(spark.range(1), tmp_path / "out")
 
+    export_report(spark.range(1), tmp_path / "out", replace=True)
+    (earlier,) = (tmp_path / "_replaced").glob("out.*")
+    assert [spark.read.parquet(str(path)).count() for path in (earlier, tmp_path / "out")] == [3, 1]
+
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other"])
 def test_a_table_name_cannot_reach_outside_its_folder(spark, tmp_path, name):
