@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold
-from perilbook.models import profiles
-from perilbook.models.training import category, estimate_amounts, log_features, predict_codes, role
+from perilbook.models import profiles, training
+from perilbook.models.training import SavedModel, category, log_features, role
 from perilbook.operators.locations import buildings, locations_of
 from perilbook.operators.properties import with_amounts
 from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES, REPORT_DATE
@@ -20,6 +20,7 @@ def contents_imputation(
     book: Book,
     asof: date = REPORT_DATE,
     output_dir: str | PathLike | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Estimate the contents of locations whose value at risk is missing, zero or unreadable.
 
@@ -34,10 +35,8 @@ def contents_imputation(
     spread = F.log("locations")
     numbers = [*profiles.limit_features(), *log_features("stories"), spread, spread * spread]
     categories = [category("product", "product"), category("occupancy", "occupancy_code")]
-    estimated = estimate_amounts(
-        rows, "contents", numbers, categories, "contents_imputation", output_dir
-    )
-    return estimated.drop(*facts)
+    saved = SavedModel("contents_imputation", output_dir, score_only)
+    return training.estimate_amounts(rows, "contents", numbers, categories, saved).drop(*facts)
 
 
 def construction_class_imputation(
@@ -45,6 +44,7 @@ def construction_class_imputation(
     book: Book,
     asof: date = REPORT_DATE,
     output_dir: str | PathLike | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Predict a standard construction class where it is missing, custom, unknown or contradictory.
 
@@ -64,19 +64,21 @@ def construction_class_imputation(
         category("period", "occupancy_code", period), category("height", "occupancy_code", height)
     )
     hints = F.when(F.col("occupancy_code").isNull(), F.col("description"))
-    predicted = predict_codes(
+    predicted = training.predict_codes(
         rows,
         "construction_code",
         F.concat(shape, _words(F.coalesce(hints, F.lit("")))),
         list(CONSTRUCTION_CLASSES),
-        "construction_class_imputation",
-        output_dir,
+        SavedModel("construction_class_imputation", output_dir, score_only),
     )
     return predicted.select("location_id", "role", known.alias("known_code"), "predicted_code")
 
 
 def custom_occupancy_coding(
-    spark: SparkSession, book: Book, output_dir: str | PathLike | None = None
+    spark: SparkSession,
+    book: Book,
+    output_dir: str | PathLike | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Assign a standard occupancy class to each free-text occupancy.
 
@@ -93,13 +95,12 @@ def custom_occupancy_coding(
         .withColumn("role", role(code != CUSTOM_CLASS, "location_id"))
     )
     pairs = F.regexp_extract_all("wording", F.lit(r"(?U)\b(?=(\w+ \w+))"))
-    return predict_codes(
+    return training.predict_codes(
         rows,
         "occupancy_code",
         F.concat(_words(F.col("wording")), pairs),
         list(OCCUPANCY_CLASSES),
-        "custom_occupancy_coding",
-        output_dir,
+        SavedModel("custom_occupancy_coding", output_dir, score_only),
     )
 
 

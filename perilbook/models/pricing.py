@@ -3,14 +3,14 @@
 from datetime import date
 from os import PathLike
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.models import training
 from perilbook.models.profiles import LIMIT_COLUMNS, limit_features, policy_profiles
-from perilbook.models.training import category, log_features
+from perilbook.models.training import SavedModel, category, log_features
 from perilbook.operators.filters import has_duration
 from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import gross_premiums
@@ -27,6 +27,7 @@ def premium_model(
     book: Book,
     asof: date = REPORT_DATE,
     output_dir: str | PathLike | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Learn a benchmark premium from finished terms, and price every policy with it.
 
@@ -44,10 +45,9 @@ def premium_model(
         "policy_id", training.role(labelled, "policy_id").alias("role"), "premium", *_PROFILE
     )
     features = [*limit_features(), *log_features("term_days"), *log_features("locations")]
-    priced = training.estimate_amounts(
-        rows, "premium", features, [category("product", "product")], "premium_model", output_dir
-    )
-    return priced.drop(*_PROFILE)
+    categories = [category("product", "product")]
+    saved = SavedModel("premium_model", output_dir, score_only)
+    return training.estimate_amounts(rows, "premium", features, categories, saved).drop(*_PROFILE)
 
 
 def renewal_propensity(
@@ -55,6 +55,7 @@ def renewal_propensity(
     book: Book,
     asof: date = REPORT_DATE,
     output_dir: str | PathLike | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Learn from expired policies which get renewed, and give every term its chance of renewal.
 
@@ -62,9 +63,10 @@ def renewal_propensity(
     locations, whether it names an insured, and whether it is itself a renewal.
     """
     src = load_sources(spark, book)
-    name, expired = "renewal_propensity", F.col("expiration_date") < asof
+    saved = SavedModel("renewal_propensity", output_dir, score_only)
+    expired = F.col("expiration_date") < asof
     names = name_keys(src).groupBy("policy_id").agg(F.count("*").alias("names"))
-    rows, can_train = training.stage_examples(
+    rows, has_model = saved.stage(
         with_renewed(policy_profiles(src).where(has_duration()), src)
         .join(predecessors(src), "policy_id", "left")
         .join(names, "policy_id", "left")
@@ -75,11 +77,10 @@ def renewal_propensity(
             F.col("predecessor_id").isNotNull().alias("is_renewal"),
             F.col("names").isNotNull().alias("is_named"),
             *_PROFILE,
-        ),
-        name,
+        )
     )
     result = ["policy_id", "role", "renewed"]
-    if not can_train:
+    if not has_model:
         return rows.select(*result, F.lit(0.5).alias("probability"))
 
     months = F.least(F.round(F.col("term_days") / 30.44), F.lit(25))
@@ -97,5 +98,5 @@ def renewal_propensity(
         "features", F.col("renewed").cast("double").alias("label")
     )
     regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    scored = training.train_and_save(regression, examples, name, output_dir).transform(featured)
+    scored = saved.obtain(regression, LogisticRegressionModel, examples).transform(featured)
     return scored.select(*result, vector_to_array("probability")[1].alias("probability"))

@@ -4,13 +4,13 @@ from datetime import date
 from os import PathLike
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.models.profiles import with_building_traits
-from perilbook.models.training import train_and_save
+from perilbook.models.training import SavedModel
 from perilbook.operators.locations import live_locations
 from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
 from perilbook.rules import OCCUPANCY_CLASSES, REPORT_DATE
@@ -53,11 +53,10 @@ def location_segments(
     cell = F.array(*[F.col(name) / _GRID_STEPS for name in scores], *occupancy)
     cells = rows.groupBy(*steps, "occupancy_code").count()
     grid = materialize(cells.orderBy(*cells.columns))
-    model = train_and_save(
+    model = SavedModel("location_segments", output_dir).obtain(
         KMeans(k=segments, seed=1, weightCol="count", tol=0.01),
+        KMeansModel,
         grid.select(array_to_vector(cell).alias("features"), "count"),
-        "location_segments",
-        output_dir,
     )
 
     centres = np.array(model.clusterCenters())

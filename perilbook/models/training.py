@@ -1,17 +1,19 @@
 """What the supervised models share: roles, feature vectors, and training, saving and scoring.
 
 A row's ``role`` is 'train', 'test' (labelled but held out) or 'score' (unlabelled). Features are
-computed without fitting anything, so the saved model is all that is needed to score again.
+computed without fitting anything, so the saved model is all that is needed to score again: a job
+called with ``score_only`` loads the model from its ``output_dir`` instead of training one.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,23 +73,35 @@ def with_features(
     return assembler.transform(hashing.transform(prepared)).select(*rows.columns, "features")
 
 
-def train_and_save(
-    estimator: Estimator, training: DataFrame, name: str, output_dir: str | PathLike | None
-) -> Model:
-    """Fit a model, save it as ``name`` in the output folder, and return the saved copy."""
-    path = child_path(output_folder(training.sparkSession, output_dir), name)
-    model = estimator.fit(training)
-    archive_earlier(training.sparkSession, path)
-    model.save(path)
-    return type(model).load(path)
+@dataclass(frozen=True)
+class SavedModel:
+    """A model's place in a job's output folder. With ``score_only`` it must already be there."""
 
+    name: str
+    output_dir: str | PathLike | None
+    score_only: bool = False
 
-def stage_examples(rows: DataFrame, name: str) -> tuple[DataFrame, bool]:
-    """Store the rows, which are read to train and again to score, and say if any can train."""
-    stored, examples = materialize_counted(rows, is_training())
-    if not examples:
-        log.warning("%s has no training rows, so its predictions are placeholders", name)
-    return stored, examples > 0
+    def __post_init__(self) -> None:
+        if self.score_only and self.output_dir is None:
+            raise ValueError(f"to score only, give the output_dir that holds {self.name}")
+
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """Store the rows, which are read to train and to score, and say if a model can be had."""
+        stored, examples = materialize_counted(rows, is_training())
+        available = self.score_only or examples > 0
+        if not available:
+            log.warning("%s has no training rows, so its predictions are placeholders", self.name)
+        return stored, available
+
+    def obtain(self, estimator: Estimator, kind: type[Model], training: DataFrame) -> Model:
+        """Fit the estimator and save the model, unless scoring only, and load the saved copy."""
+        spark = training.sparkSession
+        path = child_path(output_folder(spark, self.output_dir), self.name)
+        if not self.score_only:
+            model = estimator.fit(training)
+            archive_earlier(spark, path)
+            model.save(path)
+        return kind.load(path)
 
 
 def estimate_amounts(
@@ -95,28 +109,22 @@ def estimate_amounts(
     amount: str,
     numbers: Sequence[Column],
     categories: Sequence[Column],
-    name: str,
-    output_dir: str | PathLike | None,
+    saved: SavedModel,
 ) -> DataFrame:
     """Add ``predicted_<amount>`` from a ridge regression of its logarithm, fitted in one pass."""
-    rows, can_train = stage_examples(rows, name)
-    if not can_train:
+    rows, has_model = saved.stage(rows)
+    if not has_model:
         return rows.withColumn(f"predicted_{amount}", F.lit(1.0))
     featured = with_features(rows, numbers, categories)
     training = featured.where(is_training()).select("features", F.log(amount).alias("label"))
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    scored = train_and_save(regression, training, name, output_dir).transform(featured)
+    scored = saved.obtain(regression, LinearRegressionModel, training).transform(featured)
     clamped = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
     return scored.select(*rows.columns, F.exp(clamped).alias(f"predicted_{amount}"))
 
 
 def predict_codes(
-    rows: DataFrame,
-    known: str,
-    tokens: Column,
-    codes: Sequence[int],
-    name: str,
-    output_dir: str | PathLike | None,
+    rows: DataFrame, known: str, tokens: Column, codes: Sequence[int], saved: SavedModel
 ) -> DataFrame:
     """Add ``predicted_code`` from a naive Bayes model of ``tokens``, fitted in one pass."""
     rows = materialize(rows)
@@ -126,7 +134,7 @@ def predict_codes(
         (F.array_position(classes, F.col(known)) - 1).alias("label"), tokens.alias("tokens")
     )
     training = hashing.transform(union_all([examples, _class_priors(rows.sparkSession, codes)]))
-    model = train_and_save(NaiveBayes(smoothing=0.1), training, name, output_dir)
+    model = saved.obtain(NaiveBayes(smoothing=0.1), NaiveBayesModel, training)
     scored = model.transform(hashing.transform(rows.withColumn("tokens", tokens)))
     return scored.select(
         *rows.columns, F.get(classes, F.col("prediction").cast("int")).alias("predicted_code")

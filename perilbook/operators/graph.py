@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in ("a", "b"):
             targets = merge.withColumnRenamed("node", end)
-            edges = skew_join(edges, targets, end).drop(end).withColumnRenamed("component", end)
+            moved = skew_join(edges, targets, end, "left")
+            edges = moved.drop(end).withColumnRenamed("component", end)
         between = edges.where(F.col("a") != F.col("b"))
         edges, remaining = materialize_counted(
             between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

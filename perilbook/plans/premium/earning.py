@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import MONEY_OPERAND, UNIT, WHOLE, money_difference, prorate
 from perilbook.functions.dates import month_range
+from perilbook.functions.text import fold
 from perilbook.operators.filters import has_duration
 from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import gross_premiums
-from perilbook.operators.locations import live_locations
+from perilbook.operators.locations import addresses, live_locations
 from perilbook.operators.policies import numbered_policies, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.operators.running import running_totals
@@ -95,6 +96,32 @@ def location_premium_allocation(
     )
 
 
+def premium_by_state(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+    """Premium in force by the state where the risk lies, which is how premium tax is owed.
+
+    A location with addresses in several states counts in the first of them alphabetically, and one
+    without a state under null, so the states add up exactly to the allocated premium.
+    """
+    src = load_sources(spark, book)
+    place = F.struct(fold("state").alias("state"), fold("country_code").alias("country"))
+    homes = (
+        addresses(src)
+        .where(F.rtrim("state") != "")
+        .groupBy("location_id")
+        .agg(F.min(place).alias("home"))
+    )
+    return (
+        location_premium_allocation(spark, src, asof)
+        .join(homes.select("location_id", "home.*"), "location_id", "left")
+        .groupBy("country", "state")
+        .agg(
+            F.count_distinct("policy_key").alias("policies"),
+            F.count("*").alias("locations"),
+            F.sum("allocated_premium").alias("premium"),
+        )
+    )
+
+
 def _priced_terms(src: Sources, asof: date | None = None) -> DataFrame:
     """Each number's premium, overall term and latest division. The ledger cannot split a number."""
     terms = (

@@ -11,11 +11,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Adaptive execution is what splits hot join keys; see perilbook.operators.joins. Recording the
-# Python call site of every column expression more than doubles the time to build a large plan.
 SETTINGS = {
+    # Adaptive execution is what splits hot join keys; see perilbook.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash instead of sorting where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The report alone generates more classes than Spark keeps by default. Keeping them spares
+    # later months, passes and micro-batches from compiling the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -59,6 +59,11 @@ class Sources:
             list(pool.map(self.__getitem__, names))
         return self
 
+    def create_views(self) -> None:
+        """Let SQL statements of the session read the sixteen relations by name."""
+        for name in RELATIONS:
+            self[name].createOrReplaceTempView(name)
+
 
 def shared_view(build: Callable[[Sources], DataFrame]) -> Callable[[Sources], DataFrame]:
     """Declare a view once per book, however many operators start from it. No data is cached."""

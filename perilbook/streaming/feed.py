@@ -44,7 +44,8 @@ class Feed:
         if not path:
             raise ValueError(f"the book does not say where {table} arrives: give the Feed a path")
         check_arrivals(spark, path, table)
-        reader = spark.readStream.schema(struct_type(table))
+        # By default Spark would skip a late file that is a week older than the newest one.
+        reader = spark.readStream.schema(struct_type(table)).option("maxFileAge", "36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream cannot start from a single file, but it can from a pattern that matches one.

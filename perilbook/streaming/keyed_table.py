@@ -18,7 +18,7 @@ _BOOKKEEPING = [T.StructField("_batch", T.LongType()), T.StructField("_keep", T.
 class KeyedTable:
     """One folder per micro-batch, holding the rows that it changed; the latest row of a key wins.
 
-    A batch therefore writes in proportion to its changes, not to the table. Replaying it rewrites
+    A batch therefore writes in proportion to its changes, not to the table. Replaying it replaces
     the same folder, and a folder counts only once it is complete, which makes updates exactly-once.
     Every ``snapshot_every``-th batch writes the whole table, so a reader needs only that many
     folders. Older ones are never read again and may be expired by the storage's retention rules.
@@ -45,6 +45,8 @@ class KeyedTable:
         Where ``keep`` is false, the key is deleted instead.
         """
         spark = changes.sparkSession
+        if self._folders(spark) != self._folders(spark, batch_id + 1):
+            raise RuntimeError(f"{self.path} is ahead of its checkpoint; start in a new folder")
         rows = changes.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             F.lit(batch_id).cast("long").alias("_batch"),

@@ -12,7 +12,7 @@ from perilbook.plans.exposure.concentrations import (
     approx_contents_quantiles,
     approx_crowded_addresses,
 )
-from perilbook.plans.premium.earning import location_premium_allocation
+from perilbook.plans.premium.earning import location_premium_allocation, premium_by_state
 from perilbook.plans.quality.ledger_audits import approx_booked_policies, ledger_audit_sample
 from perilbook.specifications import specification
 from tests.books import write_book
@@ -49,6 +49,20 @@ def test_allocations_are_proportional_and_add_up_exactly(spark, book, settings,
             assert abs(Fraction(row.allocated_premium) - exact) < Fraction(1, 10000)
 
 
+def test_premium_by_state_counts_every_allocation_once(spark, messy_book):
+    places = f"FROM ({specification('location_states')}) WHERE state <> ''"
+    ordered = query(messy_book, f"{places} ORDER BY state DESC, country DESC NULLS LAST")
+    home = {location: (country, state) for location, country, state in ordered}
+    by_state = defaultdict(list)
+    for location, key, _, premium in rows(location_premium_allocation(spark, messy_book)):
+        by_state[home.get(location, (None, None))].append((key, premium))
+    expected = [
+        (*state, len(dict(shares)), len(shares), sum(premium for _, premium in shares))
+        for state, shares in by_state.items()
+    ]
+    assert_same_rows(rows(premium_by_state(spark, messy_book)), expected)
+
+
 def test_booked_policies_are_estimated_closely(spark, book):
     exact = query(
         book,

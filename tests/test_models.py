@@ -118,9 +118,13 @@ def test_occupancy_depends_on_wording_alone_even_with_classes_missing(spark, tmp
         (6, None, None, None, None, None, 100, "???"),
     ]
     book = write_book(tmp_path, {"policy_risk_location_building": buildings})
-    coded = custom_occupancy_coding(spark, book).select("location_id", "predicted_code")
+    coded = custom_occupancy_coding(spark, book, tmp_path).select("location_id", "predicted_code")
     assert dict(rows(coded)) == {1: 9, 2: 9, 3: 3, 4: 3, 5: 9, 6: 9}
 
+    unlabelled = write_book(tmp_path / "later", {"policy_risk_location_building": buildings[3:4]})
+    (row,) = custom_occupancy_coding(spark, unlabelled, tmp_path, score_only=True).collect()
+    assert row.predicted_code == 3
+
 
 @pytest.mark.parametrize("expiration", ["2021-01-01", "2030-01-01"], ids=["one example", "none"])
 @pytest.mark.parametrize("job", [premium_model, renewal_propensity], ids=lambda job: job.__name__)

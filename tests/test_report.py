@@ -9,7 +9,12 @@ import pytest
 from perilbook import exposure_report
 from perilbook.plans.report import history
 from perilbook.plans.report.history import HISTORY_TABLE, exposure_report_history
-from perilbook.plans.report.monthly import deliver_report, exposure_staging_table, publish_report
+from perilbook.plans.report.monthly import (
+    deliver_report,
+    exposure_staging_table,
+    publish_report,
+    staging_rows,
+)
 from perilbook.plans.steps.assembly import report_layout
 from perilbook.specifications import specification
 from tests.books import messy_tables, write_book
@@ -58,6 +63,11 @@ def test_the_unsorted_layout_has_the_same_rows(spark, messy_book):
     assert_matches_sql(report_layout(spark, messy_book), messy_book, REPORT_SQL)
 
 
+def test_staging_rows_need_not_be_stored(spark, messy_book):
+    staged = staging_rows(spark, messy_book)
+    assert_matches_sql(staged, messy_book, specification("exposure_staging_table"))
+
+
 def test_the_delivered_csv_reads_back_as_the_report(spark, messy_book, tmp_path):
     delivered = deliver_report(spark, messy_book, output_dir=tmp_path)
     assert_matches_sql(delivered, messy_book, REPORT_SQL)

@@ -66,6 +66,11 @@ def test_the_sixteen_relations_may_come_from_anywhere(spark, data_root):
     assert_matches_sql(exposure_report(spark, src), book, specification("exposure_report"))
 
 
+def test_the_relations_can_be_queried_by_name(spark, messy_book):
+    load_sources(spark, messy_book).create_views()
+    assert rows(spark.sql("SELECT label FROM division WHERE code_id = 1")) == [("Fine Art",)]
+
+
 def test_quarantine_and_clean_tables_split_the_rows_and_are_replaced(spark, tmp_path):
     for bad in ("TBD", "1e6"):
         values = [(1, 0, bad), (1, 0, bad), (1, 3, " 2.5"), (1, 0, None), (1, 6, "not an amount")]

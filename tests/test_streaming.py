@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, and through stops and replays."""
 
+import os
 import random
 from pathlib import Path
 
@@ -22,6 +23,9 @@ from tests.compare import assert_matches_sql, assert_same_rows, query, rows
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
+# A modification time from 2001, as a file restored from a backup might have.
+LONG_AGO = 10**9
+
 
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoints as if the job had died after writing its last batch."""
@@ -44,6 +48,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, messy_book, tmp_path
     JOBS[name](spark, messy_book, output_dir=output, feed=feed)
     forget_last_commit(output)
     write_table(landing / "part-2.parquet", table, arrivals[2::3])
+    os.utime(landing / "part-2.parquet", (LONG_AGO, LONG_AGO))
 
     result = JOBS[name](spark, messy_book, output_dir=output, feed=feed)
     assert_matches_sql(result, messy_book, specification(name))
@@ -113,3 +118,6 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert len({Path(path).parent for path in table.read(spark).inputFiles()}) == 2
     looked_up = table.lookup(rows_in.select("key"), batch)
     assert_same_rows(rows(looked_up), [item for item in before.items() if item[0] in changes])
+
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        table.upsert(rows_in, 0)
