@@ -11,8 +11,9 @@ from perilbook.catalog import JOBS, Job
 from perilbook.functions.dates import current_month_start
 from perilbook.rules import Rules
 from perilbook.session import build_session
-from perilbook.sources import SourceError, load_sources
+from perilbook.sources import load_sources
 from perilbook.sources.sinks import FORMATS, export_report
+from perilbook.sources.workspace import path_exists
 from perilbook.streaming.feed import Feed
 
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str}
@@ -24,23 +25,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session(f"perilbook {args.job}")
     try:
+        if args.result and not args.replace and path_exists(spark, args.result):
+            raise FileExistsError(f"{args.result} exists; name a new folder or add --replace")
         job = JOBS[args.job]
         result = job(spark, load_sources(spark, args.book, args.finance_dir), **_options(job, args))
-    except SourceError as error:
+    except (ValueError, FileExistsError) as error:
         print(f"perilbook: {error}", file=sys.stderr)
         return 1
-    if args.result is None:
-        result.show(truncate=False)
+    if args.result:
+        export_report(result, args.result, args.result_format, args.replace)
     else:
-        export_report(result, args.result, args.result_format)
+        result.show(truncate=False)
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser(prog="perilbook", description=__doc__)
+    parser = argparse.ArgumentParser(prog="perilbook", description="Exposure and premium jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in sorted(JOBS.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -52,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--finance-dir", help="the folder of the finance tables, if separate")
         command.add_argument("--result", help="a new folder for the result; without it, show rows")
         command.add_argument("--result-format", choices=FORMATS, default="parquet")
+        command.add_argument("--replace", action="store_true", help="archive an earlier result")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser
@@ -65,6 +69,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--landing", help="the folder in which new files arrive")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--poll-interval", help="keep running, as in '5 minutes'")
+    elif parameter.name == "output_dir":
+        command.add_argument(flag, help="where the job keeps its tables; without it, they are lost")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.name not in _HANDLED_APART:

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from perilbook.functions import ColumnOrName, as_column
 from perilbook.operators.joins import union_all
+from perilbook.sources import SourceError
 from perilbook.sources.workspace import (
     archive_earlier,
     child_path,
     materialize,
     materialize_counted,
     output_folder,
+    path_exists,
 )
 
 # One labelled row in this many, chosen by its id, is held out to measure a model.
@@ -81,10 +83,6 @@ class SavedModel:
     output_dir: str | PathLike | None
     score_only: bool = False
 
-    def __post_init__(self) -> None:
-        if self.score_only and self.output_dir is None:
-            raise ValueError(f"to score only, give the output_dir that holds {self.name}")
-
     def stage(self, rows: DataFrame) -> tuple[DataFrame, bool]:
         """Store the rows, which are read to train and to score, and say if a model can be had."""
         stored, examples = materialize_counted(rows, is_training())
@@ -101,6 +99,8 @@ class SavedModel:
             model = estimator.fit(training)
             archive_earlier(spark, path)
             model.save(path)
+        elif not path_exists(spark, path):
+            raise SourceError(f"model {self.name} is missing from output_dir {self.output_dir}")
         return kind.load(path)
 
 

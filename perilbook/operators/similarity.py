@@ -23,6 +23,9 @@ LONGEST_PATH = 8
 # Trigrams are counted in this many hash buckets, which bounds the table that every task receives.
 _COUNTERS = 1 << 15
 
+# A bitmap of this many longs tells apart texts of up to about 500 trigrams without reading them.
+_BITMAP_WORDS = 4
+
 
 def trigrams(text: str) -> Column:
     """The distinct runs of three code points in a text."""
@@ -46,10 +49,17 @@ def similar_texts(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     least = Fraction(int(threshold * 1000), 1000)
     distinct = texts.select("text").where(F.length("text") >= 3).distinct()
-    paths = _settle(_lengthen(materialize(_empty_paths(distinct, least))), row_cost, lane_pairs)
-    grams = trigrams("text_a"), trigrams("text_b")
-    similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))
-    measured = _candidates(paths, least).withColumn("similarity", similarity)
+    starts = materialize(_empty_paths(distinct, least))
+    pairs = _candidates(_settle(_lengthen(starts.drop("text")), row_cost, lane_pairs), least)
+    for side in ("small", "large"):
+        sized = starts.select("id", "text", "size").toDF(f"{side}_id", side, f"{side}_size")
+        pairs = skew_join(pairs, sized, f"{side}_id")
+    shared = F.size(F.array_intersect(trigrams("small"), trigrams("large")))
+    measured = pairs.select(
+        F.least("small", "large").alias("text_a"),
+        F.greatest("small", "large").alias("text_b"),
+        (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
+    )
     return measured.where(F.col("similarity") >= threshold)
 
 
@@ -66,9 +76,14 @@ def _frequencies(hashed: DataFrame) -> Column:
 
 
 def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
-    """Each text with its rarest trigrams ``ahead``, its allowance of ``skips`` and a bitmap.
+    """Each text at the start of its paths. A path's row holds:
+
+    - ``ahead``: the trigrams it can still take, rarest first;
+    - ``skips``: how many of them it may yet pass over;
+    - ``reserve``: the skips that the smaller text of a pair, which must match more, cannot use;
+    - ``matches_due``: how many more trigrams any partner is sure to share;
+    - ``bitmap_*``: parity bits, in which two texts differ at most as much as in their trigrams.
 
-    The smaller text of a pair may skip less: it can lead only while ``reserve`` skips are left.
     Hashes stand in for trigrams; a collision adds candidates but cannot lose one.
     """
     hashed = texts.select("text", F.transform(trigrams("text"), lambda g: F.hash(g)).alias("grams"))
@@ -82,7 +97,8 @@ def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
     rarest_first = F.sort_array(F.transform("grams", by_rarity))
     return hashed.select(
         "text",
-        F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, gram))").alias("bitmap"),
+        F.xxhash64("text").alias("id"),
+        *[_bitmap_word(word).alias(f"bitmap_{word}") for word in range(_BITMAP_WORDS)],
         size.alias("size"),
         skips.alias("skips"),
         (skips - _floor_share(size, (1 - least) / (1 + least))).alias("reserve"),
@@ -92,6 +108,12 @@ def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+def _bitmap_word(word: int) -> Column:
+    """64 bits of the bitmap. A hash picks a word with its high bits, and a bit with its low six."""
+    flip = f"if(pmod(gram >> 6, {_BITMAP_WORDS}) = {word}, 1L << gram, 0L)"
+    return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits ^ {flip})")
+
+
 def _lengthen(paths: DataFrame) -> DataFrame:
     """Continue each path with every trigram that its remaining skips can reach."""
     steps = paths.select("*", F.posexplode(F.slice("ahead", 1, F.col("skips") + 1)))
@@ -106,12 +128,12 @@ def _lengthen(paths: DataFrame) -> DataFrame:
     ).drop("pos", "col")
 
 
-def _leads() -> Column:
+def _can_be_smaller() -> Column:
     return F.col("skips") >= F.col("reserve")
 
 
 def _comparisons() -> Column:
-    return F.count_if(_leads()).cast("double") * (F.count("*") - 1)
+    return F.count_if(_can_be_smaller()).cast("double") * (F.count("*") - 1)
 
 
 def _settle(paths: DataFrame, row_cost: float, lane_pairs: int) -> DataFrame:
@@ -151,17 +173,20 @@ def _settle(paths: DataFrame, row_cost: float, lane_pairs: int) -> DataFrame:
 
 def _candidates(paths: DataFrame, least: Fraction) -> DataFrame:
     """Pairs that share a path and whose sizes and bitmaps do not already rule them out."""
-    small = paths.where(_leads()).withColumn("lane", F.pmod(F.xxhash64("text"), "lanes"))
+    small = paths.where(_can_be_smaller()).withColumn("lane", F.pmod("id", "lanes"))
     large = paths.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     small_size, large_size = F.col("small.size"), F.col("large.size")
-    texts = F.col("small.text"), F.col("large.text")
-    differing_bits = F.bit_count(F.col("small.bitmap").bitwiseXOR(F.col("large.bitmap")))
+    small_id, large_id = F.col("small.id"), F.col("large.id")
+    differing_bits = sum(
+        F.expr(f"bit_count(small.bitmap_{word} ^ large.bitmap_{word})")
+        for word in range(_BITMAP_WORDS)
+    )
     return (
         small.alias("small")
         .join(large.alias("large"), ["path", "lane"])
         .where(differing_bits <= _floor_share(small_size + large_size, (1 - least) / (1 + least)))
         .where(small_size >= large_size - _floor_share(large_size, 1 - least))
-        .where((small_size < large_size) | ((small_size == large_size) & (texts[0] < texts[1])))
-        .select(F.least(*texts).alias("text_a"), F.greatest(*texts).alias("text_b"))
+        .where((small_size < large_size) | ((small_size == large_size) & (small_id < large_id)))
+        .select(small_id.alias("small_id"), large_id.alias("large_id"))
         .distinct()
     )

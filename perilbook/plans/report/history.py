@@ -114,4 +114,5 @@ def _control_totals(history: DataFrame, months: Sequence[date]) -> DataFrame:
             whole_sum("contents").alias("contents_total"),
             money_sum("gross").alias("gross_premium"),
         )
+        .orderBy("as_of_date")
     )

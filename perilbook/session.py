@@ -15,6 +15,8 @@ SETTINGS = {
     # Adaptive execution is what splits hot join keys; see perilbook.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages shuffle block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash instead of sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The report alone generates more classes than Spark keeps by default. Keeping them spares

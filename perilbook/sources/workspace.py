@@ -62,6 +62,12 @@ def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[Dat
     return stored, written.get["rows"]
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything lies at a path, on whichever file system it names."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of those subfolders that a Spark write has completed."""
     file_system, path = _hadoop_path(spark, folder)

@@ -22,9 +22,12 @@ def test_every_job_is_listed_and_takes_its_own_options(capsys):
     assert "unrecognized arguments" in capsys.readouterr().err
 
 
-def test_a_job_writes_its_result(spark, messy_book, tmp_path):
+def test_a_job_writes_its_result_and_replaces_it_only_if_asked(spark, messy_book, tmp_path):
     result = str(tmp_path / "result")
-    assert main(["net_premium", messy_book, "--asof", "2024-06-01", "--result", result]) == 0
+    command = ["net_premium", messy_book, "--result", result, "--asof"]
+    assert main([*command, "2023-06-01"]) == 0
+    assert main([*command, "2024-06-01"]) == 1
+    assert main([*command, "2024-06-01", "--replace"]) == 0
     assert_matches_sql(spark.read.parquet(result), messy_book, specification("net_premium"))
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.regression import LinearRegressionModel
 
+from perilbook import SourceError
 from perilbook.models.anomalies import booking_anomaly_scores
 from perilbook.models.imputation import (
     construction_class_imputation,
@@ -124,6 +125,8 @@ def test_occupancy_depends_on_wording_alone_even_with_classes_missing(spark, tmp
     unlabelled = write_book(tmp_path / "later", {"policy_risk_location_building": buildings[3:4]})
     (row,) = custom_occupancy_coding(spark, unlabelled, tmp_path, score_only=True).collect()
     assert row.predicted_code == 3
+    with pytest.raises(SourceError, match="model custom_occupancy_coding is missing"):
+        custom_occupancy_coding(spark, unlabelled, tmp_path / "elsewhere", score_only=True)
 
 
 @pytest.mark.parametrize("expiration", ["2021-01-01", "2030-01-01"], ids=["one example", "none"])
