@@ -53,11 +53,10 @@ def location_segments(
     cell = F.array(*[F.col(name) / _GRID_STEPS for name in scores], *occupancy)
     cells = rows.groupBy(*steps, "occupancy_code").count()
     grid = materialize(cells.orderBy(*cells.columns))
-    model = SavedModel("location_segments", output_dir).obtain(
-        KMeans(k=segments, seed=1, weightCol="count", tol=0.01),
-        KMeansModel,
-        grid.select(array_to_vector(cell).alias("features"), "count"),
-    )
+    # Unlike the block solver, the row solver copes with fewer distinct cells than segments.
+    k_means = KMeans(k=segments, seed=1, weightCol="count", tol=0.01, solver="row")
+    training = grid.select(array_to_vector(cell).alias("features"), "count")
+    model = SavedModel("location_segments", output_dir).obtain(k_means, KMeansModel, training)
 
     centres = np.array(model.clusterCenters())
     numbers = centres[:, 0].argsort(kind="stable").argsort() + 1

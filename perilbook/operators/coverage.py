@@ -74,6 +74,7 @@ def policy_details(policies: DataFrame, src: Sources) -> DataFrame:
     )
 
 
+@shared_view
 def limited_parts(src: Sources) -> DataFrame:
     """The coverage parts that have a limit, with ``has_defined_limit``."""
     parts = labelled_limits(src).groupBy(PART_ID)
@@ -155,7 +156,8 @@ def with_flood_eligibility(policies: DataFrame, src: Sources) -> DataFrame:
 
     Only then does the report show the flood limits of its locations.
     """
-    limited = policy_limits(src).groupBy("policy_id").agg(F.lit(True).alias("_limited"))
+    defined = limited_parts(src).where("has_defined_limit").join(src.policy_coverage_part, PART_ID)
+    limited = defined.select("policy_id").distinct().withColumn("_limited", F.lit(True))
     listed = book_numbers(src).withColumn("_listed", F.lit(True))
     marked = skew_join(policies.join(limited, "policy_id", "left"), listed, "policy_key", "left")
     eligible = F.col("_limited").isNotNull() & F.col("_listed").isNotNull()

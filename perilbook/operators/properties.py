@@ -63,11 +63,12 @@ def amount_texts(src: Sources, *columns: str, strict: bool = False) -> DataFrame
     return location_property_max(values, columns, strict)
 
 
-def with_amounts(locations: DataFrame, src: Sources, *columns: str) -> DataFrame:
+def with_amounts(
+    locations: DataFrame, src: Sources, *columns: str, strict: bool = False
+) -> DataFrame:
     """Add the amount ``columns`` to distinct locations; null where missing or unreadable."""
-    return whole_amounts(
-        locations.join(amount_texts(src, *columns), "location_id", "left"), columns
-    )
+    texts = amount_texts(src, *columns, strict=strict)
+    return whole_amounts(locations.join(texts, "location_id", "left"), columns, strict)
 
 
 def flood_limit_values(properties: DataFrame, strict: bool = False) -> DataFrame:

@@ -109,7 +109,7 @@ def peril_total_loss(
     )
     listed = active_locations(locations_of(policies, src), asof)
     contents = F.coalesce(F.nullifzero("contents"), "fallback_limit")
-    valued = reported_flood_limit(with_amounts(listed, src, *AMOUNT_COLUMNS))
+    valued = reported_flood_limit(with_amounts(listed, src, *AMOUNT_COLUMNS, strict=rules.strict))
     by_number = (
         with_places(valued.withColumn("contents", contents), src)
         .groupBy("country", "state", *terms.columns)

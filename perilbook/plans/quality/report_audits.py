@@ -124,10 +124,8 @@ def text_maximum_gaps(spark: SparkSession, book: Book) -> DataFrame:
 def ignored_deductibles(spark: SparkSession, book: Book) -> DataFrame:
     """How many deductibles the report counts and passes over, by label and cause."""
     src = load_sources(spark, book)
-    parts = (
-        src.policy_coverage_part.join(numbered_policies(src), "policy_id", "left_semi")
-        .join(coverage.limited_parts(src), coverage.PART_ID, "left")
-    )
+    parts = src.policy_coverage_part.join(numbered_policies(src), "policy_id", "left_semi")
+    parts = parts.join(coverage.limited_parts(src), coverage.PART_ID, "left")
     known_labels = [label for labels in DEDUCTIBLE_LABELS.values() for label in labels]
     outcome = (
         F.when(F.col("policy_id").isNull(), "no_policy")

@@ -214,6 +214,16 @@ def test_every_live_location_of_a_messy_book_has_a_segment(spark, messy_book):
     assert {row.segment for row in result} == set(range(1, 9))
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_locations_that_are_all_alike_form_one_segment(spark, tmp_path, count):
+    tables = {
+        "insurance_policy": [(1, "A-1", "2024-01-01", "2025-01-01", 0, 1, 1)],
+        "policy_risk_location": [(n, 1, n, None) for n in range(count)],
+    }
+    result = location_segments(spark, write_book(tmp_path, tables))
+    assert rows(result.select("segment", "distance")) == [(1, 0.0)] * count
+
+
 def test_keying_errors_rank_above_deposits_instalments_and_adjustments(spark, tmp_path):
     def entry(number: str, amount: float, month: int, year: int = 2023) -> tuple:
         return number, round(amount), f"{year}-{month:02}-03", "bus", "premium", None

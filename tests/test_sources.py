@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from perilbook import SourceError, exposure_report, load_sources, sources_from_relations
+from perilbook.operators.joins import broadcast_if_small
 from perilbook.plans.quality.extracts import property_value_quarantine, source_control_counts
 from perilbook.plans.report.blocks import net_premium
 from perilbook.session import default_settings
@@ -133,6 +134,15 @@ def test_only_a_local_session_may_lack_a_checkpoint_folder():
         shared_folder(session("yarn", {}))
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, messy_book, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    src = load_sources(spark, messy_book)
+    divisions = src.division.withColumnRenamed("code_id", "division_id")
+    for max_bytes, expected in ((1 << 20, True), (10, False)):
+        src.policy.join(broadcast_if_small(divisions, max_bytes), "division_id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) is expected
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     wanted = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "7"}
     with default_settings(spark, wanted):

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,6 +95,27 @@ def test_a_greater_text_replaces_a_larger_amount(spark, tmp_path):
         assert rows(totals) == [(None, None, 1, contents) for contents in expected]
 
 
+def test_a_polling_feed_takes_up_new_files_until_it_is_stopped(spark, empty_book, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    feed = Feed(landing, poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_missing_deductions, spark, empty_book, tmp_path / "out", feed)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                entry = ("A-1", 100, "2020-01-01", "bus", "premium", None)
+                write_table(tmp_path / "upload", "fact_prem", [entry])
+                (landing / "new.parquet").hardlink_to(tmp_path / "upload")
+                stream.processAllAvailable()
+                # A poll that began before the file arrived can end the first wait early.
+                stream.processAllAvailable()
+            finally:
+                stream.stop()
+        assert job.result().count() == 1
+
+
 def test_arrivals_of_the_wrong_shape_are_refused(spark, empty_book, tmp_path):
     pq.write_table(pa.table({"pol_num": ["A-1"]}), tmp_path / "short.parquet")
     with pytest.raises(SourceError, match="column amt is missing"):
