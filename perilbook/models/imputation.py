@@ -48,8 +48,8 @@ def construction_class_imputation(
 ) -> DataFrame:
     """Predict a standard construction class where it is missing, custom, unknown or contradictory.
 
-    Age and height mean different things for a house and an office, so both are crossed with the
-    occupancy. Where that is unknown, the words of the description stand in for it.
+    Age and height mean different things for a house and an office, so the three are learned
+    together. Where the occupancy is unknown, the words of the description stand in for it.
     """
     known = F.col("construction_code")
     rows = (
@@ -59,10 +59,8 @@ def construction_class_imputation(
         .agg(*profiles.building_traits(asof), F.max(fold("description")).alias("description"))
         .withColumn("role", role(known.isNotNull(), "location_id"))
     )
-    period, height = F.floor(F.col("year_built") / 15), F.floor(F.log2("stories") * 2)
-    shape = F.array(
-        category("period", "occupancy_code", period), category("height", "occupancy_code", height)
-    )
+    period, height = F.floor(F.col("year_built") / 30), F.floor(F.log2("stories") * 2)
+    shape = F.array(category("shape", "occupancy_code", period, height))
     hints = F.when(F.col("occupancy_code").isNull(), F.col("description"))
     predicted = training.predict_codes(
         rows,

@@ -1,8 +1,8 @@
 """What the supervised models share: roles, feature vectors, and training, saving and scoring.
 
-A row's ``role`` is 'train', 'test' (labelled but held out) or 'score' (unlabelled). Features are
-computed without fitting anything, so the saved model is all that is needed to score again: a job
-called with ``score_only`` loads the model from its ``output_dir`` instead of training one.
+A row's ``role`` is 'train', 'test' (labelled but held out) or 'score' (unlabelled). Everything that
+is fitted is saved, so a job called with ``score_only`` can load its model from ``output_dir``
+instead of training one.
 """
 
 import logging
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from os import PathLike
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from perilbook.sources.workspace import (
 HOLD_OUT = 5
 
 _CATEGORY_SLOTS = 1 << 9
-_WORD_SLOTS = 1 << 14
+_MOST_TOKENS = 1 << 18
 
 # No amount has a logarithm beyond this; clamping keeps every estimate positive and finite.
 _LOG_RANGE = 42.0
@@ -126,23 +126,26 @@ def estimate_amounts(
 def predict_codes(
     rows: DataFrame, known: str, tokens: Column, codes: Sequence[int], saved: SavedModel
 ) -> DataFrame:
-    """Add ``predicted_code`` from a naive Bayes model of ``tokens``, fitted in one pass."""
+    """Add ``predicted_code`` from a naive Bayes model of ``tokens``.
+
+    Tokens that training never saw are ignored; smoothed, they would favour the rarest class.
+    """
     rows = materialize(rows)
     classes = F.lit(list(codes))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WORD_SLOTS)
     examples = rows.where(is_training()).select(
         (F.array_position(classes, F.col(known)) - 1).alias("label"), tokens.alias("tokens")
     )
-    training = hashing.transform(union_all([examples, _class_priors(rows.sparkSession, codes)]))
-    model = saved.obtain(NaiveBayes(smoothing=0.1), NaiveBayesModel, training)
-    scored = model.transform(hashing.transform(rows.withColumn("tokens", tokens)))
+    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_TOKENS)
+    classifier = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.1)])
+    training = union_all([examples, _class_priors(rows.sparkSession, codes)])
+    model = saved.obtain(classifier, PipelineModel, training)
+    scored = model.transform(rows.withColumn("tokens", tokens))
     return scored.select(
         *rows.columns, F.get(classes, F.col("prediction").cast("int")).alias("predicted_code")
     )
 
 
 def _class_priors(spark: SparkSession, codes: Sequence[int]) -> DataFrame:
-    """One wordless example per class, so that a class without examples keeps its number."""
-    no_tokens = F.array().cast("array<string>")
+    """One blank example per class, so that a class without examples keeps its number."""
     labels = spark.range(len(codes), numPartitions=1)
-    return labels.select(F.col("id").alias("label"), no_tokens.alias("tokens"))
+    return labels.select(F.col("id").alias("label"), F.array(F.lit("")).alias("tokens"))

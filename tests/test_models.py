@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from perilbook import SourceError
@@ -70,7 +70,8 @@ def test_amount_models_beat_the_mean(spark, sample_book, tmp_path, job, amount,
 def test_class_models_are_mostly_right(spark, sample_book, tmp_path, job, known, accuracy):
     _, test = train_and_test(job(spark, sample_book, output_dir=tmp_path))
     assert (test[known] == test.predicted_code).mean() > accuracy
-    assert NaiveBayesModel.load(str(tmp_path / job.__name__)).numClasses == PREDICTIONS[job][2]
+    classifier = PipelineModel.load(str(tmp_path / job.__name__)).stages[-1]
+    assert classifier.numClasses == PREDICTIONS[job][2]
 
 
 def test_renewed_policies_outscore_lapsed_ones(spark, sample_book):
@@ -117,10 +118,11 @@ def test_occupancy_depends_on_wording_alone_even_with_classes_missing(spark, tmp
         (4, None, None, "shop", None, None, 100, "🔒 Private MUSEUM "),
         (5, None, None, "Small shop", None, None, 1, None),
         (6, None, None, None, None, None, 100, "???"),
+        (7, None, None, None, None, None, 100, "guarded, alarmed, by appointment only: a shop"),
     ]
     book = write_book(tmp_path, {"policy_risk_location_building": buildings})
     coded = custom_occupancy_coding(spark, book, tmp_path).select("location_id", "predicted_code")
-    assert dict(rows(coded)) == {1: 9, 2: 9, 3: 3, 4: 3, 5: 9, 6: 9}
+    assert dict(rows(coded)) == {1: 9, 2: 9, 3: 3, 4: 3, 5: 9, 6: 9, 7: 9}
 
     unlabelled = write_book(tmp_path / "later", {"policy_risk_location_building": buildings[3:4]})
     (row,) = custom_occupancy_coding(spark, unlabelled, tmp_path, score_only=True).collect()
