@@ -136,7 +136,7 @@ def _newton_step(
 
     Matching the totals maximises a Poisson likelihood, so this is one weighted regression within
     groups. A ridge as small as the remaining error holds still what the data leave open, and the
-    step is shortened so that no cell moves by more than a factor of e, which cannot overshoot.
+    step is shortened so that no cell moves by more than a factor of e, which keeps it stable.
     """
     sums = np.column_stack([np.bincount(groups, fitted * column) for column in indicators.T])
     centred = indicators - sums[groups] / np.bincount(groups, fitted)[groups, None]
