@@ -1,3 +1,4 @@
+-- Group the policies that shared names or numbers link, over any number of steps.
 WITH RECURSIVE marks AS (
     SELECT policy_id, 'name ' || nullif(lower(rtrim(name, ' ')), '') AS mark
     FROM policy_insured SEMI JOIN insurance_policy USING (policy_id)

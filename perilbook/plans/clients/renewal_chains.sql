@@ -1,3 +1,4 @@
+-- Follow each policy back through its renewals to the first term: the client's tenure.
 WITH RECURSIVE links AS (
     SELECT policy_id, min(predecessor_id) AS predecessor_id FROM {{renewal_pairs}} GROUP BY ALL
 ), chains AS (

@@ -1,3 +1,4 @@
+-- Each renewal's premium per unit of limit, relative to that of the term it renews.
 WITH prices AS (
     SELECT policy_id, policy_key, premium, limit_amount,
            CASE WHEN premium > 0 AND limit_amount > 0

@@ -1,3 +1,4 @@
+-- The share of the policies that expired before asof which were renewed, by month.
 SELECT product, date_trunc('month', expiration_date)::DATE AS month, count(*) AS expiring,
        count(predecessor_id) AS renewed, count(predecessor_id) / count(*) AS retention
 FROM {{policy_terms}}

@@ -1,3 +1,4 @@
+-- Every pair of nearly equal insured names, which probably splits one client in two.
 WITH names AS (
     SELECT DISTINCT lower(rtrim(name, ' ')) AS name FROM policy_insured
 ), trigrams AS (

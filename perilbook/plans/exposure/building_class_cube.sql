@@ -1,3 +1,4 @@
+-- Live locations and contents by construction class, occupancy class and decade built.
 WITH classes AS (
     SELECT location_id, contents, construction_class_type_id AS construction_code,
            occupancy_class_type_id AS occupancy_code,

@@ -1,3 +1,4 @@
+-- Explain the change between two reports as locations kept, added, expired and removed.
 WITH compared AS (
     SELECT product, contents, expiration_date,
            DATE '2024-05-01' BETWEEN effective_date AND expiration_date

@@ -1,3 +1,4 @@
+-- Live flood limits by state, split into what the report shows and what it omits.
 WITH limits AS (
     SELECT location_id, max(amount) AS flood_limit
     FROM {{property_values}}

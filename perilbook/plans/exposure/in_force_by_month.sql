@@ -1,3 +1,4 @@
+-- Policies, locations and contents in force at every month start of a period, per product.
 SELECT instant::DATE AS as_of_date, p.product, count(DISTINCT p.policy_id) AS policies,
        count(l.location_id) FILTER (coalesce(l.removed > instant, true)) AS locations,
        sum(l.contents) FILTER (coalesce(l.removed > instant, true)) AS contents

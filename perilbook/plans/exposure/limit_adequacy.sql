@@ -1,3 +1,4 @@
+-- Each policy's limit beside the contents of its live locations, to find the underinsured.
 SELECT policy_id, count(*) AS locations, sum(contents) AS total_contents,
        max(contents) AS largest_contents, limit_amount::DECIMAL(18,0) AS policy_limit,
        CASE WHEN limit_amount IS NOT NULL

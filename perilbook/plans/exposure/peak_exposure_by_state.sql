@@ -1,3 +1,4 @@
+-- The earliest day on which each state held its most insured contents.
 -- A peak can only begin on a day on which some location becomes live.
 WITH stays AS (
     SELECT country, state, effective_date, expiration_date, removed,

@@ -1,3 +1,4 @@
+-- Live contents and earthquake and windstorm limits by postal code, state, country and in all.
 WITH members AS (
     SELECT location_id, contents, eq_limit, ws_limit, country, state, postal_code,
            grouping(country, state, postal_code) AS rolled_up

@@ -1,3 +1,4 @@
+-- What the insurer would pay if one peril destroyed everything the report lists in a state.
 WITH exposed AS (
     SELECT lower(rtrim(Country_Code, ' ')) AS country, lower(rtrim(State, ' ')) AS state_key,
            lower(rtrim(Policy_Number, ' ')) AS policy_key, location_ID, Contents, Excess,

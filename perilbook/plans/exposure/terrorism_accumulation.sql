@@ -1,3 +1,4 @@
+-- Live contents by city, and how much of them carries TRIA or Terrorism cover.
 WITH covers AS (SELECT * FROM {{labelled_limits}} WHERE is_not_covered IS NOT TRUE)
 SELECT country, state, city, count(*) AS locations, sum(contents) AS contents,
        sum(contents) FILTER (policy_id IN (SELECT policy_id FROM covers WHERE definition = 'tria'))

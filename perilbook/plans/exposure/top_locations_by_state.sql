@@ -1,3 +1,4 @@
+-- The most valuable live locations of each state; ties go to the lower location id.
 SELECT country, state,
        (row_number() OVER by_value)::INTEGER AS position,
        location_id, policy_number, contents

@@ -1,3 +1,4 @@
+-- Assign each premium booking to one term of its number, and show what fell outside that term.
 WITH bookings AS (
     SELECT row_number() OVER () AS entry, policy_key, d_book::DATE AS booked, amt
     FROM {{ledger_entries}}

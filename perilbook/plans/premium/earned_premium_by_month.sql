@@ -1,3 +1,4 @@
+-- Earned premium per product and calendar month, spread evenly over the days of each term.
 WITH months AS (
     SELECT *, abs(premium * 10000)::HUGEINT AS units,
            unnest(range(date_trunc('month', term_start), term_end, INTERVAL 1 MONTH))::DATE AS month

@@ -1,3 +1,4 @@
+-- Policies, limits, premium and rate on line by product and power-of-ten band of the limit.
 WITH numbers AS (
     SELECT * FROM {{policy_terms}}
     WHERE policy_key IS NOT NULL AND DATE '2024-06-01' BETWEEN effective_date AND expiration_date

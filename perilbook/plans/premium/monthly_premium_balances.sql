@@ -1,3 +1,4 @@
+-- Each policy number's premium movement and running balances at the monthly cutoffs.
 WITH monthly AS (
     SELECT policy_key,
            if(d_book = date_trunc('month', d_book), d_book::DATE, last_day(d_book) + 1) AS cutoff,

@@ -1,3 +1,4 @@
+-- How booked premium builds up, quarter by quarter, for the numbers that began in a quarter.
 WITH origins AS (
     SELECT policy_key, date_trunc('quarter', min(effective_date))::DATE AS origin_quarter
     FROM {{policy_terms}}

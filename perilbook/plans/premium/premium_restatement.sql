@@ -1,3 +1,4 @@
+-- How much each monthly report's premium changed afterwards because entries arrived late.
 WITH premiums AS (
     SELECT * FROM {{ledger_entries}}
     WHERE entry_type = 'premium' AND policy_key IS NOT NULL AND amt IS NOT NULL

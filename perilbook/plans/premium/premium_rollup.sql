@@ -1,3 +1,4 @@
+-- Premium in force by product and underwriter, with subtotals and a grand total.
 WITH numbers AS (
     SELECT * FROM {{policy_terms}}
     WHERE policy_key IS NOT NULL AND product <> 'specie'

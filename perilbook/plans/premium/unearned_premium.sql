@@ -1,3 +1,4 @@
+-- Split each policy number's booked premium into the earned share and the unearned reserve.
 WITH elapsed AS (
     SELECT *, (booked_premium * 10000)::HUGEINT
               * least(greatest(DATE '2024-06-01' - term_start, 0), term_days) AS unit_days

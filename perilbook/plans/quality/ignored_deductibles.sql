@@ -1,3 +1,4 @@
+-- How many deductibles the report counts and passes over, by label and cause.
 WITH limits AS {{labelled_limits}}, judged AS (
     SELECT lower(rtrim(d.description, ' ')) AS label, d.amount, p.policy_number,
            EXISTS (FROM limits l WHERE l.policy_coverage_part_id = d.policy_coverage_part_id)

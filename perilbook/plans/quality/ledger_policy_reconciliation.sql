@@ -1,3 +1,4 @@
+-- Reconcile policy numbers between the policy system, the ledger and finance's book.
 WITH policies AS (SELECT policy_key, count(*) AS ids FROM {{policy_terms}} GROUP BY ALL),
 book AS (SELECT DISTINCT lower(rtrim(policy_number, ' ')) AS policy_key, true AS listed FROM v_bus),
 ledger AS (

@@ -1,3 +1,4 @@
+-- Pair each negative ledger entry with a positive one that it cancels, one to one.
 WITH numbered AS (
     SELECT policy_key, entry_type, abs(amt) AS amount, amt, d_book,
            row_number() OVER (PARTITION BY policy_key, entry_type, amt ORDER BY d_book)

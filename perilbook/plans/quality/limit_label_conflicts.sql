@@ -1,3 +1,4 @@
+-- The policies whose reported limit and reported share come from different limit rows.
 SELECT policy_id, policy_number,
        count(*) FILTER (definition = 'policy limit' AND wording = 'policy limit') AS both_ways,
        count(*) FILTER (definition = 'policy limit') - both_ways AS definition_only,

@@ -1,3 +1,4 @@
+-- Per underwriter, how many live locations have a usable address, building data and contents.
 SELECT underwriter_id, count(*) AS locations,
        count(*) FILTER (location_id IN (
            SELECT parent_id FROM postal_address

@@ -1,3 +1,4 @@
+-- For every reference between tables, the rows that lead nowhere and so miss the report.
 WITH links(reference, parent) AS (VALUES
     ('policy_risk_location.policy_id', 'a policy'),
     ('policy_coverage_part.policy_id', 'a policy'),

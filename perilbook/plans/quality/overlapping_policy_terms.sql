@@ -1,3 +1,4 @@
+-- Pairs of policies that share a number and a day, which makes the report cross their details.
 WITH terms AS (SELECT * FROM {{policy_terms}} WHERE effective_date <= expiration_date)
 SELECT a.policy_id AS first_policy_id, b.policy_id AS second_policy_id, policy_key,
        greatest(a.effective_date, b.effective_date) AS overlap_start,

@@ -1,3 +1,4 @@
+-- Set aside the amount texts that are not plain numbers, to be corrected at the source.
 SELECT location_id AS instance_id, property, property_value, count(*) AS copies,
        policy_risk_location_id IS NOT NULL AS is_location
 FROM {{property_values}}

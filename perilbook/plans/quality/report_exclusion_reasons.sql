@@ -1,3 +1,4 @@
+-- Why each policy is or is not on the report.
 WITH facts AS (
     SELECT p.*,
            EXISTS (FROM policy_risk_location l WHERE l.policy_id = p.policy_id) AS located,

@@ -1,3 +1,4 @@
+-- The locations that the report lists more than once, and what multiplies them.
 SELECT location_ID AS location_id, count(*) AS report_rows,
        count(DISTINCT row(Street, City, State, Postal_Code, Country_Code)) AS addresses,
        count(DISTINCT row(Year_Built, Number_of_Stories, Occupancy_Type, Construction_Type,

@@ -1,3 +1,4 @@
+-- Load the sixteen relations, check their schemas, and count rows, distinct rows and nulls.
 WITH relations(relation, cells) AS (
               SELECT 'policy', [UNPACK(COLUMNS(*)::VARCHAR)] FROM insurance_policy
     UNION ALL SELECT 'address', [UNPACK(COLUMNS(*)::VARCHAR)] FROM postal_address

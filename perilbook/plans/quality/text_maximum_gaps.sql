@@ -1,3 +1,4 @@
+-- Where taking the greatest text instead of the greatest number understates an amount.
 SELECT location_id, property, max(property_value) AS reported_text,
        first(amount ORDER BY property_value DESC) AS reported_amount, max(amount) AS greatest_amount
 FROM {{property_values}}

@@ -1,3 +1,4 @@
+-- Whether each policy number includes TRIA and Terrorism cover; conflicts give both answers.
 SELECT DISTINCT p.policy_key, if(l.definition = 'tria', 'TRIA', 'Terrorism') AS coverage,
        if(l.is_not_covered, 'N', 'Y') AS flag
 FROM {{policy_terms}} p

@@ -1,3 +1,4 @@
+-- The insured locations of the policies in force, with their limits, deductibles and premium.
 WITH printed AS (
     SELECT s.* REPLACE (
                left(s.Occupancy_Type, 30) AS Occupancy_Type,

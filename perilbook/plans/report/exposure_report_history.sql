@@ -1,3 +1,4 @@
+-- Store the report for every month start of a period, and return control totals per month.
 WITH months AS (
     SELECT instant::DATE AS as_of_date
     FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)

@@ -1,3 +1,4 @@
+-- Rebuild the staging table of all policies under name, and return it read back.
 WITH schedule AS (
     SELECT *, lower(rtrim(policy_number, ' ')) AS policy_key FROM {{location_schedule}}
 )

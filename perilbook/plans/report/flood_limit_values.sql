@@ -1,3 +1,4 @@
+-- The flood limits entered for locations of policies in finance's book with a defined limit.
 SELECT DISTINCT v.location_id, v.amount AS flood_limit
 FROM {{property_values}} v
 JOIN policy_risk_location l ON l.policy_risk_location_id = v.location_id

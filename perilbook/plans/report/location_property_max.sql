@@ -1,3 +1,4 @@
+-- Contents, earthquake limit and windstorm limit per location, with the texts they came from.
 WITH winners AS (
     SELECT * FROM {{property_values}}
     QUALIFY row_number() OVER (PARTITION BY location_id, property ORDER BY property_value DESC) = 1

@@ -1,3 +1,4 @@
+-- Each policy's remaining locations with address, building classes and personal terror flag.
 SELECT DISTINCT policy_number, location_number, location_id,
        street || ' ' || coalesce(suite, '') AS street, city, state, postal_code, country_code,
        year_built, number_of_stories,

@@ -1,3 +1,4 @@
+-- The highest policy, earthquake, windstorm and flood deductible per policy number.
 WITH counting AS (
     SELECT policy_key, amount, lower(rtrim(description, ' ')) AS label
     FROM {{covered_deductibles}}

@@ -1,3 +1,4 @@
+-- The register of reportable policies in force, with their parties and number of locations.
 SELECT p.policy_id, p.policy_number, t.effective_date, t.expiration_date,
        p.product, p.underwriter, p.insured_name,
        (SELECT count(DISTINCT lower(rtrim(i.name, ' ')))

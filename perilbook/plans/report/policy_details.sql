@@ -1,3 +1,4 @@
+-- Terms, product, underwriter, policy limit, excess and one insured name per policy number.
 SELECT p.policy_key,
        first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC)
            AS insured_name,

@@ -1,3 +1,4 @@
+-- The insurer's percentage of each policy limit that it shares with other insurers.
 -- Integer arithmetic, because DuckDB divides decimals as floating-point numbers.
 WITH scaled AS (
     SELECT policy_key, (amount::DECIMAL(30,4) * 10000)::HUGEINT AS part,

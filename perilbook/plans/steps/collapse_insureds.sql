@@ -1,3 +1,4 @@
+-- The one name that stands for all the insureds under a policy number.
 SELECT p.policy_key,
        first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC) AS insured_name
 FROM {{policy_terms}} p

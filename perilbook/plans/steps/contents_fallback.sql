@@ -1,3 +1,4 @@
+-- Each location's contents as typed, and after falling back on its greatest policy limit.
 SELECT location_id, product, limit_amount::DECIMAL(18,0) AS policy_limit,
        l.contents AS typed_contents,
        if(product = 'jewelers block' AND coalesce(l.contents, 0) = 0, policy_limit, l.contents)

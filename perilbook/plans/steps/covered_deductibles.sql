@@ -1,3 +1,4 @@
+-- The deductibles whose coverage part has a limit, and whether one of those is defined.
 SELECT p.policy_key, d.policy_coverage_part_id, d.description, d.amount,
        d.policy_coverage_part_id IN (
            SELECT policy_coverage_part_id FROM {{labelled_limits}} WHERE is_defined

@@ -1,3 +1,4 @@
+-- Every policy number's Terrorism and TRIA flags as printed, 'N' where no limit answers.
 WITH flags AS {{coverage_flags}}
 SELECT DISTINCT p.policy_key, coalesce(terror.flag, 'N') AS include_terror,
        coalesce(tria.flag, 'N') AS include_tria

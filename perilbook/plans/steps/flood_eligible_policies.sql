@@ -1,3 +1,4 @@
+-- The policies whose locations may show a flood limit.
 SELECT policy_id
 FROM {{policy_terms}}
 WHERE policy_key IN (SELECT lower(rtrim(policy_number, ' ')) FROM v_bus)

@@ -1,3 +1,4 @@
+-- Every policy with its locations, addresses and buildings as stored, repeats included.
 SELECT l.policy_risk_location_id AS location_id, p.policy_number, l.sequence AS location_number,
        a.suite, a.street, a.city, a.state_abbreviation AS state, a.postal_code, a.country_code,
        b.year_built, b.number_of_stories, b.description,

@@ -1,3 +1,4 @@
+-- Whether each policy's number carries personal terrorism cover.
 SELECT policy_id, policy_number,
        if(regexp_matches(lower(policy_number), '^(bfaj|bfpc|bjbp|baps)'), 'Y', 'N')
            AS personal_terror

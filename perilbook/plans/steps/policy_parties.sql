@@ -1,3 +1,4 @@
+-- Every policy's insured name, product and underwriter.
 SELECT p.policy_id, p.policy_number,
        first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC)
            AS insured_name,

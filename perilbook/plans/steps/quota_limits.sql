@@ -1,3 +1,4 @@
+-- The limits from which the insurer's share is computed.
 SELECT policy_id, policy_key, amount, full_quota_amount
 FROM {{labelled_limits}}
 JOIN {{policy_terms}} USING (policy_id)

@@ -1,3 +1,4 @@
+-- Each typed amount beside the whole number that the report reads from it.
 SELECT v.*
 FROM {{property_values}} v
 JOIN policy_risk_location ON policy_risk_location_id = v.location_id

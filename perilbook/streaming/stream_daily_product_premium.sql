@@ -1,3 +1,4 @@
+-- Keep daily_product_premium current: premium written and returned per product and day.
 WITH latest AS (
     SELECT * FROM {{policy_terms}} QUALIFY policy_id = max(policy_id) OVER (PARTITION BY policy_key)
 )

@@ -1,3 +1,4 @@
+-- Land arriving entries in a table divided by booking month, setting unusable ones aside.
 SELECT CASE WHEN regexp_full_match(coalesce(pol_num, ''), ' *') THEN 'no_number'
             WHEN d_book IS NULL THEN 'no_date'
             WHEN amt IS NULL THEN 'no_amount' ELSE 'accepted' END AS outcome,

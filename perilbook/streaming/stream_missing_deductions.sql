@@ -1,3 +1,4 @@
+-- Keep open_postings current: the premium postings that have no deduction yet.
 WITH entries AS (
     SELECT * FROM {{ledger_entries}}
     WHERE policy_key IS NOT NULL AND d_book IS NOT NULL AND amt IS NOT NULL

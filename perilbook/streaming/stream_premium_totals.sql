@@ -1,3 +1,4 @@
+-- Keep premium_totals, the gross and net premium per policy number, current.
 SELECT policy_key, count(*) AS entries, max(d_book) AS last_booked,
        sum(amt) FILTER (entry_type = 'premium') AS gross_premium,
        sum(amt) FILTER (entry_type = 'add_ded') AS add_ded,

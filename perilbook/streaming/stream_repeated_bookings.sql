@@ -1,3 +1,4 @@
+-- Keep repeated_bookings current: the entries that arrived more than once.
 SELECT policy_key, entry_type AS amt_type, d_book, amt, count(*) AS copies,
        sum(amt) - amt AS excess_amount, min(d_load) AS first_loaded, max(d_load) AS last_loaded
 FROM {{ledger_entries}}
