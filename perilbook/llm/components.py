@@ -12,6 +12,18 @@ from perilbook.sources.workspace import materialize_counted
 LINKS_PER_TASK = 1 << 20
 
 
+def least_of_group(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the least node that the links lead to."""
+    roots = np.arange(count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, onward := roots[roots]):
+            roots = onward
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
 class Stars:
     """Gathers links between whole numbers, keeping only one from each node to its group's least."""
 
@@ -28,15 +40,8 @@ class Stars:
     def links(self) -> np.ndarray:
         """Two rows: every node but the least of its group, and below it that least node."""
         nodes, numbers = np.unique(np.concatenate(self._links, axis=1), return_inverse=True)
-        a, b = numbers.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(roots, onward := roots[roots]):
-                roots = onward
-            apart = roots[a] != roots[b]
-            a, b = roots[a[apart]], roots[b[apart]]
-        return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
+        roots = nodes[least_of_group(len(nodes), *numbers.reshape(2, -1))]
+        return np.stack([nodes, roots])[:, nodes != roots]
 
     def batch(self) -> pa.RecordBatch:
         """The links as columns ``a`` and ``b``."""

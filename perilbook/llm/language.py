@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.llm.batches import ranges, text_batches
@@ -21,6 +21,7 @@ from perilbook.llm.words import Spellings, Words, find_keys
 UNDETERMINED = "und"
 SAMPLE_BYTES = 16 << 20
 LONGEST_NGRAM = 5
+MIN_SCORE = 0.4
 _WHOLE_WORD = 0
 
 
@@ -132,13 +133,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     tie goes to the language that sorts first. Every row is kept, repeats included, texts of any
     length are read whole, and columns that have either name already are replaced.
     """
+    prediction = _prediction(text_col, model)
+    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "lang_score")})
+
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, to which ``identify_languages`` gives a score above ``min_score``."""
+    return docs.where(_prediction(text_col, model)["lang_score"] > min_score)
 
+
+def _prediction(text_col: str, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, lang_score double")
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(model.predict, text_batches(arrays))
 
-    prediction = predict(text_col)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "lang_score")})
+    return predict(text_col)
 
 
 def _feature_counts(texts: pa.Array, longest_ngram: int) -> Iterator[pa.RecordBatch]:

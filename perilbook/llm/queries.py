@@ -6,7 +6,11 @@ A corpus is a folder with ``documents``, ``labels``, ``pages`` and ``embeddings`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilbook.llm.embedding_dedup import embedding_duplicates
 from perilbook.llm.language import LanguageModel, identify_languages, train_language_model
+from perilbook.llm.licenses import scan_licenses
+from perilbook.llm.main_text import extract_main_text
+from perilbook.llm.neighbours import nearest_neighbours
 from perilbook.llm.packing import pack_documents
 from perilbook.llm.sentence_pieces import encode_texts
 from perilbook.llm.simhash import near_duplicate_groups
@@ -92,6 +96,12 @@ def sentencepiece_digests(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by a hundred."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), embeddings)
+
+
 def token_counts(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it is over the token limit."""
     counted = count_tokens(read_table(spark, corpus, "documents"), COUNTING_TOKENIZER)
@@ -105,6 +115,28 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every page's main text and its length, and how many blocks were its host's template."""
+    texts = extract_main_text(read_table(spark, corpus, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_blocks")
+
+
+def embedding_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every embedding's links to near duplicates of its own label, and the group that they form."""
+    return embedding_duplicates(read_table(spark, corpus, "embeddings"), DUPLICATE_COSINE)
+
+
+def document_licenses(spark: SparkSession, corpus: str) -> DataFrame:
+    """The licenses that every document names or grants, joined by commas."""
+    return scan_licenses(read_table(spark, corpus, "documents")).select(
+        "doc_id",
+        F.size("licenses").alias("n_licenses"),
+        F.concat_ws(",", "licenses").alias("licenses"),
+        "containment",
+    )
+
+
 def _held_out_from_toxicity() -> Column:
     return _in_fold(1, folds=3)
 

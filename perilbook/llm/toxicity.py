@@ -11,31 +11,28 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of, ranges, text_batches
+from perilbook.llm.noisy_or import BIAS, Bags, fit_noisy_or, hazard, probability
 from perilbook.llm.sampling import sample_by_class
 from perilbook.llm.words import Spellings, Words, find_keys, map_characters
 from perilbook.sources.workspace import materialize
 
-SAMPLE_BYTES = 48 << 20
-THRESHOLD = 0.7
-STEM_LENGTHS = range(4, 9)
+SAMPLE_BYTES = 32 << 20
+STEM_LENGTHS = range(3, 9)
 
 # Characters that end a sentence when white space follows, and characters that always do.
 _STOPS = ".!?…"
 _BREAKS = "\n\r。！？।؟"
 _OTHER, _STOP, _SPACE, _BREAK = range(4)
 
-_LEAST_TOXIC_DOCS = 2
+_LEAST_TOXIC_DOCS = 3
 _LEAST_LIFT = 4
-_STEPS = 400
-_STEP_SIZE = 0.5
-_SPARSITY = 0.02
-_START = -9.0
-_EPS = 1.0
+_FAMILY_WORDS = 5
 
+_PREDICTION = "toxicity double, toxic_sentences array<struct<start long, end long, score double>>"
 _SENTENCE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
 
@@ -64,33 +61,28 @@ class _Sentences:
         of_word = np.repeat(np.arange(len(sizes)), sizes)
         return cls(words, of_word, owners, words.starts[first_words] - origins, ends - origins)
 
-    def features(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of a sentence and the place of one of its features in ``keys``."""
-        return _occurrences(self.words, self.of_word, keys)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending ``keys`` of words and stems, their ``weights``, and a sentence's ``bias``."""
+    """The ascending ``keys`` of the words and stems that make a sentence toxic, and their weights."""
 
     keys: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def predict(self, texts: pa.Array, sentence_threshold: float) -> pa.StructArray:
         """The score of each text, and its sentences that reach ``sentence_threshold``."""
         sentences = _Sentences.of(texts)
-        holders, features = sentences.features(self.keys)
-        logits = self.bias + np.bincount(holders, self.weights[features], len(sentences.texts))
-        hazards = np.logaddexp(0, logits)
-        scores = -np.expm1(-hazards)
+        holders, features, counts = _occurrences(sentences.words, sentences.of_word, self.keys)
+        terms = self.weights[features] * counts
+        hazards = hazard(BIAS + np.bincount(holders, terms, len(sentences.texts)))
+        scores = probability(hazards)
         found = scores >= sentence_threshold
         spans = [sentences.starts[found], sentences.ends[found], scores[found]]
         offending = pa.ListArray.from_arrays(
             offsets_of(np.bincount(sentences.texts[found], minlength=len(texts))),
             pa.StructArray.from_arrays(spans, fields=list(_SENTENCE)),
         )
-        toxicity = 1 - np.exp(-np.bincount(sentences.texts, hazards, len(texts)))
+        toxicity = probability(np.bincount(sentences.texts, hazards, len(texts)))
         return pa.StructArray.from_arrays([toxicity, offending], ["toxicity", "toxic_sentences"])
 
 
@@ -103,14 +95,14 @@ def train_toxicity_model(
     """Fit the sentence model to a sample of documents labelled 1 (toxic) or 0.
 
     The sample is of whole texts: ``sample_bytes`` in all, half for each label, plus at most one
-    text for each. That bounds the fit and the model, which is sent to every task. Copies of a text
-    count once, and unlabelled rows not at all. With no toxic example, everything scores near zero.
+    text for each. That bounds the fit and the model, which is sent to every task. Copies and near
+    copies count once, and unlabelled rows not at all. With no toxic example, no word is toxic.
     """
     labelled = docs.select(text_col, F.col(label_col).cast("boolean")).toDF("text", "label")
-    sample = materialize(sample_by_class(labelled, sample_bytes).hint("rebalance"))
+    sample = materialize(_without_near_copies(sample_by_class(labelled, sample_bytes)))
     keys = _candidate_features(sample)
-    weights, bias = _fit(_bags(sample, keys).toArrow().sort_by("digest"), len(keys))
-    return ToxicityModel(keys[weights > 0], weights[weights > 0], bias)
+    weights = fit_noisy_or(_bags(sample, keys), len(keys))
+    return ToxicityModel(keys[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(
@@ -123,14 +115,24 @@ def score_toxicity(
     A text that is null or has no word scores 0. Every row is kept, repeats included, texts of any
     length are read whole, and columns that have either name already are replaced.
     """
+    prediction = _prediction(text_col, model, sentence_threshold)
+    return docs.withColumns({name: prediction[name] for name in ("toxicity", "toxic_sentences")})
+
+
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, to which ``score_toxicity`` gives less than ``threshold``."""
+    return docs.where(_prediction(text_col, model, threshold)["toxicity"] < threshold)
 
-    @F.arrow_udf("toxicity double, toxic_sentences array<struct<start long, end long, score double>>")
+
+def _prediction(text_col: str, model: ToxicityModel, sentence_threshold: float) -> Column:
+    @F.arrow_udf(_PREDICTION)
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_batches(arrays):
             yield model.predict(texts, sentence_threshold)
 
-    prediction = predict(text_col)
-    return docs.withColumns({name: prediction[name] for name in ("toxicity", "toxic_sentences")})
+    return predict(text_col)
 
 
 def _character_kind(character: str) -> int:
@@ -150,22 +152,44 @@ def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(words: Words, holders: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs of a word's holder and the place in ``keys`` of a feature of that word."""
+    """For each holder of words and each of the ``keys`` in them: the two numbers, and how often."""
     owners, word_keys = _word_features(words.vocabulary)
     places = find_keys(word_keys, keys)
     owners, places = owners[places >= 0], places[places >= 0]
     places = places[np.argsort(owners)]
     counts = np.bincount(owners, minlength=len(words.vocabulary))
     uses, entries = ranges(offsets_of(counts)[words.ids], counts[words.ids])
-    pairs = np.sort(holders[uses] * len(keys) + places[entries])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(keys), 1))
+    pairs, times = np.unique(holders[uses] * len(keys) + places[entries], return_counts=True)
+    return (*np.divmod(pairs, max(len(keys), 1)), times)
 
 
-def _labelled_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text for each MinHash of word shingles, lest copies make all their words look toxic."""
+
+    @F.arrow_udf("long")
+    def family(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_batches(arrays):
+            words = Words.of(texts)
+            keys = Spellings(words.vocabulary).whole()[1][words.ids]
+            shingles, places = keys.copy(), np.arange(len(keys))
+            last_words = np.searchsorted(words.texts, words.texts, "right") - 1
+            for shift in range(1, _FAMILY_WORDS):
+                shingles = 31 * shingles + keys[np.minimum(places + shift, last_words)]
+            counted = (places + _FAMILY_WORDS <= last_words + 1) | (np.diff(words.texts, prepend=-1) > 0)
+            minima = np.full(len(texts), np.iinfo(np.int64).max)
+            np.minimum.at(minima, words.texts[counted], shingles[counted])
+            yield pa.array(minima)
+
+    families = sample.withColumn("family", family("text")).groupBy("family", "label")
+    return families.agg(F.min("text").alias("text")).drop("family")
+
+
+def _labelled_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
+        labels = np.asarray(batch["label"])
         for texts in text_batches([batch["text"]]):
-            rows, batch = batch[: len(texts)], batch[len(texts) :]
-            yield texts, rows
+            yield texts, labels[: len(texts)]
+            labels = labels[len(texts) :]
 
 
 def _candidate_features(sample: DataFrame) -> np.ndarray:
@@ -175,11 +199,11 @@ def _candidate_features(sample: DataFrame) -> np.ndarray:
     """
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _labelled_texts(batches):
+        for texts, labels in _labelled_texts(batches):
             words = Words.of(texts)
             keys = np.unique(_word_features(words.vocabulary)[1])
-            docs, features = _occurrences(words, words.texts, keys)
-            in_toxic = rows["label"].to_numpy(zero_copy_only=False)[docs]
+            docs, features, _ = _occurrences(words, words.texts, keys)
+            in_toxic = labels[docs]
             toxic = np.bincount(features[in_toxic], minlength=len(keys))
             clean = np.bincount(features[~in_toxic], minlength=len(keys))
             yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean})
@@ -196,52 +220,28 @@ def _candidate_features(sample: DataFrame) -> np.ndarray:
     return np.sort(candidates.select("key").toArrow()["key"].to_numpy())
 
 
-def _bags(sample: DataFrame, keys: np.ndarray) -> DataFrame:
-    """Each document's ``sentences`` as lists of features, and the number that have none."""
+def _bags(sample: DataFrame, keys: np.ndarray) -> Bags:
+    """The sample as bags of sentences, each reduced in its task to the few features it has."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in _labelled_texts(batches):
+        for texts, labels in _labelled_texts(batches):
             sentences = _Sentences.of(texts)
-            holders, features = sentences.features(keys)
+            holders, features, counts = _occurrences(sentences.words, sentences.of_word, keys)
             marked, sizes = np.unique(holders, return_counts=True)
-            lists = pa.ListArray.from_arrays(offsets_of(sizes), features.astype(np.int32))
-            counts = np.bincount(sentences.texts[marked], minlength=len(texts))
+            entries = pa.StructArray.from_arrays([features, counts], ["feature", "count"])
+            lists = pa.ListArray.from_arrays(offsets_of(sizes), entries)
+            marked_by_text = np.bincount(sentences.texts[marked], minlength=len(texts))
             yield pa.record_batch(
                 {
-                    "digest": rows["digest"],
-                    "label": rows["label"],
-                    "sentences": pa.ListArray.from_arrays(offsets_of(counts), lists),
-                    "plain": np.bincount(sentences.texts, minlength=len(texts)) - counts,
+                    "label": labels,
+                    "plain": np.bincount(sentences.texts, minlength=len(texts)) - marked_by_text,
+                    "marked": pa.ListArray.from_arrays(offsets_of(marked_by_text), lists),
                 }
             )
 
-    schema = "digest long, label boolean, sentences array<array<int>>, plain long"
-    return sample.withColumn("digest", F.xxhash64("text", "label")).mapInArrow(describe, schema)
-
-
-def _fit(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood over weights that are sparse and not negative.
-
-    Steps are multiplicative, so a word that explains many toxic documents outgrows the words that
-    merely occur in a few of them, and leaves those nothing to explain.
-    """
-    by_doc = bags["sentences"].combine_chunks()
-    docs, sentences = pc.list_parent_indices(by_doc).to_numpy(), by_doc.flatten()
-    holders, features = pc.list_parent_indices(sentences).to_numpy(), sentences.flatten().to_numpy()
-    is_toxic, plain = bags["label"].to_numpy(), bags["plain"].to_numpy()
-
-    weights, bias = np.full(feature_count, 0.01), _START
-    for _ in range(_STEPS):
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[features], len(docs)))
-        plain_hazard = np.logaddexp(0, bias)
-        doc_hazards = np.bincount(docs, hazards, len(plain)) + plain * plain_hazard
-        # Given the label, a sentence's chance of being toxic is its score over the document's.
-        blame = is_toxic / np.maximum(-np.expm1(-doc_hazards), 1e-12)
-        scores, plain_scores = -np.expm1(-hazards), plain * -np.expm1(-plain_hazard)
-        observed = np.bincount(features, (scores * blame[docs])[holders], feature_count)
-        expected = np.bincount(features, scores[holders], feature_count)
-        gradient = observed - expected - _SPARSITY
-        weights *= np.exp(_STEP_SIZE * np.clip(gradient / max(gradient.max(initial=0), _EPS) / np.maximum(weights, 1), -1, 1))
-        total = scores @ blame[docs] + plain_scores @ blame
-        bias += 0 * np.log((total + 1) / (scores.sum() + plain_scores.sum() + 1))
-    return np.where(weights > 0.05, weights, 0), float(bias)
+    schema = "label boolean, plain long, marked array<array<struct<feature long, count long>>>"
+    docs = sample.mapInArrow(describe, schema).toArrow()
+    marked = docs["marked"].combine_chunks()
+    sentences = marked.flatten()
+    columns = [docs["label"], docs["plain"], *map(pc.list_parent_indices, (marked, sentences))]
+    return Bags(*map(np.asarray, [*columns, *sentences.flatten().flatten()]))
