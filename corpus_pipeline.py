@@ -15,7 +15,7 @@ from perilbook.sources.workspace import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the corpus's languages, and those that are null or have no letter."""
+    """Drop documents in none of the corpus's languages, and those without text or letters."""
     return keep_identified(docs, queries.corpus_language_model(spark, sf_dir))
 
 

@@ -6,7 +6,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from perilbook.llm.components import least_of_group, linked_groups
@@ -35,7 +35,7 @@ def embedding_duplicates(
     sample_values: int = SAMPLE_VALUES,
     seed: int = 0,
 ) -> DataFrame:
-    """For every ``(vec_id, embedding, label)``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each ``(vec_id, embedding, label)``: the id, ``n_links``, ``component_id`` and ``kept``.
 
     Rows of one label are linked if their cosine, in double precision, is ``min_cosine`` or more.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least ``vec_id`` that
@@ -68,7 +68,7 @@ def embedding_duplicates(
     verified = nodes.sparkSession.createDataFrame([], _VERIFIED)
     if size:
         rng = np.random.default_rng(seed)
-        sample = sample_matrix(nodes.select("vector").distinct(), sample_values // size)
+        sample = sample_matrix(nodes.select("label", "vector"), sample_values // size)
         (largest_label,) = nodes.groupBy("label").count().agg(F.max("count")).first()
         codes = min(math.isqrt(largest_label // cell_rows), len(sample) // _SAMPLE_ROWS_PER_CODE)
         index = MultiIndex.fit(sample, max(codes + 1, _LEAST_CODES), rng)
@@ -76,7 +76,8 @@ def embedding_duplicates(
         verified = materialize(_verify(_visits(nodes, index, probes), min_cosine, tile_rows))
 
     component_id = F.coalesce("component_id", "vec_id")
-    return skew_join(rows.select("vec_id", "digest"), _outcomes(nodes, verified), "digest", "left").select(
+    outcomes = _outcomes(nodes, verified)
+    return skew_join(rows.select("vec_id", "digest"), outcomes, "digest", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
@@ -118,7 +119,7 @@ def _verify(visits: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
         1, ["visitor_blocks", "resident_blocks"]
     )
 
-    def in_tiles(rows: DataFrame, own: str, other: str):
+    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         block = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks"))
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
         columns = [F.col(name).alias(name) for name in (*_CELL, "node", "copies", "vector", "home")]

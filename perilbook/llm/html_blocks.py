@@ -88,7 +88,7 @@ class _Reader:
         self.tags.append(f"<{closes}{name}>")
         if closes or name in _UNNESTED_TAGS and self._open[-1][0] == name:
             self._close(name)
-        if not closes and name not in _VOID_TAGS and not attributes.endswith("/"):
+        if not (closes or name in _VOID_TAGS or name == "svg" and attributes.endswith("/")):
             self._open.append((name, _role(name, attributes, self._open[-1][1])))
             self._open_counts[name] += 1
         if name not in _INLINE_TAGS:

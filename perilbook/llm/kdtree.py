@@ -9,7 +9,7 @@ from perilbook.llm.vectors import squared_norms
 
 @dataclass(frozen=True)
 class KdTree:
-    """Node n cuts along ``axes[n]`` at ``cuts[n]``. The root is 1, and its children 2n and 2n + 1."""
+    """Node n cuts along ``axes[n]`` at ``cuts[n]``. Its children are 2n and 2n + 1, the root 1."""
 
     depth: int
     axes: np.ndarray
@@ -39,15 +39,15 @@ class KdTree:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes - (1 << self.depth)
 
-    def leaves_within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every pair of a point's number and a leaf whose region comes within the point's radius."""
+    def leaves_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's number with every leaf whose squared distance is within its ``reach``."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             beyond_cut = points[rows, self.axes[nodes]] - self.cuts[nodes]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), self.axes[nodes]] = beyond_cut
-            crosses = squared_norms(far_gaps) <= squared_radii[rows]
+            crosses = squared_norms(far_gaps) <= reach[rows]
             near = 2 * nodes + (beyond_cut >= 0)
             rows, nodes = np.append(rows, rows[crosses]), np.append(near, near[crosses] ^ 1)
             gaps = np.concatenate([gaps, far_gaps[crosses]])

@@ -53,7 +53,8 @@ class _Frequencies:
         places = find_keys(keys, self.keys)
         words, places = words[places >= 0], places[places >= 0]
         known = np.bincount(words, minlength=scores.shape[1])
-        hits, entries = ranges(self.offsets[places], self.offsets[places + 1] - self.offsets[places])
+        starts = self.offsets[places]
+        hits, entries = ranges(starts, self.offsets[places + 1] - starts)
         words = words[hits]
         np.add.at(scores, (self.languages[entries], words), self.gains[entries] / known[words])
         return known > 0
@@ -121,7 +122,8 @@ def train_language_model(
     languages = counts["label"].unique().sort()
     counts = counts.append_column("language", pc.index_in(counts["label"], languages))
     by_size = (counts.filter(pc.field("size") == size) for size in range(longest_ngram + 1))
-    return LanguageModel(tuple(languages.to_pylist()), tuple(map(_Frequencies.from_counts, by_size)))
+    frequencies = tuple(map(_Frequencies.from_counts, by_size))
+    return LanguageModel(tuple(languages.to_pylist()), frequencies)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -48,7 +48,7 @@ def scan_licenses(
     min_containment: float = MIN_CONTAINMENT,
     bands: Bands = Bands(),
 ) -> DataFrame:
-    """For every ``(doc_id, text)``: ``doc_id``, its sorted ``licenses`` and the best ``containment``.
+    """For every ``(doc_id, text)``: the id, its sorted ``licenses`` and the best ``containment``.
 
     A document without a match, or with a null or empty text, has no licenses and containment 0.
     Every row gives one row, and rows that share an id, null included, share their matches. Texts of
@@ -80,16 +80,24 @@ def find_licenses(
     by name. Only matches are shuffled, never texts or windows.
     """
     wordings = _wordings(docs.sparkSession, templates, bands)
-    index = _band_keys(wordings, bands.stride, bands).groupBy("key")
-    index = materialize(index.agg(F.collect_set("template").alias("templates"), F.max(F.size("words")).alias("reach")))
+    index = materialize(
+        _band_keys(wordings, bands.stride, bands)
+        .groupBy("key")
+        .agg(F.collect_set("template").alias("templates"), F.max(F.size("words")).alias("reach"))
+    )
 
     # The passage reaches a whole template to either side of the window.
     first = F.greatest(F.col("window") - F.col("reach"), F.lit(0))
-    passage = F.slice("words", first + 1, 2 * F.col("reach") + bands.window_shingles + bands.shingle_words)
+    length = 2 * F.col("reach") + bands.window_shingles + bands.shingle_words
     candidates = (
         _band_keys(_with_words(docs.select("doc_id", "text")), bands.window_shingles, bands)
         .join(broadcast_if_small(index), "key")
-        .select("doc_id", first.alias("first"), passage.alias("passage"), F.explode("templates").alias("template"))
+        .select(
+            "doc_id",
+            first.alias("first"),
+            F.slice("words", first + 1, length).alias("passage"),
+            F.explode("templates").alias("template"),
+        )
         .distinct()
     )
     return _best_at_each_place(_verify(candidates, wordings, min_containment, bands))
@@ -102,12 +110,14 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], bands: Bands) -> DataFrame:
-    columns = [F.lit(list(values)).alias(name) for name, values in zip(Template._fields, zip(*templates))]
-    listed = spark.range(1).select(F.posexplode(F.arrays_zip(*columns)).alias("template", "fields"))
-    wordings = _with_words(listed.select("template", "fields.*"))
-    too_short = F.concat(F.lit("a template has fewer words than a shingle: "), "license")
-    checked = wordings.where(F.assert_true(F.size("words") >= bands.shingle_words, too_short).isNull())
-    return materialize(checked)
+    if not templates:
+        raise ValueError("there is no template to look for")
+    fields = zip(Template._fields, map(list, zip(*templates)))
+    listed = F.posexplode(F.arrays_zip(*[F.lit(values).alias(name) for name, values in fields]))
+    numbered = spark.range(1, numPartitions=1).select(listed.alias("template", "fields"))
+    complaint = F.concat(F.lit("a template has fewer words than a shingle: "), "license")
+    long_enough = F.assert_true(F.size("words") >= bands.shingle_words, complaint).isNull()
+    return materialize(_with_words(numbered.select("template", "fields.*")).where(long_enough))
 
 
 def _band_keys(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
@@ -129,7 +139,7 @@ def _band_keys(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
     )
     seeds = F.array(*[F.xxhash64(F.lit(band)) for band in range(bands.count)])
     minima = [
-        F.least(*[F.xxhash64(F.col(name).bitwiseXOR(F.col("seed").bitwiseXOR(row))) for name in starts])
+        F.least(*[F.xxhash64(F.expr(f"{shingle} ^ seed ^ {row}")) for shingle in starts])
         for row in range(bands.rows_per_band)
     ]
     banded = hashed.withColumn("seed", F.explode(seeds))
@@ -137,14 +147,15 @@ def _band_keys(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
 
 
 def _shingles(words: str, bands: Bands) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - bands.shingle_words + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, bands.shingle_words)))
+    size = bands.shingle_words
+    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size)))
 
 
 def _verify(
     candidates: DataFrame, wordings: DataFrame, min_containment: float, bands: Bands
 ) -> DataFrame:
-    wanted = wordings.withColumn("wanted", F.array_distinct(_shingles("words", bands))).drop("words")
+    wanted = wordings.withColumn("wanted", F.array_distinct(_shingles("words", bands)))
     shingled = skew_join(candidates, broadcast_if_small(wanted), "template").withColumn(
         "seen", F.explode_outer(F.array(_shingles("passage", bands)))
     )

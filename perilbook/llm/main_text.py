@@ -5,7 +5,7 @@ array, which finds the long substrings that many different pages share. A block
 is the host's template and goes; the unique runs stay.
 
 Repetition cannot show an advert or a comment that differs on every page, nor the template of a host
-with a single page. So a unique run also goes if its own markup declares it to be outside the article.
+with a single page. So a unique run also goes if its markup declares it to be outside the article.
 """
 
 from collections.abc import Iterator
@@ -36,10 +36,11 @@ _TAGS, _OUTSIDE, _UNSURE, _INSIDE = range(4)
 class TemplateRule:
     """When a block counts as its host's template: repeats cover over half of its words.
 
-    A repeat has ``min_tokens`` tags and words or more, and occurs on two different pages at least
-    and on ``page_share`` of them. Passages that fewer pages share are quotations or copies, and
-    stay. Inside a declared article it must occur on ``article_pages`` and ``article_share`` of
-    them, and if most of the article would go, the page is a copy and keeps it all.
+    A repeat has ``min_tokens`` tags and words or more, and occurs on two different pages at least.
+    That is enough before a page's first unique run and after its last. Between unique runs a
+    repeat may be a quotation, so it must occur on ``page_share`` of the pages, and inside a
+    declared article on ``article_pages`` and ``article_share`` of them. A page that would lose most
+    of its remaining words at its ends or from its article is a copy of another, and keeps them.
     """
 
     min_tokens: int = 8
@@ -80,7 +81,8 @@ def extract_main_text(
 
     def remove_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_by_size(pc.binary_length(batch["stream"]).to_numpy(), 2 * shard_bytes):
+            sizes = pc.binary_length(batch["stream"]).to_numpy()
+            for rows in slices_by_size(sizes, 2 * shard_bytes):
                 shard = batch[rows]
                 texts, removed = _unique_runs(shard["stream"], shard["places"], rule)
                 columns = [shard["page_id"], shard["url"], texts, removed]
@@ -130,10 +132,17 @@ def _unique_runs(streams: pa.Array, places: pa.Array, rule: TemplateRule) -> tup
     def per_page(values: np.ndarray) -> np.ndarray:
         return np.bincount(pages, values, len(streams)).astype(np.int64)
 
-    in_article = (place == _INSIDE) & covered(rule.article_pages, rule.article_share)
-    is_copy = 2 * per_page(words * in_article) > per_page(words * (place == _INSIDE))
-    elsewhere = np.isin(place, (_OUTSIDE, _UNSURE)) & covered(2, rule.page_share)
-    template = elsewhere | in_article & ~is_copy[pages]
-    stays = ~template & np.isin(place, (_UNSURE, _INSIDE))
-    kept = pa.ListArray.from_arrays(offsets_of(per_page(stays)), by_page.flatten().take(lines[stays]))
+    eligible = np.isin(place, (_UNSURE, _INSIDE))
+    repeated = covered(2, 0)
+    template = (place == _OUTSIDE) & repeated | (place == _UNSURE) & covered(2, rule.page_share)
+    unique = eligible & ~repeated
+    before_line, before_page = offsets_of(unique)[:-1], offsets_of(per_page(unique))
+    at_an_end = (before_line == before_page[pages]) | (before_line == before_page[pages + 1])
+    suspect = (place == _UNSURE) & repeated & at_an_end & ~template
+    suspect |= (place == _INSIDE) & covered(rule.article_pages, rule.article_share)
+    is_copy = 2 * per_page(words * suspect) > per_page(words * (eligible & ~template))
+    template |= suspect & ~is_copy[pages]
+    stays = eligible & ~template
+    blocks = by_page.flatten().take(lines[stays])
+    kept = pa.ListArray.from_arrays(offsets_of(per_page(stays)), blocks)
     return pc.binary_join(kept, "\n"), pa.array(per_page(template))

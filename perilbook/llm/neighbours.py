@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from perilbook.llm.batches import offsets_of, ranges
 from perilbook.llm.kdtree import KdTree, squared_box_distances
 from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix, squared_norms
-from perilbook.sources.workspace import materialize, materialize_counted
+from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.sources.workspace import materialize
 
 PROJECTIONS = 12
 CONFIDENCE = 0.97
-SHARD_ROWS = 2048
+SHARD_ROWS = 32_768
 SAMPLE_VALUES = 1 << 22
 QUERY_BLOCK_ROWS = 16_384
 
 _LEAF_ROWS = 32
+_SMALLEST_SHARD = 2048
 _QUERIES_AT_ONCE = 256
 _ROUTES_AT_ONCE = 1 << 16
 _ROUNDING_SLACK = 1e-20
@@ -54,7 +56,7 @@ def nearest_neighbours(
     exact Euclidean distance, ties go to the smaller ``vec_id``, and a query never finds its own id.
     Each true neighbour is found with probability ``confidence`` or more. Every candidate is
     indexed; only the cell borders come from a sample, of ``sample_values`` components at most. A
-    task holds about ``shard_rows`` candidates and ``query_block_rows`` queries, however many
+    task holds up to about ``shard_rows`` candidates and ``query_block_rows`` queries, however many
     vectors are alike.
 
     Rows take no part if their id is null, or if their vector is null, zero, not finite or of
@@ -71,25 +73,27 @@ def nearest_neighbours(
     queries = _vectors(queries).where(F.size("vector") == size)
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
+    # Large shards mean few copies of each query, but there should be enough to occupy the cluster.
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = min(shard_rows, max(total // partitions, _SMALLEST_SHARD))
     matrix = np.random.default_rng(seed).standard_normal((size, projections))
     sample = sample_matrix(candidates, sample_values // size).reshape(-1, size)
     top, _ = KdTree.build(sample @ matrix, len(sample) * shard_rows / total)
-    search = _Search(matrix, top, k, chi_square_quantile(confidence, projections))
+    search = _Search(matrix, top, k, chi_square_quantile(confidence, projections), query_block_rows)
 
     rows = materialize(search.add_cell(candidates))
     shards = np.ones(1 << top.depth, np.int64)
     for cell, count in rows.groupBy("cell").count().collect():
         shards[cell] = max(1, round(count / shard_rows))
-    first_shard, cell_shards = (F.lit(values)[F.col("cell")] for values in (offsets_of(shards), shards))
-    shard = (first_shard + F.pmod(F.xxhash64("vec_id"), cell_shards)).alias("shard")
-    rows = rows.select(shard, "vec_id", "vector")
+    cell = F.col("cell")
+    shard = F.lit(offsets_of(shards))[cell] + F.pmod(F.xxhash64("vec_id"), F.lit(shards)[cell])
+    placed = [shard.alias("shard"), "vec_id", "vector"]
+    rows, queries = rows.select(placed), materialize(search.add_cell(queries).select(placed))
 
-    queries, asked = materialize_counted(search.add_cell(queries).select(shard, "vec_id", "vector"))
-    blocks = 1 + asked // query_block_rows
-    at_home = materialize(search.run(queries.withColumn("bound", F.lit(math.inf)), rows, blocks))
+    at_home = materialize(search.run(queries.withColumn("bound", F.lit(math.inf)), rows))
     kth = _nearest(at_home, k).where(F.col("rank") == k).select("query_id", "score")
-    bounded = queries.join(kth.toDF("vec_id", "bound"), "vec_id", "left").fillna(math.inf, ["bound"])
-    elsewhere = search.run(search.send_onward(bounded, shards), rows, blocks)
+    bounded = queries.join(kth.toDF("vec_id", "bound"), "vec_id", "left").fillna(math.inf, "bound")
+    elsewhere = search.run(search.send_onward(materialize(bounded), shards), rows)
     return _nearest(at_home.union(elsewhere), k)
 
 
@@ -119,6 +123,7 @@ class _Search:
     top: KdTree
     k: int
     stretch: float
+    block_rows: int
 
     def add_cell(self, vectors: DataFrame) -> DataFrame:
         @F.arrow_udf("long")
@@ -139,15 +144,20 @@ class _Search:
                     sent, cells = self.top.leaves_within(points, reach)
                     copies, targets = ranges(offsets_of(shards)[cells], shards[cells])
                     away = targets != some["shard"].to_numpy()[sent[copies]]
-                    onward = some.take(sent[copies[away]]).select(["vec_id", "vector", "bound"])
-                    yield onward.append_column("shard", pa.array(targets[away]))
-
-        return queries.mapInArrow(route, queries.select("vec_id", "vector", "bound", "shard").schema)
-
-    def run(self, queries: DataFrame, rows: DataFrame, blocks: int) -> DataFrame:
-        """The best of each shard for the queries sent to it, a block of queries at a time."""
-        queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                    onward = some.take(sent[copies[away]])
+                    place = onward.schema.get_field_index("shard")
+                    yield onward.set_column(place, "shard", pa.array(targets[away]))
+
+        return queries.mapInArrow(route, queries.schema)
+
+    def run(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
+        """The best of each shard for the queries sent to it. A busy shard takes them in blocks."""
+        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
+        loads = broadcast_if_small(materialize(queries.groupBy("shard").agg(blocks)))
+        own_block = F.pmod(F.hash("vec_id"), "blocks")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        queries = skew_join(queries, loads, "shard").withColumn("block", own_block).drop("blocks")
+        rows = skew_join(rows, loads, "shard").withColumn("block", every_block).drop("blocks")
         paired = queries.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
         return paired.applyInArrow(lambda asked, shard: self._search_shard(asked, shard), _FOUND)
 
@@ -183,9 +193,9 @@ class _Search:
             verified[row, slot] = np.sqrt(squared_norms(differences))
             gains = verified.min(axis=1) <= np.minimum(bounds, best[:, -1])[going]
             going, leaf, verified = going[gains], leaf[gains], verified[gains]
-            best[going], best_ids[going] = _best_per_row(
-                np.hstack([best[going], verified]), np.hstack([best_ids[going], leaves.ids[leaf]]), self.k
-            )
+            distances = np.hstack([best[going], verified])
+            their_ids = np.hstack([best_ids[going], leaves.ids[leaf]])
+            best[going], best_ids[going] = _best_per_row(distances, their_ids, self.k)
         row, slot = np.nonzero(np.isfinite(best) & (best <= bounds[:, None]))
         return ids[row], best_ids[row, slot], best[row, slot]
 

@@ -12,9 +12,9 @@ import numpy as np
 BIAS = -15.0
 # No weight, or one that alone gives an instance a chance of about 0.05, 0.6, 0.9 or 0.98.
 _WEIGHTS = np.append(0, np.array([-3, 0.5, 2, 4]) - BIAS)
-_ERASING_PASSES = 3
+_ERASING_PASSES = 8
 # In units of log likelihood: what a feature must gain to be taken, at first and in the last pass.
-_PROOF, _FEATURE_COST = 6.0, 12.0
+_PROOF, _FEATURE_COST = 10.0, 12.0
 _WEIGHT_COST = 0.02
 _NEGATIVES_PER_POSITIVE = 2.5
 _LEAK = 1e-3
@@ -26,8 +26,8 @@ _LEAST_GAIN = 1e-3
 class Bags:
     """Bags of instances with counts of features.
 
-    Bag b is ``positive[b]`` and has ``plain[b]`` instances without features. Of the others, instance
-    i lies in bag ``owners[i]``, and instance ``instances[n]`` has ``counts[n]`` of ``features[n]``.
+    Bag b is ``positive[b]`` and has ``plain[b]`` featureless instances. Of the others, instance i
+    lies in bag ``owners[i]``, and instance ``instances[n]`` has ``counts[n]`` of ``features[n]``.
     """
 
     positive: np.ndarray
@@ -40,7 +40,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class _Objective:
-    """The log likelihood less some costs, if a bag is positive for no reason at the rate ``leak``."""
+    """The log likelihood less some costs, if a bag is positive for no reason at rate ``leak``."""
 
     leak: float
     feature_costs: np.ndarray | float
@@ -71,6 +71,8 @@ def fit_noisy_or(bags: Bags, feature_count: int) -> np.ndarray:
     weights, remaining = np.zeros(feature_count), bags
     for _ in range(_ERASING_PASSES):
         found = _ascend(remaining, np.zeros(feature_count), _Objective(base_rate, _PROOF))
+        if not found.any():
+            break
         weights = np.maximum(weights, found)
         left = _logits(remaining, weights)[remaining.instances] < 0
         remaining = replace(remaining, counts=remaining.counts * left)

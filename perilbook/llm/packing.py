@@ -140,12 +140,9 @@ def _rank_within_length(
     stored_at = F.col("_metadata.row_index")
     spread = F.xxhash64("doc_id", "piece", stored_at)
     laned = pieces.withColumn("lane", F.pmod(spread, F.lit(lanes)[F.col("length")]))
-    earlier = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    lane_starts = (
-        laned.groupBy("length", "lane")
-        .count()
-        .select("length", "lane", F.zeroifnull(F.sum("count").over(earlier)).alias("lane_start"))
-    )
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    sizes = laned.groupBy("length", "lane").count()
+    lane_starts = sizes.select("length", "lane", earlier.alias("lane_start"))
     in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "ids_crc32")
     rank = F.col("lane_start") + F.row_number().over(in_lane) - 1
     return laned.join(lane_starts, ["length", "lane"]).withColumn("rank", rank)

@@ -71,8 +71,8 @@ def hamming_links(
     members, settled = fingerprints.select("fingerprint", F.inline(F.array(*first_masks))), []
     while True:
         members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sizes = members.groupBy(*_BUCKET).count()
-        crowded, count = materialize_counted(sizes.where(F.col("count") > bucket_rows).drop("count"))
+        crowded = members.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows)
+        crowded, count = materialize_counted(crowded.drop("count"))
         if not count:
             break
         # The number of different masks depends on the distance alone.

@@ -1,21 +1,26 @@
 """A repeatable sample of labelled texts, of bounded size, to fit a classifier on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 10_000
 _OVERDRAW = 2
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random, but depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def sample_by_class(labelled: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct whole ``(text, label)`` rows, with an equal share of ``max_bytes`` for each label.
 
     A label's texts are taken in the order of their hash, up to and including the one that fills
     its share. Rows without a label or a text are passed over. All but about twice the share is
-    discarded before the shuffle, and so are copies, so a common label costs no more than a rare one.
+    discarded before the shuffle, as are copies, so a common label costs no more than a rare one.
     """
-    rows = labelled.where(F.col("label").isNotNull() & (F.col("text") != "")).select("text", "label")
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    rows = labelled.select("text", "label").dropna().where(F.col("text") != "")
+    draw = uniform_draw("text")
     size = F.octet_length("text").cast("long")
     classes = rows.groupBy("label").agg(F.sum(size), F.min(draw)).take(MAX_CLASSES + 1)
     if len(classes) > MAX_CLASSES:

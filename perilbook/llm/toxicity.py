@@ -64,7 +64,7 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending ``keys`` of the words and stems that make a sentence toxic, and their weights."""
+    """The ascending ``keys`` of the words and stems that make a sentence toxic, with weights."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -175,7 +175,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
             last_words = np.searchsorted(words.texts, words.texts, "right") - 1
             for shift in range(1, _FAMILY_WORDS):
                 shingles = 31 * shingles + keys[np.minimum(places + shift, last_words)]
-            counted = (places + _FAMILY_WORDS <= last_words + 1) | (np.diff(words.texts, prepend=-1) > 0)
+            is_first = np.diff(words.texts, prepend=-1) > 0
+            counted = is_first | (places + _FAMILY_WORDS <= last_words + 1)
             minima = np.full(len(texts), np.iinfo(np.int64).max)
             np.minimum.at(minima, words.texts[counted], shingles[counted])
             yield pa.array(minima)

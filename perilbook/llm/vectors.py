@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.llm.sampling import uniform_draw
+
 
 def is_usable(vector: str) -> Column:
     """Whether a vector is there, is not zero, and has only finite components."""
@@ -24,7 +26,7 @@ def commonest_size(vectors: DataFrame) -> tuple[int, int]:
 
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
     """A repeatable sample of at most ``rows`` of the column ``vector``."""
-    share = F.shiftrightunsigned(F.xxhash64("vector"), 11) / float(1 << 53)
+    share = uniform_draw(*vectors.columns)
     thinned = vectors.where(share < 2 * rows / max(vectors.count(), 1))
     return as_matrix(thinned.select("vector").orderBy(share).limit(rows).toArrow()["vector"])
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from perilbook.llm.batches import offsets_of, ranges
 
@@ -58,7 +59,7 @@ class Spellings:
         self._sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum(points * _powers(_BASE, len(points)), out=self._sums[1:])
 
-    def keys(self, words: np.ndarray, first: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+    def keys(self, words: np.ndarray, first: ArrayLike, size: ArrayLike) -> np.ndarray:
         """The key of ``size`` characters from place ``first`` of each of the padded ``words``."""
         starts = self._starts[words] + first
         hashes = (self._sums[starts + size] - self._sums[starts]) * self._inverse_powers[starts]
@@ -70,9 +71,10 @@ class Spellings:
         return words, self.keys(words, 0, self.lengths)
 
     def ngrams(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every substring of ``size`` characters of the padded ``words``: its word, and its key."""
-        counts = np.maximum(self.lengths[words] - size + 1, 0)
-        owners, places = ranges(np.zeros_like(counts), counts)
+        """The word and key of each substring of ``size`` characters, other than a lone pad."""
+        margin = int(size == 1)
+        counts = np.maximum(self.lengths[words] - size + 1 - 2 * margin, 0)
+        owners, places = ranges(np.full_like(counts, margin), counts)
         return words[owners], self.keys(words[owners], places, size)
 
 
