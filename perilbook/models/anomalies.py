@@ -3,7 +3,7 @@
 A policy's entries are a few large ones (a deposit, or equal instalments) among many small
 adjustments, so their mean or median would make every instalment look suspect. Instead, an entry is
 measured against the *established* sizes of its number and type: those that recur on different
-days, and that of the opening booking.
+days, and that of an opening booking which is plausible beside the others and beside like policies.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.workspace import materialize
 
 _PEERS = ["policy_key", "entry_type"]
+_LIKE_POLICIES = ["division_id", "entry_type"]
 
 # Amounts count as the same size within a band; this many bands make a doubling.
 _BANDS = 6
@@ -24,6 +25,10 @@ _BANDS = 6
 # A size recurs only if it makes up this share of the entries; in a large account errors repeat too.
 _LEAST_SHARE = 0.005
 
+# This many entries of one size are instalments, and a lost decimal point may be this far off one.
+_LEAST_INSTALMENTS = 3
+_SLIP_TOLERANCE = 0.03
+
 # Small adjustments are routine and cheap, so a small amount counts for less than a large one.
 _SMALL_AMOUNT_WEIGHT = 0.1
 
@@ -76,14 +81,13 @@ def _hundredths(number: Column) -> Column:
     return F.rint(number * 100) / 100
 
 
-def _yardsticks(entries: DataFrame, src: Sources) -> DataFrame:
-    """The range of established sizes per number and type, with the number's overall term.
-
-    The windows run over a histogram of sizes, which has a few hundred bands at most.
-    """
-    numbers = numbered_policies(src).groupBy("policy_key")
-    terms = numbers.agg(
-        F.min("effective_date").alias("term_start"), F.max("expiration_date").alias("term_end")
+def _size_bands(entries: DataFrame, src: Sources) -> DataFrame:
+    """A histogram of sizes per number and type, of a few hundred bands at most, with the term."""
+    policies = numbered_policies(src).groupBy("policy_key")
+    numbers = policies.agg(
+        F.min("effective_date").alias("term_start"),
+        F.max("expiration_date").alias("term_end"),
+        F.max_by("division_id", "policy_id").alias("division_id"),
     )
     bands = entries.groupBy(*_PEERS, F.floor(F.log2("size") * _BANDS).alias("band")).agg(
         F.count("*").alias("entries"),
@@ -91,24 +95,62 @@ def _yardsticks(entries: DataFrame, src: Sources) -> DataFrame:
         F.min(day_of("d_book")).alias("first_day"),
         F.max(day_of("d_book")).alias("last_day"),
     )
-    by_size = Window.partitionBy(*_PEERS).orderBy("band")
-    all_sizes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_day = F.col("first_day")
-    common = F.col("entries") >= F.sum("entries").over(all_sizes) * _LEAST_SHARE
-    recurs = common & (first_day < F.col("last_day"))
+    return bands.join(numbers, "policy_key", "left")
+
+
+def _classify(bands: DataFrame) -> DataFrame:
+    """Mark the sizes that ``recur``, and the lone opening bookings that may be a ``deposit``.
+
+    An early booking is no deposit if instalments had already begun, or if it is a hundred times
+    another size: about so for one that recurs, and exactly so for any.
+    """
+    own = Window.partitionBy(*_PEERS)
+    first_day, size, recurs = F.col("first_day"), F.col("size"), F.col("recurs")
+    common = F.col("entries") >= F.sum("entries").over(own) * _LEAST_SHARE
+    is_instalment = recurs & (F.col("entries") >= _LEAST_INSTALMENTS)
+    tolerance = F.when(recurs, _SLIP_TOLERANCE).otherwise(1e-9).alias("tolerance")
+    context = bands.withColumn("recurs", common & (first_day < F.col("last_day"))).withColumns(
+        {
+            "opened": F.min(first_day).over(own),
+            "instalments_from": F.min(F.when(is_instalment, first_day)).over(own),
+            "sizes": F.collect_list(F.struct(size, tolerance)).over(own),
+        }
+    )
     near_start = F.abs(F.datediff(first_day, "term_start")) <= _GRACE_DAYS
-    opens = near_start | (first_day == F.min(first_day).over(all_sizes))
-    # An opening booking of exactly 100 times the next size has lost its decimal point.
-    slipped = F.abs(F.col("size") / F.lag("size").over(by_size) - 100) < 1e-9
-    established = F.when(recurs | (opens & ~slipped.eqNullSafe(True)), F.col("size"))
-    return (
-        bands.join(terms, "policy_key", "left")
-        .withColumn("established", established)
-        .groupBy(*_PEERS, "term_start", "term_end")
+    early = near_start | (first_day == F.col("opened"))
+    follows_instalments = F.col("instalments_from") < first_day
+    slipped = F.exists("sizes", lambda other: F.abs(size / other.size / 100 - 1) < other.tolerance)
+    deposit = early & ~recurs & ~(follows_instalments | slipped).eqNullSafe(True)
+    return context.select(*bands.columns, recurs, deposit.alias("deposit"))
+
+
+def _yardsticks(entries: DataFrame, src: Sources) -> DataFrame:
+    """The range of established sizes per number and type, with the number's overall term.
+
+    No other entry of its number can vouch for a deposit. It counts only up to Tukey's fence over
+    the largest sizes of like policies: those of the same product, for the same type of entry.
+    """
+    established = F.when(F.col("recurs") | F.col("deposit"), F.col("size"))
+    ranges = materialize(
+        _classify(_size_bands(entries, src))
+        .groupBy(*_PEERS, "term_start", "term_end", "division_id")
         .agg(
-            F.min("established").alias("usual_minimum"), F.max("established").alias("usual_maximum")
+            F.min(established).alias("usual_minimum"),
+            F.max(established).alias("largest"),
+            F.max(F.when(F.col("recurs"), F.col("size"))).alias("largest_recurring"),
         )
     )
+    lower, upper = (F.percentile(F.ceil(F.log2("largest") * _BANDS), at) for at in (0.25, 0.75))
+    fence = F.pow(2, (upper + 1.5 * (upper - lower)) / _BANDS).alias("fence")
+    fences = ranges.groupBy(*_LIKE_POLICIES).agg(fence)
+    fenced = F.when(F.col("largest") > F.col("fence"), F.greatest("fence", "largest_recurring"))
+    return skew_join(ranges, fences, _LIKE_POLICIES, "left").select(
+        *_PEERS,
+        "term_start",
+        "term_end",
+        "usual_minimum",
+        fenced.otherwise(F.col("largest")).alias("usual_maximum"),
+    )
 
 
 def _ranks(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Estimates for the location data that catastrophe models need and underwriters left out."""
 
-from datetime import date
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,17 +7,20 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold
 from perilbook.models import profiles, training
-from perilbook.models.training import SavedModel, category, log_features, role
+from perilbook.models.naive_bayes import predict_codes
+from perilbook.models.training import Features, SavedModel, category, log_features, role
 from perilbook.operators.locations import buildings, locations_of
 from perilbook.operators.properties import with_amounts
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
+@dated
 def contents_imputation(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -34,15 +36,16 @@ def contents_imputation(
     )
     spread = F.log("locations")
     numbers = [*profiles.limit_features(), *log_features("stories"), spread, spread * spread]
-    categories = [category("product", "product"), category("occupancy", "occupancy_code")]
+    features = Features(numbers, categories=["product", "occupancy_code"])
     saved = SavedModel("contents_imputation", output_dir, score_only)
-    return training.estimate_amounts(rows, "contents", numbers, categories, saved).drop(*facts)
+    return training.estimate_amounts(rows, "contents", features, saved).drop(*facts)
 
 
+@dated
 def construction_class_imputation(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -60,9 +63,9 @@ def construction_class_imputation(
         .withColumn("role", role(known.isNotNull(), "location_id"))
     )
     period, height = F.floor(F.col("year_built") / 30), F.floor(F.log2("stories") * 2)
-    shape = F.array(category("shape", "occupancy_code", period, height))
+    shape = F.array(category("occupancy_code", period, height))
     hints = F.when(F.col("occupancy_code").isNull(), F.col("description"))
-    predicted = training.predict_codes(
+    predicted = predict_codes(
         rows,
         "construction_code",
         F.concat(shape, _words(F.coalesce(hints, F.lit("")))),
@@ -93,7 +96,7 @@ def custom_occupancy_coding(
         .withColumn("role", role(code != CUSTOM_CLASS, "location_id"))
     )
     pairs = F.regexp_extract_all("wording", F.lit(r"(?U)\b(?=(\w+ \w+))"))
-    return training.predict_codes(
+    return predict_codes(
         rows,
         "occupancy_code",
         F.concat(_words(F.col("wording")), pairs),

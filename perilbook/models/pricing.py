@@ -1,31 +1,32 @@
 """A benchmark premium and a chance of renewal for every policy."""
 
-from datetime import date
 from os import PathLike
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.models import training
 from perilbook.models.profiles import LIMIT_COLUMNS, limit_features, policy_profiles
-from perilbook.models.training import SavedModel, category, log_features
+from perilbook.models.training import Features, SavedModel, log_features
 from perilbook.operators.filters import has_duration
 from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import numbered_policies
 from perilbook.operators.renewals import name_keys, predecessors, with_renewed
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 _PROFILE = ("product", "term_days", "locations", *LIMIT_COLUMNS)
 
 
+@dated
 def premium_model(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -44,16 +45,17 @@ def premium_model(
     rows = skew_join(policy_profiles(src), labels, "policy_key", "left").select(
         "policy_id", training.role(labelled, "policy_id").alias("role"), "premium", *_PROFILE
     )
-    features = [*limit_features(), *log_features("term_days"), *log_features("locations")]
-    categories = [category("product", "product")]
+    numbers = [*limit_features(), *log_features("term_days"), *log_features("locations")]
+    features = Features(numbers, categories=["product"])
     saved = SavedModel("premium_model", output_dir, score_only)
-    return training.estimate_amounts(rows, "premium", features, categories, saved).drop(*_PROFILE)
+    return training.estimate_amounts(rows, "premium", features, saved).drop(*_PROFILE)
 
 
+@dated
 def renewal_propensity(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -83,20 +85,14 @@ def renewal_propensity(
     if not has_model:
         return rows.select(*result, F.lit(0.5).alias("probability"))
 
-    months = F.least(F.round(F.col("term_days") / 30.44), F.lit(25))
-    featured = training.with_features(
-        rows,
-        [
-            F.col("is_renewal"),
-            F.col("is_named"),
-            *log_features("greatest_limit"),
-            *log_features("locations"),
-        ],
-        [category("product", "product"), category("months", months)],
-    )
-    examples = featured.where(training.is_training()).select(
-        "features", F.col("renewed").cast("double").alias("label")
-    )
+    numbers = [
+        F.col("is_renewal"),
+        F.col("is_named"),
+        *log_features("greatest_limit"),
+        *log_features("locations"),
+    ]
+    features = Features(numbers, categories=["product", F.round(F.col("term_days") / 30.44)])
     regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    scored = saved.obtain(regression, LogisticRegressionModel, examples).transform(featured)
+    label = F.col("renewed").cast("double")
+    scored = training.fit_and_score(rows, label, features, regression, saved)
     return scored.select(*result, vector_to_array("probability")[1].alias("probability"))

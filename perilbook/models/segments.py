@@ -1,6 +1,5 @@
 """Risk segments: groups of locations that are alike in value, cover and building."""
 
-from datetime import date
 from os import PathLike
 
 import numpy as np
@@ -13,20 +12,19 @@ from perilbook.models.profiles import with_building_traits
 from perilbook.models.training import SavedModel
 from perilbook.operators.locations import live_locations
 from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import OCCUPANCY_CLASSES, REPORT_DATE
 from perilbook.sources import Book, load_sources
-from perilbook.sources.workspace import materialize, materialize_counted
+from perilbook.sources.workspace import materialize_counted
 
 _TRAITS = (*AMOUNT_COLUMNS, "year_built", "stories", "construction_code", "occupancy_code")
 
-# The model trains on a grid with this many steps per standard deviation.
-_GRID_STEPS = 2
-
 
+@dated
 def location_segments(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     segments: int = 8,
 ) -> DataFrame:
@@ -35,9 +33,6 @@ def location_segments(
     Returns each location with those traits, its ``segment`` (numbered from 1 by rising contents)
     and its ``distance`` from the segment's centre, in standard deviations; a large distance marks
     an unusual risk. A missing trait counts as average, and a missing peril limit as no cover.
-
-    K-means iterates over the occupied cells of a grid, weighted by their locations, so the cost of
-    training levels off as the book grows. Every location is then assigned by its exact traits.
     """
     src = load_sources(spark, book)
     valued = with_amounts(live_locations(src, asof), src, *AMOUNT_COLUMNS)
@@ -49,21 +44,17 @@ def location_segments(
 
     scores = _standard_scores(rows)
     occupancy = [F.col("occupancy_code").eqNullSafe(code).cast("int") for code in OCCUPANCY_CLASSES]
-    steps = [F.rint(score * _GRID_STEPS).alias(name) for name, score in scores.items()]
-    cell = F.array(*[F.col(name) / _GRID_STEPS for name in scores], *occupancy)
-    cells = rows.groupBy(*steps, "occupancy_code").count()
-    grid = materialize(cells.orderBy(*cells.columns))
-    # Unlike the block solver, the row solver copes with fewer distinct cells than segments.
-    k_means = KMeans(k=segments, seed=1, weightCol="count", tol=0.01, solver="row")
-    training = grid.select(array_to_vector(cell).alias("features"), "count")
-    model = SavedModel("location_segments", output_dir).obtain(k_means, KMeansModel, training)
+    points = rows.withColumn("point", F.array(*scores.values(), *occupancy))
+    points = points.withColumn("features", array_to_vector("point"))
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=1, tol=0.01, solver="row")
+    model = SavedModel("location_segments", output_dir).obtain(k_means, KMeansModel, points)
 
     centres = np.array(model.clusterCenters())
     numbers = centres[:, 0].argsort(kind="stable").argsort() + 1
-    points = rows.withColumn("point", F.array(*scores.values(), *occupancy))
     centre = F.get(F.lit(centres.tolist()), "prediction")
     gaps = F.zip_with("point", centre, lambda own, typical: (own - typical) ** 2)
-    return model.transform(points.withColumn("features", array_to_vector("point"))).select(
+    return model.transform(points).select(
         *rows.columns,
         F.get(F.lit(numbers.tolist()), "prediction").alias("segment"),
         F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)).alias("distance"),

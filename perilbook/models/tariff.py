@@ -1,59 +1,58 @@
-"""A multiplicative tariff, fitted by the method of marginal totals (Bailey, 1963)."""
+"""A multiplicative tariff, fitted by the method of marginal totals (Bailey, 1963).
+
+Given the factors of the products and years, each underwriter's follows from one sum. So only those
+few shared factors are unknown. Matching their totals maximises a Poisson likelihood, which Newton's
+method does in a few passes. A pass is one aggregation over the cells, and returns only sums by
+product and year.
+"""
 
 from os import PathLike
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import money_sum
 from perilbook.operators.coverage import greatest_policy_limit
-from perilbook.operators.joins import skew_join, union_all
+from perilbook.operators.joins import union_all
 from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import numbered_policies, with_product
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.sinks import store_table
-from perilbook.sources.workspace import materialize, materialize_counted, output_folder
+from perilbook.sources.workspace import materialize, output_folder
 
 DIMENSIONS = ("product", "underwriter_id", "effective_year")
-_LEVELS = [f"{dimension}_level" for dimension in DIMENSIONS]
+_SHARED = {"product": "product_level", "effective_year": "year_level"}
 
 # The fit ends when every total is matched to this relative error.
 TOLERANCE = 1e-12
-MOST_SWEEPS = 2000
+MOST_PASSES = 300
+# A ridge in proportion to the remaining error holds still what the data leave open.
+_RIDGE = 0.001
+_LONGEST_STEP = 2.0
 
 
 def rating_relativities(
-    spark: SparkSession,
-    book: Book,
-    output_dir: str | PathLike | None = None,
-    max_local_cells: int = 50_000,
+    spark: SparkSession, book: Book, output_dir: str | PathLike | None = None
 ) -> DataFrame:
     """Fit rate factors for product, underwriter and year that reproduce the premium along each.
 
     The factors are stored as the table ``rating_factors``; the result has one row per cell of the
-    tariff. Spark reduces the book to those cells, whose number depends on the organisation and not
-    on the number of policies. Up to ``max_local_cells`` are balanced in memory, more by Spark.
+    tariff. A null product or underwriter is a level like any other.
     """
-    cells, count = materialize_counted(_tariff_cells(load_sources(spark, book)))
-    # JSON names a level by dimension and value, and keeps null apart from every real value.
-    levels = [F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in DIMENSIONS]
-    design = cells.withColumns(
-        {
-            **dict(zip(_LEVELS, levels)),
-            "fitted_premium": F.col("total_limit").cast("double"),
-            "target": F.col("premium").cast("double"),
-        }
-    )
-    balance = _balance_in_memory if count <= max_local_cells else _balance_in_spark
-    described = balance(design).selectExpr(
-        "explode(from_json(level, 'map<string,string>')) AS (dimension, value)", "factor", "level"
+    cells = materialize(_tariff_cells(load_sources(spark, book)))
+    design, levels = _number_levels(cells)
+    priced = _price(design, _shared_factors(design, levels))
+    factors = union_all(
+        priced.select(
+            F.lit(name).alias("dimension"),
+            F.col(name).cast("string").alias("value"),
+            F.col(f"{name}_factor").alias("factor"),
+        )
+        for name in DIMENSIONS
     )
-    factors = store_table(described, output_folder(spark, output_dir), "rating_factors")
-    for level in _LEVELS:
-        design = _scale(design, level, factors)
-    return design.select(*cells.columns, "fitted_premium")
+    store_table(factors.distinct(), output_folder(spark, output_dir), "rating_factors")
+    return priced.select(*cells.columns, "fitted_premium")
 
 
 def _tariff_cells(src: Sources) -> DataFrame:
@@ -79,68 +78,71 @@ def _tariff_cells(src: Sources) -> DataFrame:
     )
 
 
-def _scale(design: DataFrame, level: str, factors: DataFrame) -> DataFrame:
-    scaled = skew_join(design, factors.select(F.col("level").alias(level), "factor"), level)
-    return scaled.withColumn("fitted_premium", F.expr("fitted_premium * factor")).drop("factor")
-
-
-def _balance_in_spark(design: DataFrame) -> DataFrame:
-    """Scale each dimension in turn until its totals match, and repeat until none moves."""
-    factors = []
-    for _ in range(MOST_SWEEPS):
-        unbalanced = 0
-        for level in _LEVELS:
-            totals = design.groupBy(F.col(level).alias("level"))
-            step, moved = materialize_counted(
-                totals.agg((F.sum("target") / F.sum("fitted_premium")).alias("factor")),
-                F.abs(F.col("factor") - 1) > TOLERANCE,
-            )
-            design = _scale(design, level, step)
-            factors.append(step)
-            unbalanced += moved
-        combined = union_all(factors).groupBy("level").agg(F.product("factor").alias("factor"))
-        if not unbalanced:
-            return combined
-        design, factors = materialize(design), [materialize(combined)]
-    raise ArithmeticError(f"the tariff did not balance in {MOST_SWEEPS} sweeps")
-
-
-def _balance_in_memory(design: DataFrame) -> DataFrame:
-    """The same sweeps, with a Newton step between them for tariffs whose cells differ vastly."""
-    cells = design.select("fitted_premium", "target", *_LEVELS).toArrow()
-    limits, target, *levels = (column.to_numpy() for column in cells.columns)
-    names, positions = np.unique(np.concatenate(levels), return_inverse=True)
-    products, underwriters, years = members = positions.reshape(len(levels), len(target))
-    shared = np.union1d(products, years)
-    indicators = (products[:, None] == shared) | (years[:, None] == shared)
-    factors = np.ones(len(names))
-
-    def fitted() -> np.ndarray:
-        return limits * factors[members].prod(axis=0)
-
-    for _ in range(MOST_SWEEPS):
-        for index in (underwriters, products, years, underwriters):
-            wanted, reached = (np.bincount(index, sums)[index] for sums in (target, fitted()))
-            factors[index] *= wanted / reached
-        if np.allclose(fitted() @ indicators, target @ indicators, rtol=TOLERANCE, atol=0):
-            table = pa.table({"level": pa.array(names, pa.string()), "factor": factors})
-            return design.sparkSession.createDataFrame(table)
-        factors[shared] *= np.exp(_newton_step(indicators, underwriters, fitted(), target))
-    raise ArithmeticError(f"the tariff did not balance in {MOST_SWEEPS} sweeps")
-
-
-def _newton_step(
-    indicators: np.ndarray, groups: np.ndarray, fitted: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """The change in the indicators' log factors, given that each group's own factor will follow.
-
-    Matching the totals maximises a Poisson likelihood, so this is one weighted regression within
-    groups. A ridge as small as the remaining error holds still what the data leave open, and the
-    step is shortened so that no cell moves by more than a factor of e, which keeps it stable.
+def _number_levels(cells: DataFrame) -> tuple[DataFrame, int]:
+    """Number the products and then the years from 0, and say how many there are in all."""
+    numbers, levels = {}, 0
+    for name, level in _SHARED.items():
+        values = [value for (value,) in cells.select(name).distinct().sort(name).collect()]
+        # A null has no position, but it sorts first.
+        listed = F.lit(values).cast(f"array<{dict(cells.dtypes)[name]}>")
+        numbers[level] = levels + F.zeroifnull(F.array_position(listed, F.col(name)) - 1)
+        levels += len(values)
+    return cells.withColumns(numbers), levels
+
+
+def _price(design: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Add the three factors and ``fitted_premium``, which matches every underwriter's total."""
+    factors = F.lit(shared)
+    based = design.withColumns(
+        {f"{name}_factor": factors[F.col(level)] for name, level in _SHARED.items()}
+    )
+    base = F.expr("double(total_limit) * product_factor * effective_year_factor")
+    own = Window.partitionBy("underwriter_id")
+    own_factor = F.sum("premium").over(own) / F.sum(base).over(own)
+    return based.withColumn("underwriter_id_factor", own_factor).withColumn(
+        "fitted_premium", base * F.col("underwriter_id_factor")
+    )
+
+
+def _shared_factors(design: DataFrame, levels: int) -> np.ndarray:
+    """The factors of the products and years at which their totals match too."""
+    factors = np.ones(levels)
+    for _ in range(MOST_PASSES):
+        wanted, reached, curvature = _newton_terms(_price(design, factors), levels)
+        error = np.abs(np.log(wanted / reached)).max(initial=0)
+        if error < TOLERANCE:
+            return factors
+        scale = np.sqrt(reached)
+        system = curvature / np.outer(scale, scale) + np.eye(levels) * _RIDGE * min(error, 1)
+        step = np.linalg.solve(system, (wanted - reached) / scale) / scale
+        factors *= np.exp(step / max(1, np.abs(step).max() / _LONGEST_STEP))
+    raise ArithmeticError(f"the tariff did not balance in {MOST_PASSES} passes")
+
+
+def _newton_terms(priced: DataFrame, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each level's actual and fitted total, and how the latter move with the log factors.
+
+    Raising level j raises level i by the premium that they share, less what each underwriter's own
+    factor takes back: the product of its totals in i and j, over its whole total.
     """
-    sums = np.column_stack([np.bincount(groups, fitted * column) for column in indicators.T])
-    centred = indicators - sums[groups] / np.bincount(groups, fitted)[groups, None]
-    totals, shortfall = target @ indicators, (target - fitted) @ centred
-    ridge = np.diag(totals) * max(np.abs(shortfall / totals).max(), TOLERANCE) / 10
-    step = np.linalg.solve(centred.T * fitted @ centred + ridge, shortfall)
-    return step / max(1.0, np.abs(centred @ step).max())
+
+    def each_level(name: str) -> Column:
+        return F.explode(F.array(*_SHARED.values())).alias(name)
+
+    by_level = priced.select("*", each_level("i"))
+    shared = by_level.select("i", each_level("j"), "premium", "fitted_premium")
+    taken_back = (
+        by_level.groupBy("underwriter_id", "i")
+        .agg(F.sum("fitted_premium").alias("total"))
+        .groupBy("underwriter_id")
+        .agg(F.collect_list(F.struct("i", "total")).alias("totals"), F.sum("total").alias("twice"))
+        .select("*", F.inline("totals"))
+        .select("*", F.inline("totals").alias("j", "other_total"))
+        .selectExpr("i", "j", "2 * total * other_total / twice AS taken_back")
+    )
+    sums = [F.sum(name).cast("double") for name in ("premium", "fitted_premium", "taken_back")]
+    terms = np.zeros((len(sums), levels, levels))
+    for i, j, *values in union_all([shared, taken_back]).groupBy("i", "j").agg(*sums).collect():
+        terms[:, i, j] = [value or 0 for value in values]
+    actual, fitted, returned = terms
+    return np.diag(actual), np.diag(fitted), fitted - returned

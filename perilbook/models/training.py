@@ -11,30 +11,24 @@ from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.functions import ColumnOrName, as_column
-from perilbook.operators.joins import union_all
 from perilbook.sources import SourceError
 from perilbook.sources.workspace import (
-    archive_earlier,
     child_path,
-    materialize,
     materialize_counted,
     output_folder,
     path_exists,
+    replacing,
 )
 
 # One labelled row in this many, chosen by its id, is held out to measure a model.
 HOLD_OUT = 5
 
-_CATEGORY_SLOTS = 1 << 9
-_MOST_TOKENS = 1 << 18
-
 # No amount has a logarithm beyond this; clamping keeps every estimate positive and finite.
 _LOG_RANGE = 42.0
 
@@ -52,10 +46,10 @@ def is_training() -> Column:
     return F.col("role") == "train"
 
 
-def category(name: str, *values: ColumnOrName) -> Column:
-    """A token such as 'product=fine art'. A missing value is a category of its own."""
-    shown = [F.coalesce(as_column(value).cast("string"), F.lit("?")) for value in values]
-    return F.concat_ws("=", F.lit(name), *shown)
+def category(*values: ColumnOrName) -> Column:
+    """The values as the name of one category. A missing value is a category of its own."""
+    fields = [as_column(value).alias(str(place)) for place, value in enumerate(values)]
+    return F.to_json(F.struct(*fields))
 
 
 def log_features(amount: ColumnOrName) -> list[Column]:
@@ -64,15 +58,35 @@ def log_features(amount: ColumnOrName) -> list[Column]:
     return [F.zeroifnull(logarithm), logarithm.isNull()]
 
 
-def with_features(
-    rows: DataFrame, numbers: Sequence[Column], categories: Sequence[Column]
-) -> DataFrame:
-    """Add the ``features`` vector: the numbers as they are, and the categories hashed."""
-    named = {f"_number_{index}": number.cast("double") for index, number in enumerate(numbers)}
-    hashing = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*named, "_hashed"], outputCol="features")
-    prepared = rows.withColumns({**named, "_tokens": F.array(*categories)})
-    return assembler.transform(hashing.transform(prepared)).select(*rows.columns, "features")
+@dataclass(frozen=True)
+class Features:
+    """What a model sees: ``numbers`` as they are, and an indicator per value of each category."""
+
+    numbers: Sequence[Column]
+    categories: Sequence[ColumnOrName]
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that ``pipeline`` reads."""
+        numbers = [number.cast("double") for number in self.numbers]
+        values = [*numbers, *map(category, self.categories)]
+        return rows.withColumns(dict(zip([*self._number_names, *self._named("category")], values)))
+
+    def pipeline(self, estimator: Estimator) -> Pipeline:
+        """The encoding, which is saved with the model. An unseen category is all zeros."""
+        names, indexes, indicators = map(self._named, ("category", "index", "indicators"))
+        stages = [
+            StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators),
+            VectorAssembler(inputCols=[*self._number_names, *indicators], outputCol="features"),
+        ]
+        return Pipeline(stages=[*stages, estimator])
+
+    @property
+    def _number_names(self) -> list[str]:
+        return [f"_number_{place}" for place in range(len(self.numbers))]
+
+    def _named(self, kind: str) -> list[str]:
+        return [f"_{kind}_{place}" for place in range(len(self.categories))]
 
 
 @dataclass(frozen=True)
@@ -93,59 +107,44 @@ class SavedModel:
 
     def obtain(self, estimator: Estimator, kind: type[Model], training: DataFrame) -> Model:
         """Fit the estimator and save the model, unless scoring only, and load the saved copy."""
-        spark = training.sparkSession
-        path = child_path(output_folder(spark, self.output_dir), self.name)
+        path = self._path(training.sparkSession)
         if not self.score_only:
-            model = estimator.fit(training)
-            archive_earlier(spark, path)
-            model.save(path)
-        elif not path_exists(spark, path):
-            raise SourceError(f"model {self.name} is missing from output_dir {self.output_dir}")
+            with replacing(training.sparkSession, path) as incoming:
+                estimator.fit(training).save(incoming)
         return kind.load(path)
 
+    def obtain_table(self, fitted: DataFrame) -> DataFrame:
+        """The same for a model that is a table."""
+        path = self._path(fitted.sparkSession)
+        if not self.score_only:
+            with replacing(fitted.sparkSession, path) as incoming:
+                fitted.write.parquet(incoming)
+        return fitted.sparkSession.read.schema(fitted.schema).parquet(path)
+
+    def _path(self, spark: SparkSession) -> str:
+        path = child_path(output_folder(spark, self.output_dir), self.name)
+        if self.score_only and not path_exists(spark, path):
+            raise SourceError(f"model {self.name} is missing from output_dir {self.output_dir}")
+        return path
+
+
+def fit_and_score(
+    rows: DataFrame, label: Column, features: Features, estimator: Estimator, saved: SavedModel
+) -> DataFrame:
+    """Learn ``label`` from the training rows, and add the saved model's predictions to all rows."""
+    featured = features.add_to(rows)
+    examples = featured.where(is_training()).withColumn("label", label)
+    return saved.obtain(features.pipeline(estimator), PipelineModel, examples).transform(featured)
+
 
 def estimate_amounts(
-    rows: DataFrame,
-    amount: str,
-    numbers: Sequence[Column],
-    categories: Sequence[Column],
-    saved: SavedModel,
+    rows: DataFrame, amount: str, features: Features, saved: SavedModel
 ) -> DataFrame:
     """Add ``predicted_<amount>`` from a ridge regression of its logarithm, fitted in one pass."""
     rows, has_model = saved.stage(rows)
     if not has_model:
         return rows.withColumn(f"predicted_{amount}", F.lit(1.0))
-    featured = with_features(rows, numbers, categories)
-    training = featured.where(is_training()).select("features", F.log(amount).alias("label"))
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    scored = saved.obtain(regression, LinearRegressionModel, training).transform(featured)
+    scored = fit_and_score(rows, F.log(amount), features, regression, saved)
     clamped = F.least(F.greatest("prediction", F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
     return scored.select(*rows.columns, F.exp(clamped).alias(f"predicted_{amount}"))
-
-
-def predict_codes(
-    rows: DataFrame, known: str, tokens: Column, codes: Sequence[int], saved: SavedModel
-) -> DataFrame:
-    """Add ``predicted_code`` from a naive Bayes model of ``tokens``.
-
-    Tokens that training never saw are ignored; smoothed, they would favour the rarest class.
-    """
-    rows = materialize(rows)
-    classes = F.lit(list(codes))
-    examples = rows.where(is_training()).select(
-        (F.array_position(classes, F.col(known)) - 1).alias("label"), tokens.alias("tokens")
-    )
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_TOKENS)
-    classifier = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.1)])
-    training = union_all([examples, _class_priors(rows.sparkSession, codes)])
-    model = saved.obtain(classifier, PipelineModel, training)
-    scored = model.transform(rows.withColumn("tokens", tokens))
-    return scored.select(
-        *rows.columns, F.get(classes, F.col("prediction").cast("int")).alias("predicted_code")
-    )
-
-
-def _class_priors(spark: SparkSession, codes: Sequence[int]) -> DataFrame:
-    """One blank example per class, so that a class without examples keeps its number."""
-    labels = spark.range(len(codes), numPartitions=1)
-    return labels.select(F.col("id").alias("label"), F.array(F.lit("")).alias("tokens"))

@@ -1,11 +1,12 @@
 """Storing intermediate tables and delivering results as files."""
 
+from contextlib import nullcontext
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from perilbook.sources.workspace import archive_earlier, child_path, output_folder
+from perilbook.sources.workspace import child_path, output_folder, replacing
 
 # With these options a CSV file keeps edge spaces, line breaks, quotes and backslashes, and tells
 # null (nothing) from empty text (two quotes).
@@ -24,13 +25,14 @@ FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 def store_table(df: DataFrame, folder: str | PathLike, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` inside ``folder`` and return it read back.
 
-    It takes the place of any earlier table of that name, finished or not, which is archived.
+    Once it is complete, it takes the place of any earlier table of that name, which is archived.
     """
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} is not a table name")
     path = child_path(folder, name)
-    archive_earlier(df.sparkSession, path)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with replacing(df.sparkSession, path) as incoming:
+        writer.parquet(incoming)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -49,9 +51,9 @@ def export_report(
     An existing ``path`` is an error unless ``replace`` is set, in which case it is archived.
     """
     writer = df.write.options(**_options(file_format)).format(file_format)
-    if replace:
-        archive_earlier(df.sparkSession, fspath(path))
-    writer.save(fspath(path))
+    path = fspath(path)
+    with replacing(df.sparkSession, path) if replace else nullcontext(path) as destination:
+        writer.save(destination)
 
 
 def read_export(

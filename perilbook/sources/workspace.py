@@ -1,15 +1,19 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from os import PathLike, fspath
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-ARCHIVE_FOLDER = "_replaced"
+_INCOMING, _REPLACED = "_incoming", "_replaced"
 
 
 def child_path(folder: str | PathLike, *names: str) -> str:
@@ -79,20 +83,41 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def archive_earlier(spark: SparkSession, location: str) -> None:
-    """Make way for a new output by filing any earlier one under ``_replaced`` beside it.
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the place of ``location`` if the block succeeds.
 
-    Spark's readers skip that folder. What lies there is kept, so a restated figure can be traced
-    and a mistaken path loses nothing.
+    Until then readers see the earlier output, so the new one may even be computed from it. That
+    earlier output is then kept under ``_replaced``, so a restated figure can be traced and a
+    mistaken path loses nothing. A failed write stays under ``_incoming``. Readers skip both.
     """
     file_system, path = _hadoop_path(spark, location)
-    if not file_system.exists(path):
-        return
-    archive = file_system.makeQualified(path).getParent().suffix(f"/{ARCHIVE_FOLDER}")
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    file_system.mkdirs(archive)
-    if not file_system.rename(path, archive.suffix(f"/{path.getName()}.{stamp}")):
-        raise OSError(f"could not archive the earlier {location}")
+    parent = file_system.makeQualified(path).getParent()
+    version = f"{path.getName()}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    incoming, archived = (parent.suffix(f"/{name}/{version}") for name in (_INCOMING, _REPLACED))
+    yield incoming.toString()
+    if file_system.exists(path):
+        file_system.mkdirs(archived.getParent())
+        if not file_system.rename(path, archived):
+            raise OSError(f"could not archive the earlier {location}")
+    if not file_system.rename(incoming, path):
+        file_system.rename(archived, path)
+        raise OSError(f"could not put the new {location} in place")
+
+
+def write_record(spark: SparkSession, location: str, record: object) -> None:
+    """Store a small value as a JSON file, which appears whole or not at all."""
+    with replacing(spark, location) as incoming:
+        file_system, path = _hadoop_path(spark, incoming)
+        with closing(file_system.create(path)) as file:
+            file.write(json.dumps(record).encode())
+
+
+def read_record(spark: SparkSession, location: str) -> Any:
+    """Read back what ``write_record`` stored."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.open(path)) as file:
+        return json.loads(file.readAllBytes())
 
 
 def _hadoop_path(spark: SparkSession, location: str):

@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel
 
 from perilbook import SourceError
 from perilbook.models.anomalies import booking_anomaly_scores
@@ -57,7 +56,7 @@ def test_amount_models_beat_the_mean(spark, sample_book, tmp_path, job, amount,
     truth = np.log(test[amount].astype(float))
     error = np.linalg.norm(truth - np.log(test[f"predicted_{amount}"]))
     assert error < bound * np.linalg.norm(truth - np.log(train[amount].astype(float)).mean())
-    assert LinearRegressionModel.load(str(tmp_path / job.__name__)).numFeatures > 0
+    assert PipelineModel.load(str(tmp_path / job.__name__)).stages[-1].numFeatures > 0
 
 
 @pytest.mark.parametrize(
@@ -70,8 +69,33 @@ def test_amount_models_beat_the_mean(spark, sample_book, tmp_path, job, amount,
 def test_class_models_are_mostly_right(spark, sample_book, tmp_path, job, known, accuracy):
     _, test = train_and_test(job(spark, sample_book, output_dir=tmp_path))
     assert (test[known] == test.predicted_code).mean() > accuracy
-    classifier = PipelineModel.load(str(tmp_path / job.__name__)).stages[-1]
-    assert classifier.numClasses == PREDICTIONS[job][2]
+    counts = spark.read.parquet(str(tmp_path / job.__name__))
+    assert len(counts.drop("token").columns) == PREDICTIONS[job][2]
+
+
+def test_the_rarest_word_of_a_large_vocabulary_is_learned(spark, tmp_path):
+    wordings = [" ".join(f"w{n}x{k}" for k in range(500)) for n in range(300)] * 2
+    buildings = [(5 * n + 1, None, None, x, None, None, 9, None) for n, x in enumerate(wordings)]
+    buildings += [(2, None, None, "orrery", None, None, 3, None)]
+    buildings += [(3, None, None, None, None, None, 100, "orrery, orrery, orrery")]
+    book = write_book(tmp_path, {"policy_risk_location_building": buildings})
+    coded = custom_occupancy_coding(spark, book, tmp_path)
+    assert rows(coded.where("role = 'score'").select("predicted_code")) == [(3,)]
+    assert spark.read.parquet(str(tmp_path / "custom_occupancy_coding")).count() == 300 * 999 + 2
+
+
+def test_every_length_of_term_has_a_feature_of_its_own(spark, tmp_path):
+    # Every two-month term is renewed under its number, and no nine-month term is.
+    policies = []
+    for n in range(1, 41):
+        end = "2020-03-01" if n % 2 else "2020-10-01"
+        policies.append((n, f"A-{n}", "2020-01-01", end, 0, 1, 1))
+        policies += [(100 + n, f"A-{n}", end, "2030-01-01", 0, 1, 1)] * (n % 2)
+    names = [(row[0], row[0], f"Client {row[1]}") for row in policies]
+    tables = {"code_list": CODES, "insurance_policy": policies, "policy_insured": names}
+    scored = renewal_propensity(spark, write_book(tmp_path, tables))
+    chance = dict(rows(scored.select("policy_id", "probability")))
+    assert chance[5] > 0.9 > 0.1 > chance[10]
 
 
 def test_renewed_policies_outscore_lapsed_ones(spark, sample_book):
@@ -164,15 +188,25 @@ def test_the_tariff_reproduces_every_margin(spark, sample_book, tmp_path):
     assert_balanced(spark, tariff, tmp_path)
 
 
+def test_the_smallest_book_balances_in_a_few_passes(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("perilbook.models.tariff.MOST_PASSES", 10)
+    assert_balanced(spark, rating_relativities(spark, data_root / "sf0.001", tmp_path), tmp_path)
+
+
+def test_an_empty_book_has_no_tariff(spark, empty_book):
+    assert rows(rating_relativities(spark, empty_book)) == []
+
+
 @pytest.mark.parametrize("seed", [1, 2])
-def test_a_sparse_tariff_with_wildly_unequal_cells_balances(spark, tmp_path, seed):
+def test_a_sparse_tariff_with_wildly_unequal_cells_balances(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr("perilbook.models.tariff.MOST_PASSES", 50)
     book = write_book(tmp_path, messy_tables(seed))
     tariff = rating_relativities(spark, book, tmp_path)
     assert_matches_sql(tariff.drop("fitted_premium"), book, specification("tariff_cells"))
     assert_balanced(spark, tariff, tmp_path)
 
 
-def test_a_tariff_too_large_for_memory_is_balanced_by_spark(spark, tmp_path):
+def test_a_tariff_with_an_unknown_underwriter_balances(spark, tmp_path):
     cells = list(enumerate(product([1, 5], [1, None], [2020, 2021])))
     tables = {
         "code_list": CODES,
@@ -184,7 +218,7 @@ def test_a_tariff_too_large_for_memory_is_balanced_by_spark(spark, tmp_path):
         "policy_limit": [(n, 0, None, 100_000 + n * n, None, None) for n, _ in cells],
         "fact_prem": [(f"A-{n}", 50 + n**3, None, "bus", "premium", None) for n, _ in cells],
     }
-    tariff = rating_relativities(spark, write_book(tmp_path, tables), tmp_path, max_local_cells=0)
+    tariff = rating_relativities(spark, write_book(tmp_path, tables), tmp_path)
     assert_balanced(spark, tariff, tmp_path)
 
 
@@ -255,6 +289,35 @@ def test_keying_errors_rank_above_deposits_instalments_and_adjustments(spark, tm
     assert ranked[2].score > 3 * ranked[3].score
 
 
+@pytest.mark.parametrize(
+    "amounts",
+    [
+        [1000, 100_200, 1001, 1003, 1004, 1000],
+        [100_200, 1000, 1001, 1003, 1004, 1000],
+        [1000, 41_000, 1001, 1003, 1004, 1000],
+        [1_234_500],
+    ],
+    ids=["second instalment", "first instalment", "no round multiple", "lone opening"],
+)
+def test_an_error_early_in_the_term_ranks_first_and_deposits_stay_low(spark, tmp_path, amounts):
+    bookings = {f"D-{n}": [9000 + 500 * n, 40 + n, -310, 520] for n in range(12)} | {"A-1": amounts}
+    tables = {
+        "insurance_policy": [
+            (n, number, "2023-01-01", "2024-01-01", 0, 1, 1) for n, number in enumerate(bookings)
+        ],
+        "fact_prem": [
+            (number, amount, f"2023-{month:02}-03", "bus", "premium", None)
+            for number, booked in bookings.items()
+            for month, amount in enumerate(booked, 1)
+        ],
+    }
+    scored = booking_anomaly_scores(spark, write_book(tmp_path, tables))
+    first, *rest = scored.sort("rank").collect()
+    assert (first.amt, first["rank"], rest[0]["rank"]) == (max(amounts), 1, 2)
+    assert first.score > 5 > 1 > rest[0].score
+    assert {row.score for row in rest if row.amt >= 9000} == {0}
+
+
 def test_every_entry_of_a_messy_ledger_is_ranked_once(spark, messy_book):
     result = booking_anomaly_scores(spark, messy_book).collect()
     ledger = query(messy_book, "SELECT * EXCLUDE (d_load) FROM fact_prem")
