@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Common postal abbreviations of street types and directions.
-ABBREVIATIONS = {
+STREET_TYPES = {
     "avenue": "ave",
     "boulevard": "blvd",
     "court": "ct",
@@ -17,17 +17,22 @@ ABBREVIATIONS = {
     "square": "sq",
     "street": "st",
     "terrace": "ter",
-    "north": "n",
-    "east": "e",
-    "south": "s",
-    "west": "w",
 }
+ABBREVIATIONS = {**STREET_TYPES, "north": "n", "east": "e", "south": "s", "west": "w"}
 
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
 
-# What sets delivery notes and unit numbers apart from the street itself.
-_NOTE_BREAK = r'[,;#"()\r\n]|\s[-–—]\s|\b(?=(suite|ste|unit|apt)\b)'
-_NUMBERED_STREET = r"(?:^|\|)\s*(\d[^|]*\s\p{L}[^|]*)"
+# What sets delivery notes apart from the street itself, and what names a floor or a unit.
+_NOTE_BREAK = "|".join(
+    [
+        r'[,;"()\r\n]|\s[-–—]\s',
+        r"\b\d+(st|nd|rd|th)\s+(floor|flr|fl|level|storey|story)\b",
+        r"\b(suite|ste|unit|apt|flat|room|floor|level)\b[\s.#]*(\p{L}?-?\d[\w-]*|\p{L}\b)",
+        r"#\s*[\w-]+\s*$|#",
+    ]
+)
+_NUMBERED_STREET = r"^\d.* \p{L}"
+_STREET_TYPE = rf" ({'|'.join([*STREET_TYPES, *STREET_TYPES.values()])})( |$)"
 
 
 def standard_words(text: str | Column) -> Column:
@@ -41,12 +46,19 @@ def standard_words(text: str | Column) -> Column:
 def standard_street(street: str) -> Column:
     """House number and street with standard abbreviations, without delivery notes.
 
-    A line in which no part looks like a numbered street is kept whole.
+    Floors and units are left out. Of several parts that begin with a number, the first that has a
+    street type is taken. A line in which no part looks like a numbered street is kept whole.
     """
-    parts = F.regexp_replace(F.lower(street), _NOTE_BREAK, "|")
-    numbered = F.nullif(F.regexp_extract(parts, _NUMBERED_STREET, 1), F.lit(""))
+    parts = F.transform(F.split(F.lower(street), _NOTE_BREAK), standard_words)
+    numbered = F.filter(parts, lambda part: part.rlike(_NUMBERED_STREET))
+
+    def better(best: Column, part: Column) -> Column:
+        gains_type = part.rlike(_STREET_TYPE) & ~best.rlike(_STREET_TYPE)
+        return F.when(best.isNull() | gains_type, part).otherwise(best)
+
+    chosen = F.reduce(numbered, F.lit(None).cast("string"), better)
     short = F.create_map(*[F.lit(word) for pair in ABBREVIATIONS.items() for word in pair])
-    words = F.split(standard_words(F.coalesce(numbered, street)), " ")
+    words = F.split(F.coalesce(chosen, standard_words(street)), " ")
     return F.array_join(
         F.transform(words, lambda word: F.coalesce(F.try_element_at(short, word), word)), " "
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.amounts import WHOLE, or_zero, percentage
 from perilbook.functions.text import fold, is_label, yes_no
 from perilbook.operators.filters import match_labels
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.operators.policies import (
     book_numbers,
     collapse_insureds,
@@ -41,7 +41,7 @@ def labelled_limits(src: Sources) -> DataFrame:
 def policy_limits(src: Sources, *definitions: str) -> DataFrame:
     """One row per defined limit, with its ``policy_id``; optionally of some definitions only."""
     wanted = F.col("definition").isin(*definitions) if definitions else F.col("is_defined")
-    return labelled_limits(src).where(wanted).join(src.policy_coverage_part, PART_ID)
+    return skew_join(labelled_limits(src).where(wanted), src.policy_coverage_part, PART_ID)
 
 
 def greatest_policy_limit(src: Sources) -> DataFrame:
@@ -56,24 +56,32 @@ def policy_details(policies: DataFrame, src: Sources) -> DataFrame:
     Only policies with a location and a policy limit contribute. A number keeps several rows if its
     policies or their limits differ.
     """
-    limits = policy_limits(src, POLICY_LIMIT).select(
-        "policy_id", F.col("amount").cast(WHOLE).alias("policy_limit")
-    )
     parties = policy_parties(located_policies(policies, src), src)
+    return distinct_details(skew_join(policy_limits(src, POLICY_LIMIT), parties, "policy_id"))
+
+
+def distinct_details(limits: DataFrame) -> DataFrame:
+    """``policy_details`` from limits that already have their policies' terms and parties."""
     return collapse_insureds(
-        skew_join(limits, parties, "policy_id").select(
+        limits.where(F.col("definition") == POLICY_LIMIT).select(
             "policy_key",
             "insured_name",
             "effective_date",
             "expiration_date",
             "product",
             "underwriter",
-            "policy_limit",
+            F.col("amount").cast(WHOLE).alias("policy_limit"),
             F.col("attachment_point").alias("excess"),
         )
     )
 
 
+def with_limits(policies: DataFrame, src: Sources) -> DataFrame:
+    """A row for each limit of the policies, and one more for each policy with a null limit."""
+    limits = skew_join(labelled_limits(src), src.policy_coverage_part, PART_ID)
+    return skew_join(union_all([limits, src.policy.select("policy_id")]), policies, "policy_id")
+
+
 @shared_view
 def limited_parts(src: Sources) -> DataFrame:
     """The coverage parts that have a limit, with ``has_defined_limit``."""
@@ -81,10 +89,14 @@ def limited_parts(src: Sources) -> DataFrame:
     return parts.agg(F.bool_or("is_defined").alias("has_defined_limit"))
 
 
-def covered_deductibles(src: Sources) -> DataFrame:
-    """The deductibles whose own coverage part has a limit, with their ``policy_key``."""
-    parts = limited_parts(src).join(src.policy_coverage_part, PART_ID)
-    return skew_join(src.policy_deductible_sir, _with_policy_key(parts, src), PART_ID)
+def covered_deductibles(src: Sources, parts: DataFrame | None = None) -> DataFrame:
+    """The deductibles whose own coverage part has a limit, with their ``policy_key``.
+
+    ``parts`` may give the ``limited_parts`` with their keys, if the caller has them at hand.
+    """
+    if parts is None:
+        parts = _with_policy_key(limited_parts(src).join(src.policy_coverage_part, PART_ID), src)
+    return skew_join(src.policy_deductible_sir, parts, PART_ID)
 
 
 def deductible_is_backed(description: str = "description") -> Column:
@@ -109,7 +121,7 @@ def peril_deductibles(
 def quota_limits(src: Sources) -> DataFrame:
     """The limits that are worded as a policy limit, whatever their definition says."""
     worded = match_labels(src.policy_limit, "description", [POLICY_LIMIT])
-    return _with_policy_key(worded.join(src.policy_coverage_part, PART_ID), src)
+    return _with_policy_key(skew_join(worded, src.policy_coverage_part, PART_ID), src)
 
 
 def share() -> Column:
@@ -139,13 +151,18 @@ def coverage_flags(src: Sources, covers: Mapping[str, str] = COVER_NAMES) -> Dat
 
 def flag_combinations(src: Sources) -> DataFrame:
     """``coverage_flags`` side by side: at most four rows per number, null where nothing answers."""
+    return combine_flags(_cover_limits(src, *FLAG_COLUMNS.values()), F.lit(True))
+
+
+def combine_flags(limits: DataFrame, counts: Column, *aggregates: Column) -> DataFrame:
+    """``flag_combinations`` of the limits for which ``counts`` holds, with further aggregates."""
 
     def answers(cover: str) -> Column:
-        covered = F.when(F.col("definition") == cover, is_covered())
+        covered = F.when(counts & (F.col("definition") == cover), is_covered())
         return F.array_compact(F.array(F.when(F.max(covered), "Y"), F.when(~F.min(covered), "N")))
 
-    numbers = _cover_limits(src, *FLAG_COLUMNS.values()).groupBy("policy_key")
-    flags = numbers.agg(*[answers(cover).alias(name) for name, cover in FLAG_COLUMNS.items()])
+    answered = [answers(cover).alias(name) for name, cover in FLAG_COLUMNS.items()]
+    flags = limits.groupBy("policy_key").agg(*answered, *aggregates)
     for name in FLAG_COLUMNS:
         flags = flags.withColumn(name, F.explode_outer(name))
     return flags

@@ -27,6 +27,11 @@ def has_duration() -> Column:
     return day_of("effective_date") < day_of("expiration_date")
 
 
+def is_reported_product(excluded: Sequence[str]) -> Column:
+    """There is a product, and it is not one of the ``excluded``."""
+    return F.col("product").isNotNull() & ~is_label("product", *excluded)
+
+
 def is_populated() -> Column:
     """A property was filled in: it is not null and not the default text '0'. '0.00' counts."""
     return F.rtrim("property_value") != "0"
@@ -51,7 +56,7 @@ def exclude_products(
     df: DataFrame, products: Sequence[str] = DEFAULT_RULES.excluded_products
 ) -> DataFrame:
     """Drop the listed products, and rows without a product."""
-    return df.where(F.col("product").isNotNull() & ~is_label("product", *products))
+    return df.where(is_reported_product(products))
 
 
 def populated_properties(df: DataFrame) -> DataFrame:
@@ -61,16 +66,16 @@ def populated_properties(df: DataFrame) -> DataFrame:
 
 def booked_ledger(
     ledger: DataFrame,
-    asof: date | None = None,
+    cutoff: date | None = None,
     source: str = LEDGER_SOURCE,
     types: Sequence[str] | None = (PREMIUM, DEDUCTION),
 ) -> DataFrame:
-    """Keep one feed's entries of the given types that were booked by 00:00 on ``asof``.
+    """Keep one feed's entries of the given types that were booked by 00:00 on ``cutoff``.
 
     ``None`` lifts the cutoff or the restriction on types.
     """
-    if asof is not None:
-        ledger = ledger.where(F.col("d_book") <= midnight(asof))
+    if cutoff is not None:
+        ledger = ledger.where(F.col("d_book") <= midnight(cutoff))
     if types is not None:
         ledger = match_labels(ledger, "amt_type", types)
     return match_labels(ledger, "data_source", [source])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.operators.joins import skew_join, union_all
-from perilbook.sources.workspace import materialize_counted
+from perilbook.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = materialize_counted(edges.select("a", "b"))
     while remaining or not merges:
-        merge = _merge_targets(edges, order_seed=len(merges))
+        merge = materialize(_merge_targets(edges, order_seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             targets = merge.withColumnRenamed("node", end)

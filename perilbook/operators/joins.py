@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
@@ -36,6 +36,20 @@ def skew_join(
     return joined.drop("_route")
 
 
+def optional_join(rows: DataFrame, other: DataFrame, key: str, matched: Column) -> DataFrame:
+    """A left join for ``rows`` that already know if they are ``matched``, split on either side.
+
+    It runs as an inner join, in which all unmatched rows meet one extra row of nulls.
+    """
+    nothing = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    padded = union_all([other.where(F.col(key).isNotNull()), nothing])
+    return skew_join(
+        rows.withColumn("_match", F.struct(F.when(matched, F.col(key)).alias(key))),
+        padded.withColumn("_match", F.struct(key)).drop(key),
+        "_match",
+    ).drop("_match")
+
+
 def pad_missing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add a row of nulls for every parent without children.
 

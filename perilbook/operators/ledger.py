@@ -39,8 +39,8 @@ def premium_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def gross_premiums(ledger: DataFrame, asof: date | None = None) -> DataFrame:
+def gross_premiums(ledger: DataFrame, cutoff: date | None = None) -> DataFrame:
     """``gross_premium`` of each policy number that has a premium amount, by the cutoff if given."""
-    entries = keyed_entries(booked_ledger(ledger, asof, types=[PREMIUM]))
+    entries = keyed_entries(booked_ledger(ledger, cutoff, types=[PREMIUM]))
     numbers = entries.where(F.col("amt").isNotNull()).groupBy("policy_key")
     return numbers.agg(money_sum("amt").alias("gross_premium"))

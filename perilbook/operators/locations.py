@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from perilbook.functions.text import fold, squeeze
 from perilbook.operators.columns import clip_text, construction_type, occupancy_type, street_line
 from perilbook.operators.filters import active_locations, in_force
-from perilbook.operators.joins import pad_missing, skew_join, union_all
-from perilbook.operators.policies import policy_terms
+from perilbook.operators.joins import optional_join, pad_missing, skew_join, union_all
+from perilbook.operators.policies import policy_terms, with_located
 from perilbook.rules import EARLIEST_YEAR_BUILT
 from perilbook.sources import Sources, shared_view
 
@@ -84,7 +84,8 @@ def with_places(locations: DataFrame, src: Sources, *finer: str) -> DataFrame:
         fold("country_code").alias("country"),
         *[fold(column).alias(column) for column in ("state", *finer)],
     )
-    return locations.join(places.distinct(), "location_id", "left")
+    padded = pad_missing(places.distinct(), all_locations(src), "location_id")
+    return skew_join(locations, padded, "location_id")
 
 
 def address_keys(src: Sources) -> DataFrame:
@@ -97,23 +98,28 @@ def address_keys(src: Sources) -> DataFrame:
     return keys.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
 
 
-def distinct_locations(df: DataFrame, *columns: str) -> DataFrame:
-    """The different descriptions of each location that ``columns`` can tell apart."""
-    return df.select("location_id", *columns).distinct()
+def distinct_locations(spine: DataFrame) -> DataFrame:
+    """The different descriptions of each location."""
+    return spine.distinct()
 
 
 def printed_addresses(src: Sources) -> DataFrame:
-    """Each location's distinct addresses as the report prints them."""
-    return distinct_locations(street_line(addresses(src)), *ADDRESS_COLUMNS)
+    """Every address as the report prints it."""
+    return street_line(addresses(src)).select("location_id", *ADDRESS_COLUMNS)
 
 
 def printed_buildings(src: Sources, occupancy_width: int | None = None) -> DataFrame:
-    """Each location's distinct buildings as the report prints them."""
+    """Every building as the report prints it."""
     decoded = construction_type(occupancy_type(buildings(src)))
     if occupancy_width is not None:
         decoded = clip_text(decoded, "occupancy_type", occupancy_width)
     renamed = decoded.withColumnRenamed("construction_code", "construction_type_code")
-    return distinct_locations(renamed, *BUILDING_COLUMNS)
+    return renamed.select("location_id", *BUILDING_COLUMNS)
+
+
+def printed_details(src: Sources, occupancy_width: int | None = None) -> list[DataFrame]:
+    """The details for a spine of printed rows."""
+    return [printed_buildings(src, occupancy_width), printed_addresses(src)]
 
 
 def location_spine(
@@ -121,27 +127,30 @@ def location_spine(
     src: Sources,
     details: Sequence[DataFrame],
     measures: DataFrame | None = None,
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """Each policy's locations with every combination of their ``details``, such as addresses.
 
-    ``measures`` has at most one row per location and is attached before the details multiply them.
-    A location that lacks either has nulls there. A number whose policy has no location at all
-    leaves one row that holds nothing else.
+    ``policies`` say if they are ``located``; one that is not leaves a row of nulls. ``measures``
+    has at most one row per location. A location that lacks a measure or a detail has nulls there.
+
+    A detail is shuffled once. Its repeats are merged right after that join, when only the given
+    policies' locations are left, and before the next detail could multiply them.
     """
-    locations = all_locations(src)
-    spine = locations_of(policies, src)
+    marks = [f"_has_detail_{place}" for place in range(len(details))]
+    ids = (detail.select("location_id") for detail in details)
+    present = union_all(rows.withColumn(mark, F.lit(True)) for mark, rows in zip(marks, ids))
+    present = present.groupBy("location_id").agg(*[F.max(mark).alias(mark) for mark in marks])
+    spine = locations_of(policies.drop("located"), src).join(present, "location_id", "left")
     if measures is not None:
         spine = spine.join(measures, "location_id", "left")
-    for detail in details:
-        spine = skew_join(spine, pad_missing(detail, locations, "location_id"), "location_id")
-    bare = policies.join(locations.select("policy_id").distinct(), "policy_id", "left_anti")
-    return union_all([spine, bare.select("policy_number", "policy_key").distinct()])
+    for mark, detail in zip(marks, details):
+        spine = optional_join(spine, detail, "location_id", F.col(mark)).drop(mark, "policy_id")
+        spine = spine if keep_repeats else distinct_locations(spine)
+    bare = policies.where(~F.col("located")).select("policy_number", "policy_key")
+    return union_all([spine, bare if keep_repeats else distinct_locations(bare)])
 
 
-def printed_details(src: Sources, occupancy_width: int | None = None) -> list[DataFrame]:
-    """The details for a spine of distinct printed rows.
-
-    Repeats are removed from buildings and addresses before the two are combined, so copies never
-    multiply and the wide result needs no further deduplication.
-    """
-    return [printed_buildings(src, occupancy_width), printed_addresses(src)]
+def spine_policies(src: Sources) -> DataFrame:
+    """Every policy, with just the columns that ``location_spine`` needs."""
+    return with_located(policy_terms(src).select("policy_id", "policy_number", "policy_key"), src)

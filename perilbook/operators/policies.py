@@ -31,6 +31,13 @@ def located_policies(policies: DataFrame, src: Sources) -> DataFrame:
     return policies.join(located, "policy_id", "left_semi")
 
 
+def with_located(policies: DataFrame, src: Sources) -> DataFrame:
+    """Add ``located``: whether the policy has a location, even a removed one."""
+    ids = src.policy_risk_location.select("policy_id").distinct()
+    marked = policies.join(ids.withColumn("located", F.lit(True)), "policy_id", "left")
+    return marked.fillna(False, "located")
+
+
 def with_product(policies: DataFrame, src: Sources, folded: bool = True) -> DataFrame:
     """Add the label of each policy's division as ``product``; null if it has none.
 

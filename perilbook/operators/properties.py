@@ -12,6 +12,7 @@ from perilbook.operators.filters import is_populated, match_labels, populated_pr
 from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.rules import EARTHQUAKE_LIMIT, FLOOD_LIMIT, VALUE_AT_RISK, WINDSTORM_LIMIT
 from perilbook.sources import Sources
+from perilbook.sources.workspace import materialize
 
 # The amount columns of a location and the properties that they are read from.
 AMOUNT_COLUMNS = {
@@ -80,6 +81,28 @@ def flood_limit_values(properties: DataFrame, strict: bool = False) -> DataFrame
     return limits.where(F.col("flood_limit").isNotNull()).distinct()
 
 
+def staged_amounts(src: Sources, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Per location the three winning texts and ``has_flood_limit``; and its distinct flood limits.
+
+    Both come from one stored pass over the properties. The flood limits are whole numbers as text,
+    or, when ``strict``, also the texts that cannot be read.
+    """
+    texts = [name for name in AMOUNT_COLUMNS if name != "flood_limit"]
+    number = plain_amount("property_value").cast("string")
+    entered = (F.col("property") == FLOOD_LIMIT) & is_populated()
+    flood_limit = F.when(entered, F.coalesce(number, "property_value") if strict else number)
+    reduced = materialize(
+        property_values(src, *AMOUNT_COLUMNS.values())
+        .groupBy("location_id", flood_limit.alias("flood_limit"))
+        .agg(*[_winning_text(AMOUNT_COLUMNS[name], strict).alias(name) for name in texts])
+    )
+    winners = reduced.groupBy("location_id").agg(
+        *[F.max(name).alias(name) for name in texts],
+        (F.count("flood_limit") > 0).alias("has_flood_limit"),
+    )
+    return winners, reduced.select("location_id", "flood_limit").dropna()
+
+
 def _winning_text(label: str, strict: bool) -> Column:
     is_property = F.col("property") == label
     if label != FLOOD_LIMIT:

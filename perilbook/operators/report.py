@@ -3,26 +3,42 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.text import fold
+from perilbook.functions.text import fold, is_label
 from perilbook.operators import coverage
 from perilbook.operators.columns import (
+    clip_text,
     contents_fallback,
     default_flags,
     net_premium,
     personal_terror,
     whole_amounts,
 )
-from perilbook.operators.filters import active_locations, booked_ledger, exclude_products, in_force
-from perilbook.operators.joins import skew_join
+from perilbook.operators.filters import (
+    active_locations,
+    booked_ledger,
+    exclude_products,
+    in_force,
+    is_in_term,
+    is_reported_product,
+)
+from perilbook.operators.joins import optional_join, skew_join
 from perilbook.operators.ledger import premium_totals
 from perilbook.operators.locations import location_spine, printed_details
-from perilbook.operators.policies import numbered_policies, with_product
+from perilbook.operators.policies import (
+    book_numbers,
+    numbered_policies,
+    policy_parties,
+    policy_terms,
+    with_located,
+    with_product,
+)
 from perilbook.operators.properties import AMOUNT_COLUMNS, amount_texts
-from perilbook.rules import DEFAULT_RULES, Rules
+from perilbook.rules import DEFAULT_RULES, POLICY_LIMIT, Rules
 from perilbook.sources import Sources
+from perilbook.sources.workspace import materialize
 
 # The report's column headings, in the order and spelling that its readers rely on.
 REPORT_COLUMNS = (
@@ -64,6 +80,13 @@ REPORT_COLUMNS = (
 )
 STAGING_COLUMNS = tuple(heading.replace(" ", "_") for heading in REPORT_COLUMNS)
 
+_COVER_COLUMNS = (
+    *("policy_id", "policy_number", "policy_key", "located", "in_book", "attachment_point"),
+    *("insured_name", "effective_date", "expiration_date", "product", "underwriter"),
+    *(coverage.PART_ID, "definition", "is_defined", "is_not_covered"),
+    *("amount", "full_quota_amount"),
+)
+
 
 def reportable_policies(src: Sources, first: date, last: date, rules: Rules) -> DataFrame:
     """The policies of a reported product that are in force on some day of the period."""
@@ -76,64 +99,101 @@ def premium_block(src: Sources, asof: date, rules: Rules) -> DataFrame:
     return net_premium(premium_totals(booked_ledger(src.fact_prem, asof, rules.ledger_source)))
 
 
-def cover_blocks(src: Sources) -> list[DataFrame]:
-    """Deductibles, shares and terrorism flags per policy number. None of them has a history."""
-    return [
-        coverage.peril_deductibles(coverage.covered_deductibles(src)),
-        coverage.quota_share(coverage.quota_limits(src)),
-        coverage.flag_combinations(src),
-    ]
+def stored_cover(src: Sources, numbers: DataFrame | None = None) -> DataFrame:
+    """Every policy, or those of the given ``numbers``, with its parties and each of its limits.
 
+    The details, shares, flags, deductibles and flood eligibility all start from the limits. So the
+    limits are read and joined to their policies once, and the result is stored.
+    """
+    in_book = book_numbers(src).withColumn("in_book", F.lit(True))
+    if numbers is None:
+        policies = skew_join(policy_terms(src), in_book, "policy_key", "left")
+    else:
+        listed = numbers.select("policy_key").distinct().join(in_book, "policy_key", "left")
+        policies = skew_join(numbered_policies(src), listed, "policy_key")
+    limits = coverage.with_limits(policy_parties(with_located(policies, src), src), src)
+    is_share = is_label("description", POLICY_LIMIT).alias("is_share")
+    return materialize(limits.select(*_COVER_COLUMNS, is_share))
 
-def listed_policies(reportable: DataFrame, src: Sources) -> DataFrame:
-    """The policies whose locations the report lists, with their ``flood_eligible`` flag.
 
-    Those of an expired policy are listed too if a reportable policy shares its number.
-    """
-    policies = coverage.with_flood_eligibility(numbered_policies(src), src)
-    numbers = reportable.select("policy_key").distinct()
-    return skew_join(policies, numbers, "policy_key", "left_semi").select(
-        "policy_id", "policy_number", "policy_key", "flood_eligible"
-    )
+def listed_policies(cover: DataFrame) -> DataFrame:
+    """The policies of the ``stored_cover``, as a location spine needs them."""
+    eligible = F.bool_or(F.col("in_book") & F.col("is_defined")).alias("flood_eligible")
+    return cover.groupBy("policy_id", "policy_number", "policy_key", "located").agg(eligible)
 
 
 def assemble_exposure(
-    spine: DataFrame, numbers: DataFrame, blocks: Sequence[DataFrame], rules: Rules, how: str
+    spine: DataFrame, cover: DataFrame, detailed: Column, premiums: DataFrame, src: Sources
 ) -> DataFrame:
-    """Attach ``blocks`` keyed by ``policy_key`` to a location spine, and settle the three flags.
+    """Attach to a location spine all that is known by policy number, in every combination.
 
-    The blocks first meet one another on ``numbers``, sharing one partitioning, so the much longer
-    spine is shuffled by number only once. ``how`` is the type of that last join.
+    ``detailed`` picks the policies of ``cover`` whose details are shown. The blocks with at most
+    four rows to a number meet in one partitioning. The shares, the details and the spine can each
+    have very many, so each is attached by a join that is split on both sides.
     """
-    for block in blocks:
-        numbers = numbers.join(block, "policy_key", "left")
-    rows = default_flags(skew_join(spine, numbers, "policy_key", how), list(coverage.FLAG_COLUMNS))
-    return personal_terror(rows, rules.personal_terror_prefixes)
+    cover = cover.where(F.col("policy_key").isNotNull())
+    detailed &= F.col("located") & (F.col("definition") == POLICY_LIMIT)
+    parts = (
+        cover.where(F.col(coverage.PART_ID).isNotNull())
+        .groupBy(coverage.PART_ID, "policy_key")
+        .agg(F.bool_or("is_defined").alias("has_defined_limit"))
+    )
+    deductibles = coverage.peril_deductibles(coverage.covered_deductibles(src, parts))
+    marks = [F.bool_or("is_share").alias("has_share"), F.bool_or(detailed).alias("has_details")]
+    numbers = (
+        coverage.combine_flags(cover, F.col("located"), *marks)
+        .join(premiums, "policy_key", "left")
+        .join(deductibles, "policy_key", "left")
+    )
+    for mark, block in {
+        "has_share": coverage.quota_share(cover.where("is_share")),
+        "has_details": coverage.distinct_details(cover.where(detailed)),
+    }.items():
+        numbers = optional_join(numbers, block, "policy_key", F.col(mark)).drop(mark)
+    rows = optional_join(spine, numbers, "policy_key", F.col("policy_key").isNotNull())
+    return default_flags(rows, list(coverage.FLAG_COLUMNS))
 
 
-def exposure_rows(
+def unrounded_rows(
     src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The finished rows of all reports from ``first`` to ``last``, with ``premiums`` attached.
+    """The rows of all reports from ``first`` to ``last``, before ``report_amounts``.
 
-    Terms and products are filtered before anything is joined, and each block is reduced to the
-    report's grain while it is still narrow, so the 35 columns are never grouped or deduplicated.
+    Only the numbers of reportable policies are joined at all. An expired policy that shares such a
+    number lists its locations too.
     """
-    reportable = reportable_policies(src, first, last, rules)
+    cover = stored_cover(src, reportable_policies(src, first, last, rules))
     spine = location_spine(
-        listed_policies(reportable, src),
+        listed_policies(cover),
         src,
         printed_details(src, rules.occupancy_width),
         amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict),
     )
-    rows = assemble_exposure(
-        reported_flood_limit(active_locations(spine, first)),
-        coverage.policy_details(reportable, src),
-        [premiums, *cover_blocks(src)],
-        rules,
-        "inner",
-    )
-    return report_amounts(rows, rules)
+    spine = reported_flood_limit(active_locations(spine, first))
+    reportable = is_in_term(first, last) & is_reported_product(rules.excluded_products)
+    rows = assemble_exposure(spine, cover, reportable, premiums, src).where(reportable)
+    return personal_terror(rows, rules.personal_terror_prefixes)
+
+
+def exposure_rows(
+    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules
+) -> DataFrame:
+    """The finished rows of all reports from ``first`` to ``last``, with ``premiums`` attached."""
+    return report_amounts(unrounded_rows(src, first, last, premiums, rules), rules)
+
+
+def report_rows(src: Sources, asof: date, rules: Rules) -> DataFrame:
+    """The report's 35 columns for one date, in no order."""
+    rows = exposure_rows(src.open(), asof, asof, premium_block(src, asof, rules), rules)
+    return report_layout(rows, rules.currency)
+
+
+def unstage(staged: DataFrame, asof: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The report's rows, in no order, from a staging table that was built for the same date."""
+    rows = staged.select(*[F.col(heading).alias(heading.lower()) for heading in STAGING_COLUMNS])
+    reported = exclude_products(in_force(rows, asof), rules.excluded_products)
+    printed = clip_text(report_amounts(reported, rules), "occupancy_type", rules.occupancy_width)
+    return report_layout(collapse_perils(printed), rules.currency)
 
 
 def reported_flood_limit(df: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ that very many policies name costs no more than its number of spellings.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from perilbook.functions.text import empty_to_null
 from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.operators.locations import ADDRESS_COLUMNS, addresses, all_locations, live_locations
 from perilbook.operators.properties import with_amounts
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.workspace import materialize
@@ -62,7 +62,8 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
     )
 
 
-def premises_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def premises_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Live policies, locations and contents per building, however its address is spelled."""
     src = load_sources(spark, book)
     building = ["premises_id", "premises_street", "premises_postal_code"]

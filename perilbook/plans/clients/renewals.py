@@ -1,7 +1,5 @@
 """Retention, rate change and tenure, from the links between terms and their renewals."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,13 @@ from perilbook.operators.joins import skew_join
 from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.renewals import predecessors, with_renewed
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
-def renewal_retention(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def renewal_retention(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The share of the policies that expired before ``asof`` which were renewed, by month."""
     src = load_sources(spark, book)
     expired = policy_terms(src).where(has_duration() & (F.col("expiration_date") < asof))

@@ -1,6 +1,5 @@
 """Single locations, premises and kinds of building in which much value sits."""
 
-from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from perilbook.operators.locations import (
 from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.operators.subtotals import at_levels
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
@@ -28,8 +28,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 MIN_ADDRESS_SHARE = 1e-4
 
 
+@dated
 def top_locations_by_state(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, count: int = 10
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, count: int = 10
 ) -> DataFrame:
     """The most valuable live locations of each state; ties go to the lower location id.
 
@@ -47,7 +48,8 @@ def top_locations_by_state(
     )
 
 
-def shared_address_clash(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def shared_address_clash(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Street addresses, such as art depots, where one fire would hit several policies at once."""
     src = load_sources(spark, book)
     valued = with_amounts(live_locations(src, asof), src, "contents")
@@ -90,7 +92,8 @@ def approx_crowded_addresses(spark: SparkSession, book: Book, share: float = 0.0
     )
 
 
-def building_class_cube(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Live locations and contents by construction class, occupancy class and decade built.
 
     ``dimensions`` names the columns that a row is split by, as in 'cod', 'c-d' or '---'. A location
@@ -116,7 +119,8 @@ def building_class_cube(spark: SparkSession, book: Book, asof: date = REPORT_DAT
     )
 
 
-def limit_adequacy(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def limit_adequacy(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Each policy's limit beside the contents of its live locations, to find the underinsured."""
     src = load_sources(spark, book)
     policies = policy_terms(src).join(greatest_policy_limit(src), "policy_id", "left")
@@ -135,8 +139,9 @@ def limit_adequacy(spark: SparkSession, book: Book, asof: date = REPORT_DATE) ->
     )
 
 
+@dated
 def approx_contents_quantiles(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, sketch_size: int = 1 << 14
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, sketch_size: int = 1 << 14
 ) -> DataFrame:
     """Estimate the median and upper tail of live locations' positive contents per product.
 

@@ -20,6 +20,7 @@ from perilbook.operators.policies import (
 from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
 from perilbook.operators.report import reportable_policies, reported_flood_limit
 from perilbook.operators.subtotals import at_levels, with_blank_row
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import COVER_NAMES, DEFAULT_RULES, REPORT_DATE, Rules
 from perilbook.sources import Book, Sources, load_sources
 
@@ -27,7 +28,8 @@ from perilbook.sources import Book, Sources, load_sources
 PERILS = {"earthquake": "eq", "windstorm": "ws", "flood": "flood"}
 
 
-def peril_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def peril_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Live contents and earthquake and windstorm limits by postal code, state, country and in all.
 
     A location counts once in every row that one of its addresses puts it in, so the rows of a level
@@ -49,7 +51,8 @@ def peril_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE
     )
 
 
-def flood_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Live flood limits by state, split into what the report shows and what it omits.
 
     The report omits a flood limit if the policy is outside finance's book or has no defined limit.
@@ -68,7 +71,8 @@ def flood_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE
     )
 
 
-def terrorism_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def terrorism_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Live contents by city, and how much of them carries TRIA or Terrorism cover."""
     src = load_sources(spark, book)
     covers = (
@@ -92,8 +96,9 @@ def terrorism_accumulation(spark: SparkSession, book: Book, asof: date = REPORT_
     )
 
 
+@dated
 def peril_total_loss(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """What the insurer would pay if one peril destroyed everything the report lists in a state.
 

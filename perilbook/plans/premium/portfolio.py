@@ -1,7 +1,5 @@
 """Premium in force for management and reinsurers, counting each policy number once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,14 @@ from perilbook.operators.ledger import amount_of, gross_premiums, keyed_entries
 from perilbook.operators.policies import latest_per_number, numbered_policies, with_product
 from perilbook.operators.report import reportable_policies
 from perilbook.operators.subtotals import at_levels, with_blank_row
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, REPORT_DATE, Rules
 from perilbook.sources import Book, load_sources
 
 
+@dated
 def premium_rollup(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Premium in force by product and underwriter, with subtotals and a grand total.
 
@@ -48,7 +48,8 @@ def premium_rollup(
     )
 
 
-def limit_profile(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def limit_profile(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """Policies, limits, premium and rate on line by product and power-of-ten band of the limit.
 
     Reinsurers price excess-of-loss treaties from this table.

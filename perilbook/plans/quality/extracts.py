@@ -45,9 +45,11 @@ def source_control_counts(
 ) -> DataFrame:
     """Load the sixteen relations, check their schemas, and count rows, distinct rows and nulls.
 
-    Fails naming the table or column if one is missing or mistyped.
+    Fails naming the table or column if one is missing or mistyped. Later SQL statements of the
+    session can read each relation by its name.
     """
     src = load_sources(spark, book, finance_dir).open()
+    src.create_views()
     return union_all(_control_counts(name, src[name]) for name in RELATIONS)
 
 

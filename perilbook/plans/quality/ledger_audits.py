@@ -1,7 +1,5 @@
 """Controls on the premium ledger."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,15 @@ from perilbook.operators.filters import booked_ledger
 from perilbook.operators.joins import skew_join, union_all
 from perilbook.operators.ledger import amount_of, complete_entries, keyed_entries
 from perilbook.operators.running import running_totals
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import PREMIUM, REPORT_DATE
 from perilbook.sources import Book, load_sources
+from perilbook.sources.book import row_position
 
 
+@dated
 def ledger_policy_reconciliation(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
 ) -> DataFrame:
     """Reconcile policy numbers between the policy system, the ledger and finance's book.
 
@@ -102,29 +103,26 @@ def ledger_reversal_matching(spark: SparkSession, book: Book, lanes: int = 1 <<
     )
 
 
+@dated
 def ledger_audit_sample(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, size: int = 1000, seed: int = 0
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """An auditor's sample of about ``size`` premium entries, drawn in proportion to their amounts.
 
-    The draw is a hash of the entry and the ``seed``, so it can be repeated whatever the order or
-    layout of the files. Copies of an entry share that hash and are drawn systematically: of ``c``
-    copies with chance ``p``, ``c * p`` are drawn, rounded up or down at random.
+    A row's draw is a hash of the ``seed``, its values and its place in its file. So copies are
+    drawn one by one, a rerun on the same files agrees, and nothing is shuffled but the total.
     """
     ledger = booked_ledger(load_sources(spark, book).fact_prem, asof, types=[PREMIUM])
     entry = ["pol_num", "amt", "d_book"]
-    population = ledger.where(F.col("amt") != 0).select(*entry)
+    draw = F.xxhash64(F.lit(seed), *entry, row_position(ledger))
+    uniform = (F.shiftrightunsigned(draw, 11) / float(1 << 53)).alias("uniform")
+    population = ledger.where(F.col("amt") != 0)
     total = population.agg(F.sum(F.abs("amt")).cast("double")).scalar()
     probability = F.least(F.abs("amt").cast("double") * size / total, F.lit(1.0))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *entry), 11) / float(1 << 53)
-    expected = F.col("count") * F.col("probability")
-    drawn = F.floor(expected) + (uniform < expected % 1).cast("int")
     return (
-        population.groupBy(*entry)
-        .count()
-        .withColumn("probability", probability)
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), drawn.cast("int"))))
-        .select(*entry, "probability")
+        population.select(*entry, probability.alias("probability"), uniform)
+        .where(F.col("uniform") < F.col("probability"))
+        .drop("uniform")
     )
 
 

@@ -1,7 +1,6 @@
 """Defects in the policy system's data."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from perilbook.operators.joins import skew_join
 from perilbook.operators.locations import addresses, buildings, live_locations, plausible_year
 from perilbook.operators.policies import numbered_policies
 from perilbook.operators.properties import with_amounts
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
@@ -64,8 +64,9 @@ def overlapping_policy_terms(spark: SparkSession, book: Book, lane_size: int = 2
     )
 
 
+@dated
 def location_data_completeness(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
 ) -> DataFrame:
     """Per underwriter, how many live locations have a usable address, building data and contents.
 

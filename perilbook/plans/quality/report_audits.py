@@ -1,6 +1,5 @@
 """What the report's rules do to the book: who is left out, repeated or understated."""
 
-from datetime import date
 from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from perilbook.operators.joins import skew_join
 from perilbook.operators.policies import numbered_policies, policy_terms, with_product
 from perilbook.operators.properties import property_values
 from perilbook.operators.report import reportable_policies
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import (
     DEDUCTIBLE_LABELS,
     DEFAULT_RULES,
@@ -27,8 +27,9 @@ from perilbook.rules import (
 from perilbook.sources import Book, load_sources
 
 
+@dated
 def report_exclusion_reasons(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Why each policy is or is not on the report.
 
@@ -68,8 +69,9 @@ def report_exclusion_reasons(
     )
 
 
+@dated
 def report_fanout_audit(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The locations that the report lists more than once, and what multiplies them.
 
@@ -90,8 +92,8 @@ def report_fanout_audit(
         .join(counted(coverage.flag_combinations(src), "policy_key", "flags"), "policy_key", "left")
     )
     policies = skew_join(numbered_policies(src), numbers, "policy_key")
-    addresses = locations.printed_addresses(src)
-    buildings = locations.printed_buildings(src, rules.occupancy_width)
+    addresses = locations.printed_addresses(src).distinct()
+    buildings = locations.printed_buildings(src, rules.occupancy_width).distinct()
     factors = ["addresses", "buildings", "details", "shares", "flags"]
     return (
         active_locations(locations.locations_of(policies, src), asof)

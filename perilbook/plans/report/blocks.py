@@ -1,7 +1,5 @@
 """The blocks of the exposure report, each as a table of its own."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,14 @@ from perilbook.operators.columns import personal_terror
 from perilbook.operators.filters import active_locations, exclude_products, in_force
 from perilbook.operators.policies import numbered_policies, policy_parties, policy_terms
 from perilbook.operators.report import premium_block
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, FLOOD_LIMIT, REPORT_DATE, Rules
 from perilbook.sources import Book, load_sources
 
 
+@dated
 def location_schedule(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each policy's remaining locations with address, building classes and personal terror flag.
 
@@ -25,7 +25,8 @@ def location_schedule(
     no location keeps a row of nulls; one whose locations were all removed disappears.
     """
     src = load_sources(spark, book)
-    spine = locations.location_spine(policy_terms(src), src, locations.printed_details(src))
+    policies = locations.spine_policies(src)
+    spine = locations.location_spine(policies, src, locations.printed_details(src))
     return personal_terror(active_locations(spine, asof), rules.personal_terror_prefixes).select(
         "policy_number",
         "location_number",
@@ -42,8 +43,9 @@ def policy_details(spark: SparkSession, book: Book) -> DataFrame:
     return coverage.policy_details(numbered_policies(src), src)
 
 
+@dated
 def net_premium(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Gross and net premium per policy number, as booked by 00:00 on the report date."""
     return premium_block(load_sources(spark, book), asof, rules)
@@ -102,8 +104,9 @@ def flood_limit_total(spark: SparkSession, book: Book) -> DataFrame:
     )
 
 
+@dated
 def policies_in_force(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The register of reportable policies in force, with their parties and number of locations."""
     src = load_sources(spark, book)

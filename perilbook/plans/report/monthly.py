@@ -1,27 +1,29 @@
 """The exposure report for one date: directly, or by way of a staging table."""
 
-from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perilbook.functions.dates import current_month_start
+from perilbook.functions.amounts import whole_sum
+from perilbook.functions.text import fold
 from perilbook.operators import report
-from perilbook.operators.columns import clip_text, whole_amounts
-from perilbook.operators.coverage import policy_details
-from perilbook.operators.filters import active_locations, exclude_products, in_force
+from perilbook.operators.columns import personal_terror, whole_amounts
+from perilbook.operators.filters import active_locations, is_in_term, is_reported_product
+from perilbook.operators.joins import optional_join, union_all
 from perilbook.operators.locations import location_spine, printed_details
-from perilbook.operators.policies import numbered_policies, policy_terms
-from perilbook.operators.properties import amount_texts
-from perilbook.plans.report.blocks import flood_limit_values
+from perilbook.operators.properties import AMOUNT_COLUMNS, staged_amounts
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from perilbook.sources import Book, load_sources
-from perilbook.sources.sinks import export_report, read_export, stage_table
+from perilbook.sources.book import read_stored
+from perilbook.sources.sinks import export_report, read_export, stage_table, store_table
 from perilbook.sources.workspace import child_path, output_folder
 
 
+@dated
 def exposure_report(
-    spark: SparkSession, book: Book, asof: date | None = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The insured locations of the policies in force, with their limits, deductibles and premium.
 
@@ -32,16 +34,14 @@ def exposure_report(
     A location can have several rows, and policy amounts repeat on every row of the policy: do not
     sum the rows. ``report_fanout_audit`` and ``location_premium_allocation`` deal with both.
     """
-    src = load_sources(spark, book).open()
-    asof = asof or current_month_start()
-    rows = report.exposure_rows(src, asof, asof, report.premium_block(src, asof, rules), rules)
-    return report.report_order(report.report_layout(rows, rules.currency))
+    return report.report_order(report.report_rows(load_sources(spark, book), asof, rules))
 
 
+@dated
 def deliver_report(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     file_format: str = "csv",
@@ -53,20 +53,22 @@ def deliver_report(
     return read_export(spark, path, rows.schema, file_format)
 
 
+@dated
 def publish_report(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     name: str = "exposure_report",
 ) -> DataFrame:
     """Store the report under a table name, so that SQL can query it without recomputing it."""
-    return stage_table(exposure_report(spark, book, asof, rules), name, output_dir)
+    return stage_table(report.report_rows(load_sources(spark, book), asof, rules), name, output_dir)
 
 
+@dated
 def staging_rows(
-    spark: SparkSession, book: Book, asof: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All policies, in force or not, with their remaining locations and raw measures.
 
@@ -74,29 +76,23 @@ def staging_rows(
     the occupancy uncut, contents without a fallback, and one row per flood limit.
     """
     src = load_sources(spark, book).open()
-    spine = location_spine(
-        policy_terms(src).select("policy_id", "policy_number", "policy_key"),
-        src,
-        [flood_limit_values(spark, src, rules), *printed_details(src)],
-        amount_texts(src, "contents", "eq_limit", "ws_limit"),
-    )
-    policies = numbered_policies(src)
-    blocks = [report.premium_block(src, asof, rules), policy_details(policies, src)]
-    rows = report.assemble_exposure(
-        active_locations(spine, asof),
-        policies.select("policy_key").distinct(),
-        [*blocks, *report.cover_blocks(src)],
-        rules,
-        "left",
-    )
-    staged = whole_amounts(rows, ["contents"], rules.strict)
+    cover = report.stored_cover(src)
+    texts, flood_limits = staged_amounts(src, rules.strict)
+    spine = location_spine(report.listed_policies(cover), src, printed_details(src), texts)
+    shows_flood = F.col("flood_eligible") & F.col("has_flood_limit")
+    spine = optional_join(active_locations(spine, asof), flood_limits, "location_id", shows_flood)
+    premiums = report.premium_block(src, asof, rules)
+    rows = report.assemble_exposure(spine, cover, F.lit(True), premiums, src)
+    flagged = personal_terror(rows, rules.personal_terror_prefixes)
+    staged = whole_amounts(flagged, ["contents", "flood_limit"], rules.strict)
     return report.report_layout(staged, rules.currency, report.STAGING_COLUMNS)
 
 
+@dated
 def exposure_staging_table(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     name: str = "exposure_staging",
@@ -108,13 +104,43 @@ def exposure_staging_table(
     return stage_table(staging_rows(spark, book, asof, rules), name, output_dir)
 
 
-def report_from_staging(staged: DataFrame, asof: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The report's rows, unordered, from a staging table that was built for the same date.
+@dated
+def report_from_staging(
+    spark: SparkSession,
+    book: Book | None,
+    asof: AsOf = REPORT_DATE,
+    rules: Rules = DEFAULT_RULES,
+    output_dir: str | PathLike | None = None,
+    staging: str | PathLike | None = None,
+) -> DataFrame:
+    """Turn a stored staging table into the stored report, and return control totals per product.
 
-    This is the way to report on a staging table that has been reviewed or corrected by hand.
+    ``staging`` is the path of a table that was staged as of the same date, and may since have been
+    corrected by hand; the book is then not read. Without it, the book is staged first.
+
+    The totals come from the two stored tables. ``kept_rows`` are the staged rows in force and of a
+    reported product, before they merge. The amounts are summed over all report rows.
     """
-    rows = staged.toDF(*[heading.lower() for heading in staged.columns])
-    reported = exclude_products(in_force(rows, asof), rules.excluded_products)
-    rounded = report.report_amounts(reported, rules)
-    printed = clip_text(rounded, "occupancy_type", rules.occupancy_width)
-    return report.report_layout(report.collapse_perils(printed), rules.currency)
+    folder = output_folder(spark, output_dir)
+    if staging is None:
+        staged = exposure_staging_table(spark, book, asof, rules, folder)
+    else:
+        staged = read_stored(spark, staging, report.STAGING_COLUMNS)
+    reported = store_table(report.unstage(staged, asof, rules), folder, "exposure_report")
+
+    product = fold("Product").alias("product")
+    kept = is_in_term(asof) & is_reported_product(rules.excluded_products)
+    sides = [
+        staged.select(product, F.lit(True).alias("staged"), kept.alias("kept")),
+        reported.select(product, F.lit(False).alias("staged"), *AMOUNT_COLUMNS),
+    ]
+    return (
+        union_all(sides)
+        .groupBy("product")
+        .agg(
+            F.count_if("staged").alias("staging_rows"),
+            F.count_if("kept").alias("kept_rows"),
+            F.count_if(~F.col("staged")).alias("report_rows"),
+            *[whole_sum(name).alias(name) for name in AMOUNT_COLUMNS],
+        )
+    )

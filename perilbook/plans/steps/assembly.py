@@ -1,30 +1,30 @@
 """Steps from the assembled blocks to the printed report."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.operators import report
-from perilbook.plans.report.monthly import exposure_report, report_from_staging, staging_rows
+from perilbook.plans.report.monthly import exposure_report, staging_rows
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 _ROW_KEYS = ("Policy_Number", "Location_Number", "location_ID")
 
 
-def collapse_perils(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def collapse_perils(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The peril amounts that remain once the staging rows in force have been merged."""
-    merged = report_from_staging(staging_rows(spark, book, asof), asof)
+    merged = report.unstage(staging_rows(spark, book, asof), asof)
     return merged.select(*_ROW_KEYS, "EQ_Limit", "EQ_Deductible", "Flood_Limit")
 
 
-def report_layout(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def report_layout(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The report's 35 columns before the sort, for readers that do not need the order."""
-    src = load_sources(spark, book).open()
-    premiums = report.premium_block(src, asof, DEFAULT_RULES)
-    return report.report_layout(report.exposure_rows(src, asof, asof, premiums, DEFAULT_RULES))
+    return report.report_rows(load_sources(spark, book), asof, DEFAULT_RULES)
 
 
-def report_order(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def report_order(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The policy number and location of every report row, in printed order."""
     return exposure_report(spark, book, asof).select(*_ROW_KEYS)

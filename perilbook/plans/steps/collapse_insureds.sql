@@ -1,7 +1,5 @@
--- The one name that stands for all the insureds under a policy number.
-SELECT p.policy_key,
-       first(i.name ORDER BY lower(rtrim(i.name, ' ')) DESC NULLS LAST, i.name DESC) AS insured_name
-FROM {{policy_terms}} p
-JOIN policy_insured i USING (policy_id)
-WHERE p.policy_key IS NOT NULL
-GROUP BY ALL
+-- The one name that the report prints for each set of details under a policy number.
+SELECT *
+FROM {{policy_details}}
+WHERE DATE '2024-06-01' BETWEEN effective_date AND expiration_date
+  AND lower(rtrim(product, ' ')) <> 'specie'

@@ -1,7 +1,8 @@
--- Each location's contents as typed, and after falling back on its greatest policy limit.
-SELECT location_id, product, limit_amount::DECIMAL(18,0) AS policy_limit,
-       l.contents AS typed_contents,
-       if(product = 'jewelers block' AND coalesce(l.contents, 0) = 0, policy_limit, l.contents)
-           AS contents
-FROM {{valued_locations}} l
-LEFT JOIN {{greatest_policy_limit}} USING (policy_id)
+-- Each reported location's contents as typed, and as printed beside each policy limit.
+SELECT DISTINCT location_ID AS location_id, Product AS product, Policy_Limit AS policy_limit,
+       s.Contents AS typed_contents,
+       if(lower(rtrim(Product, ' ')) = 'jewelers block' AND coalesce(s.Contents, 0) = 0,
+          Policy_Limit, s.Contents) AS contents
+FROM {{exposure_staging_table}} s
+WHERE DATE '2024-06-01' BETWEEN Effective_Date AND Expiration_Date
+  AND lower(rtrim(Product, ' ')) <> 'specie'

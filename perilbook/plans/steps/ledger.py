@@ -1,20 +1,21 @@
 """Steps from ledger entries to a policy number's premium."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.operators import columns, filters, ledger
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
-def booked_ledger(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def booked_ledger(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The premium and deduction entries that count towards the report."""
     return filters.booked_ledger(load_sources(spark, book).fact_prem, asof)
 
 
-def premium_totals(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def premium_totals(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The sums of premium and of deductions per policy number."""
     return ledger.premium_totals(booked_ledger(spark, book, asof))
 

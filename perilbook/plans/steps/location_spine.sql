@@ -11,5 +11,3 @@ FROM insurance_policy p
 LEFT JOIN policy_risk_location l USING (policy_id)
 LEFT JOIN policy_risk_location_building b USING (policy_risk_location_id)
 LEFT JOIN postal_address a ON a.parent_id = l.policy_risk_location_id
-QUALIFY location_id IS NOT NULL
-     OR row_number() OVER (PARTITION BY p.policy_number, location_id) = 1

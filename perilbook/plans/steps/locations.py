@@ -1,14 +1,11 @@
 """Steps that list locations and describe their addresses, buildings and amounts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.operators import columns, filters, locations, properties
-from perilbook.operators.coverage import greatest_policy_limit
-from perilbook.operators.policies import policy_terms, with_product
-from perilbook.rules import AMOUNT_PROPERTIES, REPORT_DATE
+from perilbook.operators import columns, filters, locations, properties, report
+from perilbook.report_date import AsOf, dated
+from perilbook.rules import AMOUNT_PROPERTIES, DEFAULT_RULES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 _SPINE_COLUMNS = (
@@ -26,7 +23,8 @@ _SPINE_COLUMNS = (
 )
 
 
-def active_locations(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def active_locations(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The locations that had not been removed by the start of the report date."""
     return filters.active_locations(locations.all_locations(load_sources(spark, book)), asof)
 
@@ -34,20 +32,17 @@ def active_locations(spark: SparkSession, book: Book, asof: date = REPORT_DATE)
 def location_spine(spark: SparkSession, book: Book) -> DataFrame:
     """Every policy with its locations, addresses and buildings as stored, repeats included."""
     src = load_sources(spark, book)
-    spine = locations.location_spine(
-        policy_terms(src), src, [locations.buildings(src), locations.addresses(src)]
-    )
+    details = [locations.buildings(src), locations.addresses(src)]
+    spine = locations.location_spine(locations.spine_policies(src), src, details, keep_repeats=True)
     return spine.select("location_id", *_SPINE_COLUMNS, "removed_from_policy_date")
 
 
-def distinct_locations(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def distinct_locations(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The spine of the remaining locations without repeated addresses and buildings."""
     src = load_sources(spark, book)
-    details = [
-        locations.distinct_locations(rows, *rows.drop("location_id").columns)
-        for rows in (locations.buildings(src), locations.addresses(src))
-    ]
-    spine = locations.location_spine(policy_terms(src), src, details)
+    details = [locations.buildings(src), locations.addresses(src)]
+    spine = locations.location_spine(locations.spine_policies(src), src, details)
     return filters.active_locations(spine, asof).select("location_id", *_SPINE_COLUMNS)
 
 
@@ -98,17 +93,13 @@ def whole_amounts(spark: SparkSession, book: Book) -> DataFrame:
     return columns.whole_amounts(typed, ["amount"])
 
 
-def contents_fallback(spark: SparkSession, book: Book) -> DataFrame:
-    """Each location's contents as typed, and after falling back on its greatest policy limit."""
-    src = load_sources(spark, book)
-    limits = greatest_policy_limit(src).withColumnRenamed("limit_amount", "policy_limit")
-    policies = with_product(src.policy, src).join(limits, "policy_id", "left")
-    insured = locations.locations_of(columns.whole_amounts(policies, ["policy_limit"]), src)
-    valued = properties.with_amounts(insured, src, "contents").select(
-        "location_id",
-        "product",
-        "policy_limit",
-        F.col("contents").alias("typed_contents"),
-        "contents",
+@dated
+def contents_fallback(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+    """Each reported location's contents as typed, and as printed beside each policy limit."""
+    src = load_sources(spark, book).open()
+    premiums = report.premium_block(src, asof, DEFAULT_RULES)
+    rows = report.unrounded_rows(src, asof, asof, premiums, DEFAULT_RULES)
+    typed = columns.whole_amounts(rows, ["contents"]).selectExpr(
+        "location_id", "product", "policy_limit", "contents AS typed_contents", "contents"
     )
-    return columns.contents_fallback(valued)
+    return columns.contents_fallback(typed.distinct())

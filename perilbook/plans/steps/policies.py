@@ -1,12 +1,10 @@
 """Steps that select policies and describe their parties, limits and deductibles."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from perilbook.operators import columns, coverage, filters, policies
-from perilbook.rules import DEDUCTIBLE_LABELS, REPORT_DATE
+from perilbook.operators import columns, coverage, filters, policies, report
+from perilbook.report_date import AsOf, dated
+from perilbook.rules import DEDUCTIBLE_LABELS, DEFAULT_RULES, REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
@@ -16,7 +14,8 @@ def term_dates(spark: SparkSession, book: Book) -> DataFrame:
     return terms.select("policy_id", "policy_number", "effective_date", "expiration_date")
 
 
-def in_force(spark: SparkSession, book: Book, asof: date = REPORT_DATE) -> DataFrame:
+@dated
+def in_force(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
     """The policies whose term holds the report date."""
     return filters.in_force(term_dates(spark, book), asof)
 
@@ -41,13 +40,11 @@ def policy_parties(spark: SparkSession, book: Book) -> DataFrame:
     return parties.select("policy_id", "policy_number", "insured_name", "product", "underwriter")
 
 
-def collapse_insureds(spark: SparkSession, book: Book) -> DataFrame:
-    """The one name that stands for all the insureds under a policy number."""
+@dated
+def collapse_insureds(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+    """The one name that the report prints for each set of details under a policy number."""
     src = load_sources(spark, book)
-    names = src.insured_names.join(policies.numbered_policies(src), "policy_id")
-    return policies.collapse_insureds(
-        names.select("policy_key", F.col("name").alias("insured_name"))
-    )
+    return coverage.policy_details(report.reportable_policies(src, asof, asof, DEFAULT_RULES), src)
 
 
 def policy_limits(spark: SparkSession, book: Book) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
-from os import PathLike
+from os import PathLike, fspath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.sources.schemas import (
@@ -89,6 +89,17 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(stored, table, TABLES[table])
 
 
+def read_stored(spark: SparkSession, path: str | PathLike, columns: Iterable[str]) -> DataFrame:
+    """Open a table that an earlier run stored, which must have the given columns."""
+    stored = _parquet_files(spark, fspath(path), fspath(path))
+    if stored is None:
+        raise SourceError(f"{path} holds no Parquet file")
+    present = {name.lower() for name in stored.columns}
+    if missing := [name for name in columns if name.lower() not in present]:
+        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+    return stored
+
+
 def check_arrivals(spark: SparkSession, path: str, table: str) -> None:
     """Check the schema of a stream's landing folder, which must exist but may still be empty."""
     arrived = _parquet_files(spark, path, table)
@@ -149,6 +160,15 @@ def sources_from_relations(relations: Mapping[str, DataFrame]) -> Sources:
     return Sources(open_relation)
 
 
+def row_position(rows: DataFrame) -> Column:
+    """What tells equal rows apart: their file and place in it, or else the order of reading."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(file["file_name"], file["row_index"])
+
+
 def _parquet_files(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from perilbook import sources_from_relations
 from perilbook.plans.exposure.concentrations import (
     QUANTILES,
     approx_contents_quantiles,
@@ -124,12 +125,18 @@ def test_the_audit_sample_follows_the_sizes_of_the_entries(spark, book):
         assert abs(count - expected) <= 4 * math.sqrt(expected) + 1
 
 
-def test_the_audit_sample_draws_copies_singly_and_ignores_row_order(spark, tmp_path):
+def test_the_audit_sample_draws_copies_singly_without_a_shuffle(spark, tmp_path, settings):
     entries = [("A-1", 10, "2024-01-01", "bus", "premium", None)] * 1000
     entries += [(f"B-{n}", -10, "2024-01-01", "bus", "premium", None) for n in range(3000)]
-    forward, backward = (
-        rows(ledger_audit_sample(spark, write_book(tmp_path / name, {"fact_prem": ledger})))
-        for name, ledger in (("forward", entries), ("backward", entries[::-1]))
-    )
-    assert_same_rows(forward, backward)
-    assert sum(row[1] == Decimal(10) for row in forward) == 250
+    book, moved = (write_book(tmp_path / name, {"fact_prem": entries}) for name in ("a", "b"))
+    sample = ledger_audit_sample(spark, book)
+    drawn = rows(sample)
+    assert abs(sum(row[1] == Decimal(10) for row in drawn) - 250) < 3 * math.sqrt(250)
+    assert "hashpartitioning" not in sample._jdf.queryExecution().executedPlan().toString()
+
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    assert_same_rows(rows(ledger_audit_sample(spark, moved)), drawn)
+    ledger = spark.read.parquet(f"{book}/fact_prem.parquet")
+    ledger = spark.createDataFrame(rows(ledger), ledger.schema)
+    in_memory = sources_from_relations({"fact_prem": ledger})
+    assert abs(ledger_audit_sample(spark, in_memory).count() - 1000) < 100

@@ -28,6 +28,14 @@ ADDRESSES = [
     *[("either end", "5 Oak Ln", "Reno", "NV", None, "US", "city_only")] * 2,
     ("holley", "1 Holley Lane", "Reno", "NV", "89501", "US", "as_written"),
     ("tholley", "1 Tholley Lane", "Reno", "NV", "89501", "US", "as_written"),
+    ("main", "10 Main St", "Reno", "NV", "89501", "US", "as_written"),
+    ("main", "2nd Floor, 10 Main St", "Reno", "NV", "89501", "US", "as_written"),
+    ("main", "2nd Floor 10 Main Street", "Reno", "NV", "89501", "US", "as_written"),
+    ("main", "Suite 200 10 Main St #4", "Reno", "NV", "89501", "US", "as_written"),
+    ("main", "3 doors left of the lift, 10 Main St", "Reno", "NV", "89501", "US", "as_written"),
+    ("oak", "2nd Floor, 99 Oak Ave", "Reno", "NV", "89501", "US", "as_written"),
+    ("broadway", "2nd Floor, 12 Broadway", "Reno", "NV", "89501", "US", "as_written"),
+    ("broadway", "12 Broadway Unit B", "Reno", "NV", "89501", "US", "as_written"),
     ("unknown", None, "Fresno", "CA", "93650", "US", "unresolved"),
     ("also unknown", " ", "Fresno", "CA", "93650", "US", "unresolved"),
     ("nowhere", "7 Harbour Drive", None, None, None, None, "unresolved"),

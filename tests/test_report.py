@@ -1,21 +1,33 @@
 """Laws of the whole report, its plan, and the tables and files that hold it."""
 
 import random
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from perilbook import exposure_report
+from perilbook import SourceError, exposure_report
+from perilbook.functions.text import fold
+from perilbook.operators.report import REPORT_COLUMNS
+from perilbook.plans.quality.reconciliation import report_differences
 from perilbook.plans.report import history
 from perilbook.plans.report.history import HISTORY_TABLE, exposure_report_history
 from perilbook.plans.report.monthly import (
     deliver_report,
     exposure_staging_table,
     publish_report,
+    report_from_staging,
     staging_rows,
 )
+from perilbook.plans.report.unattended import current_month_run
 from perilbook.plans.steps.assembly import report_layout
+from perilbook.plans.steps.locations import contents_fallback, location_spine
+from perilbook.plans.steps.policies import collapse_insureds
+from perilbook.report_date import current_month_start
+from perilbook.sources.sinks import stage_table
 from perilbook.specifications import specification
 from tests.books import messy_tables, write_book
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows
@@ -59,6 +71,95 @@ def test_the_plan_stays_in_the_jvm_and_reads_the_large_tables_once(spark, sample
     assert "LessThanOrEqual(d_book" in plan and "d_load" not in plan
 
 
+def test_the_steps_show_the_names_and_contents_that_are_printed(spark, messy_book):
+    printed = exposure_report(spark, messy_book).withColumn("policy_key", fold("Policy_Number"))
+    names = collapse_insureds(spark, messy_book).join(printed, "policy_key", "left_semi")
+    contents = contents_fallback(spark, messy_book).drop("typed_contents")
+    for step in (names, contents):
+        assert set(rows(step)) == set(rows(printed.select(step.columns)))
+
+
+def test_each_policy_without_locations_has_its_own_spine_row(spark, tmp_path):
+    policies = [(n, f"A-{n % 2}", None, None, None, None, None) for n in range(4)]
+    assert location_spine(spark, write_book(tmp_path, {"insurance_policy": policies})).count() == 4
+
+
+def test_a_stored_staging_table_gives_the_report_without_the_book(spark, messy_book, tmp_path):
+    exposure_staging_table(spark, messy_book, MAY, output_dir=tmp_path)
+    for _ in range(2):
+        staging = tmp_path / "exposure_staging"
+        report_from_staging(spark, None, MAY, output_dir=tmp_path, staging=staging)
+        stored = spark.read.parquet(str(tmp_path / "exposure_report"))
+        assert_matches_sql(stored, messy_book, report_sql(MAY))
+    with pytest.raises(SourceError, match="lacks the columns Insured_Name"):
+        report_from_staging(spark, None, staging=f"{messy_book}/v_bus.parquet")
+
+
+def test_the_unattended_run_stores_four_tables_as_of_this_month(spark, messy_book, tmp_path):
+    totals = rows(current_month_run(spark, messy_book, output_dir=tmp_path))
+    month, expected = current_month_start(spark), []
+    for name, number, premium in (
+        ("location_schedule", "policy_number", "NULL"),
+        ("net_premium", "policy_key", "gross_policy_premium"),
+        ("policies_in_force", "policy_number", "NULL"),
+        ("exposure_report", "Policy_Number", "Gross_Policy_Premium"),
+    ):
+        sql = specification(name).replace("2024-06-01", month.isoformat())
+        count = assert_matches_sql(spark.read.parquet(str(tmp_path / name)), messy_book, sql)
+        numbers = f"SELECT DISTINCT lower(rtrim({number}, ' ')) k, {premium} p FROM ({sql})"
+        (counted,) = query(messy_book, f"SELECT count(k), sum(p) FROM ({numbers})")
+        expected.append((name, month, count, *counted))
+    assert_same_rows(totals, expected)
+
+
+def test_differences_between_two_months(spark, messy_book):
+    editions = defaultdict(lambda: ([], []))
+    for side, month in enumerate((MAY, JUNE)):
+        for row in query(messy_book, report_sql(month)):
+            editions[row[0].rstrip(" ").lower(), row[7]][side].append(row)
+    expected = []
+    for group, (before, after) in editions.items():
+        if Counter(before) != Counter(after):
+            values = zip(REPORT_COLUMNS, zip(*before), zip(*after))
+            names = ",".join(name for name, old, new in values if set(old) != set(new))
+            kind = "changed" if before and after else "added" if after else "dropped"
+            shown = names if kind == "changed" else None
+            expected.append((*group, kind, len(before), len(after), shown))
+    assert {row[2] for row in expected} == {"added", "dropped", "changed"}
+    assert_same_rows(rows(report_differences(spark, messy_book)), expected)
+
+
+def test_stored_editions_differ_even_if_only_their_pairing_or_repeats_do(spark, tmp_path):
+    def store(name: str, *cells: tuple) -> str:
+        columns = dict(zip(("location_ID", "Street", "City"), zip(*cells)))
+        table = pa.table({c: columns.get(c, ["A-1 "] * len(cells)) for c in REPORT_COLUMNS})
+        pq.write_table(table, tmp_path / name)
+        return str(tmp_path / name)
+
+    same, repeated = (3, "a", None), (None, "a", "x")
+    before = store("old", (1, "a", "x"), (1, "b", "y"), (2, "a", None), same, repeated)
+    after = store("new", same, (1, "a", "y"), (1, "b", "x"), (2, "A", ""), repeated, repeated)
+    assert_same_rows(
+        rows(report_differences(spark, None, before=before, after=after)),
+        [
+            ("a-1", None, "changed", 1, 2, ""),
+            ("a-1", 1, "changed", 2, 2, ""),
+            ("a-1", 2, "changed", 1, 1, "Street,City"),
+        ],
+    )
+    assert rows(report_differences(spark, None, before=after, after=after)) == []
+
+
+def test_a_table_survives_a_failed_replacement_and_can_be_restaged_from_itself(spark, tmp_path):
+    stage_table(spark.range(5), "numbers", tmp_path)
+    failing = spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        stage_table(failing, "numbers", tmp_path)
+    assert spark.table("numbers").count() == 5
+    stage_table(spark.table("numbers").where("id > 2"), "numbers", tmp_path)
+    assert_same_rows(rows(spark.table("numbers")), [(3,), (4,)])
+
+
 def test_the_unsorted_layout_has_the_same_rows(spark, messy_book):
     assert_matches_sql(report_layout(spark, messy_book), messy_book, REPORT_SQL)
 

@@ -10,10 +10,10 @@ from decimal import Decimal
 import pytest
 
 from perilbook import Rules, exposure_report
-from perilbook.functions.dates import current_month_start
-from perilbook.operators.report import REPORT_COLUMNS
+from perilbook.operators.report import REPORT_COLUMNS, unstage
 from perilbook.plans.report.blocks import flood_limit_total, location_schedule
-from perilbook.plans.report.monthly import report_from_staging, staging_rows
+from perilbook.plans.report.monthly import staging_rows
+from perilbook.report_date import current_month_start
 from perilbook.sources import TABLES
 from tests.books import CODES, write_book
 from tests.compare import assert_same_rows, rows
@@ -252,7 +252,7 @@ def reported(request, spark, tmp_path_factory) -> list[tuple]:
     book = write_book(tmp_path_factory.mktemp("cases"), tables)
     if request.param == "direct":
         return rows(exposure_report(spark, book, ASOF))
-    return rows(report_from_staging(staging_rows(spark, book, ASOF), ASOF))
+    return rows(unstage(staging_rows(spark, book, ASOF), ASOF))
 
 
 @pytest.mark.parametrize(("case", "name"), list(enumerate(CASES)))
@@ -268,7 +268,7 @@ def test_an_earlier_date_moves_only_the_premium(spark, tmp_path):
 
 
 def test_no_date_means_the_start_of_this_month(spark, tmp_path):
-    day = current_month_start().isoformat()
+    day = current_month_start(spark).isoformat()
     one_day = change("insurance_policy", effective_date=day, expiration_date=day)
     assert exposure_report(spark, single_book(tmp_path, one_day), asof=None).count() == 1
 
