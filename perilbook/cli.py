@@ -8,7 +8,6 @@ from datetime import date
 from typing import get_args
 
 from perilbook.catalog import JOBS, Job
-from perilbook.functions.dates import current_month_start
 from perilbook.rules import Rules
 from perilbook.session import build_session
 from perilbook.sources import load_sources
@@ -69,15 +68,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--landing", help="the folder in which new files arrive")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--poll-interval", help="keep running, as in '5 minutes'")
+        command.add_argument("--table-buckets", type=int, default=Feed.table_buckets)
     elif parameter.name == "output_dir":
         command.add_argument(flag, help="where the job keeps its tables; without it, they are lost")
+    elif parameter.name == "asof":
+        command.add_argument(flag, type=date.fromisoformat, help="default: the current month start")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.name not in _HANDLED_APART:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        default = current_month_start() if parameter.name == "asof" else parameter.default
         command.add_argument(
-            flag, type=_CONVERTERS[kind], default=default, help="default: %(default)s"
+            flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s"
         )
 
 
@@ -87,5 +88,7 @@ def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
     if "rules" in parameters:
         options["rules"] = Rules(strict=args.strict)
     if "feed" in parameters:
-        options["feed"] = Feed(args.landing, args.files_per_batch, args.poll_interval)
+        options["feed"] = Feed(
+            args.landing, args.files_per_batch, args.poll_interval, args.table_buckets
+        )
     return options

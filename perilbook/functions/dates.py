@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from perilbook.functions import ColumnOrName, as_column
 
 
-def current_month_start() -> date:
-    """The first day of this month, the date of the regular monthly report."""
-    return date.today().replace(day=1)
-
-
 def month_starts(first: date, last: date) -> list[date]:
     """The first day of every month from that of ``first`` to that of ``last``."""
     if first.replace(day=1) > last:

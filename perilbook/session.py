@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,6 +50,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame's rows on the executors inside the block only. Lost ones are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -32,11 +32,14 @@ class Feed:
         files_per_batch: the most files in one micro-batch; by default all that are waiting.
         poll_interval: keep running and look for files this often, as in '5 minutes'. By default
             a job stops once it has caught up.
+        table_buckets: the buckets of a new table that is kept current by key. A batch reads and
+            rewrites only those that it touches, so a large table with small batches wants many.
     """
 
     path: str | PathLike | None = None
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    table_buckets: int = 8
 
     def read(self, spark: SparkSession, book: Book, table: str) -> DataFrame:
         """The table as a stream with its declared schema."""

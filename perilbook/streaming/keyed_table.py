@@ -1,6 +1,7 @@
 """A Parquet table that a stream can update by key."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,79 +9,135 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perilbook.operators.joins import union_all
-from perilbook.sources.sinks import store_table
-from perilbook.sources.workspace import child_path, finished_children
+from perilbook.session import cached
+from perilbook.sources.workspace import (
+    child_path,
+    path_exists,
+    read_record,
+    replacing,
+    write_record,
+)
 
 _BOOKKEEPING = [T.StructField("_batch", T.LongType()), T.StructField("_keep", T.BooleanType())]
 
+# For each bucket, its live folders from oldest to newest: the batch, and the changes it holds.
+Manifest = list[list[tuple[int, int]]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One folder per micro-batch, holding the rows that it changed; the latest row of a key wins.
+    """Keys are dealt into buckets, and a batch writes a folder for each bucket that it touches.
+
+    The batch's manifest lists the live folders, in which the latest row of a key wins. It is
+    written last, and a replay starts again from the one before, which makes updates exactly-once.
+    A new folder absorbs its bucket's latest ones while they are less than twice its size. So a
+    bucket has logarithmically many, and a row is rewritten logarithmically often. Folders that the
+    last two manifests do not list may be expired by the storage's retention rules.
 
-    A batch therefore writes in proportion to its changes, not to the table. Replaying it replaces
-    the same folder, and a folder counts only once it is complete, which makes updates exactly-once.
-    Every ``snapshot_every``-th batch writes the whole table, so a reader needs only that many
-    folders. Older ones are never read again and may be expired by the storage's retention rules.
+    ``buckets`` applies to a new table only.
     """
 
     path: str
     keys: Sequence[str]
     schema: T.StructType
-    snapshot_every: int = 16
+    buckets: int
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the last stored batch, or -1. It is found by bisection, not by listing."""
+        bound = 1
+        while self._has_batch(spark, bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda n: not self._has_batch(spark, n)) - 1
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before a batch."""
-        return self._current(spark, self._folders(spark, before)).select(*self.schema.names)
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """The current rows, or those that a given batch left."""
+        manifest = self._manifest(spark, self.last_batch(spark) if batch_id is None else batch_id)
+        rows = self._stored(spark, dict(enumerate(manifest)))
+        return self._visible(self._latest(rows) if max(map(len, manifest)) > 1 else rows)
 
     def lookup(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The rows with the given distinct ``keys``, as they stood before a batch."""
+        """The rows with the given ``keys`` before a batch, read from their buckets only."""
         spark = keys.sparkSession
-        rows = self._current(spark, self._folders(spark, batch_id), keys)
-        return rows.select(*self.schema.names)
+        manifest = self._manifest(spark, batch_id - 1)
+        touched = self._bucket_sizes(keys, manifest) if any(manifest) else {}
+        rows = self._stored(spark, {bucket: manifest[bucket] for bucket in touched})
+        wanted = rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], "semi")
+        return self._visible(self._latest(wanted))
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> DataFrame:
         """Store one row per changed key, and return those rows read back.
 
         Where ``keep`` is false, the key is deleted instead.
         """
-        spark = changes.sparkSession
-        if self._folders(spark) != self._folders(spark, batch_id + 1):
+        manifest = self._manifest(changes.sparkSession, batch_id - 1)
+        return self._write(changes, batch_id, manifest, F.lit(True) if keep is None else keep)
+
+    def restate(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table as of a batch."""
+        self._write(rows, batch_id, self._manifest(rows.sparkSession, -1), F.lit(True))
+
+    def _write(self, rows: DataFrame, batch_id: int, manifest: Manifest, keep: Column) -> DataFrame:
+        spark = rows.sparkSession
+        if self._has_batch(spark, batch_id + 1):
             raise RuntimeError(f"{self.path} is ahead of its checkpoint; start in a new folder")
-        rows = changes.select(
+        rows = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             F.lit(batch_id).cast("long").alias("_batch"),
-            (F.lit(True) if keep is None else keep).alias("_keep"),
+            keep.alias("_keep"),
         )
-        kind = "changes" if batch_id % self.snapshot_every else "snapshot"
-        if kind == "snapshot":
-            if earlier := self._folders(spark, batch_id):
-                rows = self._latest(union_all([self._stored(spark, earlier), rows]))
-            rows = rows.where("_keep")
-        stored = store_table(rows, self.path, f"{batch_id:012}-{kind}")
-        return stored.where(f"_keep AND _batch = {batch_id}").select(*self.schema.names)
-
-    def _folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes since."""
-        needed = []
-        for name in finished_children(spark, self.path):
-            batch_id, kind = name.split("-")
-            if before is None or int(batch_id) < before:
-                needed = [name] if kind == "snapshot" else [*needed, name]
-        return needed
-
-    def _stored(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        reader = spark.read.schema(T.StructType([*self.schema, *_BOOKKEEPING]))
-        stored = reader.parquet(*[child_path(self.path, name) for name in folders])
+        with cached(rows), replacing(spark, self._folder(batch_id)) as folder:
+            absorbed = {}
+            for bucket, size in self._bucket_sizes(rows, manifest).items():
+                live, absorbed[bucket] = manifest[bucket], []
+                while live and live[-1][1] < 2 * size:
+                    size += live[-1][1]
+                    absorbed[bucket].append(live.pop())
+                live.append((batch_id, size))
+            merged = rows
+            if any(absorbed.values()):
+                merged = self._latest(union_all([self._stored(spark, absorbed), rows]))
+            # A deletion need only be remembered while an older folder may hold its key.
+            layered = [bucket for bucket in absorbed if len(manifest[bucket]) > 1]
+            merged = merged.withColumn("bucket", self._bucket(manifest))
+            merged = merged.where(F.col("_keep") | F.col("bucket").isin(layered))
+            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        for bucket in [*absorbed]:
+            if not path_exists(spark, self._folder(batch_id, f"bucket={bucket}")):
+                del absorbed[bucket], manifest[bucket][-1]
+        write_record(spark, self._manifest_path(batch_id), manifest)
+        written = self._stored(spark, {bucket: manifest[bucket][-1:] for bucket in absorbed})
+        return self._visible(written.where(F.col("_batch") == batch_id))
+
+    def _folder(self, batch_id: int, *names: str) -> str:
+        return child_path(self.path, f"{batch_id:012}", *names)
+
+    def _manifest_path(self, batch_id: int) -> str:
+        return child_path(self.path, "_manifests", f"{batch_id:012}.json")
+
+    def _has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        return path_exists(spark, self._manifest_path(batch_id))
+
+    def _manifest(self, spark: SparkSession, batch_id: int) -> Manifest:
+        if batch_id < 0:
+            return [[] for _ in range(self.buckets)]
+        if not self._has_batch(spark, batch_id):
+            raise RuntimeError(f"{self.path} is behind its checkpoint; start in a new folder")
+        return read_record(spark, self._manifest_path(batch_id))
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(len(manifest)))
+
+    def _bucket_sizes(self, rows: DataFrame, manifest: Manifest) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(manifest)).count().collect())
+
+    def _stored(self, spark: SparkSession, live: Mapping[int, list[tuple[int, int]]]) -> DataFrame:
+        folders = [self._folder(batch, f"bucket={n}") for n in live for batch, _ in live[n]]
+        stored = spark.read.schema(T.StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
         return stored if folders else stored.where(F.lit(False))
 
-    def _current(
-        self, spark: SparkSession, folders: Sequence[str], keys: DataFrame | None = None
-    ) -> DataFrame:
-        rows = self._stored(spark, folders)
-        if keys is not None:
-            rows = rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], "semi")
-        return (self._latest(rows) if len(folders) > 1 else rows).where("_keep")
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_keep").select(*self.schema.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self.keys]

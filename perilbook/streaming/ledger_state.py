@@ -99,7 +99,7 @@ def _keep_current(
     spark = updates.sparkSession
     folder = output_folder(spark, output_dir)
     stored = updates if delete_if is None else updates.drop(delete_if)
-    table = KeyedTable(child_path(folder, name), keys, stored.schema)
+    table = KeyedTable(child_path(folder, name), keys, stored.schema, feed.table_buckets)
     keep = None if delete_if is None else ~F.col(delete_if)
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changes, batch_id: table.upsert(changes, batch_id, keep)

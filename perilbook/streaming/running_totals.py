@@ -5,7 +5,6 @@ aggregate cannot do. A batch builds on the table as it stood before that batch,
 after a stop gives the same result. The standing tables are read once, when the job starts.
 """
 
-from datetime import date
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +15,13 @@ from perilbook.functions.amounts import or_zero, plain_amount
 from perilbook.functions.dates import day_of
 from perilbook.functions.text import fold
 from perilbook.operators.filters import booked_ledger
-from perilbook.operators.joins import union_all
+from perilbook.operators.joins import skew_join, union_all
 from perilbook.operators.locations import live_locations, with_places
 from perilbook.operators.policies import latest_per_number, numbered_policies, with_product
 from perilbook.operators.properties import named_properties
+from perilbook.report_date import AsOf, dated
 from perilbook.rules import PREMIUM, REPORT_DATE, VALUE_AT_RISK
+from perilbook.session import cached
 from perilbook.sources import Book, load_sources
 from perilbook.sources.workspace import child_path, materialize, output_folder
 from perilbook.streaming.feed import CATCH_UP, Feed
@@ -44,7 +45,7 @@ def stream_daily_product_premium(
     src, folder = load_sources(spark, book), output_folder(spark, output_dir)
     latest = latest_per_number(numbered_policies(src), "division_id")
     products = materialize(with_product(latest, src).select("policy_key", "product"))
-    days = _table(folder, "daily_product_premium", ["booking_day", "product"], _DAILY_PREMIUM)
+    days = _table(folder, "daily_product_premium", ["booking_day", "product"], _DAILY_PREMIUM, feed)
 
     def add_batch(entries: DataFrame, batch_id: int) -> None:
         by_number = entries.groupBy(
@@ -62,10 +63,11 @@ def stream_daily_product_premium(
     return days.read(spark)
 
 
+@dated
 def stream_state_contents(
     spark: SparkSession,
     book: Book,
-    asof: date = REPORT_DATE,
+    asof: AsOf = REPORT_DATE,
     output_dir: str | PathLike | None = None,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
@@ -73,50 +75,62 @@ def stream_state_contents(
 
     ``location_contents`` remembers each location's greatest text. When a greater one arrives, the
     old amount leaves the totals and the new one, if it can be read, enters them.
+
+    Which locations are live, and where, can differ from one start to the next. So a job that
+    resumes first restates the totals from ``location_contents``, and equals a clean run.
     """
     src, folder = load_sources(spark, book), output_folder(spark, output_dir)
     places = materialize(with_places(live_locations(src, asof).select("location_id"), src))
-    texts = _table(folder, "location_contents", ["location_id"], _LOCATION_CONTENTS)
-    states = _table(folder, "state_contents", ["country", "state"], _STATE_CONTENTS)
+    texts = _table(folder, "location_contents", ["location_id"], _LOCATION_CONTENTS, feed)
+    states = _table(folder, "state_contents", ["country", "state"], _STATE_CONTENTS, feed)
 
-    def movement(text: str, sign: int) -> Column:
-        return F.struct(
-            F.lit(sign).alias("locations"), (plain_amount(text) * sign).alias("contents")
-        )
+    def movements(locations: DataFrame, **signs: int) -> DataFrame:
+        amounts = [
+            F.struct(F.lit(sign).alias("locations"), (plain_amount(text) * sign).alias("contents"))
+            for text, sign in signs.items()
+        ]
+        moved = locations.select("location_id", F.inline(F.array(*amounts))).dropna()
+        return skew_join(moved, places, "location_id")
 
-    def add_batch(values: DataFrame, batch_id: int) -> None:
-        offered = values.groupBy("location_id").agg(F.max("text").alias("text"))
-        held = texts.lookup(offered, batch_id).selectExpr("location_id", "text AS replaced_text")
-        winners = offered.join(held, "location_id", "left").where(
-            F.col("replaced_text").isNull() | (F.col("text") > F.col("replaced_text"))
-        )
-        moved = (
-            texts.upsert(winners, batch_id)
-            .join(places, "location_id")
-            .select("*", F.inline(F.array(movement("text", 1), movement("replaced_text", -1))))
-        )
-        _add(states, moved.dropna(subset="contents"), batch_id, keep=F.col("locations") > 0)
+    def restate(batch_id: int) -> None:
+        states.restate(_summed(states, movements(texts.read(spark, batch_id), text=1)), batch_id)
 
+    def add_batch(values: DataFrame, batch_id: int) -> None:
+        with cached(values.groupBy("location_id").agg(F.max("text").alias("text"))) as offered:
+            held = texts.lookup(offered, batch_id)
+            held = held.selectExpr("location_id", "text AS replaced_text")
+            winners = offered.join(held, "location_id", "left").where(
+                F.col("replaced_text").isNull() | (F.col("text") > F.col("replaced_text"))
+            )
+            changed = texts.upsert(winners, batch_id)
+        if batch_id == resumed_at:
+            # A replay would otherwise build on the totals of the earlier start.
+            restate(batch_id)
+        else:
+            moved = movements(changed, text=1, replaced_text=-1)
+            _add(states, moved, batch_id, keep=F.col("locations") > 0)
+
+    resumed_at = texts.last_batch(spark)
+    if resumed_at >= 0:
+        restate(resumed_at)
     arrivals = named_properties(feed.read(spark, book, "custom_property"), src, [VALUE_AT_RISK])
     values = arrivals.selectExpr("instance_id AS location_id", "property_value AS text").dropna()
     feed.run(spark, folder, state_contents=values.writeStream.foreachBatch(add_batch))
     return states.read(spark)
 
 
-def _table(folder: str, name: str, keys: list[str], schema: str) -> KeyedTable:
-    return KeyedTable(child_path(folder, name), keys, StructType.fromDDL(schema))
+def _table(folder: str, name: str, keys: list[str], schema: str, feed: Feed) -> KeyedTable:
+    path = child_path(folder, name)
+    return KeyedTable(path, keys, StructType.fromDDL(schema), feed.table_buckets)
+
+
+def _summed(totals: KeyedTable, rows: DataFrame) -> DataFrame:
+    measures = [name for name in totals.schema.names if name not in totals.keys]
+    return rows.groupBy(*totals.keys).agg(*[or_zero(F.sum(name)).alias(name) for name in measures])
 
 
 def _add(totals: KeyedTable, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
     """Add ``changes`` to the totals that they touch."""
-    measures = [name for name in totals.schema.names if name not in totals.keys]
-    before = totals.read(changes.sparkSession, before=batch_id)
-    summed = (
-        union_all([changes.withColumn("touched", F.lit(True)), before])
-        .groupBy(*totals.keys)
-        .agg(
-            F.bool_or("touched").alias("touched"),
-            *[or_zero(F.sum(name)).alias(name) for name in measures],
-        )
-    )
-    totals.upsert(summed.where("touched"), batch_id, keep)
+    with cached(_summed(totals, changes)) as net:
+        before = totals.lookup(net, batch_id)
+        totals.upsert(_summed(totals, union_all([net, before])), batch_id, keep)

@@ -6,7 +6,6 @@ import pytest
 
 from perilbook.catalog import JOBS
 from perilbook.cli import build_parser, main
-from perilbook.functions.dates import current_month_start
 from perilbook.specifications import specification
 from tests.compare import assert_matches_sql
 
@@ -14,7 +13,7 @@ from tests.compare import assert_matches_sql
 def test_every_job_is_listed_and_takes_its_own_options(capsys):
     parser = build_parser()
     assert all(name in parser.format_help() for name in JOBS)
-    assert parser.parse_args(["exposure_report", "book"]).asof == current_month_start()
+    assert parser.parse_args(["exposure_report", "book"]).asof is None
     history = parser.parse_args(["exposure_report_history", "book", "--first-month", "2023-02-01"])
     assert (history.first_month, history.rerun) == (date(2023, 2, 1), False)
     with pytest.raises(SystemExit):

@@ -3,7 +3,9 @@
 import os
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from perilbook import SourceError
 from perilbook.catalog import JOBS
+from perilbook.sources import workspace
 from perilbook.specifications import specification
 from perilbook.streaming.feed import Feed
 from perilbook.streaming.keyed_table import KeyedTable
@@ -122,25 +125,76 @@ def test_arrivals_of_the_wrong_shape_are_refused(spark, empty_book, tmp_path):
         stream_ledger_ingest(spark, empty_book, feed=Feed(tmp_path))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], StructType.fromDDL("key int, value int"), 3)
+@pytest.mark.parametrize("replay", [False, True], ids=["after a clean stop", "with a replay"])
+def test_contents_resumed_in_a_later_month_equal_a_clean_run(spark, tmp_path, replay):
+    tables = {
+        "code_list": CODES,
+        "insurance_policy": [
+            (1, "A-1", "2023-06-15", "2024-06-15", 0, 1, 1),
+            (2, "A-2", "2024-06-15", "2025-06-15", 0, 1, 1),
+        ],
+        "policy_risk_location": [(10, 1, 1, None), (20, 2, 1, None)],
+    }
+    book, landing = write_book(tmp_path / "book", tables), tmp_path / "landing"
+
+    def totals(month: int) -> list[tuple]:
+        asof = date(2024, month, 1)
+        return rows(stream_state_contents(spark, book, asof, tmp_path / "out", Feed(landing)))
+
+    write_table(landing / "1.parquet", "custom_property", [(10, 0, "100")])
+    assert totals(6) == [(None, None, 1, 100)]
+    write_table(landing / "2.parquet", "custom_property", [(20, 0, "5000")])
+    assert totals(6) == [(None, None, 1, 100)]
+    if replay:
+        forget_last_commit(tmp_path / "out")
+    assert totals(7) == [(None, None, 1, 5000)]
+    write_table(landing / "3.parquet", "custom_property", [(20, 0, "60")])
+    assert totals(7) == [(None, None, 1, 60)]
+
+
+def keyed_table(folder: Path, buckets: int) -> KeyedTable:
+    return KeyedTable(str(folder), ["key"], StructType.fromDDL("key int, value int"), buckets)
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_through_merges(spark, tmp_path):
+    table = keyed_table(tmp_path, buckets=2)
     rng, expected = random.Random(0), {}
-    for batch in range(5):
+    for batch, size in enumerate([20, 4, 1, 0, 4]):
         before = dict(expected)
-        changes = {key: rng.randrange(3) for key in rng.sample([None, *range(7)], 4)}
+        changes = {key: rng.randrange(3) for key in rng.sample([None, *range(19)], size)}
         rows_in = spark.createDataFrame(changes.items(), table.schema)
         table.upsert(rows_in, batch, keep=F.col("value") > 0)
         expected = {key: value for key, value in (expected | changes).items() if value > 0}
         assert_same_rows(rows(table.read(spark)), expected.items())
 
     # Made-up debris of a batch that was stopped while writing.
-    unfinished = tmp_path / f"{5:012}-changes"
-    unfinished.mkdir()
+    unfinished = tmp_path / f"{5:012}" / "bucket=0"
+    unfinished.mkdir(parents=True)
     (unfinished / "part-00000.parquet").write_text("half a file")
     assert_same_rows(rows(table.read(spark)), expected.items())
-    assert len({Path(path).parent for path in table.read(spark).inputFiles()}) == 2
     looked_up = table.lookup(rows_in.select("key"), batch)
     assert_same_rows(rows(looked_up), [item for item in before.items() if item[0] in changes])
 
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
         table.upsert(rows_in, 0)
+    with pytest.raises(RuntimeError, match="behind its checkpoint"):
+        table.upsert(rows_in, 9)
+
+
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    table = keyed_table(tmp_path, buckets=4)
+    table.upsert(spark.range(1000).selectExpr("id AS key", "0 AS value"), 0)
+    visited, hadoop_path = [], workspace._hadoop_path
+    monkeypatch.setattr(
+        workspace, "_hadoop_path", lambda *args: visited.append(batch) or hadoop_path(*args)
+    )
+    for batch in range(1, 10):
+        change = spark.sql(f"SELECT 7 AS key, {batch} AS value")
+        table.upsert(change, batch)
+    assert len(set(Counter(visited).values())) == 1
+
+    assert pq.read_table(tmp_path / f"{batch:012}").num_rows == 1
+    found = table.lookup(change, batch + 1)
+    folders = {Path(path).parent for path in found.inputFiles()}
+    assert rows(found) == [(7, batch)]
+    assert len({folder.name for folder in folders}) == 1 and len(folders) == 3
