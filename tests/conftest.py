@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from perilbook.session import build_session
 from tests.books import messy_tables, write_book
+from tests.cases import Check, checker
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,6 +47,11 @@ def empty_book(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def check(spark, tmp_path) -> Check:
+    return checker(spark, tmp_path)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
