@@ -21,11 +21,13 @@ from perilbook.operators.subtotals import at_levels
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
+from perilbook.sources.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The smallest share that approx_crowded_addresses accepts. Its inverse bounds what is broadcast.
 MIN_ADDRESS_SHARE = 1e-4
+_COUNTERS_PER_SHARE = 16
 
 
 @dated
@@ -69,26 +71,24 @@ def shared_address_clash(spark: SparkSession, book: Book, asof: AsOf = REPORT_DA
 def approx_crowded_addresses(spark: SparkSession, book: Book, share: float = 0.001) -> DataFrame:
     """The few street addresses that make up at least ``share`` of all addresses ever recorded.
 
-    A frequent-items sketch names a bounded set of candidates that is sure to include them. A second
-    pass counts only those, so the mass of addresses that occur once is never shuffled.
+    A first pass counts the addresses in a fixed number of hashed counters. A crowded address must
+    lie in a counter that is crowded itself, and a second pass counts only the addresses of those.
+    So the mass of addresses that occur once is never shuffled, and the result is exact.
     """
     if not MIN_ADDRESS_SHARE <= share <= 1:
         raise ValueError(f"share must be from {MIN_ADDRESS_SHARE} to 1, not {share}")
     key = ["street_key", "postal_key"]
-    rows = address_keys(load_sources(spark, book)).withColumn("digest", F.xxhash64(*key))
-    candidates = rows.freqItems(["digest"], max(share / 2, MIN_ADDRESS_SHARE)).select(
-        F.explode("digest_freqItems").alias("digest"), F.lit(True).alias("candidate")
-    )
-    counts = (
-        rows.join(F.broadcast(candidates), "digest", "left")
-        .groupBy(*[F.when(F.col("candidate"), F.col(name)).alias(name) for name in key])
-        .agg(F.count("*").alias("occurrences"))
-    )
-    total = counts.agg(F.sum("occurrences")).scalar()
+    counter = F.pmod(F.xxhash64(*key), F.lit(round(_COUNTERS_PER_SHARE / share)))
+    rows = address_keys(load_sources(spark, book)).withColumn("counter", counter)
+    counters = materialize(rows.groupBy("counter").agg(F.count("*").alias("occurrences")))
+    total = counters.agg(F.sum("occurrences")).scalar()
+    is_crowded = F.col("occurrences") / F.col("total_rows") >= share
+    crowded = counters.withColumn("total_rows", total).where(is_crowded).drop("occurrences")
     return (
-        counts.withColumn("total_rows", total)
-        .where(F.col("occurrences") / F.col("total_rows") >= share)
-        .dropna(subset=key)
+        rows.join(F.broadcast(crowded), "counter")
+        .groupBy(*key)
+        .agg(F.count("*").alias("occurrences"), F.max("total_rows").alias("total_rows"))
+        .where(is_crowded)
     )
 
 
