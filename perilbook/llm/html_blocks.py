@@ -108,19 +108,26 @@ class _Reader:
 
 
 def _role(name: str, attributes: str, outer: int) -> int:
-    """What an element declares itself to be, within an element whose role is ``outer``."""
+    """What an element declares itself to be, within an element whose role is ``outer``.
+
+    The main element counts even inside furniture, as where a form is wrapped around a whole page.
+    """
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    if name == "main" or values.get("role") == "main":
+        return ARTICLE if outer == ARTICLE else MAIN
     if name in _FURNITURE_TAGS or name == "header" and outer == UNDECLARED:
         return FURNITURE
-    role = {"main": MAIN, "article": ARTICLE}.get(name, UNDECLARED)
-    if attributes and outer != FURNITURE and name not in ("html", "body"):
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            words = set(re.findall("[a-z]+", label))
-            marked = words & _FURNITURE_WORDS or "header" in words and outer == UNDECLARED
-            hidden = hidden or marked and not words & _DESCRIBING_WORDS
-        if hidden:
-            return FURNITURE
-        if values.get("role") == "main":
-            role = max(role, MAIN)
-    return max(role, outer)
+    if values and name not in ("html", "body") and _is_marked_as_furniture(values, outer):
+        return FURNITURE
+    return max(ARTICLE, outer) if name == "article" else outer
+
+
+def _is_marked_as_furniture(attributes: dict[str, str], outer: int) -> bool:
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        return True
+    for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        words = set(re.findall("[a-z]+", label))
+        marked = words & _FURNITURE_WORDS or "header" in words and outer == UNDECLARED
+        if marked and not words & _DESCRIBING_WORDS:
+            return True
+    return False

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.llm.batches import ranges, text_batches
+from perilbook.llm.batches import BATCH_BYTES, ranges, text_batches
 from perilbook.llm.sampling import sample_by_class
 from perilbook.llm.words import Spellings, Words, find_keys
 
@@ -23,6 +23,8 @@ SAMPLE_BYTES = 16 << 20
 LONGEST_NGRAM = 5
 MIN_SCORE = 0.4
 _WHOLE_WORD = 0
+# A batch holds a score for each word and language, so it shrinks beyond this many languages.
+_FEW_LANGUAGES = 32
 
 
 @dataclass(frozen=True)
@@ -147,9 +149,11 @@ def keep_identified(
 
 
 def _prediction(text_col: str, model: LanguageModel) -> Column:
+    batch_bytes = BATCH_BYTES // (1 + len(model.languages) // _FEW_LANGUAGES)
+
     @F.arrow_udf("lang_pred string, lang_score double")
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(model.predict, text_batches(arrays))
+        yield from map(model.predict, text_batches(arrays, batch_bytes))
 
     return predict(text_col)
 

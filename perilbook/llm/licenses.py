@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perilbook.llm.license_templates import TEMPLATES, Template
-from perilbook.operators.joins import broadcast_if_small, skew_join
-from perilbook.sources.workspace import materialize
+from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
+from perilbook.sources.workspace import materialize, materialize_counted
 
 MIN_CONTAINMENT = 0.8
+KEYS_PER_SCAN = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,21 +78,30 @@ def find_licenses(
 
     Words are runs of letters and digits, in lower case, and are numbered from 1. Where templates
     of one family match at one place, the one that explains most shingles wins, and then the first
-    by name. Only matches are shuffled, never texts or windows.
+    by name. Only candidates are shuffled, never texts or windows. The templates' band keys are
+    broadcast, about ``KEYS_PER_SCAN`` at most; any more take further scans of the documents.
     """
     wordings = _wordings(docs.sparkSession, templates, bands)
-    index = materialize(
+    index, keys = materialize_counted(
         _band_keys(wordings, bands.stride, bands)
         .groupBy("key")
         .agg(F.collect_set("template").alias("templates"), F.max(F.size("words")).alias("reach"))
     )
+    scans = 1 + keys // KEYS_PER_SCAN
+    candidates = union_all(
+        materialize(_candidates(docs, index.where(F.pmod("key", F.lit(scans)) == scan), bands))
+        for scan in range(scans)
+    )
+    return _best_at_each_place(_verify(candidates, wordings, min_containment, bands))
+
 
-    # The passage reaches a whole template to either side of the window.
+def _candidates(docs: DataFrame, index: DataFrame, bands: Bands) -> DataFrame:
+    """Each template with the passages around its colliding windows, a template long either side."""
     first = F.greatest(F.col("window") - F.col("reach"), F.lit(0))
     length = 2 * F.col("reach") + bands.window_shingles + bands.shingle_words
-    candidates = (
+    return (
         _band_keys(_with_words(docs.select("doc_id", "text")), bands.window_shingles, bands)
-        .join(broadcast_if_small(index), "key")
+        .join(F.broadcast(index), "key")
         .select(
             "doc_id",
             first.alias("first"),
@@ -100,7 +110,6 @@ def find_licenses(
         )
         .distinct()
     )
-    return _best_at_each_place(_verify(candidates, wordings, min_containment, bands))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:

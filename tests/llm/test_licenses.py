@@ -63,7 +63,8 @@ def test_several_notices_look_alikes_and_long_texts(spark):
     assert scan(spark, [*cases, *AWKWARD_TEXTS]) == [*cases.values(), *[[]] * len(AWKWARD_TEXTS)]
 
 
-def test_own_templates_and_bands(spark):
+def test_own_templates_and_bands_over_several_scans(spark, monkeypatch):
+    monkeypatch.setattr("perilbook.llm.licenses.KEYS_PER_SCAN", 50)
     templates = [Template(name, "own", "Free for all to use") for name in "BA"]
     bands = Bands(shingle_words=5, window_shingles=4, rows_per_band=2)
     texts = ["It is free for all to use.", "free for all"]

@@ -79,6 +79,7 @@ SINGLE_PAGES = {
     "<div><a href=/>Home</a> | <a href=/x>News</a></div><p>See <a href=/y>this</a>.": "See this.",
     CLUTTERED: "Head\nBody.\nOne\nTwo",
     "<div class=has-sidebar><div role=main>Kept</div></i></p><div>Beside</div></div>": "Kept",
+    "<form><label>Search</label><main><p>Wrapped</main>Send</form>": "Wrapped",
     "<div>" * 50_000 + "deep " * 100_000: " ".join(["deep"] * 100_000),
 }
 
