@@ -90,10 +90,11 @@ def nearest_neighbours(
     placed = [shard.alias("shard"), "vec_id", "vector"]
     rows, queries = rows.select(placed), materialize(search.add_cell(queries).select(placed))
 
-    at_home = materialize(search.run(queries.withColumn("bound", F.lit(math.inf)), rows))
+    unbounded = queries.withColumn("bound", F.lit(math.inf))
+    at_home = materialize(_search_shards(search, unbounded, rows))
     kth = _nearest(at_home, k).where(F.col("rank") == k).select("query_id", "score")
     bounded = queries.join(kth.toDF("vec_id", "bound"), "vec_id", "left").fillna(math.inf, "bound")
-    elsewhere = search.run(search.send_onward(materialize(bounded), shards), rows)
+    elsewhere = _search_shards(search, search.send_onward(materialize(bounded), shards), rows)
     return _nearest(at_home.union(elsewhere), k)
 
 
@@ -150,21 +151,11 @@ class _Search:
 
         return queries.mapInArrow(route, queries.schema)
 
-    def run(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
-        """The best of each shard for the queries sent to it. A busy shard takes them in blocks."""
-        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
-        loads = broadcast_if_small(materialize(queries.groupBy("shard").agg(blocks)))
-        own_block = F.pmod(F.hash("vec_id"), "blocks")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        queries = skew_join(queries, loads, "shard").withColumn("block", own_block).drop("blocks")
-        rows = skew_join(rows, loads, "shard").withColumn("block", every_block).drop("blocks")
-        paired = queries.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
-        return paired.applyInArrow(lambda asked, shard: self._search_shard(asked, shard), _FOUND)
-
     def _reach(self, points: np.ndarray, kth_distances: np.ndarray) -> np.ndarray:
         return self.stretch * kth_distances**2 + _ROUNDING_SLACK * squared_norms(points)
 
-    def _search_shard(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
+    def search_shard(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
+        """Each query's best in one shard that are within its ``bound``."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(shard):
             leaves = _Leaves(shard.sort_by("vec_id"), self.matrix)
@@ -212,6 +203,18 @@ class _Leaves:
         self.vectors, self.points = vectors[members], points[members]
 
 
+def _search_shards(search: _Search, queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The best of each shard for the queries sent to it. A busy shard takes them in blocks."""
+    blocks = F.ceil(F.count("*") / search.block_rows).alias("blocks")
+    loads = broadcast_if_small(materialize(queries.groupBy("shard").agg(blocks)))
+    own_block = F.pmod(F.hash("vec_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    queries = skew_join(queries, loads, "shard").withColumn("block", own_block).drop("blocks")
+    rows = skew_join(rows, loads, "shard").withColumn("block", every_block).drop("blocks")
+    paired = queries.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
+    return paired.applyInArrow(lambda asked, shard: search.search_shard(asked, shard), _FOUND)
+
+
 def _best_per_row(distances: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` nearest different ids of each row, ties to the smaller."""
     rows = np.arange(len(ids))[:, None]

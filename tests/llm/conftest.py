@@ -1,6 +1,22 @@
+import re
+
 import pytest
+from pyspark.cloudpickle import Pickler
 
 
 @pytest.fixture(scope="session")
 def corpus(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def tasks_are_self_contained(monkeypatch) -> None:
+    """Fail if task code refers to a part of the library that executors would have to import."""
+    reduce = Pickler.reducer_override
+
+    def checked(pickler, value):
+        module = str(getattr(value, "__module__", ""))
+        assert not re.match(r"perilbook\.(?!llm\b)", module), f"a task needs {value!r}"
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(Pickler, "reducer_override", checked)
