@@ -2,27 +2,29 @@
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from perilbook.llm.batches import offsets_of
 from perilbook.llm.components import least_of_group, linked_groups
 from perilbook.llm.multi_index import MultiIndex, unit_vectors
-from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix
+from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix, task_rows
 from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.sources.workspace import materialize
 
 TARGET_RECALL = 0.995
-CELL_ROWS = 128
-TILE_ROWS = 1024
+CELL_ROWS = 32
+REGION_ROWS = 16_384
 SAMPLE_VALUES = 1 << 21
 
 _LEAST_CODES, _SAMPLE_ROWS_PER_CODE = 2, 8
 _VECTORS_AT_ONCE = 1024
-_CELL = ["label", "cell"]
+_REGION = ["label", "region"]
 _VERIFIED = "node long, links long, root long"
 
 
@@ -31,7 +33,7 @@ def embedding_duplicates(
     min_cosine: float,
     target_recall: float = TARGET_RECALL,
     cell_rows: int = CELL_ROWS,
-    tile_rows: int = TILE_ROWS,
+    region_rows: int = REGION_ROWS,
     sample_values: int = SAMPLE_VALUES,
     seed: int = 0,
 ) -> DataFrame:
@@ -44,8 +46,9 @@ def embedding_duplicates(
     The codebooks are fitted to a sample of ``sample_values`` components at most, and sized so that
     the largest label has about ``cell_rows`` vectors to a cell. Every vector is indexed, and visits
     as many cells as it takes to find ``target_recall`` of the pairs at exactly ``min_cosine``.
-    Equal vectors are merged first, and a crowded cell is compared in tiles of about ``tile_rows``
-    by ``tile_rows``, each returning counts and stars instead of pairs.
+    Equal vectors are merged first. Cells are grouped into regions of up to about ``region_rows``
+    vectors, and a vector is sent once to each region that it visits. A region with over twice that
+    many is compared in blocks, and tasks return counts and stars instead of pairs.
 
     A row links with nothing if its label is null, or if its vector is null, zero, not finite or of
     another size than most. Every row gives one row, and repeated rows link with one another. A
@@ -69,11 +72,15 @@ def embedding_duplicates(
     if size:
         rng = np.random.default_rng(seed)
         sample = sample_matrix(nodes.select("label", "vector"), sample_values // size)
-        (largest_label,) = nodes.groupBy("label").count().agg(F.max("count")).first()
+        labels = materialize(nodes.groupBy("label").count())
+        largest_label, total = labels.agg(F.max("count"), F.sum("count")).first()
         codes = min(math.isqrt(largest_label // cell_rows), len(sample) // _SAMPLE_ROWS_PER_CODE)
         index = MultiIndex.fit(sample, max(codes + 1, _LEAST_CODES), rng)
         probes = index.probes_for_recall(sample, min_cosine, target_recall, rng)
-        verified = materialize(_verify(_visits(nodes, index, probes), min_cosine, tile_rows))
+        region_rows = task_rows(nodes.sparkSession, total, region_rows)
+        regions = labels.select("label", F.ceil(F.col("count") / region_rows).alias("regions"))
+        visits = _visits(skew_join(nodes, broadcast_if_small(regions), "label"), index, probes)
+        verified = materialize(_verify(visits, min_cosine, 2 * region_rows))
 
     component_id = F.coalesce("component_id", "vec_id")
     outcomes = _outcomes(nodes, verified)
@@ -86,69 +93,104 @@ def embedding_duplicates(
 
 
 def _visits(nodes: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
-    """A row for each node in its ``home`` cell, and in each later ``cell`` that it visits.
+    """A row for each node in each ``region`` of the grid, with the ``cells`` it visits there.
 
-    Of two nodes in different cells, the one in the earlier cell travels, so they meet only once.
+    Of two nodes in different cells, the one in the earlier cell travels, so they meet only once. A
+    node's own cell thus comes first, in the region where it is ``resident``.
     """
 
-    @F.arrow_udf("array<long>")
-    def traverse(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in arrays:
+    @F.arrow_udf("array<struct<region long, cells array<int>>>")
+    def traverse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, regions in batches:
             for first in range(0, len(vectors), _VECTORS_AT_ONCE):
-                nearest = index.nearest_cells(as_matrix(vectors[first : first + _VECTORS_AT_ONCE]))
-                cells = np.column_stack(list(islice(nearest, probes)))
-                yield pa.array([row[row >= row[0]] for row in cells], pa.list_(pa.int64()))
-
-    routed = materialize(nodes.withColumn("cells", traverse("vector")).drop("digest", "first_id"))
-    home, cell = F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")
-    return routed.select("label", "node", "copies", "vector", home, cell)
-
-
-def _verify(visits: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Compare each cell's visitors with its residents, a block of each at a time."""
-    is_resident = F.col("home") == F.col("cell")
+                some = slice(first, first + _VECTORS_AT_ONCE)
+                nearest = islice(index.nearest_cells(as_matrix(vectors[some])), probes)
+                yield _by_region(np.column_stack([*nearest]), regions[some].to_numpy(), index.cells)
+
+    kept = ["label", "node", "copies", "vector"]
+    routed = materialize(nodes.select(*kept, traverse("vector", "regions").alias("visits")))
+    visits = routed.select(*kept, F.posexplode("visits").alias("turn", "visit"))
+    return visits.select(*kept, "visit.*", (F.col("turn") == 0).alias("resident"))
+
+
+def _by_region(nearest: np.ndarray, regions: np.ndarray, grid_cells: int) -> pa.Array:
+    """Each row's cells from its first onward, grouped into so many ``regions`` of equal size."""
+    ascending = np.sort(nearest, axis=1)
+    rows, places = np.nonzero(ascending >= nearest[:, :1])
+    cells = ascending[rows, places]
+    region = cells * regions[rows] // grid_cells
+    starts = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (np.diff(region, prepend=-1) > 0))
+    lists = pa.ListArray.from_arrays(np.append(starts, len(cells)), cells.astype(np.int32))
+    visits = pa.StructArray.from_arrays([region[starts], lists], ["region", "cells"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[starts])), visits)
+
+
+def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Bring each region's visitors to its residents; if crowded, a block of each at a time."""
     crowded = materialize(
-        visits.groupBy(*_CELL)
+        visits.groupBy(*_REGION)
         .agg(
-            F.ceil(F.count("*") / tile_rows).alias("visitor_blocks"),
-            F.ceil((F.count_if(is_resident) + 1) / tile_rows).alias("resident_blocks"),
+            F.ceil(F.count("*") / block_rows).alias("visitor_blocks"),
+            F.ceil((F.count_if("resident") + 1) / block_rows).alias("resident_blocks"),
         )
         .where(F.col("visitor_blocks") > 1)
     )
-    visits = skew_join(visits, broadcast_if_small(crowded), _CELL, "left").fillna(
+    visits = skew_join(visits, broadcast_if_small(crowded), _REGION, "left").fillna(
         1, ["visitor_blocks", "resident_blocks"]
     )
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        block = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks"))
-        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
-        columns = [F.col(name).alias(name) for name in (*_CELL, "node", "copies", "vector", "home")]
-        tiled = rows.select(*columns, block.alias(own), every_block.alias(other))
-        return tiled.groupBy(*_CELL, "visitor", "resident")
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).alias(f"{own}_block")
+        others = F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)
+        # Both sides come from one table, and new aliases keep their columns apart.
+        names = (*_REGION, "node", "copies", "vector", "cells", "resident")
+        columns = [F.col(name).alias(name) for name in names]
+        blocked = rows.select(*columns, block, F.explode(others).alias(f"{other}_block"))
+        return blocked.groupBy(*_REGION, "visitor_block", "resident_block")
 
+    residents = visits.where("resident").withColumn("cells", F.slice("cells", 1, 1))
     return (
-        in_tiles(visits, "visitor", "resident")
-        .cogroup(in_tiles(visits.where(is_resident), "resident", "visitor"))
-        .applyInArrow(lambda visitors, residents: _link(visitors, residents, min_cosine), _VERIFIED)
+        in_blocks(visits, "visitor", "resident")
+        .cogroup(in_blocks(residents, "resident", "visitor"))
+        .applyInArrow(lambda guests, hosts: _link(guests, hosts, min_cosine), _VERIFIED)
     )
 
 
 def _link(visitors: pa.Table, residents: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked node of a tile, with the rows that it links to there and its star's root."""
-    a, b = visitors["node"].to_numpy(), residents["node"].to_numpy()
-    linked = np.zeros((len(a), len(b)), bool)
-    if linked.size:
-        left, right = (unit_vectors(as_matrix(side["vector"])) for side in (visitors, residents))
-        from_elsewhere = visitors["home"].to_numpy() != visitors["cell"].to_numpy()
-        linked = (left @ right.T >= min_cosine) & (from_elsewhere[:, None] | (a[:, None] < b))
-    i, j = np.nonzero(linked)
-    nodes, numbers = np.unique(np.append(a, b), return_inverse=True)
-    a, b = numbers[: len(a)][i], numbers[len(a) :][j]
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, a, residents["copies"].to_numpy()[j])
-    np.add.at(links, b, visitors["copies"].to_numpy()[i])
-    roots = nodes[least_of_group(len(nodes), a, b)]
-    return pa.table({"node": nodes, "links": links, "root": roots}).filter(pa.array(links > 0))
+    """Each linked node of a block, with the rows that it links to there and its star's root."""
+    shared = ["node", "copies", "vector"]
+    both = pa.concat_tables([visitors.select(shared), residents.select(shared)])
+    nodes, rows, numbers = np.unique(both["node"], return_index=True, return_inverse=True)
+    copies, vectors = both["copies"].to_numpy()[rows], unit_vectors(as_matrix(both["vector"])[rows])
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for guests, hosts, at_home in _meetings(visitors, residents):
+        a, b = numbers[guests], numbers[len(visitors) + hosts]
+        linked = (vectors[a] @ vectors[b].T >= min_cosine) & (~at_home[:, None] | (a[:, None] < b))
+        if linked.any():
+            links[a] += linked @ copies[b]
+            links[b] += copies[a] @ linked
+            i, j = np.nonzero(linked & (roots[a][:, None] != roots[b]))
+            roots = least_of_group(len(nodes), roots[a[i]], roots[b[j]])[roots]
+    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
+
+
+def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell by cell, in bounded runs: its visitors, its residents, and which visitors live there."""
+    homes = np.asarray(pc.list_flatten(residents["cells"]))
+    cells = np.asarray(pc.list_flatten(visitors["cells"]))
+    owners = np.asarray(pc.list_parent_indices(visitors["cells"]))
+    at_home = np.asarray(visitors["resident"])[owners] & (np.diff(owners, prepend=-1) > 0)
+    visits = dict(_runs_by_cell(cells))
+    for cell, hosts in _runs_by_cell(homes):
+        for some_visits, some_hosts in product(visits.get(cell, ()), hosts):
+            yield owners[some_visits], some_hosts, at_home[some_visits]
+
+
+def _runs_by_cell(cells: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    order = np.argsort(cells)
+    distinct, starts = np.unique(cells[order], return_index=True)
+    for cell, places in zip(distinct.tolist(), np.split(order, starts[1:])):
+        yield cell, np.array_split(places, 1 + len(places) // _VECTORS_AT_ONCE)
 
 
 def _outcomes(nodes: DataFrame, verified: DataFrame) -> DataFrame:

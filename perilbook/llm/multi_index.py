@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from perilbook.llm.kdtree import KdTree
 from perilbook.llm.vectors import squared_norms
 
 _KMEANS_PASSES = 12
@@ -27,6 +28,11 @@ class MultiIndex:
         """Learn each codebook by k-means on its half of the sample."""
         return cls(tuple(_kmeans(half, size, rng) for half in _halves(sample)))
 
+    @property
+    def cells(self) -> int:
+        """The number of cells in the grid."""
+        return len(self.codebooks[0]) ** 2
+
     def nearest_cells(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Every vector's nearest cell, then its second nearest, and so on through the grid.
 
@@ -92,4 +98,5 @@ def _kmeans(points: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarr
         sums, counts = np.zeros_like(centres), np.bincount(codes, minlength=size)[:, None]
         np.add.at(sums, codes, points)
         centres = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
-    return centres
+    # Similar codes get neighbouring numbers, so a traversal keeps to few stretches of the grid.
+    return centres[np.concatenate(KdTree.build(centres, 2)[1])] if centres.size else centres

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of, ranges
 from perilbook.llm.kdtree import KdTree, squared_box_distances
-from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix, squared_norms
+from perilbook.llm.vectors import (
+    as_matrix,
+    commonest_size,
+    is_usable,
+    sample_matrix,
+    squared_norms,
+    task_rows,
+)
 from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.sources.workspace import materialize
 
@@ -32,7 +39,6 @@ SAMPLE_VALUES = 1 << 22
 QUERY_BLOCK_ROWS = 16_384
 
 _LEAF_ROWS = 32
-_SMALLEST_SHARD = 2048
 _QUERIES_AT_ONCE = 256
 _ROUTES_AT_ONCE = 1 << 16
 _ROUNDING_SLACK = 1e-20
@@ -73,9 +79,7 @@ def nearest_neighbours(
     queries = _vectors(queries).where(F.size("vector") == size)
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    # Large shards mean few copies of each query, but there should be enough to occupy the cluster.
-    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = min(shard_rows, max(total // partitions, _SMALLEST_SHARD))
+    shard_rows = task_rows(candidates.sparkSession, total, shard_rows)
     matrix = np.random.default_rng(seed).standard_normal((size, projections))
     sample = sample_matrix(candidates, sample_values // size).reshape(-1, size)
     top, _ = KdTree.build(sample @ matrix, len(sample) * shard_rows / total)

@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.llm.sampling import uniform_draw
 
+_SMALLEST_TASK = 2048
+
 
 def is_usable(vector: str) -> Column:
     """Whether a vector is there, is not zero, and has only finite components."""
@@ -31,6 +33,15 @@ def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
     return as_matrix(thinned.select("vector").orderBy(share).limit(rows).toArrow()["vector"])
 
 
+def task_rows(spark: SparkSession, total: int, most: int) -> int:
+    """How many of ``total`` vectors a task should hold, up to ``most``.
+
+    Large tasks mean that few vectors are copied, but there should be enough to occupy the cluster.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(total // partitions, _SMALLEST_TASK))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one size as rows of doubles."""
     values = np.asarray(pc.list_flatten(vectors), np.float64)
