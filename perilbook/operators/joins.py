@@ -39,15 +39,12 @@ def skew_join(
 def optional_join(rows: DataFrame, other: DataFrame, key: str, matched: Column) -> DataFrame:
     """A left join for ``rows`` that already know if they are ``matched``, split on either side.
 
-    It runs as an inner join, in which all unmatched rows meet one extra row of nulls.
+    It runs as an inner join, in which all unmatched rows meet one extra row of nulls. Like
+    ``skew_join`` it has a partitioning of its own, since it joins on a derived key.
     """
     nothing = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    padded = union_all([other.where(F.col(key).isNotNull()), nothing])
-    return skew_join(
-        rows.withColumn("_match", F.struct(F.when(matched, F.col(key)).alias(key))),
-        padded.withColumn("_match", F.struct(key)).drop(key),
-        "_match",
-    ).drop("_match")
+    padded = union_all([other.dropna(subset=key).withColumnRenamed(key, "_match"), nothing])
+    return rows.join(padded, F.when(matched, F.col(key)).eqNullSafe(F.col("_match"))).drop("_match")
 
 
 def pad_missing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

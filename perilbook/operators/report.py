@@ -37,6 +37,7 @@ from perilbook.operators.policies import (
 )
 from perilbook.operators.properties import AMOUNT_COLUMNS, amount_texts
 from perilbook.rules import DEFAULT_RULES, POLICY_LIMIT, Rules
+from perilbook.session import side_by_side
 from perilbook.sources import Sources
 from perilbook.sources.workspace import materialize
 
@@ -162,13 +163,13 @@ def unrounded_rows(
     Only the numbers of reportable policies are joined at all. An expired policy that shares such a
     number lists its locations too.
     """
-    cover = stored_cover(src, reportable_policies(src, first, last, rules))
-    spine = location_spine(
-        listed_policies(cover),
-        src,
-        printed_details(src, rules.occupancy_width),
-        amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict),
+    cover, details, amounts = side_by_side(
+        premiums.sparkSession,
+        lambda: stored_cover(src, reportable_policies(src, first, last, rules)),
+        lambda: printed_details(src, rules.occupancy_width),
+        lambda: amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict),
     )
+    spine = location_spine(listed_policies(cover), src, details, amounts)
     spine = reported_flood_limit(active_locations(spine, first))
     reportable = is_in_term(first, last) & is_reported_product(rules.excluded_products)
     rows = assemble_exposure(spine, cover, reportable, premiums, src).where(reportable)

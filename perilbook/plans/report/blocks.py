@@ -14,6 +14,12 @@ from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, FLOOD_LIMIT, REPORT_DATE, Rules
 from perilbook.sources import Book, load_sources
 
+# Opening a table takes a listing and a footer, so each job opens those that it needs side by side.
+_LOCATIONS = ("policy", "policy_risk_location")
+_PROPERTIES = (*_LOCATIONS, "custom_property", "custom_property_definition")
+_WORDED_LIMITS = ("policy", "policy_coverage_part", "policy_limit")
+_LIMITS = (*_WORDED_LIMITS, "limit_definition")
+
 
 @dated
 def location_schedule(
@@ -24,7 +30,7 @@ def location_schedule(
     A location has one row per combination of its distinct addresses and buildings. A policy with
     no location keeps a row of nulls; one whose locations were all removed disappears.
     """
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open([*_LOCATIONS, "address", "policy_risk_location_building"])
     policies = locations.spine_policies(src)
     spine = locations.location_spine(policies, src, locations.printed_details(src))
     return personal_terror(active_locations(spine, asof), rules.personal_terror_prefixes).select(
@@ -39,7 +45,7 @@ def location_schedule(
 
 def policy_details(spark: SparkSession, book: Book) -> DataFrame:
     """Terms, product, underwriter, policy limit, excess and one insured name per policy number."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open([*_LOCATIONS, *_LIMITS, "insured_names"])
     return coverage.policy_details(numbered_policies(src), src)
 
 
@@ -53,17 +59,20 @@ def net_premium(
 
 def peril_deductibles(spark: SparkSession, book: Book) -> DataFrame:
     """The highest policy, earthquake, windstorm and flood deductible per policy number."""
-    return coverage.peril_deductibles(coverage.covered_deductibles(load_sources(spark, book)))
+    src = load_sources(spark, book).open([*_LIMITS, "policy_deductible_sir"])
+    return coverage.peril_deductibles(coverage.covered_deductibles(src))
 
 
 def quota_share(spark: SparkSession, book: Book) -> DataFrame:
     """The insurer's percentage of each policy limit that it shares with other insurers."""
-    return coverage.quota_share(coverage.quota_limits(load_sources(spark, book)))
+    src = load_sources(spark, book).open(_WORDED_LIMITS)
+    return coverage.quota_share(coverage.quota_limits(src))
 
 
 def coverage_flags(spark: SparkSession, book: Book) -> DataFrame:
     """Whether each policy number includes TRIA and Terrorism cover; conflicts give both answers."""
-    return coverage.coverage_flags(load_sources(spark, book))
+    src = load_sources(spark, book).open([*_LOCATIONS, *_LIMITS])
+    return coverage.coverage_flags(src)
 
 
 def location_property_max(
@@ -73,7 +82,7 @@ def location_property_max(
 
     Where a property has several values the greatest text wins, even if it is not a number.
     """
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open(_PROPERTIES)
     text_names = {"contents": "contents_text", "eq_limit": "eq_text", "ws_limit": "ws_text"}
     texts = properties.amount_texts(src, *text_names)
     return (
@@ -89,7 +98,7 @@ def location_property_max(
 
 def flood_limit_values(spark: SparkSession, book: Book, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The flood limits entered for locations of policies in finance's book with a defined limit."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open([*_PROPERTIES, *_LIMITS, "v_bus"])
     eligible = locations.locations_of(coverage.flood_eligible_policies(src), src)
     entered = properties.location_properties(eligible, src, FLOOD_LIMIT)
     return properties.flood_limit_values(entered, rules.strict)
@@ -97,7 +106,7 @@ def flood_limit_values(spark: SparkSession, book: Book, rules: Rules = DEFAULT_R
 
 def flood_limit_total(spark: SparkSession, book: Book) -> DataFrame:
     """For each location, the sum of its policy's flood limits. The report does not print it."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open([*_LOCATIONS, *_LIMITS])
     totals = src.policy.select("policy_id").join(coverage.flood_limit_total(src), "policy_id")
     return locations.locations_of(totals, src).select(
         "location_id", "policy_id", "flood_limit_total"
@@ -109,7 +118,7 @@ def policies_in_force(
     spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The register of reportable policies in force, with their parties and number of locations."""
-    src = load_sources(spark, book)
+    src = load_sources(spark, book).open([*_LOCATIONS, "insured_names", "division"])
     parties = policy_parties(in_force(policy_terms(src), asof), src)
     name_counts = src.insured_names.groupBy("policy_id").agg(
         F.count_distinct(fold("name")).alias("named_insureds")

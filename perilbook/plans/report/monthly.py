@@ -15,6 +15,7 @@ from perilbook.operators.locations import location_spine, printed_details
 from perilbook.operators.properties import AMOUNT_COLUMNS, staged_amounts
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from perilbook.session import side_by_side
 from perilbook.sources import Book, load_sources
 from perilbook.sources.book import read_stored
 from perilbook.sources.sinks import export_report, read_export, stage_table, store_table
@@ -76,12 +77,16 @@ def staging_rows(
     the occupancy uncut, contents without a fallback, and one row per flood limit.
     """
     src = load_sources(spark, book).open()
-    cover = report.stored_cover(src)
-    texts, flood_limits = staged_amounts(src, rules.strict)
-    spine = location_spine(report.listed_policies(cover), src, printed_details(src), texts)
+    cover, (texts, flood_limits), details, premiums = side_by_side(
+        spark,
+        lambda: report.stored_cover(src),
+        lambda: staged_amounts(src, rules.strict),
+        lambda: printed_details(src),
+        lambda: report.premium_block(src, asof, rules),
+    )
+    spine = location_spine(report.listed_policies(cover), src, details, texts)
     shows_flood = F.col("flood_eligible") & F.col("has_flood_limit")
     spine = optional_join(active_locations(spine, asof), flood_limits, "location_id", shows_flood)
-    premiums = report.premium_block(src, asof, rules)
     rows = report.assemble_exposure(spine, cover, F.lit(True), premiums, src)
     flagged = personal_terror(rows, rules.personal_terror_prefixes)
     staged = whole_amounts(flagged, ["contents", "flood_limit"], rules.strict)

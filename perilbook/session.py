@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash instead of sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A well compressed shuffle can hold much work in a megabyte; spread it over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The report alone generates more classes than Spark keeps by default. Keeping them spares
     # later months, passes and micro-batches from compiling the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -69,3 +71,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for steps of different kinds."""
+    return run_together(spark, lambda step: step(), steps)

@@ -1,5 +1,6 @@
 """The book of business: the sixteen relations that every job reads."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
@@ -55,8 +56,11 @@ class Sources:
 
     def open(self, names: Iterable[str] = RELATIONS) -> "Sources":
         """Open and check several relations side by side, instead of one by one as they are used."""
+        by_table = defaultdict(list)
+        for name in names:
+            by_table[(RELATIONS.get(name) or _VIEWS[name])[0]].append(name)
         with ThreadPoolExecutor() as pool:
-            list(pool.map(self.__getitem__, names))
+            list(pool.map(lambda alike: [self[name] for name in alike], by_table.values()))
         return self
 
     def create_views(self) -> None:
