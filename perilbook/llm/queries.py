@@ -15,8 +15,12 @@ from perilbook.llm.packing import pack_documents
 from perilbook.llm.sentence_pieces import encode_texts
 from perilbook.llm.simhash import near_duplicate_groups
 from perilbook.llm.token_counts import count_tokens
-from perilbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.llm.toxicity import (
+    ToxicityModel,
+    labelled_texts,
+    score_toxicity,
+    train_toxicity_model,
+)
 from perilbook.sources.workspace import child_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -36,15 +40,9 @@ def read_table(spark: SparkSession, corpus: str, table: str) -> DataFrame:
 
 
 def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
-    """The model learned from ``labels``, less a third. One toxic label makes a document toxic."""
-    labels = (
-        read_table(spark, corpus, "labels")
-        .where(~_held_out_from_toxicity())
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-    )
-    texts = read_table(spark, corpus, "documents").select("doc_id", "text")
-    return train_toxicity_model(skew_join(texts, broadcast_if_small(labels), "doc_id"))
+    """The model learned from ``labels``, less a third that is held out."""
+    labels = read_table(spark, corpus, "labels").where(~_held_out_from_toxicity())
+    return train_toxicity_model(labelled_texts(read_table(spark, corpus, "documents"), labels))
 
 
 def corpus_language_model(spark: SparkSession, corpus: str) -> LanguageModel:

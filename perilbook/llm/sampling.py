@@ -1,4 +1,4 @@
-"""A repeatable sample of labelled texts, of bounded size, to fit a classifier on."""
+"""Repeatable samples of bounded size, to fit a classifier or an index on."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ def uniform_draw(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def sample_rows(df: DataFrame, most: int) -> DataFrame:
+    """All rows, or ``most`` of them. Only about twice that many leave the tasks that read them."""
+    draw = uniform_draw(*df.columns)
+    return df.where(draw < _OVERDRAW * most / max(df.count(), 1)).orderBy(draw).limit(most)
+
+
 def sample_by_class(labelled: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct whole ``(text, label)`` rows, with an equal share of ``max_bytes`` for each label.
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of, ranges, text_batches
 from perilbook.llm.noisy_or import BIAS, Bags, fit_noisy_or, hazard, probability
-from perilbook.llm.sampling import sample_by_class
+from perilbook.llm.sampling import sample_by_class, sample_rows
 from perilbook.llm.words import Spellings, Words, find_keys, map_characters
 from perilbook.sources.workspace import materialize
 
+SAMPLE_LABELS = 50_000
 SAMPLE_BYTES = 32 << 20
 STEM_LENGTHS = range(3, 9)
 
@@ -86,6 +87,19 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([toxicity, offending], ["toxicity", "toxic_sentences"])
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, sample_labels: int = SAMPLE_LABELS
+) -> DataFrame:
+    """The ``text`` of up to ``sample_labels`` documents of each ``toxic`` label, by ``doc_id``.
+
+    The labels are sampled first and broadcast, so the texts are not shuffled however many are
+    labelled. A document with several labels is toxic if any says so.
+    """
+    verdicts = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    clean, toxic = (sample_rows(verdicts.where(F.col("toxic") == n), sample_labels) for n in (0, 1))
+    return docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+
+
 def train_toxicity_model(
     docs: DataFrame,
     text_col: str = "text",
