@@ -29,8 +29,7 @@ _STOPS = ".!?…"
 _BREAKS = "\n\r。！？।؟"
 _OTHER, _STOP, _SPACE, _BREAK = range(4)
 
-_LEAST_TOXIC_DOCS = 3
-_LEAST_LIFT = 4
+_LEAST_TOXIC_DOCS, _LEAST_TOXIC_USES, _LEAST_LIFT = 2, 5, 3
 _FAMILY_WORDS = 5
 
 _PREDICTION = "toxicity double, toxic_sentences array<struct<start long, end long, score double>>"
@@ -156,11 +155,14 @@ def _character_kind(character: str) -> int:
 
 
 def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the key of its whole spelling, and with those of its stems."""
+    """Each word with the key of its whole spelling, and with those of its stems.
+
+    A stem is shorter than its word, so a harmless word does not excuse those that begin with it.
+    """
     spellings = Spellings(vocabulary)
     features = [spellings.whole()]
     for length in STEM_LENGTHS:
-        words = np.flatnonzero(spellings.lengths >= length + 2)
+        words = np.flatnonzero(spellings.lengths > length + 2)
         features.append((words, spellings.keys(words, 0, length + 1)))
     return tuple(map(np.concatenate, zip(*features)))
 
@@ -217,19 +219,20 @@ def _candidate_features(sample: DataFrame) -> np.ndarray:
         for texts, labels in _labelled_texts(batches):
             words = Words.of(texts)
             keys = np.unique(_word_features(words.vocabulary)[1])
-            docs, features, _ = _occurrences(words, words.texts, keys)
+            docs, features, times = _occurrences(words, words.texts, keys)
             in_toxic = labels[docs]
             toxic = np.bincount(features[in_toxic], minlength=len(keys))
             clean = np.bincount(features[~in_toxic], minlength=len(keys))
-            yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean})
+            uses = np.bincount(features, times * in_toxic, len(keys)).astype(np.int64)
+            yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean, "uses": uses})
 
     docs = dict(sample.groupBy("label").count().collect())
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
-        sample.mapInArrow(count_documents, "key long, toxic long, clean long")
+        sample.mapInArrow(count_documents, "key long, toxic long, clean long, uses long")
         .groupBy("key")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic >= _LEAST_TOXIC_DOCS)
+        .agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "uses")])
+        .where((toxic >= _LEAST_TOXIC_DOCS) & (F.col("uses") >= _LEAST_TOXIC_USES))
         .where(toxic * docs.get(False, 0) >= _LEAST_LIFT * clean * docs.get(True, 0))
     )
     return np.sort(candidates.select("key").toArrow()["key"].to_numpy())
