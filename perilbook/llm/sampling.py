@@ -7,14 +7,14 @@ MAX_CLASSES = 10_000
 _OVERDRAW = 2
 
 
-def uniform_draw(*columns: str) -> Column:
+def _uniform_draw(*columns: str) -> Column:
     """A number from 0 up to 1 that looks random, but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
 def sample_rows(df: DataFrame, most: int) -> DataFrame:
     """All rows, or ``most`` of them. Only about twice that many leave the tasks that read them."""
-    draw = uniform_draw(*df.columns)
+    draw = _uniform_draw(*df.columns)
     return df.where(draw < _OVERDRAW * most / max(df.count(), 1)).orderBy(draw).limit(most)
 
 
@@ -26,7 +26,7 @@ def sample_by_class(labelled: DataFrame, max_bytes: int) -> DataFrame:
     discarded before the shuffle, as are copies, so a common label costs no more than a rare one.
     """
     rows = labelled.select("text", "label").dropna().where(F.col("text") != "")
-    draw = uniform_draw("text")
+    draw = _uniform_draw("text")
     size = F.octet_length("text").cast("long")
     classes = rows.groupBy("label").agg(F.sum(size), F.min(draw)).take(MAX_CLASSES + 1)
     if len(classes) > MAX_CLASSES:

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.llm.sampling import uniform_draw
+from perilbook.llm.sampling import sample_rows
 
 _SMALLEST_TASK = 2048
 
@@ -28,9 +28,7 @@ def commonest_size(vectors: DataFrame) -> tuple[int, int]:
 
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
     """A repeatable sample of at most ``rows`` of the column ``vector``."""
-    share = uniform_draw(*vectors.columns)
-    thinned = vectors.where(share < 2 * rows / max(vectors.count(), 1))
-    return as_matrix(thinned.select("vector").orderBy(share).limit(rows).toArrow()["vector"])
+    return as_matrix(sample_rows(vectors, rows).toArrow()["vector"])
 
 
 def task_rows(spark: SparkSession, total: int, most: int) -> int:
