@@ -61,7 +61,9 @@ def drop_near_duplicates(
     ).alias("doc_id")
     groups = near_duplicate_groups(docs.select(identity, "text"), shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    # Ranking before the join lets each task discard its repeated rows ahead of the one shuffle.
+    # Ranking before the join lets each task discard its repeated rows ahead of the shuffle. The two
+    # share that shuffle only if their keys agree in type down to which fields may be null.
+    identity = identity.cast(keepers.schema["doc_id"].dataType).alias("doc_id")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     rows = docs.select(identity, F.struct("*").alias("row")).withColumn("copy", copy)
     return rows.where(F.col("copy") == 1).join(keepers, "doc_id", "left_semi").select("row.*")

@@ -14,7 +14,7 @@ from perilbook.llm import components as linking
 from perilbook.llm import queries
 from perilbook.llm.pigeonring import Ring, close_pairs, hamming_links
 from perilbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.samples import AWKWARD_TEXTS, components, documents, prose, stored
+from tests.llm.samples import AWKWARD_TEXTS, components, documents, plan_of, prose, stored
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -105,5 +105,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(queries.read_table(spark, corpus, "documents")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
