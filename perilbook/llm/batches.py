@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def text_batches(arrays: Iterable[pa.Array], max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -14,6 +14,8 @@ def text_batches(arrays: Iterable[pa.Array], max_bytes: int = BATCH_BYTES) -> It
     for array in arrays:
         for rows in slices_by_size(pc.binary_length(array).fill_null(0).to_numpy(), max_bytes):
             yield array[rows].cast(pa.large_string()).fill_null("")
+        # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:

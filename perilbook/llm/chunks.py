@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from perilbook.llm.batches import offsets_of, utf8_bytes
 
-CHUNK_BATCH_BYTES = 6 << 20
+CHUNK_BATCH_BYTES = 3 << 20
 TABLE_BYTES = 32 << 20
 
 # The white space of Unicode beyond ASCII.

@@ -81,7 +81,7 @@ def shared_chunks(texts: DataFrame, model: bytes, max_bytes: int) -> DataFrame:
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _Segmenter(model)
-        for batch in text_batches((batch[0] for batch in batches), CHUNK_BATCH_BYTES):
+        for batch in text_batches((batch[0] for batch in batches), 2 * CHUNK_BATCH_BYTES):
             chunks, _ = cut_chunks(segmenter.mark(batch), before=b" ")
             yield pa.record_batch({"chunk": chunks.unique().cast(pa.string())})
 
