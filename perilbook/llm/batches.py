@@ -10,10 +10,13 @@ BATCH_BYTES = 1 << 20
 
 
 def text_batches(arrays: Iterable[pa.Array], max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
-    """The texts in their order, null as empty, in slices of ``max_bytes`` plus one text at most."""
+    """The texts in their order, null as empty, in slices of ``max_bytes`` plus one text at most.
+
+    Spark lets a string hold bytes that are not UTF-8. Those become replacement characters.
+    """
     for array in arrays:
         for rows in slices_by_size(pc.binary_length(array).fill_null(0).to_numpy(), max_bytes):
-            yield array[rows].cast(pa.large_string()).fill_null("")
+            yield _valid_utf8(array[rows].cast(pa.large_string()).fill_null(""))
         # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
         pa.default_memory_pool().release_unused()
 
@@ -45,3 +48,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the whole numbers between each offset and the next; zero for an empty run."""
     return np.diff(offsets_of(values)[offsets])
+
+
+def _valid_utf8(texts: pa.LargeStringArray) -> pa.LargeStringArray:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in encoded], texts.type)
+    return texts

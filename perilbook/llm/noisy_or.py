@@ -121,7 +121,8 @@ def _ascend(bags: Bags, weights: np.ndarray, objective: _Objective) -> np.ndarra
             merit(rest + np.bincount(pairs, hazard(without + weight * bags.counts)), weight)
             for weight in _WEIGHTS
         ]
-        gains = np.max(trials, axis=0) - merit(totals, weights)
+        # Rounded, so that the order of the bags cannot decide a tie.
+        gains = np.round(np.max(trials, axis=0) - merit(totals, weights), 6)
         if not np.any(gains > _LEAST_GAIN):
             return weights
 
