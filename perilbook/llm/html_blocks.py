@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # Elements that lie within a line of text, and elements that have no content.
 _INLINE_TAGS = frozenset(
@@ -54,7 +56,7 @@ def read_blocks(html: str) -> tuple[list[Block], str]:
     styles and comments give no text. Missing and stray end tags are forgiven.
     """
     reader = _Reader()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
     for text, closes, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.add_text(text)

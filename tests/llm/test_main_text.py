@@ -73,6 +73,7 @@ SINGLE_PAGES = {
     "<html><head><title>Title</title></head><body> </body>": "",
     "no markup, 1 < 2 > 0": "no markup, 1 < 2 > 0",
     "<p>a&amp;b &lt;p&gt; &#x41;&nbsp;\n &eacute;</p>": "a&b <p> A é",
+    f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
     "<P>un<b>bro</b>ken<br>next": "unbroken\nnext",
     "<script>x = '<p>no</p>'</script><style>p {}</style><!-- <p>no --><p title='a > b'>yes": "yes",
     "<p>cut<script>never closed <p>no": "cut",
@@ -119,6 +120,14 @@ def test_every_menu_that_a_host_of_the_corpus_repeats_is_found_as_template(spark
     assert all(min(found) >= menu.count("<li>") for menu, found in repeated)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"<>/='\" \n&#;!-p", "<p", "</", "<nav", "<main", "<!--", "id"])))
+def test_any_markup_gives_single_lines_of_trimmed_text(parts):
+    blocks, last_tags = read_blocks("".join(parts))
+    assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
+    assert "\n" not in "".join([*(block.tags for block in blocks), last_tags])
+
+
 STREAMS = st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=6)
 
 
