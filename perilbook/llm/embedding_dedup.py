@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of
+from perilbook.llm.cliques import NO_CLIQUE, Cliques
 from perilbook.llm.components import least_of_group, linked_groups
 from perilbook.llm.multi_index import MultiIndex, unit_vectors
 from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix, task_rows
@@ -25,6 +26,7 @@ SAMPLE_VALUES = 1 << 21
 _LEAST_CODES, _SAMPLE_ROWS_PER_CODE = 2, 8
 _VECTORS_AT_ONCE = 1024
 _REGION = ["label", "region"]
+_SIDES = ("visitor", "resident")
 _VERIFIED = "node long, links long, root long"
 
 
@@ -46,7 +48,8 @@ def embedding_duplicates(
     The codebooks are fitted to a sample of ``sample_values`` components at most, and sized so that
     the largest label has about ``cell_rows`` vectors to a cell. Every vector is indexed, and visits
     as many cells as it takes to find ``target_recall`` of the pairs at exactly ``min_cosine``.
-    Equal vectors are merged first. Cells are grouped into regions of up to about ``region_rows``
+    Equal vectors are merged first, and the links inside large ``Cliques`` of near copies are
+    counted without a comparison. Cells are grouped into regions of up to about ``region_rows``
     vectors, and a vector is sent once to each region that it visits. A region with over twice that
     many is compared in blocks, and tasks return counts and stars instead of pairs.
 
@@ -74,13 +77,17 @@ def embedding_duplicates(
         sample = sample_matrix(nodes.select("label", "vector"), sample_values // size)
         labels = materialize(nodes.groupBy("label").count())
         largest_label, total = labels.agg(F.max("count"), F.sum("count")).first()
+        region_rows = task_rows(nodes.sparkSession, total, region_rows)
+        cliques = Cliques.find(sample, min_cosine, region_rows / total)
+        sample = cliques.thinned(sample)
         codes = min(math.isqrt(largest_label // cell_rows), len(sample) // _SAMPLE_ROWS_PER_CODE)
         index = MultiIndex.fit(sample, max(codes + 1, _LEAST_CODES), rng)
         probes = index.probes_for_recall(sample, min_cosine, target_recall, rng)
-        region_rows = task_rows(nodes.sparkSession, total, region_rows)
         regions = labels.select("label", F.ceil(F.col("count") / region_rows).alias("regions"))
-        visits = _visits(skew_join(nodes, broadcast_if_small(regions), "label"), index, probes)
-        verified = materialize(_verify(visits, min_cosine, 2 * region_rows))
+        placed = skew_join(nodes, broadcast_if_small(regions), "label")
+        routed = materialize(_route(placed, cliques, index, probes))
+        compared = _verify(_visits(routed), min_cosine, 2 * region_rows)
+        verified = materialize(compared.union(_within_cliques(routed)))
 
     component_id = F.coalesce("component_id", "vec_id")
     outcomes = _outcomes(nodes, verified)
@@ -92,27 +99,43 @@ def embedding_duplicates(
     )
 
 
-def _visits(nodes: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
-    """A row for each node in each ``region`` of the grid, with the ``cells`` it visits there.
+def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -> DataFrame:
+    """Each node with its ``clique``, and its ``visits`` to the cells of each region of the grid.
 
     Of two nodes in different cells, the one in the earlier cell travels, so they meet only once. A
-    node's own cell thus comes first, in the region where it is ``resident``.
+    node's own cell thus comes first.
     """
 
-    @F.arrow_udf("array<struct<region long, cells array<int>>>")
+    @F.arrow_udf("clique int, visits array<struct<region long, cells array<int>>>")
     def traverse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for vectors, regions in batches:
             for first in range(0, len(vectors), _VECTORS_AT_ONCE):
                 some = slice(first, first + _VECTORS_AT_ONCE)
-                nearest = islice(index.nearest_cells(as_matrix(vectors[some])), probes)
-                yield _by_region(np.column_stack([*nearest]), regions[some].to_numpy(), index.cells)
+                matrix = as_matrix(vectors[some])
+                nearest = np.column_stack([*islice(index.nearest_cells(matrix), probes)])
+                visits = _by_region(nearest, regions[some].to_numpy(), index.cells)
+                yield pa.StructArray.from_arrays([cliques.of(matrix), visits], ["clique", "visits"])
+
+    routed = nodes.withColumn("route", traverse("vector", "regions"))
+    return routed.select("label", "node", "copies", "vector", "route.*")
 
-    kept = ["label", "node", "copies", "vector"]
-    routed = materialize(nodes.select(*kept, traverse("vector", "regions").alias("visits")))
-    visits = routed.select(*kept, F.posexplode("visits").alias("turn", "visit"))
+
+def _visits(routed: DataFrame) -> DataFrame:
+    """A row for each node in each ``region``: its ``cells`` there, and if it is ``resident``."""
+    visits = routed.select("*", F.posexplode("visits").alias("turn", "visit"))
+    kept = ["label", "node", "copies", "vector", "clique"]
     return visits.select(*kept, "visit.*", (F.col("turn") == 0).alias("resident"))
 
 
+def _within_cliques(routed: DataFrame) -> DataFrame:
+    """Each member of a clique, linked to all the other members that have its label."""
+    clique = ["label", "clique"]
+    members = routed.where(F.col("clique") != NO_CLIQUE).select(*clique, "node", "copies")
+    totals = members.groupBy(clique).agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return skew_join(members, totals, clique).select("node", links, "root")
+
+
 def _by_region(nearest: np.ndarray, regions: np.ndarray, grid_cells: int) -> pa.Array:
     """Each row's cells from its first onward, grouped into so many ``regions`` of equal size."""
     ascending = np.sort(nearest, axis=1)
@@ -126,27 +149,35 @@ def _by_region(nearest: np.ndarray, regions: np.ndarray, grid_cells: int) -> pa.
 
 
 def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """Bring each region's visitors to its residents; if crowded, a block of each at a time."""
-    crowded = materialize(
-        visits.groupBy(*_REGION)
-        .agg(
-            F.ceil(F.count("*") / block_rows).alias("visitor_blocks"),
-            F.ceil((F.count_if("resident") + 1) / block_rows).alias("resident_blocks"),
-        )
-        .where(F.col("visitor_blocks") > 1)
-    )
-    visits = skew_join(visits, broadcast_if_small(crowded), _REGION, "left").fillna(
-        1, ["visitor_blocks", "resident_blocks"]
+    """Bring each region's visitors to its residents; if crowded, a block of each at a time.
+
+    Two blocks in the lane of one clique never meet, so its members are copied no more often as it
+    grows.
+    """
+    crowded = materialize(_crowded_regions(visits, block_rows))
+    one_block = F.create_map(F.lit(NO_CLIQUE), F.lit(1).cast("long"))
+    visits = skew_join(visits, broadcast_if_small(crowded), _REGION, "left").withColumns(
+        {f"{side}_blocks": F.coalesce(f"{side}_blocks", one_block) for side in _SIDES}
     )
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-        block = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).alias(f"{own}_block")
-        others = F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)
+        blocks, clique = F.col(f"{own}_blocks"), F.col("clique")
+        lane = F.when(F.map_contains_key(blocks, clique), clique).otherwise(NO_CLIQUE)
         # Both sides come from one table, and new aliases keep their columns apart.
-        names = (*_REGION, "node", "copies", "vector", "cells", "resident")
-        columns = [F.col(name).alias(name) for name in names]
-        blocked = rows.select(*columns, block, F.explode(others).alias(f"{other}_block"))
-        return blocked.groupBy(*_REGION, "visitor_block", "resident_block")
+        names = (*_REGION, "node", "copies", "vector", "clique", "cells", "resident")
+        lanes = rows.select(
+            *[F.col(name).alias(name) for name in names],
+            lane.alias(f"{own}_lane"),
+            (F.pmod(F.xxhash64("node"), blocks[lane]) + 1).alias(f"{own}_block"),
+            F.explode(f"{other}_blocks").alias(f"{other}_lane", "blocks"),
+        )
+        visitor_lane, resident_lane = F.col("visitor_lane"), F.col("resident_lane")
+        return (
+            lanes.where((visitor_lane != resident_lane) | (visitor_lane == NO_CLIQUE))
+            .where(F.col("blocks") > 0)
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(1).cast("long"), "blocks")))
+            .groupBy(*_REGION, "visitor_lane", "visitor_block", "resident_lane", "resident_block")
+        )
 
     residents = visits.where("resident").withColumn("cells", F.slice("cells", 1, 1))
     return (
@@ -156,17 +187,39 @@ def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     )
 
 
+def _crowded_regions(visits: DataFrame, block_rows: int) -> DataFrame:
+    """The regions too large for one task, with maps from each lane to its blocks on either side.
+
+    A clique that fills a block there has a lane of its own. All other rows share ``NO_CLIQUE``.
+    """
+    loads = visits.groupBy(*_REGION, "clique").agg(
+        F.count("*").alias("visitor"), F.count_if("resident").alias("resident")
+    )
+    lane = F.when(F.col("visitor") > block_rows, F.col("clique")).otherwise(NO_CLIQUE)
+    lanes = loads.groupBy(*_REGION, lane.alias("lane")).agg(
+        *[F.ceil(F.sum(side) / block_rows).alias(side) for side in _SIDES]
+    )
+    blocks = [
+        F.map_from_entries(F.collect_list(F.struct("lane", side))).alias(f"{side}_blocks")
+        for side in _SIDES
+    ]
+    regions = lanes.groupBy(*_REGION).agg(*blocks, F.sum("visitor").alias("all_blocks"))
+    return regions.where(F.col("all_blocks") > 1).drop("all_blocks")
+
+
 def _link(visitors: pa.Table, residents: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked node of a block, with the rows that it links to there and its star's root."""
-    shared = ["node", "copies", "vector"]
+    """Each linked node of a block, with its links there outside its clique and its star's root."""
+    shared = ["node", "copies", "vector", "clique"]
     both = pa.concat_tables([visitors.select(shared), residents.select(shared)])
     nodes, rows, numbers = np.unique(both["node"], return_index=True, return_inverse=True)
     copies, vectors = both["copies"].to_numpy()[rows], unit_vectors(as_matrix(both["vector"])[rows])
+    cliques = both["clique"].to_numpy()[rows]
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for guests, hosts, at_home in _meetings(visitors, residents):
         a, b = numbers[guests], numbers[len(visitors) + hosts]
         linked = (vectors[a] @ vectors[b].T >= min_cosine) & (~at_home[:, None] | (a[:, None] < b))
         if linked.any():
+            linked &= (cliques[a][:, None] != cliques[b]) | (cliques[b] == NO_CLIQUE)
             links[a] += linked @ copies[b]
             links[b] += copies[a] @ linked
             i, j = np.nonzero(linked & (roots[a][:, None] != roots[b]))
