@@ -10,11 +10,11 @@ import numpy as np
 
 # So low that even a million featureless instances leave a bag likelier negative than positive.
 BIAS = -15.0
-# No weight, or one that alone gives an instance a chance of about 0.05, 0.6, 0.9 or 0.98.
-_WEIGHTS = np.append(0, np.array([-3, 0.5, 2, 4]) - BIAS)
+# No weight, or one that alone gives an instance a chance of about 0.05, 0.2, 0.4, 0.6, 0.9 or 0.98.
+_WEIGHTS = np.append(0, np.array([-3, -1.5, -0.5, 0.5, 2, 4]) - BIAS)
 _ERASING_PASSES = 8
 # In units of log likelihood: what a feature must gain to be taken, at first and in the last pass.
-_PROOF, _FEATURE_COST = 10.0, 12.0
+_PROOF, _FEATURE_COST = 6.0, 12.0
 _WEIGHT_COST = 0.02
 _NEGATIVES_PER_POSITIVE = 2.5
 _LEAK = 1e-3
