@@ -77,7 +77,7 @@ _CREATIVE_COMMONS = {
 }
 _CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
 
-TEMPLATES = (
+_NOTICES = (
     *(
         Template(license_id, license_id.split("-")[0], text)
         for license_id, texts in _WORDINGS.items()
@@ -95,3 +95,12 @@ TEMPLATES = (
         for text in (f"CC {short} {version}", f"Creative Commons {name} {version}")
     ),
 )
+
+# Source files often carry only a tag with the identifier.
+_TAGS = dict.fromkeys(
+    notice._replace(text=f"SPDX-License-Identifier: {notice.license}")
+    for notice in _NOTICES
+    if notice.family != "LicenseRef"
+)
+
+TEMPLATES = (*_NOTICES, *_TAGS)

@@ -56,6 +56,8 @@ def test_several_notices_look_alikes_and_long_texts(spark):
     several = "Under CC BY 4.0 or CC BY-SA 3.0; code under the MIT License."
     cases = {
         several: ["CC-BY-4.0", "CC-BY-SA-3.0", "MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "An SPDX license identifier is a short name.": [],
         "All rights were reserved at MIT under a license.": [],
         f"under the MIT {filler} the MIT License": [],
         f"{filler} all\nrights   reserved": ["LicenseRef-All-Rights-Reserved"],
