@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.operators.joins import skew_join, union_all
-from perilbook.sources.workspace import materialize, materialize_counted
+from perilbook.sources.workspace import LoopTable, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the first of its neighbourhood in a fresh order, which shrinks the graph by a constant
     factor whatever its shape. Finished components drop out, and the edges never grow.
     """
-    merges = []
-    edges, remaining = materialize_counted(edges.select("a", "b"))
+    merges, contracted = [], LoopTable(edges.sparkSession)
+    edges, remaining = contracted.replace(edges.select("a", "b"))
     while remaining or not merges:
         merge = materialize(_merge_targets(edges, order_seed=len(merges)))
         merges.append(merge)
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = skew_join(edges, targets, end, "left")
             edges = moved.drop(end).withColumnRenamed("component", end)
         between = edges.where(F.col("a") != F.col("b"))
-        edges, remaining = materialize_counted(
+        edges, remaining = contracted.replace(
             between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
 

@@ -52,18 +52,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts its lineage, survives lost executors, and tells the planner its true size.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _store(df, scratch_folder(df.sparkSession))
 
 
 def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, also counting the rows (or those ``where`` holds) as they are written."""
-    written = Observation()
-    rows = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(df.observe(written, rows.alias("rows")))
-    return stored, written.get["rows"]
+    return _store_counted(df, scratch_folder(df.sparkSession), where)
+
+
+class LoopTable:
+    """A table that each pass of a loop replaces, so that only its latest version takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._file_system, self._own_folder = _hadoop_path(spark, scratch_folder(spark))
+        self._latest = None
+
+    def replace(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Store and count a new version. It may be computed from the last, which then goes."""
+        earlier, self._latest = self._latest, self._own_folder.suffix(f"/{uuid4().hex}")
+        stored = _store_counted(df, self._latest.toString())
+        if earlier is not None:
+            self._file_system.delete(earlier, True)
+        return stored
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -120,6 +130,20 @@ def read_record(spark: SparkSession, location: str) -> Any:
         return json.loads(file.readAllBytes())
 
 
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _store_counted(
+    df: DataFrame, folder: str, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    written = Observation()
+    rows = F.count("*") if where is None else F.count_if(where)
+    stored = _store(df.observe(written, rows.alias("rows")), folder)
+    return stored, written.get["rows"]
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -17,7 +17,7 @@ from perilbook.session import default_settings
 from perilbook.sources import RELATIONS, TABLES
 from perilbook.sources.schemas import FINANCE_TABLES
 from perilbook.sources.sinks import export_report, read_export, store_table
-from perilbook.sources.workspace import materialize_counted, shared_folder
+from perilbook.sources.workspace import LoopTable, materialize_counted, path_exists, shared_folder
 from perilbook.specifications import specification
 from tests.books import CODES, messy_tables, write_book, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows
@@ -120,6 +120,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_the_latest_version_of_its_table(spark):
+    bystander, _ = materialize_counted(spark.range(3))
+    table = LoopTable(spark)
+    first, _ = table.replace(spark.range(10))
+    earlier_files = first.inputFiles()
+    second, count = table.replace(first.where("id < 4"))
+    assert earlier_files and not any(path_exists(spark, file) for file in earlier_files)
+    assert (count, second.count(), bystander.count()) == (4, 4, 3)
+
+
 def test_only_a_local_session_may_lack_a_checkpoint_folder():
     def session(master: str, conf: dict) -> SimpleNamespace:
         chosen = [None]
