@@ -2,7 +2,8 @@
 
 Each page becomes a stream of tags and words. The streams of a host are joined under one suffix
 array, which finds the long substrings that many different pages share. A block that those cover
-is the host's template and goes; the unique runs stay.
+is the host's template and goes; the unique runs stay. A host too large for one suffix array has
+several, whose counts are added up before any block is judged.
 
 Repetition cannot show an advert or a comment that differs on every page, nor the template of a host
 with a single page. So a unique run also goes if its markup declares it to be outside the article.
@@ -14,13 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perilbook.llm.batches import offsets_of, ranges, run_sums, slices_by_size, text_batches
 from perilbook.llm.html_blocks import FURNITURE, UNDECLARED, read_blocks
-from perilbook.llm.suffix_array import repeat_spread
+from perilbook.llm.suffix_array import (
+    repeat_spread,
+    spread_over_tokens,
+    window_hashes,
+    window_sharing,
+)
 from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.sources.workspace import materialize
 
@@ -30,6 +36,9 @@ SHARD_BYTES = 8 << 20
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#]*@)?([^/?#:]*)"
 # A line of a stream holds tags, or text that the markup places outside the article, nowhere, or in.
 _TAGS, _OUTSIDE, _UNSURE, _INSIDE = range(4)
+# Stands for a window that every page has, so its count is the host's number of distinct pages.
+_EVERY_PAGE = np.zeros(1, np.int64)
+_COUNTS = "host string, target long, source long, windows array<long>, pages array<long>"
 
 
 @dataclass(frozen=True)
@@ -58,9 +67,10 @@ def extract_main_text(
     """For every ``(page_id, url, html)``: ``page_id``, ``url``, ``text`` and ``template_blocks``.
 
     ``text`` is the blocks that stay, in page order, one to a line. ``template_blocks`` counts
-    those removed as repeats. Pages are parsed before the one shuffle. A large host is dealt at
+    those removed as repeats. Pages are parsed before their one shuffle. A large host is dealt at
     random into shards of about ``shard_pages`` pages or ``shard_bytes``, each with a suffix array
-    of its own: a template that most of the host's pages have is on most pages of every shard.
+    of its own. Its shards exchange a 64-bit hash and a page count for each window of
+    ``rule.min_tokens`` tokens, so the result does not depend on how the pages were dealt.
 
     Null, empty and textless pages give an empty text. Pages of any length are read whole. Every
     row gives one row, and pages with the same stream count as one page. Pages without a host are
@@ -79,25 +89,111 @@ def extract_main_text(
             columns = [pa.array(streams, pa.string()), pa.array(places, pa.list_(pa.int8()))]
             yield pa.StructArray.from_arrays(columns, ["stream", "places"])
 
-    def remove_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["stream"]).to_numpy()
-            for rows in slices_by_size(sizes, 2 * shard_bytes):
-                shard = batch[rows]
-                texts, removed = _unique_runs(shard["stream"], shard["places"], rule)
-                columns = [shard["page_id"], shard["url"], texts, removed]
-                yield pa.record_batch(columns, ["page_id", "url", "text", "template_blocks"])
+    def remove_template(shard: pa.Table, counts: pa.Table) -> pa.Table:
+        repeats = _HostRepeats(counts) if _shards_of_host(shard) > 1 else None
+        results = []
+        for rows in _slices(shard["stream"], shard_bytes) if repeats else [slice(None)]:
+            some = shard[rows]
+            streams, places = some["stream"].combine_chunks(), some["places"].combine_chunks()
+            columns = [some["page_id"], some["url"], *_unique_runs(streams, places, rule, repeats)]
+            results.append(pa.table(columns, ["page_id", "url", "text", "template_blocks"]))
+        return pa.concat_tables(results)
 
     draw = F.xxhash64("page_id", "url", "html").alias("draw")
     parsed = pages.select("page_id", "url", "host", draw, parse("html").alias("parsed"))
     shard = F.zeroifnull(F.pmod("draw", "shards")).alias("shard")
-    added = StructType.fromDDL("text string, template_blocks long")
-    return (
+    by_shard = (
         skew_join(parsed, large_hosts, "host", "left")
-        .select("host", shard, "page_id", "url", "parsed.*")
+        .select("host", shard, "shards", "page_id", "url", "parsed.*")
+        .withColumn("digest", F.unhex(F.md5("stream")))
         .groupBy("host", "shard")
-        .applyInArrow(remove_template, StructType([*pages.schema[:2], *added]))
     )
+    counts = _host_counts(by_shard, rule.min_tokens, shard_bytes).groupBy("host", "target")
+    added = StructType.fromDDL("text string, template_blocks long")
+    schema = StructType([*pages.schema[:2], *added])
+    return by_shard.cogroup(counts).applyInArrow(remove_template, schema)
+
+
+def _host_counts(by_shard: GroupedData, width: int, shard_bytes: int) -> DataFrame:
+    """For each ``target`` shard of a large host: its repeated ``windows``, on how many ``pages``.
+
+    A window's hash picks the bucket that adds up its counts. A host has as many buckets as shards,
+    so no task holds a whole host. Copies of a page count only in the first shard that has one.
+    """
+
+    def count(shard: pa.Table, firsts: pa.Table) -> pa.Table:
+        host, buckets = shard["host"][0], _shards_of_host(shard)
+        if buckets == 1:
+            return _packed(host, 0, *[np.empty(0, np.int64)] * 3)
+        pages = shard.take(pc.index_in(shard["digest"].unique(), shard["digest"]))
+        counted = np.asarray(pc.is_in(pages["digest"], firsts["digest"]))
+        found = [(_EVERY_PAGE, [counted.sum()])]
+        for rows in _slices(pages["stream"], shard_bytes):
+            _, _, tokens, lengths = _split(pages["stream"][rows].combine_chunks())
+            sharing = window_sharing(tokens.indices.to_numpy(), lengths, width, counted[rows])
+            starts, hashes = window_hashes(tokens, lengths, width)
+            hashes, first = np.unique(hashes, return_index=True)
+            found.append((hashes, sharing[starts[first]]))
+        windows, counts = map(np.concatenate, zip(*found))
+        return _packed(host, shard["shard"][0].as_py(), windows % buckets, windows, counts)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        windows, counts = _unpacked(bucket)
+        shards = np.repeat(bucket["source"].to_numpy(), pc.list_value_length(bucket["windows"]))
+        _, numbers = np.unique(windows, return_inverse=True)
+        totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+        repeated = [column[totals > 1] for column in (shards, windows, totals)]
+        return _packed(bucket["host"][0], bucket["target"][0].as_py(), *repeated)
+
+    # Taking the digests from the grouped pages lets Spark reuse their shuffle, and parse only once.
+    digests = by_shard.applyInArrow(
+        lambda shard: shard.select(["host", "shard", "shards", "digest"]),
+        "host string, shard long, shards long, digest binary",
+    ).where(F.col("shards") > 1)
+    firsts = digests.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
+    in_shards = by_shard.cogroup(firsts.groupBy("host", "shard")).applyInArrow(count, _COUNTS)
+    return in_shards.groupBy("host", "target").applyInArrow(add_up, _COUNTS)
+
+
+def _shards_of_host(shard: pa.Table) -> int:
+    return shard["shards"][0].as_py() or 1
+
+
+def _slices(streams: pa.ChunkedArray, shard_bytes: int) -> list[slice]:
+    return slices_by_size(pc.binary_length(streams).to_numpy(), 2 * shard_bytes)
+
+
+def _packed(
+    host: pa.Scalar, source: int, targets: np.ndarray, windows: np.ndarray, pages: np.ndarray
+) -> pa.Table:
+    """One row of lists for each target, which shuffles far faster than a row for each window."""
+    order = np.argsort(targets)
+    distinct, sizes = np.unique(targets, return_counts=True)
+    lists = [pa.ListArray.from_arrays(offsets_of(sizes), x[order]) for x in (windows, pages)]
+    columns = [pa.repeat(host, len(distinct)), distinct, np.full(len(distinct), source), *lists]
+    return pa.table(columns, ["host", "target", "source", "windows", "pages"])
+
+
+def _unpacked(counts: pa.Table) -> list[np.ndarray]:
+    return [np.asarray(pc.list_flatten(counts[name]), np.int64) for name in ("windows", "pages")]
+
+
+class _HostRepeats:
+    """On how many distinct pages of the whole host the windows of one shard occur."""
+
+    def __init__(self, counts: pa.Table):
+        self._windows, self._pages = map(pa.array, _unpacked(counts))
+        self.host_pages = self._pages_with(_EVERY_PAGE)[0]
+
+    def spread(self, tokens: pa.DictionaryArray, lengths: np.ndarray, width: int) -> np.ndarray:
+        """What ``repeat_spread`` would give these streams among all those of their host."""
+        starts, hashes = window_hashes(tokens, lengths, width)
+        from_here = np.ones(len(tokens), np.int64)
+        from_here[starts] = self._pages_with(hashes)
+        return spread_over_tokens(from_here, width)
+
+    def _pages_with(self, windows: np.ndarray) -> np.ndarray:
+        return self._pages.take(pc.index_in(windows, self._windows)).fill_null(1).to_numpy()
 
 
 def _token_stream(html: str) -> tuple[str, list[int]]:
@@ -112,21 +208,37 @@ def _token_stream(html: str) -> tuple[str, list[int]]:
     return "\n".join([*lines, last_tags]), [*places, _TAGS]
 
 
-def _unique_runs(streams: pa.Array, places: pa.Array, rule: TemplateRule) -> tuple[pa.Array, ...]:
-    """The text that stays of each page of a shard, and its number of template blocks."""
-    distinct = streams.dictionary_encode()
-    by_page = pc.split_pattern(distinct.dictionary, "\n")
+def _split(streams: pa.Array) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """Each page's lines, the token at which each line starts, the tokens, and each page's count."""
+    by_page = pc.split_pattern(streams, "\n")
     by_line = pc.split_pattern(by_page.flatten(), " ")
-    page_lines, line_tokens = by_page.offsets.to_numpy(), by_line.offsets.to_numpy()
-    tokens = by_line.flatten().dictionary_encode().indices.to_numpy()
-    spread = repeat_spread(tokens, np.diff(line_tokens[page_lines]), rule.min_tokens)
+    line_tokens = by_line.offsets.to_numpy()
+    lengths = np.diff(line_tokens[by_page.offsets.to_numpy()])
+    return by_page, line_tokens, by_line.flatten().dictionary_encode(), lengths
+
+
+def _unique_runs(
+    streams: pa.Array, places: pa.Array, rule: TemplateRule, repeats: _HostRepeats | None
+) -> tuple[pa.Array, ...]:
+    """The text that stays of each page, and its number of template blocks.
+
+    Without ``repeats``, the pages must be all those of their host.
+    """
+    distinct = streams.dictionary_encode()
+    by_page, line_tokens, tokens, lengths = _split(distinct.dictionary)
+    page_lines = by_page.offsets.to_numpy()
+    if repeats:
+        host_pages, spread = repeats.host_pages, repeats.spread(tokens, lengths, rule.min_tokens)
+    else:
+        host_pages = len(by_page)
+        spread = repeat_spread(tokens.indices.to_numpy(), lengths, rule.min_tokens)
 
     numbers = distinct.indices.to_numpy()
     pages, lines = ranges(page_lines[numbers], np.diff(page_lines)[numbers])
     words, place = np.diff(line_tokens)[lines], places.flatten().to_numpy()
 
     def covered(least_pages: int, share: float) -> np.ndarray:
-        repeated = spread >= max(least_pages, share * len(by_page))
+        repeated = spread >= max(least_pages, share * host_pages)
         return 2 * run_sums(repeated, line_tokens)[lines] > words
 
     def per_page(values: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Substrings that many texts share, found with a suffix array over their joined token streams."""
 
 import numpy as np
+import pyarrow as pa
 
-from perilbook.llm.batches import offsets_of
+from perilbook.llm.batches import offsets_of, ranges, run_sums, utf8_bytes
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,20 +29,59 @@ def repeat_spread(tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> n
     ``tokens`` holds streams of the given ``lengths`` end to end. A longer repeat covers nothing
     that its substrings of ``min_tokens`` do not, so the suffixes need no deeper order.
     """
+    sharing = window_sharing(tokens, lengths, min_tokens, np.ones(len(lengths), bool))
+    return spread_over_tokens(sharing, min_tokens)
+
+
+def window_sharing(
+    tokens: np.ndarray, lengths: np.ndarray, width: int, counted: np.ndarray
+) -> np.ndarray:
+    """For each token, how many of the ``counted`` streams have the ``width`` tokens from there."""
     ends = offsets_of(lengths)[1:]
     # Each stream ends in a token of its own, so that no repeat runs on into the next stream.
     joined = np.insert(tokens.astype(np.int64), ends, -1 - np.arange(len(lengths)))
     streams = np.repeat(np.arange(len(lengths)), lengths + 1)
-    order, intervals = suffix_array(joined, min_tokens)
+    order, intervals = suffix_array(joined, width)
 
-    pairs = np.sort(intervals * len(lengths) + streams[order])
-    sharing = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(lengths))
+    pairs = np.sort((intervals * len(lengths) + streams[order])[counted[streams[order]]])
+    distinct = pairs[np.diff(pairs, prepend=-1) > 0]
+    sharing = np.bincount(distinct // len(lengths), minlength=len(joined))
     from_here = np.empty(len(joined), np.int32)
     from_here[order] = sharing[intervals]
+    return from_here[joined >= 0]
+
+
+def spread_over_tokens(from_here: np.ndarray, width: int) -> np.ndarray:
+    """For each token, the greatest value among the windows of ``width`` tokens that cover it."""
     spread = from_here.copy()
-    for shift in range(1, min_tokens):
+    for shift in range(1, width):
         np.maximum(spread[shift:], from_here[:-shift], out=spread[shift:])
-    return spread[joined >= 0]
+    return spread
+
+
+def window_hashes(
+    tokens: pa.DictionaryArray, lengths: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of ``width`` tokens within one stream starts, and a hash of its spelling.
+
+    Unlike its interval, a window's hash is the same under every suffix array.
+    """
+    data, bounds = utf8_bytes(tokens.dictionary.cast(pa.large_string()))
+    _, columns = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+    spellings = run_sums(_mix((columns + 1) * 256 + data), bounds)[tokens.indices.to_numpy()]
+    _, starts = ranges(offsets_of(lengths)[:-1], np.maximum(lengths - width + 1, 0))
+    hashes = np.zeros(len(starts), np.int64)
+    for shift in range(width):
+        hashes = _mix(hashes + spellings[starts + shift] + 1)
+    return starts, hashes
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, which makes every bit depend on all the others."""
+    bits = values.view(np.uint64)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> 31).view(np.int64)
 
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

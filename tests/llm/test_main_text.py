@@ -53,6 +53,32 @@ def test_a_template_without_markup_goes_and_shared_passages_stay(spark, shard_pa
     assert texts == [*map("\n".join, [*articles, *[articles[1]] * 100]), WELCOME]
 
 
+@pytest.mark.parametrize("options", [{}, {"shard_pages": 4}, {"shard_bytes": 100}])
+def test_a_rare_footer_goes_however_its_host_is_divided(spark, options):
+    rng = random.Random(23)
+    stories = [prose(rng, 40) for _ in range(60)]
+    footers = [f"<div>{SHARING} today{n}</div>" * (n % 20 == 0) for n in range(60)]
+    pages = [("//a.example", f"<div>{x}</div>{footer}") for x, footer in zip(stories, footers)]
+    elsewhere = ("//b.example", pages[0][1])
+    texts = extract(spark, [*pages, *[elsewhere] * 20], **options)
+    assert texts == [*stories, *[f"{stories[0]}\n{SHARING} today0"] * 20]
+
+
+def test_texts_and_template_counts_are_the_same_with_one_shard_and_with_many(spark):
+    rng = random.Random(24)
+    passages = {prose(rng, 12): share for share in (0.03, 0.05, 0.45, 0.55, 0.85, 0.95)}
+    pages = [None, "", "short"]
+    for _ in range(90):
+        blocks = [text for text, share in passages.items() if rng.random() < share]
+        blocks += [prose(rng, 40), prose(rng, 40)]
+        body = "".join(f"<p>{text}</p>" for text in rng.sample(blocks, len(blocks)))
+        pages.append(rng.choice(["{}", "<article>{}</article>", "<aside>{}</aside>"]).format(body))
+    rows = [(n, "//a.example", markup) for n, markup in enumerate(pages + pages[:9] * 10)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = sorted(extract_main_text(table).collect())
+    assert sorted(extract_main_text(table, shard_pages=2).collect()) == whole
+
+
 def test_template_text_goes_from_articles_but_copied_articles_stay(spark):
     rng = random.Random(19)
     stories = [prose(rng, 40) for _ in range(10)]
