@@ -76,10 +76,12 @@ def find_licenses(
 ) -> DataFrame:
     """A row per notice: ``doc_id``, ``license``, ``containment``, ``first_word`` and ``last_word``.
 
-    Words are runs of letters and digits, in lower case, and are numbered from 1. Where templates
-    of one family match at one place, the one that explains most shingles wins, and then the first
-    by name. Only candidates are shuffled, never texts or windows. The templates' band keys are
-    broadcast, about ``KEYS_PER_SCAN`` at most; any more take further scans of the documents.
+    Words are runs of letters and digits, in lower case, and are numbered from 1. A match lies in
+    the tightest span that holds its shingles, or in one from the template's opening words. Where
+    templates of one family match over the same words, the one that explains most shingles wins,
+    and then the first by name. Only candidates are shuffled, never texts or windows. The templates'
+    band keys are broadcast, about ``KEYS_PER_SCAN`` at most; any more take further scans of the
+    documents.
     """
     wordings = _wordings(docs.sparkSession, templates, bands)
     index, keys = materialize_counted(
@@ -168,31 +170,79 @@ def _verify(
     shingled = skew_join(candidates, broadcast_if_small(wanted), "template").withColumn(
         "seen", F.explode_outer(F.array(_shingles("passage", bands)))
     )
-    shared = F.array_intersect("wanted", "seen")
-    places = F.transform(shared, lambda shingle: F.array_position("seen", shingle) + F.col("first"))
-    return shingled.select(
+    found = F.size(F.array_intersect("wanted", "seen"))
+    containment = found / F.size("wanted")
+    located = (
+        shingled.where(containment >= min_containment)
+        .withColumn("found", F.explode_outer(F.array(found)))
+        .withColumn("spans", F.explode_outer(F.array(_spans("seen", "wanted", "found"))))
+        .select("*", F.posexplode("spans").alias("start", "span"))
+        # A wording that repeats a phrase can fit tighter across two notices than within either.
+        .withColumn("from_opening", F.get("seen", F.col("start")) == F.get("wanted", 0))
+        .where(F.col("from_opening") | (F.col("span") == F.array_min("spans")))
+        .dropna(subset="span")
+    )
+    length = F.col("span") + bands.shingle_words - 1
+    before = F.col("first") + F.col("start")
+    # A wording pieced together from two notices is stretched, and must not displace them.
+    stretch = F.greatest(length - F.size("words"), F.lit(0))
+    return located.select(
         "doc_id",
         "license",
         "family",
-        (F.size(shared) / F.size("wanted")).alias("containment"),
-        (2 * F.size(shared) - F.size("wanted")).alias("evidence"),
-        F.array_min(places).alias("first_word"),
-        (F.array_max(places) + bands.shingle_words - 1).alias("last_word"),
-    ).where(F.col("containment") >= min_containment)
+        "from_opening",
+        containment.alias("containment"),
+        (2 * F.col("found") - F.size("wanted") - stretch).alias("evidence"),
+        (before + 1).cast("long").alias("first_word"),
+        (before + length).alias("last_word"),
+    )
+
+
+def _spans(seen: str, wanted: str, found: str) -> Column:
+    """From each shingle ``seen``, how many it takes to meet all ``found`` of those ``wanted``.
+
+    It is null at a shingle that is not wanted, and where the rest do not hold them all.
+    """
+
+    def span(shingle: Column, start: Column) -> Column:
+        rest = F.slice(seen, start + 1, F.size(seen))
+        met_last = F.get(F.array_intersect(rest, wanted), F.col(found) - 1)
+        return F.when(F.array_contains(wanted, shingle), F.array_position(rest, met_last))
+
+    return F.transform(seen, span)
 
 
 def _best_at_each_place(matches: DataFrame) -> DataFrame:
-    """One of each run of overlapping matches: that with most shingles found less those missed."""
+    """Take each run of overlapping matches best first, and keep those whose words are still free.
+
+    The best has most shingles found, less those missed and the words by which it is stretched.
+    """
     in_order = Window.partitionBy("doc_id", "family").orderBy("first_word")
     reached = F.max("last_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_word") > F.zeroifnull("reached"), F.col("first_word"))
-    by_merit = Window.partitionBy("doc_id", "family", "place").orderBy(
-        F.desc("evidence"), F.desc("containment"), "license", F.desc("first_word"), "last_word"
+    by_merit = F.struct(
+        -F.col("evidence"),
+        -F.col("containment"),
+        ~F.col("from_opening"),
+        "license",
+        -F.col("first_word"),
+        "last_word",
+        "first_word",
+        "containment",
     )
+
+    def add_if_free(kept: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other.first_word <= match.last_word) & (match.first_word <= other.last_word)
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, match))
+
+    winners = F.aggregate("rivals", F.array(F.get("rivals", 0)), add_if_free)
     return (
         matches.withColumn("reached", reached)
         .withColumn("place", F.max(opens).over(in_order))
-        .withColumn("merit", F.row_number().over(by_merit))
-        .where(F.col("merit") == 1)
+        .groupBy("doc_id", "family", "place")
+        .agg(F.sort_array(F.collect_set(by_merit)).alias("rivals"))
+        .select("doc_id", F.inline(winners))
         .select("doc_id", "license", "containment", "first_word", "last_word")
     )

@@ -65,6 +65,22 @@ def test_several_notices_look_alikes_and_long_texts(spark):
     assert scan(spark, [*cases, *AWKWARD_TEXTS]) == [*cases.values(), *[[]] * len(AWKWARD_TEXTS)]
 
 
+def test_both_licenses_of_a_dual_license_are_found(spark):
+    text = "GNU General Public License, version 2 or GNU General Public License, version 3"
+    assert scan(spark, [text]) == [["GPL-2.0", "GPL-3.0"]]
+
+
+def test_neighbouring_notices_of_one_family_are_each_found_at_their_own_words(spark):
+    pairs = [(a, b) for a in TEMPLATES for b in TEMPLATES if a.family == b.family]
+    texts = [f"{a.text} or {b.text}" for a, b in pairs]
+    found = {text: [] for text in texts}
+    for row in find_licenses(documents(spark, texts)).orderBy("first_word").collect():
+        found[texts[row.doc_id]].append((row.license, row.first_word, row.last_word))
+    for text, (a, b) in zip(texts, pairs):
+        middle, end = len(words_of(a.text)) + 1, len(words_of(text))
+        assert found[text] == [(a.license, 1, middle - 1), (b.license, middle + 1, end)], text
+
+
 def test_own_templates_and_bands_over_several_scans(spark, monkeypatch):
     monkeypatch.setattr("perilbook.llm.licenses.KEYS_PER_SCAN", 50)
     templates = [Template(name, "own", "Free for all to use") for name in "BA"]
