@@ -14,8 +14,8 @@ from perilbook.llm.batches import offsets_of
 from perilbook.llm.cliques import NO_CLIQUE, Cliques
 from perilbook.llm.components import least_of_group, linked_groups
 from perilbook.llm.multi_index import MultiIndex, unit_vectors
-from perilbook.llm.vectors import as_matrix, commonest_size, is_usable, sample_matrix, task_rows
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.llm.vectors import as_matrix, is_usable, rows_by_size, sample_matrix, task_rows
+from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.sources.workspace import materialize
 
 TARGET_RECALL = 0.995
@@ -25,7 +25,7 @@ SAMPLE_VALUES = 1 << 21
 
 _LEAST_CODES, _SAMPLE_ROWS_PER_CODE = 2, 8
 _VECTORS_AT_ONCE = 1024
-_REGION = ["label", "region"]
+_REGION = ["label", "size", "region"]
 _SIDES = ("visitor", "resident")
 _VERIFIED = "node long, links long, root long"
 
@@ -53,14 +53,13 @@ def embedding_duplicates(
     vectors, and a vector is sent once to each region that it visits. A region with over twice that
     many is compared in blocks, and tasks return counts and stars instead of pairs.
 
-    A row links with nothing if its label is null, or if its vector is null, zero, not finite or of
-    another size than most. Every row gives one row, and repeated rows link with one another. A
+    Only vectors of one size have a cosine, so each size has an index of its own, unless it is rare
+    enough to compare all its pairs. A row links with nothing if its label is null, or if its vector
+    is null, zero or not finite. Every row gives one row, and repeated rows link with one another. A
     null ``vec_id`` names no component and is not kept. Other columns are ignored.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
     takes_part = F.col("label").isNotNull() & is_usable("vector")
-    size, _ = commonest_size(rows.where(takes_part))
-    takes_part &= F.size("vector") == size
     # Two hashes of 64 bits name a vector, so that rows find their node again without carrying it.
     digest = F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label"))
     rows = rows.withColumn("digest", F.when(takes_part, digest))
@@ -68,24 +67,33 @@ def embedding_duplicates(
         rows.where(takes_part)
         .groupBy("digest", "label", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "size": F.size("vector")})
     )
 
-    verified = nodes.sparkSession.createDataFrame([], _VERIFIED)
-    if size:
+    sizes = rows_by_size(nodes)
+    region_rows = task_rows(nodes.sparkSession, sum(sizes.values()), region_rows)
+
+    def through_index(size: int) -> DataFrame:
+        alike = nodes.where(F.col("size") == size)
         rng = np.random.default_rng(seed)
-        sample = sample_matrix(nodes.select("label", "vector"), sample_values // size)
-        labels = materialize(nodes.groupBy("label").count())
-        largest_label, total = labels.agg(F.max("count"), F.sum("count")).first()
-        region_rows = task_rows(nodes.sparkSession, total, region_rows)
-        cliques = Cliques.find(sample, min_cosine, region_rows / total)
+        sample = sample_matrix(alike.select("label", "vector"), sample_values // size)
+        labels = materialize(alike.groupBy("label").count())
+        (largest_label,) = labels.agg(F.max("count")).first()
+        cliques = Cliques.find(sample, min_cosine, region_rows / sizes[size])
         sample = cliques.thinned(sample)
         codes = min(math.isqrt(largest_label // cell_rows), len(sample) // _SAMPLE_ROWS_PER_CODE)
         index = MultiIndex.fit(sample, max(codes + 1, _LEAST_CODES), rng)
         probes = index.probes_for_recall(sample, min_cosine, target_recall, rng)
         regions = labels.select("label", F.ceil(F.col("count") / region_rows).alias("regions"))
-        placed = skew_join(nodes, broadcast_if_small(regions), "label")
-        routed = materialize(_route(placed, cliques, index, probes))
+        placed = skew_join(alike, broadcast_if_small(regions), "label")
+        return _route(placed, cliques, index, probes)
+
+    verified = nodes.sparkSession.createDataFrame([], _VERIFIED)
+    if sizes:
+        commonest, *others = sizes
+        indexed = [commonest, *(size for size in others if sizes[size] > _VECTORS_AT_ONCE)]
+        rare = _in_one_cell(nodes.where(~F.col("size").isin(indexed)))
+        routed = materialize(union_all([*map(through_index, indexed), rare]))
         compared = _verify(_visits(routed), min_cosine, 2 * region_rows)
         verified = materialize(compared.union(_within_cliques(routed)))
 
@@ -117,19 +125,26 @@ def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -
                 yield pa.StructArray.from_arrays([cliques.of(matrix), visits], ["clique", "visits"])
 
     routed = nodes.withColumn("route", traverse("vector", "regions"))
-    return routed.select("label", "node", "copies", "vector", "route.*")
+    return routed.select("label", "size", "node", "copies", "vector", "route.*")
+
+
+def _in_one_cell(nodes: DataFrame) -> DataFrame:
+    """Like ``_route``, but all nodes of one label and size meet."""
+    visit = F.struct(F.lit(0).cast("long").alias("region"), F.array(F.lit(0)).alias("cells"))
+    route = [F.lit(NO_CLIQUE).alias("clique"), F.array(visit).alias("visits")]
+    return nodes.select("label", "size", "node", "copies", "vector", *route)
 
 
 def _visits(routed: DataFrame) -> DataFrame:
     """A row for each node in each ``region``: its ``cells`` there, and if it is ``resident``."""
     visits = routed.select("*", F.posexplode("visits").alias("turn", "visit"))
-    kept = ["label", "node", "copies", "vector", "clique"]
+    kept = ["label", "size", "node", "copies", "vector", "clique"]
     return visits.select(*kept, "visit.*", (F.col("turn") == 0).alias("resident"))
 
 
 def _within_cliques(routed: DataFrame) -> DataFrame:
     """Each member of a clique, linked to all the other members that have its label."""
-    clique = ["label", "clique"]
+    clique = ["label", "size", "clique"]
     members = routed.where(F.col("clique") != NO_CLIQUE).select(*clique, "node", "copies")
     totals = members.groupBy(clique).agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
     links = (F.col("rows") - F.col("copies")).alias("links")

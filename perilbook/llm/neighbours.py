@@ -23,13 +23,13 @@ from perilbook.llm.batches import offsets_of, ranges
 from perilbook.llm.kdtree import KdTree, squared_box_distances
 from perilbook.llm.vectors import (
     as_matrix,
-    commonest_size,
     is_usable,
+    rows_by_size,
     sample_matrix,
     squared_norms,
     task_rows,
 )
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.sources.workspace import materialize
 
 PROJECTIONS = 12
@@ -65,28 +65,38 @@ def nearest_neighbours(
     task holds up to about ``shard_rows`` candidates and ``query_block_rows`` queries, however many
     vectors are alike.
 
-    Rows take no part if their id is null, or if their vector is null, zero, not finite or of
-    another size than most candidates'. A repeated candidate id counts once, at its nearest, and a
-    repeated query id is searched once, with its least vector. Empty inputs give no rows.
+    Only vectors of one size have a distance, so each size is searched on its own. Rows take no part
+    if their id is null, or if their vector is null, zero or not finite. A repeated candidate id
+    counts once, at its nearest, and a repeated query id is searched once, with its least vector of
+    a size that some candidate has. Empty inputs give no rows.
     """
     if not 0 < confidence < 1 or projections % 2 or min(k, projections) < 1:
         raise ValueError("confidence must lie in (0, 1), projections be even, and k be positive")
-    candidates = _vectors(candidates)
-    size, total = commonest_size(candidates)
-    if not total:
-        return _nearest(candidates.sparkSession.createDataFrame([], _FOUND), k)
-    candidates = candidates.where(F.size("vector") == size)
-    queries = _vectors(queries).where(F.size("vector") == size)
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-    shard_rows = task_rows(candidates.sparkSession, total, shard_rows)
-    matrix = np.random.default_rng(seed).standard_normal((size, projections))
-    sample = sample_matrix(candidates, sample_values // size).reshape(-1, size)
-    top, _ = KdTree.build(sample @ matrix, len(sample) * shard_rows / total)
-    search = _Search(matrix, top, k, chi_square_quantile(confidence, projections), query_block_rows)
-
+    spark, candidates = candidates.sparkSession, _vectors(candidates)
+    totals = rows_by_size(candidates)
+    queries = _vectors(queries).where(F.size("vector").isin([*totals]))
+    queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+
+    def search_size(size: int) -> DataFrame:
+        asked, offered = (side.where(F.size("vector") == size) for side in (queries, candidates))
+        rows = task_rows(spark, totals[size], shard_rows)
+        matrix = np.random.default_rng(seed).standard_normal((size, projections))
+        sample = sample_matrix(offered, sample_values // size).reshape(-1, size)
+        top, _ = KdTree.build(sample @ matrix, len(sample) * rows / totals[size])
+        stretch = chi_square_quantile(confidence, projections)
+        search = _Search(matrix, top, k, stretch, query_block_rows)
+        return _search_cells(search, asked, offered, rows)
+
+    found = [search_size(size) for size in rows_by_size(queries)]
+    return _nearest(union_all(found or [spark.createDataFrame([], _FOUND)]), k)
+
+
+def _search_cells(
+    search: "_Search", queries: DataFrame, candidates: DataFrame, shard_rows: int
+) -> DataFrame:
+    """What queries of one size find in their home shard, and then in the others within reach."""
     rows = materialize(search.add_cell(candidates))
-    shards = np.ones(1 << top.depth, np.int64)
+    shards = np.ones(1 << search.top.depth, np.int64)
     for cell, count in rows.groupBy("cell").count().collect():
         shards[cell] = max(1, round(count / shard_rows))
     cell = F.col("cell")
@@ -96,10 +106,10 @@ def nearest_neighbours(
 
     unbounded = queries.withColumn("bound", F.lit(math.inf))
     at_home = materialize(_search_shards(search, unbounded, rows))
-    kth = _nearest(at_home, k).where(F.col("rank") == k).select("query_id", "score")
+    kth = _nearest(at_home, search.k).where(F.col("rank") == search.k).select("query_id", "score")
     bounded = queries.join(kth.toDF("vec_id", "bound"), "vec_id", "left").fillna(math.inf, "bound")
     elsewhere = _search_shards(search, search.send_onward(materialize(bounded), shards), rows)
-    return _nearest(at_home.union(elsewhere), k)
+    return at_home.union(elsewhere)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:

@@ -20,10 +20,10 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & complete & ((least != 0) | (greatest != 0)), F.lit(False))
 
 
-def commonest_size(vectors: DataFrame) -> tuple[int, int]:
-    """The size that most of the column ``vector`` has, the larger on a tie, and its row count."""
-    sizes = vectors.groupBy(F.size("vector").alias("size")).count()
-    return tuple(sizes.orderBy(F.desc("count"), F.desc("size")).first() or (0, 0))
+def rows_by_size(vectors: DataFrame) -> dict[int, int]:
+    """The row count for each size of the column ``vector``, commonest first."""
+    sizes = vectors.groupBy(F.size("vector").alias("size")).count().collect()
+    return dict(sorted(sizes, key=lambda row: (row["count"], row["size"]), reverse=True))
 
 
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
