@@ -7,18 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from perilbook.sources import TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(book: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table of the book."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(book) / f"{table}.parquet"
+    for path in Path(book).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
