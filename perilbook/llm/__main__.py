@@ -10,10 +10,13 @@ QUERIES = (
     queries.document_languages,
     queries.toxicity_scores,
     queries.document_licenses,
+    queries.personal_data_spans,
     queries.page_texts,
+    queries.repaired_conversations,
     queries.simhash_groups,
     queries.embedding_groups,
     queries.embedding_neighbours,
+    queries.infilling_digests,
     queries.token_counts,
     queries.sentencepiece_digests,
     queries.packed_sequences,

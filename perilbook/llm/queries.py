@@ -1,19 +1,24 @@
 """Each operator applied, with its production settings, to a whole table of a corpus folder.
 
-A corpus is a folder with ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet.
+A corpus is a folder of Parquet tables: ``documents``, ``labels``, ``pages``, ``embeddings`` and
+``conversations``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilbook.llm.conversations import repair_conversations
 from perilbook.llm.embedding_dedup import embedding_duplicates
+from perilbook.llm.infilling import fill_in_middle, restored_text
 from perilbook.llm.language import LanguageModel, identify_languages, train_language_model
 from perilbook.llm.licenses import scan_licenses
 from perilbook.llm.main_text import extract_main_text
 from perilbook.llm.neighbours import nearest_neighbours
 from perilbook.llm.packing import pack_documents
+from perilbook.llm.personal_data import find_personal_data, is_checked
 from perilbook.llm.sentence_pieces import encode_texts
 from perilbook.llm.simhash import near_duplicate_groups
+from perilbook.llm.span_candidates import CERTAIN
 from perilbook.llm.token_counts import count_tokens
 from perilbook.llm.toxicity import (
     ToxicityModel,
@@ -135,6 +140,39 @@ def document_licenses(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts of the checked kinds."""
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(read_table(spark, corpus, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in CERTAIN],
+        F.sha2(listed(F.filter("spans", is_checked)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every conversation after its cheapest repair, with its faults and the edits made."""
+    return repair_conversations(read_table(spark, corpus, "conversations"))
+
+
+def infilling_digests(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where every document is cut for infilling, with digests of the outcome and its inverse."""
+    examples = fill_in_middle(read_table(spark, corpus, "documents"))
+    digests = {
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(restored_text("output", "form"), 256),
+    }
+    return examples.withColumns(digests).drop("output")
+
+
 def _held_out_from_toxicity() -> Column:
     return _in_fold(1, folds=3)
 

@@ -1,5 +1,7 @@
 """Repeatable samples of bounded size, to fit a classifier or an index on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def sample_rows(df: DataFrame, most: int) -> DataFrame:
     return df.where(draw < _OVERDRAW * most / max(df.count(), 1)).orderBy(draw).limit(most)
 
 
+def sample_by_stratum(
+    df: DataFrame, stratum: str, sizes: Mapping[str, int], most: int
+) -> DataFrame:
+    """At most ``most`` distinct rows, shared about equally among strata of the given ``sizes``."""
+    draw, rate = _uniform_draw(*df.columns), F.lit(0.0)
+    for name, size in sizes.items():
+        rate = F.when(F.col(stratum) == name, most / len(sizes) / size).otherwise(rate)
+    return df.where(draw < rate).distinct().orderBy(draw / rate).limit(most)
+
+
 def sample_by_class(labelled: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct whole ``(text, label)`` rows, with an equal share of ``max_bytes`` for each label.
 
