@@ -1,16 +1,17 @@
 """Exposure and premium reporting for a property insurer, on Apache Spark."""
 
 from perilbook.plans.report.monthly import exposure_report
-from perilbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from perilbook.report_date import set_default_date
+from perilbook.rules import DEFAULT_RULES, Rules
 from perilbook.sources import SourceError, Sources, load_sources, sources_from_relations
 
 __all__ = [
     "DEFAULT_RULES",
-    "REPORT_DATE",
     "Rules",
     "SourceError",
     "Sources",
     "exposure_report",
     "load_sources",
+    "set_default_date",
     "sources_from_relations",
 ]

@@ -12,7 +12,7 @@ from perilbook.models.training import Features, SavedModel, category, log_featur
 from perilbook.operators.locations import buildings, locations_of
 from perilbook.operators.properties import with_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES, REPORT_DATE
+from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES
 from perilbook.sources import Book, load_sources
 
 
@@ -20,7 +20,7 @@ from perilbook.sources import Book, load_sources
 def contents_imputation(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -45,7 +45,7 @@ def contents_imputation(
 def construction_class_imputation(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import numbered_policies
 from perilbook.operators.renewals import name_keys, predecessors, with_renewed
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 _PROFILE = ("product", "term_days", "locations", *LIMIT_COLUMNS)
@@ -26,7 +25,7 @@ _PROFILE = ("product", "term_days", "locations", *LIMIT_COLUMNS)
 def premium_model(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:
@@ -55,7 +54,7 @@ def premium_model(
 def renewal_propensity(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     score_only: bool = False,
 ) -> DataFrame:

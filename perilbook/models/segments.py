@@ -13,7 +13,7 @@ from perilbook.models.training import SavedModel
 from perilbook.operators.locations import live_locations
 from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import OCCUPANCY_CLASSES, REPORT_DATE
+from perilbook.rules import OCCUPANCY_CLASSES
 from perilbook.sources import Book, load_sources
 from perilbook.sources.workspace import materialize_counted
 
@@ -24,7 +24,7 @@ _TRAITS = (*AMOUNT_COLUMNS, "year_built", "stories", "construction_code", "occup
 def location_segments(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     segments: int = 8,
 ) -> DataFrame:

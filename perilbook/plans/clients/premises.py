@@ -16,7 +16,6 @@ from perilbook.operators.joins import broadcast_if_small, skew_join
 from perilbook.operators.locations import ADDRESS_COLUMNS, addresses, all_locations, live_locations
 from perilbook.operators.properties import with_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.workspace import materialize
 
@@ -63,7 +62,7 @@ def premises_resolution(spark: SparkSession, book: Book, slip_ratio: int = 10) -
 
 
 @dated
-def premises_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def premises_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live policies, locations and contents per building, however its address is spelled."""
     src = load_sources(spark, book)
     building = ["premises_id", "premises_street", "premises_postal_code"]

@@ -12,12 +12,11 @@ from perilbook.operators.ledger import gross_premiums
 from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.renewals import predecessors, with_renewed
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
 @dated
-def renewal_retention(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def renewal_retention(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The share of the policies that expired before ``asof`` which were renewed, by month."""
     src = load_sources(spark, book)
     expired = policy_terms(src).where(has_duration() & (F.col("expiration_date") < asof))

@@ -19,7 +19,6 @@ from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.operators.subtotals import at_levels
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 from perilbook.sources.workspace import materialize
 
@@ -32,7 +31,7 @@ _COUNTERS_PER_SHARE = 16
 
 @dated
 def top_locations_by_state(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, count: int = 10
+    spark: SparkSession, book: Book, asof: AsOf = None, count: int = 10
 ) -> DataFrame:
     """The most valuable live locations of each state; ties go to the lower location id.
 
@@ -51,7 +50,7 @@ def top_locations_by_state(
 
 
 @dated
-def shared_address_clash(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def shared_address_clash(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Street addresses, such as art depots, where one fire would hit several policies at once."""
     src = load_sources(spark, book)
     valued = with_amounts(live_locations(src, asof), src, "contents")
@@ -93,7 +92,7 @@ def approx_crowded_addresses(spark: SparkSession, book: Book, share: float = 0.0
 
 
 @dated
-def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live locations and contents by construction class, occupancy class and decade built.
 
     ``dimensions`` names the columns that a row is split by, as in 'cod', 'c-d' or '---'. A location
@@ -120,7 +119,7 @@ def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = REPORT_DAT
 
 
 @dated
-def limit_adequacy(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def limit_adequacy(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Each policy's limit beside the contents of its live locations, to find the underinsured."""
     src = load_sources(spark, book)
     policies = policy_terms(src).join(greatest_policy_limit(src), "policy_id", "left")
@@ -141,7 +140,7 @@ def limit_adequacy(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) ->
 
 @dated
 def approx_contents_quantiles(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, sketch_size: int = 1 << 14
+    spark: SparkSession, book: Book, asof: AsOf = None, sketch_size: int = 1 << 14
 ) -> DataFrame:
     """Estimate the median and upper tail of live locations' positive contents per product.
 

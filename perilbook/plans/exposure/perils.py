@@ -21,7 +21,7 @@ from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
 from perilbook.operators.report import reportable_policies, reported_flood_limit
 from perilbook.operators.subtotals import at_levels, with_blank_row
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import COVER_NAMES, DEFAULT_RULES, REPORT_DATE, Rules
+from perilbook.rules import COVER_NAMES, DEFAULT_RULES, Rules
 from perilbook.sources import Book, Sources, load_sources
 
 # Each peril and the prefix of its limit and deductible columns.
@@ -29,7 +29,7 @@ PERILS = {"earthquake": "eq", "windstorm": "ws", "flood": "flood"}
 
 
 @dated
-def peril_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def peril_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live contents and earthquake and windstorm limits by postal code, state, country and in all.
 
     A location counts once in every row that one of its addresses puts it in, so the rows of a level
@@ -52,7 +52,7 @@ def peril_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
 
 
 @dated
-def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live flood limits by state, split into what the report shows and what it omits.
 
     The report omits a flood limit if the policy is outside finance's book or has no defined limit.
@@ -72,7 +72,7 @@ def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
 
 
 @dated
-def terrorism_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def terrorism_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live contents by city, and how much of them carries TRIA or Terrorism cover."""
     src = load_sources(spark, book)
     covers = (
@@ -98,7 +98,7 @@ def terrorism_accumulation(spark: SparkSession, book: Book, asof: AsOf = REPORT_
 
 @dated
 def peril_total_loss(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """What the insurer would pay if one peril destroyed everything the report lists in a state.
 

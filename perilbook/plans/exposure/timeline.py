@@ -19,7 +19,6 @@ from perilbook.operators.locations import locations_of, with_places
 from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
@@ -66,7 +65,7 @@ def in_force_by_month(
 
 @dated
 def exposure_movement(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, since: date | None = None
+    spark: SparkSession, book: Book, asof: AsOf = None, since: date | None = None
 ) -> DataFrame:
     """Explain the change between two reports as locations kept, added, expired and removed.
 

@@ -16,12 +16,11 @@ from perilbook.operators.policies import numbered_policies, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.operators.running import running_totals
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, Sources, load_sources
 
 
 @dated
-def unearned_premium(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def unearned_premium(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Split each policy number's booked premium into the earned share and the unearned reserve."""
     term_days = F.datediff("term_end", "term_start")
     earned = prorate("gross_premium", _days_before(F.lit(asof)), term_days)
@@ -64,9 +63,7 @@ def earned_premium_by_month(spark: SparkSession, book: Book) -> DataFrame:
 
 
 @dated
-def location_premium_allocation(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
-) -> DataFrame:
+def location_premium_allocation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Share each policy number's premium among its live locations in proportion to their contents.
 
     Unlike the report's repeated premium, the result can be summed by place. Each location gets the
@@ -100,7 +97,7 @@ def location_premium_allocation(
 
 
 @dated
-def premium_by_state(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def premium_by_state(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Premium in force by the state where the risk lies, which is how premium tax is owed.
 
     A location with addresses in several states counts in the first of them alphabetically, and one

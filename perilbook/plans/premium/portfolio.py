@@ -11,13 +11,13 @@ from perilbook.operators.policies import latest_per_number, numbered_policies, w
 from perilbook.operators.report import reportable_policies
 from perilbook.operators.subtotals import at_levels, with_blank_row
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, REPORT_DATE, Rules
+from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, Rules
 from perilbook.sources import Book, load_sources
 
 
 @dated
 def premium_rollup(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Premium in force by product and underwriter, with subtotals and a grand total.
 
@@ -49,7 +49,7 @@ def premium_rollup(
 
 
 @dated
-def limit_profile(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def limit_profile(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Policies, limits, premium and rate on line by product and power-of-ten band of the limit.
 
     Reinsurers price excess-of-loss treaties from this table.

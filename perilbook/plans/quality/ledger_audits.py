@@ -11,15 +11,13 @@ from perilbook.operators.joins import skew_join, union_all
 from perilbook.operators.ledger import amount_of, complete_entries, keyed_entries
 from perilbook.operators.running import running_totals
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import PREMIUM, REPORT_DATE
+from perilbook.rules import PREMIUM
 from perilbook.sources import Book, load_sources
 from perilbook.sources.book import row_position
 
 
 @dated
-def ledger_policy_reconciliation(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
-) -> DataFrame:
+def ledger_policy_reconciliation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Reconcile policy numbers between the policy system, the ledger and finance's book.
 
     The three are stacked and grouped once, so a number that repeats multiplies nothing.
@@ -105,7 +103,7 @@ def ledger_reversal_matching(spark: SparkSession, book: Book, lanes: int = 1 <<
 
 @dated
 def ledger_audit_sample(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, size: int = 1000, seed: int = 0
+    spark: SparkSession, book: Book, asof: AsOf = None, size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """An auditor's sample of about ``size`` premium entries, drawn in proportion to their amounts.
 

@@ -10,7 +10,7 @@ from perilbook.operators.locations import addresses, buildings, live_locations,
 from perilbook.operators.policies import numbered_policies
 from perilbook.operators.properties import with_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES, REPORT_DATE
+from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES
 from perilbook.sources import Book, load_sources
 
 
@@ -65,9 +65,7 @@ def overlapping_policy_terms(spark: SparkSession, book: Book, lane_size: int = 2
 
 
 @dated
-def location_data_completeness(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE
-) -> DataFrame:
+def location_data_completeness(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Per underwriter, how many live locations have a usable address, building data and contents.
 
     Catastrophe models fall back on cautious defaults for whatever is missing here.

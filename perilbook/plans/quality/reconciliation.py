@@ -16,7 +16,7 @@ from perilbook.operators.policies import numbered_policies
 from perilbook.operators.report import REPORT_COLUMNS, premium_block, report_rows
 from perilbook.plans.quality.report_audits import report_exclusion_reasons
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, REPORT_DATE, Rules
+from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, Rules
 from perilbook.sources import Book, load_sources
 from perilbook.sources.book import read_stored
 from perilbook.sources.workspace import materialize
@@ -28,7 +28,7 @@ _INSERTED, _DELETED = -1, -2
 
 @dated
 def report_premium_tie_out(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Account for every premium and deduction entry: on the report, or else why not.
 
@@ -90,7 +90,7 @@ def report_premium_tie_out(
 def report_differences(
     spark: SparkSession,
     book: Book | None,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     rules: Rules = DEFAULT_RULES,
     before: str | PathLike | None = None,
     after: str | PathLike | None = None,

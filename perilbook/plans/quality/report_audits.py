@@ -19,7 +19,6 @@ from perilbook.rules import (
     DEFAULT_RULES,
     EARTHQUAKE_LIMIT,
     POLICY_LIMIT,
-    REPORT_DATE,
     VALUE_AT_RISK,
     WINDSTORM_LIMIT,
     Rules,
@@ -29,7 +28,7 @@ from perilbook.sources import Book, load_sources
 
 @dated
 def report_exclusion_reasons(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Why each policy is or is not on the report.
 
@@ -71,7 +70,7 @@ def report_exclusion_reasons(
 
 @dated
 def report_fanout_audit(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The locations that the report lists more than once, and what multiplies them.
 

@@ -11,7 +11,7 @@ from perilbook.operators.filters import active_locations, exclude_products, in_f
 from perilbook.operators.policies import numbered_policies, policy_parties, policy_terms
 from perilbook.operators.report import premium_block
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEFAULT_RULES, FLOOD_LIMIT, REPORT_DATE, Rules
+from perilbook.rules import DEFAULT_RULES, FLOOD_LIMIT, Rules
 from perilbook.sources import Book, load_sources
 
 # Opening a table takes a listing and a footer, so each job opens those that it needs side by side.
@@ -23,7 +23,7 @@ _LIMITS = (*_WORDED_LIMITS, "limit_definition")
 
 @dated
 def location_schedule(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each policy's remaining locations with address, building classes and personal terror flag.
 
@@ -51,7 +51,7 @@ def policy_details(spark: SparkSession, book: Book) -> DataFrame:
 
 @dated
 def net_premium(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Gross and net premium per policy number, as booked by 00:00 on the report date."""
     return premium_block(load_sources(spark, book), asof, rules)
@@ -115,7 +115,7 @@ def flood_limit_total(spark: SparkSession, book: Book) -> DataFrame:
 
 @dated
 def policies_in_force(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The register of reportable policies in force, with their parties and number of locations."""
     src = load_sources(spark, book).open([*_LOCATIONS, "insured_names", "division"])

@@ -16,7 +16,8 @@ from perilbook.operators.filters import active_locations, booked_ledger, in_forc
 from perilbook.operators.joins import union_all
 from perilbook.operators.ledger import amount_of, keyed_entries
 from perilbook.operators.report import exposure_rows, report_layout
-from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, REPORT_DATE, Rules
+from perilbook.report_date import default_date
+from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, Rules
 from perilbook.session import run_together
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.sinks import store_table
@@ -31,8 +32,8 @@ _TOTALS = {"gross_policy_premium": PREMIUM, "add_ded": DEDUCTION}
 def exposure_report_history(
     spark: SparkSession,
     book: Book,
-    first_month: date = REPORT_DATE.replace(month=1),
-    last_month: date = REPORT_DATE.replace(month=12),
+    first_month: date | None = None,
+    last_month: date | None = None,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     rerun: bool = False,
@@ -41,9 +42,11 @@ def exposure_report_history(
 
     The table is divided by ``as_of_date`` and each month is committed on its own. A restart with
     the same ``output_dir`` keeps the finished months and builds the rest. ``rerun`` builds the
-    period's months again and leaves all others alone.
+    period's months again and leaves all others alone. An end that is left open is that of the
+    calendar year, which is the current one if both are.
     """
-    months = month_starts(first_month, last_month)
+    year = (first_month or last_month or default_date(spark)).year
+    months = month_starts(first_month or date(year, 1, 1), last_month or date(year, 12, 1))
     table = child_path(output_folder(spark, output_dir), HISTORY_TABLE)
     finished = [] if rerun else finished_children(spark, table)
     pending = [month for month in months if _partition(month) not in finished]

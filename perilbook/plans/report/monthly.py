@@ -14,7 +14,7 @@ from perilbook.operators.joins import optional_join, union_all
 from perilbook.operators.locations import location_spine, printed_details
 from perilbook.operators.properties import AMOUNT_COLUMNS, staged_amounts
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from perilbook.rules import DEFAULT_RULES, Rules
 from perilbook.session import side_by_side
 from perilbook.sources import Book, load_sources
 from perilbook.sources.book import read_stored
@@ -24,11 +24,11 @@ from perilbook.sources.workspace import child_path, output_folder
 
 @dated
 def exposure_report(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The insured locations of the policies in force, with their limits, deductibles and premium.
 
-    ``asof`` sets the term, booking and removal cutoffs alike; ``None`` means the first day of the
+    ``asof`` sets the term, booking and removal cutoffs alike, and defaults to the first day of the
     current month. Limits, deductibles and properties have no history, so a past date shows their
     present values.
 
@@ -42,7 +42,7 @@ def exposure_report(
 def deliver_report(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     file_format: str = "csv",
@@ -58,7 +58,7 @@ def deliver_report(
 def publish_report(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     name: str = "exposure_report",
@@ -69,7 +69,7 @@ def publish_report(
 
 @dated
 def staging_rows(
-    spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, book: Book, asof: AsOf = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All policies, in force or not, with their remaining locations and raw measures.
 
@@ -97,7 +97,7 @@ def staging_rows(
 def exposure_staging_table(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     name: str = "exposure_staging",
@@ -113,7 +113,7 @@ def exposure_staging_table(
 def report_from_staging(
     spark: SparkSession,
     book: Book | None,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     rules: Rules = DEFAULT_RULES,
     output_dir: str | PathLike | None = None,
     staging: str | PathLike | None = None,

@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from perilbook.operators import report
 from perilbook.plans.report.monthly import exposure_report, staging_rows
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEFAULT_RULES, REPORT_DATE
+from perilbook.rules import DEFAULT_RULES
 from perilbook.sources import Book, load_sources
 
 _ROW_KEYS = ("Policy_Number", "Location_Number", "location_ID")
 
 
 @dated
-def collapse_perils(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def collapse_perils(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The peril amounts that remain once the staging rows in force have been merged."""
     merged = report.unstage(staging_rows(spark, book, asof), asof)
     return merged.select(*_ROW_KEYS, "EQ_Limit", "EQ_Deductible", "Flood_Limit")
 
 
 @dated
-def report_layout(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def report_layout(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The report's 35 columns before the sort, for readers that do not need the order."""
     return report.report_rows(load_sources(spark, book), asof, DEFAULT_RULES)
 
 
 @dated
-def report_order(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def report_order(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The policy number and location of every report row, in printed order."""
     return exposure_report(spark, book, asof).select(*_ROW_KEYS)

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.operators import columns, filters, ledger
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import REPORT_DATE
 from perilbook.sources import Book, load_sources
 
 
 @dated
-def booked_ledger(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def booked_ledger(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The premium and deduction entries that count towards the report."""
     return filters.booked_ledger(load_sources(spark, book).fact_prem, asof)
 
 
 @dated
-def premium_totals(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def premium_totals(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The sums of premium and of deductions per policy number."""
     return ledger.premium_totals(booked_ledger(spark, book, asof))
 

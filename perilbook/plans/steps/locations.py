@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilbook.operators import columns, filters, locations, properties, report
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import AMOUNT_PROPERTIES, DEFAULT_RULES, REPORT_DATE
+from perilbook.rules import AMOUNT_PROPERTIES, DEFAULT_RULES
 from perilbook.sources import Book, load_sources
 
 _SPINE_COLUMNS = (
@@ -24,7 +24,7 @@ _SPINE_COLUMNS = (
 
 
 @dated
-def active_locations(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def active_locations(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The locations that had not been removed by the start of the report date."""
     return filters.active_locations(locations.all_locations(load_sources(spark, book)), asof)
 
@@ -38,7 +38,7 @@ def location_spine(spark: SparkSession, book: Book) -> DataFrame:
 
 
 @dated
-def distinct_locations(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def distinct_locations(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The spine of the remaining locations without repeated addresses and buildings."""
     src = load_sources(spark, book)
     details = [locations.buildings(src), locations.addresses(src)]
@@ -94,7 +94,7 @@ def whole_amounts(spark: SparkSession, book: Book) -> DataFrame:
 
 
 @dated
-def contents_fallback(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def contents_fallback(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Each reported location's contents as typed, and as printed beside each policy limit."""
     src = load_sources(spark, book).open()
     premiums = report.premium_block(src, asof, DEFAULT_RULES)

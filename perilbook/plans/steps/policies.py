@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilbook.operators import columns, coverage, filters, policies, report
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import DEDUCTIBLE_LABELS, DEFAULT_RULES, REPORT_DATE
+from perilbook.rules import DEDUCTIBLE_LABELS, DEFAULT_RULES
 from perilbook.sources import Book, load_sources
 
 
@@ -15,7 +15,7 @@ def term_dates(spark: SparkSession, book: Book) -> DataFrame:
 
 
 @dated
-def in_force(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def in_force(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The policies whose term holds the report date."""
     return filters.in_force(term_dates(spark, book), asof)
 
@@ -41,7 +41,7 @@ def policy_parties(spark: SparkSession, book: Book) -> DataFrame:
 
 
 @dated
-def collapse_insureds(spark: SparkSession, book: Book, asof: AsOf = REPORT_DATE) -> DataFrame:
+def collapse_insureds(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The one name that the report prints for each set of details under a policy number."""
     src = load_sources(spark, book)
     return coverage.policy_details(report.reportable_policies(src, asof, asof, DEFAULT_RULES), src)

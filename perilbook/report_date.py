@@ -1,4 +1,4 @@
-"""The date that a job reports on when it is told ``asof=None``: the start of the current month."""
+"""The date that a job reports on when it is given none: the start of the current month."""
 
 import inspect
 from collections.abc import Callable
@@ -10,15 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 Parameters = ParamSpec("Parameters")
 
-# A report date, or None for the first day of the current month.
+# A report date, or None for the ``default_date``.
 AsOf = date | None
 
+_chosen_date: AsOf = None
+
 
 def current_month_start(spark: SparkSession) -> date:
     """The first day of this month, by the clock in the session's time zone."""
     return spark.sql("SELECT trunc(current_date(), 'month')").first()[0]
 
 
+def set_default_date(day: AsOf) -> None:
+    """Let this program's jobs report on ``day`` unless told otherwise, as when closing a period.
+
+    ``None`` returns them to the current month.
+    """
+    global _chosen_date
+    _chosen_date = day
+
+
+def default_date(spark: SparkSession) -> date:
+    """The start of the current month, unless the program has chosen another date."""
+    return _chosen_date or current_month_start(spark)
+
+
 def dated(job: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
     """Settle a job's ``asof`` before it starts, so that its body always sees one real date."""
     signature = inspect.signature(job)
@@ -28,7 +44,7 @@ def dated(job: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFram
         call = signature.bind(*args, **kwargs)
         call.apply_defaults()
         if call.arguments["asof"] is None:
-            call.arguments["asof"] = current_month_start(call.arguments["spark"])
+            call.arguments["asof"] = default_date(call.arguments["spark"])
         return job(*call.args, **call.kwargs)
 
     return run

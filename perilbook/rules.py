@@ -4,10 +4,6 @@ Labels are written in folded form (lower case, no trailing spaces), which is how
 """
 
 from dataclasses import dataclass
-from datetime import date
-
-# The date that jobs report on when the caller names none.
-REPORT_DATE = date(2024, 6, 1)
 
 # The ledger feed that finance reports from, and its two entry types that make up net premium.
 LEDGER_SOURCE = "bus"

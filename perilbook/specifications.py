@@ -1,14 +1,17 @@
 """The plain SQL statements that say what each job must return.
 
 A job's ``.sql`` file lies beside its module and is written for DuckDB over the extract tables, as
-of the default report date, for clarity rather than speed. The tests compare each job with it.
+of ``STATEMENT_DATE``, for clarity rather than speed. The tests compare each job with it.
 ``{{name}}`` in a file stands for the statement of that name.
 """
 
 import re
+from datetime import date
 from functools import cache
 from pathlib import Path
 
+STATEMENT_DATE = date(2024, 6, 1)
+
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 

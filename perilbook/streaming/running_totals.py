@@ -20,7 +20,7 @@ from perilbook.operators.locations import live_locations, with_places
 from perilbook.operators.policies import latest_per_number, numbered_policies, with_product
 from perilbook.operators.properties import named_properties
 from perilbook.report_date import AsOf, dated
-from perilbook.rules import PREMIUM, REPORT_DATE, VALUE_AT_RISK
+from perilbook.rules import PREMIUM, VALUE_AT_RISK
 from perilbook.session import cached
 from perilbook.sources import Book, load_sources
 from perilbook.sources.workspace import child_path, materialize, output_folder
@@ -67,7 +67,7 @@ def stream_daily_product_premium(
 def stream_state_contents(
     spark: SparkSession,
     book: Book,
-    asof: AsOf = REPORT_DATE,
+    asof: AsOf = None,
     output_dir: str | PathLike | None = None,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:

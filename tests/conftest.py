@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from perilbook import set_default_date
 from perilbook.session import build_session
+from perilbook.specifications import STATEMENT_DATE
 from tests.books import messy_tables, write_book
 from tests.cases import Check, checker
 
@@ -25,6 +27,12 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def statement_date() -> None:
+    """Let jobs report on the date for which the statements and the worked cases are written."""
+    set_default_date(STATEMENT_DATE)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

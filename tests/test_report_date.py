@@ -1,21 +1,29 @@
-"""Every dated job takes ``asof=None`` to mean the start of the current month."""
+"""A dated job that is given no date reports on the start of the current month."""
 
 import inspect
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 import pytest
 
-from perilbook import Sources
+from perilbook import Sources, set_default_date
 from perilbook.catalog import JOBS
 from perilbook.plans.report.blocks import location_schedule, net_premium, policies_in_force
 from perilbook.report_date import current_month_start
+from perilbook.specifications import STATEMENT_DATE
 from tests.books import CODES, write_book
 from tests.compare import rows
 
 DATED = [name for name, job in JOBS.items() if "asof" in inspect.signature(job).parameters]
 
 
+@pytest.fixture(autouse=True)
+def no_chosen_date():
+    set_default_date(None)
+    yield
+    set_default_date(STATEMENT_DATE)
+
+
 def refuse(relation: str):
     raise InterruptedError(relation)
 
@@ -23,7 +31,7 @@ def refuse(relation: str):
 @pytest.mark.parametrize("name", DATED)
 def test_the_date_is_settled_before_the_book_is_read(spark, name):
     with pytest.raises(InterruptedError) as stopped:
-        JOBS[name](spark, Sources(refuse), asof=None)
+        JOBS[name](spark, Sources(refuse))
     body = next(entry for entry in stopped.traceback if entry.name == name)
     assert body.locals["asof"] == current_month_start(spark)
 
@@ -39,9 +47,13 @@ def test_later_bookings_are_cut_off_and_present_cover_is_listed(spark, tmp_path)
         ],
     }
     book = write_book(tmp_path, tables)
-    assert rows(net_premium(spark, book, None)) == [("a-1", 100, None, None)]
-    assert location_schedule(spark, book, None).count() == 1
-    assert policies_in_force(spark, book, None).count() == 1
+    assert rows(net_premium(spark, book)) == [("a-1", 100, None, None)]
+    assert location_schedule(spark, book).count() == 1
+    assert policies_in_force(spark, book).count() == 1
+
+    set_default_date(date(2098, 6, 1))
+    assert rows(net_premium(spark, book)) == [("a-1", 1000, None, None)]
+    assert rows(net_premium(spark, book, date(2019, 1, 1))) == []
 
 
 @pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Pacific/Pago_Pago"])
