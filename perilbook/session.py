@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -66,10 +69,13 @@ def run_together(
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail does not idle the cluster.
 
-    The actions stay in the caller's job group, and are cancelled with it.
+    The actions stay in the caller's scratch scope and job group, and are cancelled with the group.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 

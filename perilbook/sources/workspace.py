@@ -3,7 +3,8 @@
 import json
 import tempfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from os import PathLike, fspath
 from typing import Any
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_INCOMING, _REPLACED = "_incoming", "_replaced"
+_INCOMING, _READY, _REPLACED = "_incoming", "_ready", "_replaced"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def child_path(folder: str | PathLike, *names: str) -> str:
@@ -33,12 +36,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends, even if it fails.
+
+    A DataFrame that was built inside may read from them, so use it up or store it there too. Scopes
+    nest, and each thread has its own.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one. It goes with its scope, or else the application."""
     folder = child_path(shared_folder(spark), f"perilbook-{uuid4().hex}")
-    file_system, path = _hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    file_system, own_folder = _hadoop_path(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    if scope := _scope.get():
+        scope.callback(file_system.cancelDeleteOnExit, own_folder)
+        scope.callback(file_system.delete, own_folder, True)
     return folder
 
 
@@ -101,18 +119,27 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     earlier output is then kept under ``_replaced``, so a restated figure can be traced and a
     mistaken path loses nothing. A failed write stays under ``_incoming``. Readers skip both.
     """
+    finish_replacing(spark, location)
     file_system, path = _hadoop_path(spark, location)
-    parent = file_system.makeQualified(path).getParent()
-    version = f"{path.getName()}.{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-    incoming, archived = (parent.suffix(f"/{name}/{version}") for name in (_INCOMING, _REPLACED))
+    incoming = _beside(file_system, path, _INCOMING).suffix(f".{new_version()}")
     yield incoming.toString()
-    if file_system.exists(path):
-        file_system.mkdirs(archived.getParent())
-        if not file_system.rename(path, archived):
-            raise OSError(f"could not archive the earlier {location}")
-    if not file_system.rename(incoming, path):
-        file_system.rename(archived, path)
-        raise OSError(f"could not put the new {location} in place")
+    _move(file_system, incoming, _beside(file_system, path, _READY))
+    finish_replacing(spark, location)
+
+
+def finish_replacing(spark: SparkSession, location: str) -> None:
+    """Put in place a complete new version, if one waits, as it does after a stop in mid-swap."""
+    file_system, path = _hadoop_path(spark, location)
+    ready, archive = (_beside(file_system, path, folder) for folder in (_READY, _REPLACED))
+    if file_system.exists(ready):
+        if file_system.exists(path):
+            _move(file_system, path, archive.suffix(f".{new_version()}"))
+        _move(file_system, ready, path)
+
+
+def new_version() -> str:
+    """The present time, in a form that suits the name of a file or a table."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
 
 
 def write_record(spark: SparkSession, location: str, record: object) -> None:
@@ -124,8 +151,11 @@ def write_record(spark: SparkSession, location: str, record: object) -> None:
 
 
 def read_record(spark: SparkSession, location: str) -> Any:
-    """Read back what ``write_record`` stored."""
+    """Read back what ``write_record`` stored, even in mid-swap; None if it stored nothing."""
     file_system, path = _hadoop_path(spark, location)
+    path = next(filter(file_system.exists, [path, _beside(file_system, path, _READY), path]), None)
+    if path is None:
+        return None
     with closing(file_system.open(path)) as file:
         return json.loads(file.readAllBytes())
 
@@ -144,6 +174,16 @@ def _store_counted(
     return stored, written.get["rows"]
 
 
+def _beside(file_system, path, folder: str):
+    return file_system.makeQualified(path).getParent().suffix(f"/{folder}/{path.getName()}")
+
+
+def _move(file_system, source, target) -> None:
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
