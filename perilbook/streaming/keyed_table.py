@@ -1,7 +1,6 @@
 """A Parquet table that a stream can update by key."""
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +17,19 @@ from perilbook.sources.workspace import (
     write_record,
 )
 
-_BOOKKEEPING = [T.StructField("_batch", T.LongType()), T.StructField("_keep", T.BooleanType())]
+_BATCH = T.StructField("_batch", T.LongType())
 
-# For each bucket, its live folders from oldest to newest: the batch, and the changes it holds.
-Manifest = list[list[tuple[int, int]]]
+# For each bucket, the batch whose folder holds its rows, or None if it has none.
+Manifest = list[int | None]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Keys are dealt into buckets, and a batch writes a folder for each bucket that it touches.
+    """Keys are dealt into buckets, and a batch rewrites those that it touches, in one merge.
 
-    The batch's manifest lists the live folders, in which the latest row of a key wins. It is
-    written last, and a replay starts again from the one before, which makes updates exactly-once.
-    A new folder absorbs its bucket's latest ones while they are less than twice its size. So a
-    bucket has logarithmically many, and a row is rewritten logarithmically often. Folders that the
-    last two manifests do not list may be expired by the storage's retention rules.
+    A single record names the latest batch, with the manifests from before and after it. It is
+    written last, and a replay starts again from the earlier manifest, which makes updates
+    exactly-once. Whatever those two do not list may be expired by the storage's retention rules.
 
     ``buckets`` applies to a new table only.
     """
@@ -43,103 +40,82 @@ class KeyedTable:
     buckets: int
 
     def last_batch(self, spark: SparkSession) -> int:
-        """The number of the last stored batch, or -1. It is found by bisection, not by listing."""
-        bound = 1
-        while self._has_batch(spark, bound - 1):
-            bound *= 2
-        return bisect_left(range(bound), True, key=lambda n: not self._has_batch(spark, n)) - 1
-
-    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """The current rows, or those that a given batch left."""
-        manifest = self._manifest(spark, self.last_batch(spark) if batch_id is None else batch_id)
-        rows = self._stored(spark, dict(enumerate(manifest)))
-        return self._visible(self._latest(rows) if max(map(len, manifest)) > 1 else rows)
+        """The number of the last stored batch, or -1."""
+        return self._latest(spark)["batch"]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        manifest = self._latest(spark)["after"]
+        return self._stored(spark, manifest, range(len(manifest))).drop("_batch")
 
     def lookup(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """The rows with the given ``keys`` before a batch, read from their buckets only."""
-        spark = keys.sparkSession
-        manifest = self._manifest(spark, batch_id - 1)
-        touched = self._bucket_sizes(keys, manifest) if any(manifest) else {}
-        rows = self._stored(spark, {bucket: manifest[bucket] for bucket in touched})
-        wanted = rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], "semi")
-        return self._visible(self._latest(wanted))
+        manifest = self._before(keys.sparkSession, batch_id)
+        rows = self._stored(keys.sparkSession, manifest, self._touched(keys, manifest))
+        same_key = [rows[key].eqNullSafe(keys[key]) for key in self.keys]
+        return rows.join(keys, same_key, "left_semi").drop("_batch")
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> DataFrame:
         """Store one row per changed key, and return those rows read back.
 
         Where ``keep`` is false, the key is deleted instead.
         """
-        manifest = self._manifest(changes.sparkSession, batch_id - 1)
-        return self._write(changes, batch_id, manifest, F.lit(True) if keep is None else keep)
+        manifest = self._before(changes.sparkSession, batch_id)
+        return self._merge(changes, batch_id, manifest, F.lit(True) if keep is None else keep)
 
     def restate(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of a batch."""
-        self._write(rows, batch_id, self._manifest(rows.sparkSession, -1), F.lit(True))
+        """Make ``rows`` the whole table as of a batch. A replay of it must restate them too."""
+        nothing = [None for _ in self._before(rows.sparkSession, batch_id)]
+        self._merge(rows, batch_id, nothing, F.lit(True))
 
-    def _write(self, rows: DataFrame, batch_id: int, manifest: Manifest, keep: Column) -> DataFrame:
+    def _merge(self, rows: DataFrame, batch_id: int, before: Manifest, keep: Column) -> DataFrame:
         spark = rows.sparkSession
-        if self._has_batch(spark, batch_id + 1):
-            raise RuntimeError(f"{self.path} is ahead of its checkpoint; start in a new folder")
         rows = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             F.lit(batch_id).cast("long").alias("_batch"),
             keep.alias("_keep"),
         )
+        newest = F.max_by(F.struct(*rows.drop(*self.keys).columns), "_batch").alias("_row")
         with cached(rows), replacing(spark, self._folder(batch_id)) as folder:
-            absorbed = {}
-            for bucket, size in self._bucket_sizes(rows, manifest).items():
-                live, absorbed[bucket] = manifest[bucket], []
-                while live and live[-1][1] < 2 * size:
-                    size += live[-1][1]
-                    absorbed[bucket].append(live.pop())
-                live.append((batch_id, size))
-            merged = rows
-            if any(absorbed.values()):
-                merged = self._latest(union_all([self._stored(spark, absorbed), rows]))
-            # A deletion need only be remembered while an older folder may hold its key.
-            layered = [bucket for bucket in absorbed if len(manifest[bucket]) > 1]
-            merged = merged.withColumn("bucket", self._bucket(manifest))
-            merged = merged.where(F.col("_keep") | F.col("bucket").isin(layered))
-            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        for bucket in [*absorbed]:
-            if not path_exists(spark, self._folder(batch_id, f"bucket={bucket}")):
-                del absorbed[bucket], manifest[bucket][-1]
-        write_record(spark, self._manifest_path(batch_id), manifest)
-        written = self._stored(spark, {bucket: manifest[bucket][-1:] for bucket in absorbed})
-        return self._visible(written.where(F.col("_batch") == batch_id))
+            touched = self._touched(rows, before)
+            held = self._stored(spark, before, touched).withColumn("_keep", F.lit(True))
+            merged = union_all([held, rows]).groupBy(*self.keys).agg(newest)
+            kept = merged.select(*self.keys, "_row.*").where("_keep").drop("_keep")
+            dealt = kept.withColumn("bucket", self._bucket(before)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(folder)
+        after = list(before)
+        for bucket in touched:
+            has_rows = path_exists(spark, self._folder(batch_id, f"bucket={bucket}"))
+            after[bucket] = batch_id if has_rows else None
+        write_record(spark, self._record, {"batch": batch_id, "before": before, "after": after})
+        return self._stored(spark, after, touched).where(F.col("_batch") == batch_id).drop("_batch")
+
+    @property
+    def _record(self) -> str:
+        return child_path(self.path, "_latest.json")
 
     def _folder(self, batch_id: int, *names: str) -> str:
         return child_path(self.path, f"{batch_id:012}", *names)
 
-    def _manifest_path(self, batch_id: int) -> str:
-        return child_path(self.path, "_manifests", f"{batch_id:012}.json")
-
-    def _has_batch(self, spark: SparkSession, batch_id: int) -> bool:
-        return path_exists(spark, self._manifest_path(batch_id))
+    def _latest(self, spark: SparkSession) -> dict:
+        return read_record(spark, self._record) or {"batch": -1, "after": [None] * self.buckets}
 
-    def _manifest(self, spark: SparkSession, batch_id: int) -> Manifest:
-        if batch_id < 0:
-            return [[] for _ in range(self.buckets)]
-        if not self._has_batch(spark, batch_id):
-            raise RuntimeError(f"{self.path} is behind its checkpoint; start in a new folder")
-        return read_record(spark, self._manifest_path(batch_id))
+    def _before(self, spark: SparkSession, batch_id: int) -> Manifest:
+        latest = self._latest(spark)
+        if batch_id - latest["batch"] not in (0, 1):
+            place = "ahead of" if latest["batch"] > batch_id else "behind"
+            raise RuntimeError(f"{self.path} is {place} its checkpoint; start in a new folder")
+        return latest["before" if batch_id == latest["batch"] else "after"]
 
     def _bucket(self, manifest: Manifest) -> Column:
         typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
         return F.pmod(F.xxhash64(*typed), F.lit(len(manifest)))
 
-    def _bucket_sizes(self, rows: DataFrame, manifest: Manifest) -> dict[int, int]:
-        return dict(rows.groupBy(self._bucket(manifest)).count().collect())
+    def _touched(self, rows: DataFrame, manifest: Manifest) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket(manifest)).distinct().collect()]
 
-    def _stored(self, spark: SparkSession, live: Mapping[int, list[tuple[int, int]]]) -> DataFrame:
-        folders = [self._folder(batch, f"bucket={n}") for n in live for batch, _ in live[n]]
-        stored = spark.read.schema(T.StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
+    def _stored(self, spark: SparkSession, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
+        filled = [bucket for bucket in buckets if manifest[bucket] is not None]
+        folders = [self._folder(manifest[bucket], f"bucket={bucket}") for bucket in filled]
+        stored = spark.read.schema(T.StructType([*self.schema, _BATCH])).parquet(*folders)
         return stored if folders else stored.where(F.lit(False))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("_keep").select(*self.schema.names)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
-        return latest.select(*self.keys, "_row.*")

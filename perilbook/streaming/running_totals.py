@@ -93,7 +93,7 @@ def stream_state_contents(
         return skew_join(moved, places, "location_id")
 
     def restate(batch_id: int) -> None:
-        states.restate(_summed(states, movements(texts.read(spark, batch_id), text=1)), batch_id)
+        states.restate(_summed(states, movements(texts.read(spark), text=1)), batch_id)
 
     def add_batch(values: DataFrame, batch_id: int) -> None:
         with cached(values.groupBy("location_id").agg(F.max("text").alias("text"))) as offered:

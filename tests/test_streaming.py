@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -193,8 +194,20 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkey
         table.upsert(change, batch)
     assert len(set(Counter(visited).values())) == 1
 
-    assert pq.read_table(tmp_path / f"{batch:012}").num_rows == 1
+    assert len(list((tmp_path / f"{batch:012}").glob("bucket=*"))) == 1
     found = table.lookup(change, batch + 1)
-    folders = {Path(path).parent for path in found.inputFiles()}
     assert rows(found) == [(7, batch)]
-    assert len({folder.name for folder in folders}) == 1 and len(folders) == 3
+    assert len({Path(path).parent for path in found.inputFiles()}) == 1
+
+
+def test_a_copy_without_expired_records_and_folders_is_the_same_table(spark, tmp_path):
+    table = keyed_table(tmp_path / "table", buckets=2)
+    for batch in range(4):
+        table.upsert(spark.range(10).selectExpr("id AS key", f"{batch} AS value"), batch)
+    expired = shutil.ignore_patterns("_replaced", f"{0:012}", f"{1:012}")
+    shutil.copytree(tmp_path / "table", tmp_path / "retained", ignore=expired)
+
+    retained = keyed_table(tmp_path / "retained", buckets=2)
+    assert_same_rows(rows(retained.read(spark)), [(key, 3) for key in range(10)])
+    retained.upsert(spark.sql("SELECT 0 AS key, 9 AS value"), 3)
+    assert_same_rows(rows(retained.read(spark)), [(0, 9), *((key, 2) for key in range(1, 10))])
