@@ -10,6 +10,7 @@ that bucket without losing a pair. Only texts that really resemble one another s
 their comparisons are dealt over several tasks.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,11 @@ def trigrams(text: str) -> Column:
 
 
 def similar_texts(
-    texts: DataFrame, threshold: float, row_cost: float = 64, lane_pairs: int = 1 << 22
+    texts: DataFrame,
+    threshold: float,
+    row_cost: float = 64,
+    lane_pairs: int = 1 << 22,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """All pairs ``(text_a, text_b, similarity)`` of the distinct ``text`` values at the threshold.
 
@@ -42,20 +47,24 @@ def similar_texts(
         threshold: the least similarity, above 0 and at most 1.
         row_cost: how many comparisons it is worth to avoid shuffling one more row.
         lane_pairs: how many comparisons of one bucket a single task may make.
+        within: columns in which two texts must agree; they come first in the result.
 
-    The last two only tune the work and never change the result.
+    ``row_cost`` and ``lane_pairs`` only tune the work and never change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     least = Fraction(int(threshold * 1000), 1000)
-    distinct = texts.select("text").where(F.length("text") >= 3).distinct()
-    starts = materialize(_empty_paths(distinct, least))
-    pairs = _candidates(_settle(_lengthen(starts.drop("text")), row_cost, lane_pairs), least)
+    distinct = texts.select(*within, "text").where(F.length("text") >= 3).distinct()
+    starts = materialize(_empty_paths(distinct, least, within))
+    paths = _settle(_lengthen(starts.drop("text", *within)), row_cost, lane_pairs)
+    pairs = _candidates(paths, least)
     for side in ("small", "large"):
-        sized = starts.select("id", "text", "size").toDF(f"{side}_id", side, f"{side}_size")
-        pairs = skew_join(pairs, sized, f"{side}_id")
+        names = {"id": f"{side}_id", "text": side, "size": f"{side}_size"}
+        sized = starts.select(*within, *names).withColumnsRenamed(names)
+        pairs = skew_join(pairs.drop(*within), sized, f"{side}_id")
     shared = F.size(F.array_intersect(trigrams("small"), trigrams("large")))
     measured = pairs.select(
+        *within,
         F.least("small", "large").alias("text_a"),
         F.greatest("small", "large").alias("text_b"),
         (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
@@ -75,7 +84,7 @@ def _frequencies(hashed: DataFrame) -> Column:
     return F.split(F.lit(listed), ",").cast("array<bigint>")
 
 
-def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
+def _empty_paths(texts: DataFrame, least: Fraction, within: Sequence[str]) -> DataFrame:
     """Each text at the start of its paths. A path's row holds:
 
     - ``ahead``: the trigrams it can still take, rarest first;
@@ -86,7 +95,7 @@ def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
 
     Hashes stand in for trigrams; a collision adds candidates but cannot lose one.
     """
-    hashed = texts.select("text", F.transform(trigrams("text"), lambda g: F.hash(g)).alias("grams"))
+    hashed = texts.withColumn("grams", F.transform(trigrams("text"), lambda g: F.hash(g)))
     frequencies = _frequencies(hashed)
 
     def by_rarity(gram: Column) -> Column:
@@ -96,15 +105,16 @@ def _empty_paths(texts: DataFrame, least: Fraction) -> DataFrame:
     skips = _floor_share(size, 1 - least)
     rarest_first = F.sort_array(F.transform("grams", by_rarity))
     return hashed.select(
+        *within,
         "text",
-        F.xxhash64("text").alias("id"),
+        F.xxhash64(*within, "text").alias("id"),
         *[_bitmap_word(word).alias(f"bitmap_{word}") for word in range(_BITMAP_WORDS)],
         size.alias("size"),
         skips.alias("skips"),
         (skips - _floor_share(size, (1 - least) / (1 + least))).alias("reserve"),
         (size - skips).alias("matches_due"),
         F.slice(rarest_first, 1, skips + LONGEST_PATH).alias("ahead"),
-        F.lit(0).cast("long").alias("path"),
+        F.xxhash64(F.lit(0), *within).alias("path"),
     )
 
 
