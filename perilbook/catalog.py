@@ -1,4 +1,7 @@
-"""Every job by name. A job is a public function whose first parameters are ``spark, book``."""
+"""Every job by name. A job is a public function whose first parameters are ``spark, book``.
+
+One that reads only the catalog takes ``policy_database`` in place of the book.
+"""
 
 import inspect
 from collections.abc import Callable
@@ -11,10 +14,12 @@ from perilbook import models, plans, streaming
 
 Job = Callable[..., DataFrame]
 
+_FIRST_PARAMETERS = (["spark", "book"], ["spark", "policy_database"])
+
 
 def _is_job(member: object) -> bool:
     is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
-    return is_public and [*inspect.signature(member).parameters][:2] == ["spark", "book"]
+    return is_public and [*inspect.signature(member).parameters][:2] in _FIRST_PARAMETERS
 
 
 def _find_jobs() -> dict[str, Job]:

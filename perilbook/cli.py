@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
+from pyspark.sql import SparkSession
+
 from perilbook.catalog import JOBS, Job
 from perilbook.rules import Rules
 from perilbook.session import build_session
-from perilbook.sources import load_sources
+from perilbook.sources import Sources, load_sources, sources_from_catalog
 from perilbook.sources.sinks import FORMATS, export_report
 from perilbook.sources.workspace import path_exists
 from perilbook.streaming.feed import Feed
@@ -27,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.result and not args.replace and path_exists(spark, args.result):
             raise FileExistsError(f"{args.result} exists; name a new folder or add --replace")
         job = JOBS[args.job]
-        result = job(spark, load_sources(spark, args.book, args.finance_dir), **_options(job, args))
+        book = {"book": _open_book(spark, args)} if "book" in args else {}
+        result = job(spark, **book, **_options(job, args))
     except (ValueError, FileExistsError) as error:
         print(f"perilbook: {error}", file=sys.stderr)
         return 1
@@ -50,8 +53,6 @@ def build_parser() -> argparse.ArgumentParser:
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("book", help="the folder of extracts")
-        command.add_argument("--finance-dir", help="the folder of the finance tables, if separate")
         command.add_argument("--result", help="a new folder for the result; without it, show rows")
         command.add_argument("--result-format", choices=FORMATS, default="parquet")
         command.add_argument("--replace", action="store_true", help="archive an earlier result")
@@ -62,7 +63,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    if parameter.name == "rules":
+    if parameter.name == "book":
+        command.add_argument("book", help="the folder of extracts, or the policy system's database")
+        finance = command.add_mutually_exclusive_group()
+        finance.add_argument("--finance-dir", help="the folder of the finance tables, if separate")
+        finance.add_argument("--finance-database", help="read catalog tables, finance's from here")
+        command.add_argument("--ledger", help="a folder to read in place of the extract fact_prem")
+    elif parameter.name == "rules":
         command.add_argument("--strict", action="store_true", help="fail on unreadable amounts")
     elif parameter.name == "feed":
         command.add_argument("--landing", help="the folder in which new files arrive")
@@ -75,6 +82,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=date.fromisoformat, help="default: the current month start")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.name not in _HANDLED_APART and parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
     elif parameter.name not in _HANDLED_APART:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         command.add_argument(
@@ -82,6 +91,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
+def _open_book(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    book = args.book
+    if args.finance_database:
+        book = sources_from_catalog(spark, args.book, args.finance_database)
+    return load_sources(spark, book, args.finance_dir, args.ledger)
+
+
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name not in _HANDLED_APART}

@@ -1,12 +1,18 @@
 """Text comparison the way the policy system does it."""
 
+import re
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from perilbook.functions import ColumnOrName, as_column
 
+_STEM = re.compile("[a-z0-9]{0,3}")
+# The two capitals beyond ASCII that fold to an ASCII letter: dotted I and the Kelvin sign.
+_OTHER_CAPITALS = {"i": "\u0130", "k": "\u212a"}
+
 
 def fold(text: ColumnOrName) -> Column:
     """Lower-case and drop trailing spaces. Leading spaces, tabs and accents stay significant."""
@@ -18,6 +24,23 @@ def is_label(text: ColumnOrName, *labels: str) -> Column:
     return fold(text).isin([label.rstrip(" ").lower() for label in labels])
 
 
+def stored_openings(label: str) -> list[str]:
+    """Every way in which a text can begin if it folds to the label, to three characters."""
+    stem = _STEM.match(label.lower())[0]
+    cases = [sorted({letter, letter.upper(), *_OTHER_CAPITALS.get(letter, "")}) for letter in stem]
+    return ["".join(letters) for letters in product(*cases)]
+
+
+def may_be_label(column: str, *labels: str) -> Column:
+    """A test that every spelling of the labels passes, and that a scan can apply unfolded.
+
+    Trailing spaces make the spellings endless, but they have few openings. Parquet skips the row
+    groups and pages whose statistics or dictionaries hold none of those.
+    """
+    patterns = sorted({f"'{opening}%'" for label in labels for opening in stored_openings(label)})
+    return F.expr(f"`{column}` LIKE ANY ({', '.join(patterns)})") if patterns else F.lit(False)
+
+
 def squeeze(text: ColumnOrName) -> Column:
     """Lower-case and drop every space, so that differently spaced addresses compare equal."""
     return F.lower(F.replace(text, F.lit(" "), F.lit("")))

@@ -104,18 +104,26 @@ def deductible_is_backed(description: str = "description") -> Column:
     return F.col("has_defined_limit") | is_label(description, *DEDUCTIBLE_LABELS["eq_deductible"])
 
 
-def peril_deductibles(
+def counted_deductibles(
     deductibles: DataFrame, perils: Mapping[str, Sequence[str]] = DEDUCTIBLE_LABELS
 ) -> DataFrame:
-    """Per policy number, the greatest deductible of each peril, in one pass."""
+    """The deductibles that count, each with its amount in the column of its peril."""
     known = match_labels(
         deductibles, "description", [label for labels in perils.values() for label in labels]
     )
-    greatest = [
-        F.max(F.when(is_label("description", *labels), F.col("amount"))).alias(name)
+    amounts = [
+        F.when(is_label("description", *labels), F.col("amount")).alias(name)
         for name, labels in perils.items()
     ]
-    return known.where(deductible_is_backed()).groupBy("policy_key").agg(*greatest)
+    return known.where(deductible_is_backed()).select("policy_key", *amounts)
+
+
+def peril_deductibles(
+    deductibles: DataFrame, perils: Mapping[str, Sequence[str]] = DEDUCTIBLE_LABELS
+) -> DataFrame:
+    """Per policy number, the greatest deductible of each peril, in one pass."""
+    numbers = counted_deductibles(deductibles, perils).groupBy("policy_key")
+    return numbers.agg(*[F.max(name).alias(name) for name in perils])
 
 
 def quota_limits(src: Sources) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.dates import day_of, midnight
-from perilbook.functions.text import is_label
+from perilbook.functions.text import is_label, may_be_label
 from perilbook.rules import DEDUCTION, DEFAULT_RULES, LEDGER_SOURCE, PREMIUM
+from perilbook.sources.schemas import BOOKING_MONTH
 
 
 def is_active(asof: date) -> Column:
@@ -48,8 +49,11 @@ def in_force(df: DataFrame, asof: date, until: date | None = None) -> DataFrame:
 
 
 def match_labels(df: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
-    """Keep the rows whose label is listed, ignoring case and trailing spaces."""
-    return df.where(is_label(column, *labels))
+    """Keep the rows whose label is listed, ignoring case and trailing spaces.
+
+    A folded comparison cannot reach the scan, so a weaker test of the stored text goes with it.
+    """
+    return df.where(is_label(column, *labels) & may_be_label(column, *labels))
 
 
 def exclude_products(
@@ -72,10 +76,13 @@ def booked_ledger(
 ) -> DataFrame:
     """Keep one feed's entries of the given types that were booked by 00:00 on ``cutoff``.
 
-    ``None`` lifts the cutoff or the restriction on types.
+    ``None`` lifts the cutoff or the restriction on types. Of a ledger that is divided by
+    ``booking_month``, no later month is opened.
     """
     if cutoff is not None:
         ledger = ledger.where(F.col("d_book") <= midnight(cutoff))
+        if BOOKING_MONTH in ledger.columns:
+            ledger = ledger.where(F.col(BOOKING_MONTH).isNull() | (F.col(BOOKING_MONTH) <= cutoff))
     if types is not None:
         ledger = match_labels(ledger, "amt_type", types)
-    return match_labels(ledger, "data_source", [source])
+    return match_labels(ledger, "data_source", [source]).drop(BOOKING_MONTH)

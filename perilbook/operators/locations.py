@@ -1,6 +1,5 @@
 """Insured locations with their addresses and buildings."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from perilbook.functions.text import fold, squeeze
 from perilbook.operators.columns import clip_text, construction_type, occupancy_type, street_line
 from perilbook.operators.filters import active_locations, in_force
-from perilbook.operators.joins import optional_join, pad_missing, skew_join, union_all
-from perilbook.operators.policies import policy_terms, with_located
+from perilbook.operators.joins import pad_missing, skew_join
+from perilbook.operators.policies import policy_terms
 from perilbook.rules import EARLIEST_YEAR_BUILT
 from perilbook.sources import Sources, shared_view
 
@@ -98,11 +97,6 @@ def address_keys(src: Sources) -> DataFrame:
     return keys.where((F.col("street_key") != "") & (F.col("postal_key") != ""))
 
 
-def distinct_locations(spine: DataFrame) -> DataFrame:
-    """The different descriptions of each location."""
-    return spine.distinct()
-
-
 def printed_addresses(src: Sources) -> DataFrame:
     """Every address as the report prints it."""
     return street_line(addresses(src)).select("location_id", *ADDRESS_COLUMNS)
@@ -115,42 +109,3 @@ def printed_buildings(src: Sources, occupancy_width: int | None = None) -> DataF
         decoded = clip_text(decoded, "occupancy_type", occupancy_width)
     renamed = decoded.withColumnRenamed("construction_code", "construction_type_code")
     return renamed.select("location_id", *BUILDING_COLUMNS)
-
-
-def printed_details(src: Sources, occupancy_width: int | None = None) -> list[DataFrame]:
-    """The details for a spine of printed rows."""
-    return [printed_buildings(src, occupancy_width), printed_addresses(src)]
-
-
-def location_spine(
-    policies: DataFrame,
-    src: Sources,
-    details: Sequence[DataFrame],
-    measures: DataFrame | None = None,
-    keep_repeats: bool = False,
-) -> DataFrame:
-    """Each policy's locations with every combination of their ``details``, such as addresses.
-
-    ``policies`` say if they are ``located``; one that is not leaves a row of nulls. ``measures``
-    has at most one row per location. A location that lacks a measure or a detail has nulls there.
-
-    A detail is shuffled once. Its repeats are merged right after that join, when only the given
-    policies' locations are left, and before the next detail could multiply them.
-    """
-    marks = [f"_has_detail_{place}" for place in range(len(details))]
-    ids = (detail.select("location_id") for detail in details)
-    present = union_all(rows.withColumn(mark, F.lit(True)) for mark, rows in zip(marks, ids))
-    present = present.groupBy("location_id").agg(*[F.max(mark).alias(mark) for mark in marks])
-    spine = locations_of(policies.drop("located"), src).join(present, "location_id", "left")
-    if measures is not None:
-        spine = spine.join(measures, "location_id", "left")
-    for mark, detail in zip(marks, details):
-        spine = optional_join(spine, detail, "location_id", F.col(mark)).drop(mark, "policy_id")
-        spine = spine if keep_repeats else distinct_locations(spine)
-    bare = policies.where(~F.col("located")).select("policy_number", "policy_key")
-    return union_all([spine, bare if keep_repeats else distinct_locations(bare)])
-
-
-def spine_policies(src: Sources) -> DataFrame:
-    """Every policy, with just the columns that ``location_spine`` needs."""
-    return with_located(policy_terms(src).select("policy_id", "policy_number", "policy_key"), src)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold, is_label
-from perilbook.operators import coverage
+from perilbook.operators import coverage, spine
 from perilbook.operators.columns import (
     clip_text,
     contents_fallback,
@@ -24,11 +25,11 @@ from perilbook.operators.filters import (
     is_in_term,
     is_reported_product,
 )
-from perilbook.operators.joins import optional_join, skew_join
+from perilbook.operators.joins import optional_join, skew_join, union_all
 from perilbook.operators.ledger import premium_totals
-from perilbook.operators.locations import location_spine, printed_details
+from perilbook.operators.locations import printed_addresses, printed_buildings
+from perilbook.operators.ordering import sort_pages, with_pages
 from perilbook.operators.policies import (
-    book_numbers,
     numbered_policies,
     policy_parties,
     policy_terms,
@@ -81,6 +82,7 @@ REPORT_COLUMNS = (
 )
 STAGING_COLUMNS = tuple(heading.replace(" ", "_") for heading in REPORT_COLUMNS)
 
+_SORT_KEYS = ("policy_key", "location_number", "location_id")
 _COVER_COLUMNS = (
     *("policy_id", "policy_number", "policy_key", "located", "in_book", "attachment_point"),
     *("insured_name", "effective_date", "expiration_date", "product", "underwriter"),
@@ -97,7 +99,7 @@ def reportable_policies(src: Sources, first: date, last: date, rules: Rules) ->
 
 def premium_block(src: Sources, asof: date, rules: Rules) -> DataFrame:
     """Gross premium, deductions and net premium per policy number, as booked by ``asof``."""
-    return net_premium(premium_totals(booked_ledger(src.fact_prem, asof, rules.ledger_source)))
+    return net_premium(premium_totals(booked_ledger(src.ledger, asof, rules.ledger_source)))
 
 
 def stored_cover(src: Sources, numbers: DataFrame | None = None) -> DataFrame:
@@ -106,31 +108,34 @@ def stored_cover(src: Sources, numbers: DataFrame | None = None) -> DataFrame:
     The details, shares, flags, deductibles and flood eligibility all start from the limits. So the
     limits are read and joined to their policies once, and the result is stored.
     """
-    in_book = book_numbers(src).withColumn("in_book", F.lit(True))
+    in_book = src.v_bus.withColumns({"policy_key": fold("policy_number"), "in_book": F.lit(True)})
+    is_in_book = F.bool_or("in_book").alias("in_book")
     if numbers is None:
-        policies = skew_join(policy_terms(src), in_book, "policy_key", "left")
+        known = in_book.groupBy("policy_key").agg(is_in_book)
+        policies = skew_join(policy_terms(src), known, "policy_key", "left")
     else:
-        listed = numbers.select("policy_key").distinct().join(in_book, "policy_key", "left")
-        policies = skew_join(numbered_policies(src), listed, "policy_key")
+        both = union_all([in_book, numbers.selectExpr("policy_key", "true AS wanted")])
+        known = both.groupBy("policy_key").agg(is_in_book, F.bool_or("wanted").alias("wanted"))
+        policies = skew_join(numbered_policies(src), known.where("wanted"), "policy_key")
     limits = coverage.with_limits(policy_parties(with_located(policies, src), src), src)
     is_share = is_label("description", POLICY_LIMIT).alias("is_share")
     return materialize(limits.select(*_COVER_COLUMNS, is_share))
 
 
 def listed_policies(cover: DataFrame) -> DataFrame:
-    """The policies of the ``stored_cover``, as a location spine needs them."""
+    """The policies of the ``stored_cover``, as ``listed_locations`` needs them."""
     eligible = F.bool_or(F.col("in_book") & F.col("is_defined")).alias("flood_eligible")
-    return cover.groupBy("policy_id", "policy_number", "policy_key", "located").agg(eligible)
+    return cover.groupBy(spine.located_id(), "policy_number", "policy_key").agg(eligible)
 
 
-def assemble_exposure(
-    spine: DataFrame, cover: DataFrame, detailed: Column, premiums: DataFrame, src: Sources
+def number_blocks(
+    cover: DataFrame, detailed: Column, premiums: DataFrame, src: Sources
 ) -> DataFrame:
-    """Attach to a location spine all that is known by policy number, in every combination.
+    """All that is known by policy number, in every combination.
 
     ``detailed`` picks the policies of ``cover`` whose details are shown. The blocks with at most
-    four rows to a number meet in one partitioning. The shares, the details and the spine can each
-    have very many, so each is attached by a join that is split on both sides.
+    four rows to a number meet in one partitioning. The shares and the details can each have very
+    many, so each is attached by a join that is split on both sides.
     """
     cover = cover.where(F.col("policy_key").isNotNull())
     detailed &= F.col("located") & (F.col("definition") == POLICY_LIMIT)
@@ -139,54 +144,66 @@ def assemble_exposure(
         .groupBy(coverage.PART_ID, "policy_key")
         .agg(F.bool_or("is_defined").alias("has_defined_limit"))
     )
-    deductibles = coverage.peril_deductibles(coverage.covered_deductibles(src, parts))
-    marks = [F.bool_or("is_share").alias("has_share"), F.bool_or(detailed).alias("has_details")]
-    numbers = (
-        coverage.combine_flags(cover, F.col("located"), *marks)
-        .join(premiums, "policy_key", "left")
-        .join(deductibles, "policy_key", "left")
-    )
+    deductibles = coverage.counted_deductibles(coverage.covered_deductibles(src, parts))
+    numbers = coverage.combine_flags(
+        union_all([cover, deductibles]),
+        F.col("located"),
+        F.bool_or("is_share").alias("has_share"),
+        F.bool_or(detailed).alias("has_details"),
+        *[F.max(name).alias(name) for name in coverage.DEDUCTIBLE_LABELS],
+    ).join(premiums, "policy_key", "left")
     for mark, block in {
         "has_share": coverage.quota_share(cover.where("is_share")),
         "has_details": coverage.distinct_details(cover.where(detailed)),
     }.items():
         numbers = optional_join(numbers, block, "policy_key", F.col(mark)).drop(mark)
-    rows = optional_join(spine, numbers, "policy_key", F.col("policy_key").isNotNull())
-    return default_flags(rows, list(coverage.FLAG_COLUMNS))
+    return numbers
+
+
+def assemble_exposure(locations: DataFrame, numbers: DataFrame, rules: Rules) -> DataFrame:
+    """Give each row of a location spine every row of its ``number_blocks``, and the three flags."""
+    rows = optional_join(locations, numbers, "policy_key", F.col("policy_key").isNotNull())
+    flagged = default_flags(rows, list(coverage.FLAG_COLUMNS))
+    return personal_terror(flagged, rules.personal_terror_prefixes)
 
 
 def unrounded_rows(
-    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules
+    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules, paged: bool = False
 ) -> DataFrame:
     """The rows of all reports from ``first`` to ``last``, before ``report_amounts``.
 
     Only the numbers of reportable policies are joined at all. An expired policy that shares such a
-    number lists its locations too.
+    number lists its locations too. The rows are ``paged`` if ``report_order`` is to follow.
     """
-    cover, details, amounts = side_by_side(
-        premiums.sparkSession,
-        lambda: stored_cover(src, reportable_policies(src, first, last, rules)),
-        lambda: printed_details(src, rules.occupancy_width),
-        lambda: amount_texts(src, *AMOUNT_COLUMNS, strict=rules.strict),
-    )
-    spine = location_spine(listed_policies(cover), src, details, amounts)
-    spine = reported_flood_limit(active_locations(spine, first))
+    spark, reported = premiums.sparkSession, reportable_policies(src, first, last, rules)
     reportable = is_in_term(first, last) & is_reported_product(rules.excluded_products)
-    rows = assemble_exposure(spine, cover, reportable, premiums, src).where(reportable)
-    return personal_terror(rows, rules.personal_terror_prefixes)
+
+    def narrow() -> tuple[Sources, list[spine.Details]]:
+        listed = spine.location_filter(src, reported, first)
+        parts = [part.sifted(listed) for part in spine.location_parts(src)]
+        return src.with_locations(listed.sift), [_printed_details(part, rules) for part in parts]
+
+    def by_location() -> DataFrame:
+        listed = active_locations(spine.listed_locations(listed_policies(cover), narrowed), first)
+        listed = with_pages(listed, _SORT_KEYS) if paged else listed
+        return reported_flood_limit(spine.location_spine(listed, details))
+
+    cover, (narrowed, details) = side_by_side(spark, lambda: stored_cover(src, reported), narrow)
+    by_number = partial(number_blocks, cover, reportable, premiums, src)
+    return assemble_exposure(*side_by_side(spark, by_location, by_number), rules).where(reportable)
 
 
 def exposure_rows(
-    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules
+    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules, paged: bool = False
 ) -> DataFrame:
     """The finished rows of all reports from ``first`` to ``last``, with ``premiums`` attached."""
-    return report_amounts(unrounded_rows(src, first, last, premiums, rules), rules)
+    return report_amounts(unrounded_rows(src, first, last, premiums, rules, paged), rules)
 
 
-def report_rows(src: Sources, asof: date, rules: Rules) -> DataFrame:
-    """The report's 35 columns for one date, in no order."""
-    rows = exposure_rows(src.open(), asof, asof, premium_block(src, asof, rules), rules)
-    return report_layout(rows, rules.currency)
+def report_rows(src: Sources, asof: date, rules: Rules, ordered: bool = False) -> DataFrame:
+    """The report's 35 columns for one date."""
+    rows = exposure_rows(src.open(), asof, asof, premium_block(src, asof, rules), rules, ordered)
+    return report_layout(report_order(rows) if ordered else rows, rules.currency)
 
 
 def unstage(staged: DataFrame, asof: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -226,9 +243,15 @@ def report_layout(
     )
 
 
-def report_order(df: DataFrame) -> DataFrame:
+def report_order(paged: DataFrame) -> DataFrame:
     """Sort by folded policy number, location number and location id, nulls first.
 
-    The sort is range-partitioned on all three, so a policy with very many locations spans tasks.
+    The pages are ranges of all three, so a policy with very many locations spans tasks.
     """
-    return df.orderBy(fold("Policy_Number"), "Location_Number", "location_ID")
+    return sort_pages(paged, _SORT_KEYS)
+
+
+def _printed_details(part: spine.Part, rules: Rules) -> spine.Details:
+    views = [partial(printed_buildings, occupancy_width=rules.occupancy_width), printed_addresses]
+    amounts = amount_texts(part.src, *AMOUNT_COLUMNS, strict=rules.strict)
+    return spine.location_details(part, views, amounts)

@@ -71,7 +71,7 @@ def location_premium_allocation(spark: SparkSession, book: Book, asof: AsOf = No
     no location has contents, all weigh the same.
     """
     src = load_sources(spark, book)
-    priced = skew_join(numbered_policies(src), gross_premiums(src.fact_prem, asof), "policy_key")
+    priced = skew_join(numbered_policies(src), gross_premiums(src.ledger, asof), "policy_key")
     valued = with_amounts(live_locations(src, asof, priced), src, "contents").select(
         "location_id",
         "policy_key",
@@ -135,7 +135,7 @@ def _priced_terms(src: Sources, asof: date | None = None) -> DataFrame:
             F.max_by("division_id", "policy_id").alias("division_id"),
         )
     )
-    return terms.join(gross_premiums(src.fact_prem, asof), "policy_key")
+    return terms.join(gross_premiums(src.ledger, asof), "policy_key")
 
 
 def _days_before(day: Column) -> Column:

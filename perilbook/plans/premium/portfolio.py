@@ -30,7 +30,7 @@ def premium_rollup(
     )
     gross, deducted = F.sum(amount_of(PREMIUM)), F.sum(amount_of(DEDUCTION))
     premiums = (
-        keyed_entries(booked_ledger(src.fact_prem, asof, rules.ledger_source))
+        keyed_entries(booked_ledger(src.ledger, asof, rules.ledger_source))
         .groupBy("policy_key")
         .agg(gross.alias("gross"), (gross - deducted).alias("net"))
     )
@@ -61,7 +61,7 @@ def limit_profile(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFra
     rate_on_line = F.col("gross_premium").cast("double") / F.col("total_limit").cast("double")
     return (
         with_product(numbers, src)
-        .join(gross_premiums(src.fact_prem, asof), "policy_key", "left")
+        .join(gross_premiums(src.ledger, asof), "policy_key", "left")
         .join(greatest_policy_limit(src).where(limit >= 1), "policy_id")
         .groupBy("product", band_floor.alias("band_floor"))
         .agg(

@@ -24,7 +24,7 @@ def ledger_policy_reconciliation(spark: SparkSession, book: Book, asof: AsOf = N
     """
     src = load_sources(spark, book)
     key, present = fold("policy_number").alias("policy_key"), F.lit(True)
-    entries = keyed_entries(booked_ledger(src.fact_prem, asof, types=None))
+    entries = keyed_entries(booked_ledger(src.ledger, asof, types=None))
     mentions = union_all(
         [
             src.policy.select(key, present.alias("policy")),
@@ -110,7 +110,7 @@ def ledger_audit_sample(
     A row's draw is a hash of the ``seed``, its values and its place in its file. So copies are
     drawn one by one, a rerun on the same files agrees, and nothing is shuffled but the total.
     """
-    ledger = booked_ledger(load_sources(spark, book).fact_prem, asof, types=[PREMIUM])
+    ledger = booked_ledger(load_sources(spark, book).ledger, asof, types=[PREMIUM])
     entry = ["pol_num", "amt", "d_book"]
     draw = F.xxhash64(F.lit(seed), *entry, row_position(ledger))
     uniform = (F.shiftrightunsigned(draw, 11) / float(1 << 53)).alias("uniform")

@@ -10,6 +10,7 @@ from perilbook.operators.columns import personal_terror
 from perilbook.operators.filters import active_locations, exclude_products, in_force
 from perilbook.operators.policies import numbered_policies, policy_parties, policy_terms
 from perilbook.operators.report import premium_block
+from perilbook.operators.spine import whole_spine
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, FLOOD_LIMIT, Rules
 from perilbook.sources import Book, load_sources
@@ -31,8 +32,7 @@ def location_schedule(
     no location keeps a row of nulls; one whose locations were all removed disappears.
     """
     src = load_sources(spark, book).open([*_LOCATIONS, "address", "policy_risk_location_building"])
-    policies = locations.spine_policies(src)
-    spine = locations.location_spine(policies, src, locations.printed_details(src))
+    spine = whole_spine(src, [locations.printed_buildings, locations.printed_addresses])
     return personal_terror(active_locations(spine, asof), rules.personal_terror_prefixes).select(
         "policy_number",
         "location_number",

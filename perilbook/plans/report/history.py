@@ -21,7 +21,13 @@ from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, Rules
 from perilbook.session import run_together
 from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.sinks import store_table
-from perilbook.sources.workspace import child_path, finished_children, materialize, output_folder
+from perilbook.sources.workspace import (
+    child_path,
+    finished_children,
+    materialize,
+    output_folder,
+    scratch_scope,
+)
 
 HISTORY_TABLE = "exposure_report_history"
 MONTHS_PER_PASS = 12
@@ -52,7 +58,8 @@ def exposure_report_history(
     pending = [month for month in months if _partition(month) not in finished]
     for start in range(0, len(pending), MONTHS_PER_PASS):
         src = load_sources(spark, book).open()
-        _store_months(src, pending[start : start + MONTHS_PER_PASS], rules, table)
+        with scratch_scope():
+            _store_months(src, pending[start : start + MONTHS_PER_PASS], rules, table)
     return _control_totals(read_history(spark, table, months), months)
 
 
@@ -82,7 +89,7 @@ def _store_months(src: Sources, months: Sequence[date], rules: Rules, table: str
 
 def _premium_columns(src: Sources, months: Sequence[date], rules: Rules) -> DataFrame:
     """Per policy number, a premium and a deduction column for each month, from one ledger scan."""
-    ledger = keyed_entries(booked_ledger(src.fact_prem, months[-1], rules.ledger_source))
+    ledger = keyed_entries(booked_ledger(src.ledger, months[-1], rules.ledger_source))
     cutoff = F.greatest(next_cutoff("d_book"), F.lit(months[0]))
     movements = ledger.groupBy("policy_key", cutoff.alias("cutoff")).agg(
         *[F.sum(amount_of(entry_type)).alias(name) for name, entry_type in _TOTALS.items()]

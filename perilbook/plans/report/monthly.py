@@ -1,5 +1,6 @@
 """The exposure report for one date: directly, or by way of a staging table."""
 
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import whole_sum
 from perilbook.functions.text import fold
-from perilbook.operators import report
-from perilbook.operators.columns import personal_terror, whole_amounts
+from perilbook.operators import report, spine
+from perilbook.operators.columns import whole_amounts
 from perilbook.operators.filters import active_locations, is_in_term, is_reported_product
 from perilbook.operators.joins import optional_join, union_all
-from perilbook.operators.locations import location_spine, printed_details
+from perilbook.operators.locations import printed_addresses, printed_buildings
 from perilbook.operators.properties import AMOUNT_COLUMNS, staged_amounts
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, Rules
@@ -19,7 +20,7 @@ from perilbook.session import side_by_side
 from perilbook.sources import Book, load_sources
 from perilbook.sources.book import read_stored
 from perilbook.sources.sinks import export_report, read_export, stage_table, store_table
-from perilbook.sources.workspace import child_path, output_folder
+from perilbook.sources.workspace import child_path, output_folder, scratch_scope
 
 
 @dated
@@ -34,8 +35,11 @@ def exposure_report(
 
     A location can have several rows, and policy amounts repeat on every row of the policy: do not
     sum the rows. ``report_fanout_audit`` and ``location_premium_allocation`` deal with both.
+
+    The call stores two small steps, from which the result reads. They last as long as the caller's
+    ``scratch_scope``, or else the application.
     """
-    return report.report_order(report.report_rows(load_sources(spark, book), asof, rules))
+    return report.report_rows(load_sources(spark, book), asof, rules, ordered=True)
 
 
 @dated
@@ -48,9 +52,10 @@ def deliver_report(
     file_format: str = "csv",
 ) -> DataFrame:
     """Write the report as files for finance, and return what a reader of those files will see."""
-    rows = exposure_report(spark, book, asof, rules)
     path = child_path(output_folder(spark, output_dir), f"exposure_report_{asof}.{file_format}")
-    export_report(rows, path, file_format, replace=True)
+    with scratch_scope():
+        rows = exposure_report(spark, book, asof, rules)
+        export_report(rows, path, file_format, replace=True)
     return read_export(spark, path, rows.schema, file_format)
 
 
@@ -64,7 +69,9 @@ def publish_report(
     name: str = "exposure_report",
 ) -> DataFrame:
     """Store the report under a table name, so that SQL can query it without recomputing it."""
-    return stage_table(report.report_rows(load_sources(spark, book), asof, rules), name, output_dir)
+    src, folder = load_sources(spark, book), output_folder(spark, output_dir)
+    with scratch_scope():
+        return stage_table(report.report_rows(src, asof, rules), name, folder)
 
 
 @dated
@@ -75,21 +82,33 @@ def staging_rows(
 
     Unlike the report, it keeps deductibles unrounded, earthquake and windstorm limits as text,
     the occupancy uncut, contents without a fallback, and one row per flood limit.
+
+    The rows are not stored, but the call does store the policies' limits and the locations'
+    amounts, each of which is used several times. Those last as long as the caller's
+    ``scratch_scope``, or else the application.
     """
     src = load_sources(spark, book).open()
-    cover, (texts, flood_limits), details, premiums = side_by_side(
+
+    def describe(part: spine.Part) -> tuple[spine.Details, DataFrame]:
+        texts, floods = staged_amounts(part.src, rules.strict)
+        return spine.location_details(part, [printed_buildings, printed_addresses], texts), floods
+
+    def by_location() -> DataFrame:
+        details, floods = zip(*described)
+        listed = active_locations(spine.listed_locations(report.listed_policies(cover), src), asof)
+        shows_flood = F.col("flood_eligible") & F.col("has_flood_limit")
+        rows = spine.location_spine(listed, details)
+        return optional_join(rows, union_all(floods), "location_id", shows_flood)
+
+    cover, described, premiums = side_by_side(
         spark,
         lambda: report.stored_cover(src),
-        lambda: staged_amounts(src, rules.strict),
-        lambda: printed_details(src),
+        lambda: list(map(describe, spine.location_parts(src))),
         lambda: report.premium_block(src, asof, rules),
     )
-    spine = location_spine(report.listed_policies(cover), src, details, texts)
-    shows_flood = F.col("flood_eligible") & F.col("has_flood_limit")
-    spine = optional_join(active_locations(spine, asof), flood_limits, "location_id", shows_flood)
-    rows = report.assemble_exposure(spine, cover, F.lit(True), premiums, src)
-    flagged = personal_terror(rows, rules.personal_terror_prefixes)
-    staged = whole_amounts(flagged, ["contents", "flood_limit"], rules.strict)
+    by_number = partial(report.number_blocks, cover, F.lit(True), premiums, src)
+    rows = report.assemble_exposure(*side_by_side(spark, by_location, by_number), rules)
+    staged = whole_amounts(rows, ["contents", "flood_limit"], rules.strict)
     return report.report_layout(staged, rules.currency, report.STAGING_COLUMNS)
 
 
@@ -106,7 +125,9 @@ def exposure_staging_table(
 
     Any earlier table of that name is replaced, including one that a stopped run left unfinished.
     """
-    return stage_table(staging_rows(spark, book, asof, rules), name, output_dir)
+    folder = output_folder(spark, output_dir)
+    with scratch_scope():
+        return stage_table(staging_rows(spark, book, asof, rules), name, folder)
 
 
 @dated

@@ -1,5 +1,6 @@
 """The monthly run that a scheduler starts without a date."""
 
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from perilbook.rules import DEFAULT_RULES, Rules
 from perilbook.session import run_together
 from perilbook.sources import Book, load_sources
 from perilbook.sources.sinks import store_table
-from perilbook.sources.workspace import output_folder
+from perilbook.sources.workspace import output_folder, scratch_scope
 
 
 def current_month_run(
@@ -31,16 +32,17 @@ def current_month_run(
     its premium count once.
     """
     asof = current_month_start(spark)
-    src, folder = load_sources(spark, book), output_folder(spark, output_dir)
+    src, folder = load_sources(spark, book).open(), output_folder(spark, output_dir)
     outputs = {
-        "location_schedule": blocks.location_schedule(spark, src, asof, rules),
-        "net_premium": blocks.net_premium(spark, src, asof, rules),
-        "policies_in_force": blocks.policies_in_force(spark, src, asof, rules),
-        "exposure_report": report_rows(src, asof, rules),
+        "location_schedule": partial(blocks.location_schedule, spark),
+        "net_premium": partial(blocks.net_premium, spark),
+        "policies_in_force": partial(blocks.policies_in_force, spark),
+        "exposure_report": report_rows,
     }
 
     def store(name: str) -> DataFrame:
-        totals = _control_totals(store_table(outputs[name], folder, name))
+        with scratch_scope():
+            totals = _control_totals(store_table(outputs[name](src, asof, rules), folder, name))
         return totals.select(F.lit(name).alias("output_name"), F.lit(asof).alias("as_of_date"), "*")
 
     return union_all(run_together(spark, store, outputs))

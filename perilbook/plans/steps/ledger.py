@@ -10,7 +10,7 @@ from perilbook.sources import Book, load_sources
 @dated
 def booked_ledger(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The premium and deduction entries that count towards the report."""
-    return filters.booked_ledger(load_sources(spark, book).fact_prem, asof)
+    return filters.booked_ledger(load_sources(spark, book).ledger, asof)
 
 
 @dated

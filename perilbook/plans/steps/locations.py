@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.operators import columns, filters, locations, properties, report
+from perilbook.operators.spine import whole_spine
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import AMOUNT_PROPERTIES, DEFAULT_RULES
 from perilbook.sources import Book, load_sources
 
+_STORED_DETAILS = (locations.buildings, locations.addresses)
 _SPINE_COLUMNS = (
     "policy_number",
     "location_number",
@@ -31,18 +33,14 @@ def active_locations(spark: SparkSession, book: Book, asof: AsOf = None) -> Data
 
 def location_spine(spark: SparkSession, book: Book) -> DataFrame:
     """Every policy with its locations, addresses and buildings as stored, repeats included."""
-    src = load_sources(spark, book)
-    details = [locations.buildings(src), locations.addresses(src)]
-    spine = locations.location_spine(locations.spine_policies(src), src, details, keep_repeats=True)
+    spine = whole_spine(load_sources(spark, book), _STORED_DETAILS, keep_repeats=True)
     return spine.select("location_id", *_SPINE_COLUMNS, "removed_from_policy_date")
 
 
 @dated
 def distinct_locations(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """The spine of the remaining locations without repeated addresses and buildings."""
-    src = load_sources(spark, book)
-    details = [locations.buildings(src), locations.addresses(src)]
-    spine = locations.location_spine(locations.spine_policies(src), src, details)
+    spine = whole_spine(load_sources(spark, book), _STORED_DETAILS)
     return filters.active_locations(spine, asof).select("location_id", *_SPINE_COLUMNS)
 
 

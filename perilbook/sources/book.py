@@ -9,12 +9,16 @@ from os import PathLike, fspath
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from perilbook.sources.schemas import (
+    BOOKING_MONTH,
     FINANCE_TABLES,
+    LOCATION_KEYS,
     RELATIONS,
     TABLES,
     TIME,
+    Schema,
     SourceError,
     conform,
     relation_schema,
@@ -24,6 +28,7 @@ from perilbook.sources.workspace import child_path
 # Views that spare jobs from putting together again what the extracts deliver in one table.
 _VIEWS = {
     "insured_names": ("policy_insured", ("policy_id", "name")),
+    "ledger": ("fact_prem", (*RELATIONS["fact_prem"][1], BOOKING_MONTH)),
     "ledger_arrivals": ("fact_prem", tuple(TABLES["fact_prem"])),
 }
 
@@ -31,18 +36,26 @@ _VIEWS = {
 class Sources:
     """The relations of a book, as ``src.policy`` or ``src["policy"]``.
 
-    Besides the sixteen ``RELATIONS`` it offers ``insured_names``, each name with its policy id,
-    and ``ledger_arrivals``, the ledger with the time at which each row reached the warehouse.
+    Besides the sixteen ``RELATIONS`` it offers ``insured_names``, each name with its policy id;
+    ``ledger``, which keeps the ``booking_month`` of a ledger that is divided by it; and
+    ``ledger_arrivals``, the ledger with the time at which each row reached the warehouse.
     A relation is opened and checked on first use, so a job needs only the tables that it reads.
-    ``paths`` says where each table lies, if the book is a folder of extracts.
+
+    ``paths`` says where each table lies, if the book is a folder of extracts. ``location_buckets``
+    is the number of buckets in which addresses, buildings and properties are stored by location,
+    or 0 if they are not.
     """
 
     def __init__(
-        self, open_relation: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None
+        self,
+        open_relation: Callable[[str], DataFrame],
+        paths: Mapping[str, str] | None = None,
+        location_buckets: int = 0,
     ):
         self._open_relation = cache(open_relation)
         self._shared_views: dict[Callable, DataFrame] = {}
         self.paths = paths or {}
+        self.location_buckets = location_buckets
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in RELATIONS and name not in _VIEWS:
@@ -63,6 +76,14 @@ class Sources:
             list(pool.map(lambda alike: [self[name] for name in alike], by_table.values()))
         return self
 
+    def with_locations(self, choose: Callable[[DataFrame, str], DataFrame]) -> "Sources":
+        """This book with ``choose(rows, key)`` applied to every relation that names locations."""
+
+        def open_relation(name: str) -> DataFrame:
+            return choose(self[name], LOCATION_KEYS[name]) if name in LOCATION_KEYS else self[name]
+
+        return Sources(open_relation, self.paths, self.location_buckets)
+
     def create_views(self) -> None:
         """Let SQL statements of the session read the sixteen relations by name."""
         for name in RELATIONS:
@@ -90,7 +111,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     stored = _parquet_files(spark, path, table)
     if stored is None:
         raise SourceError(f"table {table} is missing: {path} holds no Parquet file")
-    return conform(stored, table, TABLES[table])
+    return conform(stored, table, _with_booking_month(TABLES[table], stored))
 
 
 def read_stored(spark: SparkSession, path: str | PathLike, columns: Iterable[str]) -> DataFrame:
@@ -98,9 +119,14 @@ def read_stored(spark: SparkSession, path: str | PathLike, columns: Iterable[str
     stored = _parquet_files(spark, fspath(path), fspath(path))
     if stored is None:
         raise SourceError(f"{path} holds no Parquet file")
-    present = {name.lower() for name in stored.columns}
-    if missing := [name for name in columns if name.lower() not in present]:
-        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+    return require_columns(stored, fspath(path), columns)
+
+
+def require_columns(stored: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+    """Return a table unchanged, or fail naming those of the ``columns`` that it lacks."""
+    present = {column.lower() for column in stored.columns}
+    if missing := [column for column in columns if column.lower() not in present]:
+        raise SourceError(f"{name} lacks the columns {', '.join(missing)}")
     return stored
 
 
@@ -112,19 +138,24 @@ def check_arrivals(spark: SparkSession, path: str, table: str) -> None:
 
 
 def load_sources(
-    spark: SparkSession, book: Book, finance_dir: str | PathLike | None = None
+    spark: SparkSession,
+    book: Book,
+    finance_dir: str | PathLike | None = None,
+    ledger: str | PathLike | None = None,
 ) -> Sources:
     """Open a folder that holds each table as ``<table>.parquet``, a file or a folder of files.
 
-    The ledger and finance's book may lie apart, in ``finance_dir``.
+    The ledger and finance's book may lie apart, in ``finance_dir``. ``ledger`` names a table to
+    use in place of ``fact_prem``, such as the one that ``stream_ledger_ingest`` keeps.
     """
     if isinstance(book, Sources):
-        if finance_dir is not None:
-            raise ValueError("finance_dir applies to a folder of extracts, not to open Sources")
+        if finance_dir or ledger:
+            raise ValueError("finance_dir and ledger apply to a folder, not to open Sources")
         return book
 
     folders = dict.fromkeys(TABLES, book) | dict.fromkeys(FINANCE_TABLES, finance_dir or book)
     paths = {table: child_path(folder, f"{table}.parquet") for table, folder in folders.items()}
+    paths["fact_prem"] = fspath(ledger or paths["fact_prem"])
 
     @cache
     def open_table(table: str) -> DataFrame:
@@ -135,25 +166,35 @@ def load_sources(
         rows = open_table(table)
         if table == "code_list":
             rows = rows.where(F.col("list_name") == name)
+        if name == "ledger":
+            columns = [column for column in columns if column in rows.columns]
         rows = rows.selectExpr(*columns)
         return rows.distinct() if name == "policy_insured" else rows
 
     return Sources(open_relation, paths)
 
 
-def sources_from_relations(relations: Mapping[str, DataFrame]) -> Sources:
-    """Use DataFrames of any origin, such as catalog tables or JDBC reads, as the relations."""
+def sources_from_relations(
+    relations: Mapping[str, DataFrame], location_buckets: int = 0
+) -> Sources:
+    """Use DataFrames of any origin, such as JDBC reads, as the relations."""
 
-    def checked(name: str) -> DataFrame:
+    def given(name: str) -> DataFrame:
         if name not in relations:
             raise SourceError(f"table {name} is missing")
-        return conform(relations[name], name, relation_schema(name))
+        return relations[name]
+
+    def checked(name: str) -> DataFrame:
+        return conform(given(name), name, relation_schema(name))
 
     def open_relation(name: str) -> DataFrame:
         if name == "insured_names":
             records = checked("policy_insured").distinct()
             names = checked("policy_named_insured").join(records, "policy_insured_id")
             return names.select("policy_id", "name")
+        if name == "ledger":
+            schema = _with_booking_month(relation_schema("fact_prem"), given("fact_prem"))
+            return conform(given("fact_prem"), "fact_prem", schema)
         if name == "ledger_arrivals":
             ledger = checked("fact_prem")
             if "d_load" in relations["fact_prem"].columns:
@@ -161,7 +202,7 @@ def sources_from_relations(relations: Mapping[str, DataFrame]) -> Sources:
             return ledger.withColumn("d_load", F.lit(None).cast(TIME))
         return checked(name)
 
-    return Sources(open_relation)
+    return Sources(open_relation, location_buckets=location_buckets)
 
 
 def row_position(rows: DataFrame) -> Column:
@@ -173,6 +214,11 @@ def row_position(rows: DataFrame) -> Column:
     return F.struct(file["file_name"], file["row_index"])
 
 
+def _with_booking_month(schema: Schema, stored: DataFrame) -> Schema:
+    is_divided = (BOOKING_MONTH, "date") in stored.dtypes
+    return {**schema, BOOKING_MONTH: DateType()} if is_divided else schema
+
+
 def _parquet_files(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -110,6 +110,18 @@ RELATIONS: Mapping[str, tuple[str, tuple[str, ...]]] = {
     "underwriting_employee": ("code_list", ("code_id", "first_name", "last_name")),
 }
 
+# The column by which each relation names a location.
+LOCATION_KEYS = {
+    "policy_risk_location": "policy_risk_location_id",
+    "policy_risk_location_building": "policy_risk_location_id",
+    "address": "parent_id",
+    "custom_property": "instance_id",
+}
+LOCATION_DETAILS = tuple(LOCATION_KEYS)[1:]
+
+# A ledger may be divided by this further column, the first day of the month of ``d_book``.
+BOOKING_MONTH = "booking_month"
+
 _INTEGERS = [T.ByteType(), T.ShortType(), INT, ID]
 
 

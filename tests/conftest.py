@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change at midnight shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Asuncion",
@@ -33,6 +34,13 @@ def statement_date() -> None:
     set_default_date(STATEMENT_DATE)
 
 
+@pytest.fixture
+def no_chosen_date():
+    set_default_date(None)
+    yield
+    set_default_date(STATEMENT_DATE)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -267,10 +267,10 @@ def test_an_earlier_date_moves_only_the_premium(spark, tmp_path):
     assert [row.asDict() for row in report.collect()] == [BASE_ROW | unbooked]
 
 
-def test_no_date_means_the_start_of_this_month(spark, tmp_path):
+def test_no_date_means_the_start_of_this_month(spark, tmp_path, no_chosen_date):
     day = current_month_start(spark).isoformat()
     one_day = change("insurance_policy", effective_date=day, expiration_date=day)
-    assert exposure_report(spark, single_book(tmp_path, one_day), asof=None).count() == 1
+    assert exposure_report(spark, single_book(tmp_path, one_day)).count() == 1
 
 
 def test_rules_can_be_changed(spark, tmp_path):

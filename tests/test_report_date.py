@@ -10,18 +10,14 @@ from perilbook import Sources, set_default_date
 from perilbook.catalog import JOBS
 from perilbook.plans.report.blocks import location_schedule, net_premium, policies_in_force
 from perilbook.report_date import current_month_start
-from perilbook.specifications import STATEMENT_DATE
 from tests.books import CODES, write_book
 from tests.compare import rows
 
-DATED = [name for name, job in JOBS.items() if "asof" in inspect.signature(job).parameters]
+DATED = [
+    name for name, job in JOBS.items() if {"book", "asof"} <= {*inspect.signature(job).parameters}
+]
 
-
-@pytest.fixture(autouse=True)
-def no_chosen_date():
-    set_default_date(None)
-    yield
-    set_default_date(STATEMENT_DATE)
+pytestmark = pytest.mark.usefixtures("no_chosen_date")
 
 
 def refuse(relation: str):
@@ -30,8 +26,9 @@ def refuse(relation: str):
 
 @pytest.mark.parametrize("name", DATED)
 def test_the_date_is_settled_before_the_book_is_read(spark, name):
+    stored = ["reports/june"] if name == "report_premium_refresh" else []
     with pytest.raises(InterruptedError) as stopped:
-        JOBS[name](spark, Sources(refuse))
+        JOBS[name](spark, Sources(refuse), *stored)
     body = next(entry for entry in stopped.traceback if entry.name == name)
     assert body.locals["asof"] == current_month_start(spark)
 
