@@ -39,9 +39,9 @@ def encode_texts(
     most; the rare words beyond it are segmented by the task that meets them, with the same result.
     Texts are never shuffled. ``with_decoded`` also adds ``decoded``, as ``decode_ids`` would.
 
-    Every row is kept, repeats included, and texts of any length are read whole. A null or empty
-    text has no ids. Columns that have the new names already are replaced. A model that cannot be
-    applied word by word raises ``ValueError``.
+    Every row is kept, repeats included, so an empty table stays empty. Texts of any length are read
+    whole. A null or empty text has no ids. Columns that have the new names already are replaced. A
+    model that cannot be applied word by word raises ``ValueError``.
     """
     model = read_tokenizer(model_file)
     _Segmenter(model).require_separate_words()

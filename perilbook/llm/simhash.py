@@ -31,8 +31,9 @@ def near_duplicate_groups(
     before the search, so a group of copies costs as much as one document.
 
     Texts that are null or have no word share the fingerprint 0. Texts of any length are read
-    whole. Every row gives one row, repeats included. A null ``doc_id`` names no group, so
-    ``component_id`` is null only if the group has no other. Other columns are ignored.
+    whole. Every row gives one row, repeats included, so an empty table gives an empty result. A
+    null ``doc_id`` names no group, so ``component_id`` is null only if the group has no other.
+    Other columns are ignored.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     marked = materialize(docs.select("doc_id", fingerprint))

@@ -40,8 +40,8 @@ def count_tokens(
     counts as one token, and none is added. Nothing is shuffled, and a task merges each distinct
     word once.
 
-    Every row is kept, repeats included, and texts of any length are read whole. A null or empty
-    text counts zero. Columns that have either name already are replaced.
+    Every row is kept, repeats included, so an empty table stays empty. Texts of any length are read
+    whole. A null or empty text counts zero. Columns that have either name already are replaced.
     """
     source = read_tokenizer(tokenizer_file).decode()
     _require_byte_level_bpe(json.loads(source))
