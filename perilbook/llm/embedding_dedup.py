@@ -53,10 +53,10 @@ def embedding_duplicates(
     vectors, and a vector is sent once to each region that it visits. A region with over twice that
     many is compared in blocks, and tasks return counts and stars instead of pairs.
 
-    Only vectors of one size have a cosine, so each size has an index of its own, unless it is rare
-    enough to compare all its pairs. A row links with nothing if its label is null, or if its vector
-    is null, zero or not finite. Every row gives one row, and repeated rows link with one another. A
-    null ``vec_id`` names no component and is not kept. Other columns are ignored.
+    Only vectors of one size have a cosine, so each size has an index of its own. A row links with
+    nothing if its label is null, or if its vector is null, zero or not finite. Every row gives one
+    row, so an empty table gives an empty result, and repeated rows link with one another. A null
+    ``vec_id`` names no component and is not kept. Other columns are ignored.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
     takes_part = F.col("label").isNotNull() & is_usable("vector")
@@ -90,10 +90,7 @@ def embedding_duplicates(
 
     verified = nodes.sparkSession.createDataFrame([], _VERIFIED)
     if sizes:
-        commonest, *others = sizes
-        indexed = [commonest, *(size for size in others if sizes[size] > _VECTORS_AT_ONCE)]
-        rare = _in_one_cell(nodes.where(~F.col("size").isin(indexed)))
-        routed = materialize(union_all([*map(through_index, indexed), rare]))
+        routed = materialize(union_all(map(through_index, sizes)))
         compared = _verify(_visits(routed), min_cosine, 2 * region_rows)
         verified = materialize(compared.union(_within_cliques(routed)))
 
@@ -128,13 +125,6 @@ def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -
     return routed.select("label", "size", "node", "copies", "vector", "route.*")
 
 
-def _in_one_cell(nodes: DataFrame) -> DataFrame:
-    """Like ``_route``, but all nodes of one label and size meet."""
-    visit = F.struct(F.lit(0).cast("long").alias("region"), F.array(F.lit(0)).alias("cells"))
-    route = [F.lit(NO_CLIQUE).alias("clique"), F.array(visit).alias("visits")]
-    return nodes.select("label", "size", "node", "copies", "vector", *route)
-
-
 def _visits(routed: DataFrame) -> DataFrame:
     """A row for each node in each ``region``: its ``cells`` there, and if it is ``resident``."""
     visits = routed.select("*", F.posexplode("visits").alias("turn", "visit"))
