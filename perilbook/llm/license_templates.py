@@ -4,7 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``. Licenses of one ``family`` are worded much alike."""
+    """One wording of a ``license``. Licenses of one ``family`` are worded much alike.
+
+    Braces in the ``text`` enclose the words that name the license or its version. A match may
+    differ in the others, but not in those.
+    """
 
     license: str
     family: str
@@ -21,52 +25,56 @@ _BSD_CONDITIONS = (
 )
 _BSD_ENDORSEMENT = (
     " Neither the name of the copyright holder nor the names of its contributors may be used to"
-    " endorse or promote products derived from this software without specific prior written"
+    " {endorse or promote} products derived from this software without specific prior written"
     " permission."
 )
 
 # Notices and grants by SPDX identifier. The part before the first hyphen is the family.
 _WORDINGS = {
     "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "under the Apache 2.0 License",
+        "{Apache License, Version 2.0}",
+        "under the {Apache 2.0} License",
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", _BSD_CONDITIONS),
-    "BSD-3-Clause": ("BSD 3-Clause License", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
-    "CC0-1.0": ("CC0 1.0 Universal",),
+    "BSD-2-Clause": ("{BSD 2-Clause} License", _BSD_CONDITIONS),
+    "BSD-3-Clause": ("{BSD 3-Clause} License", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
+    "CC0-1.0": ("{CC0 1.0} Universal",),
     "ISC": (
-        "under the ISC License",
+        "under the {ISC License}",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "MIT": (
-        "under the MIT License",
+        "under the {MIT License}",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify,"
         " merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "MPL-2.0": ("{Mozilla Public License, v. 2.0}", "{Mozilla Public License Version 2.0}"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
 # The GNU licenses: identifier, name and version.
 _GNU = (
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.0", "GNU Lesser General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
 )
+_GNU_GRANT = "under the terms of the {%(name)s} as published by the Free Software"
 _GNU_WORDINGS = (
-    "{name}, version {version}",
-    "under the terms of the {name} as published by the Free Software Foundation, either version"
-    " {version} of the License",
+    "{%(name)s, version %(version)s}",
+    _GNU_GRANT + " {Foundation, either version %(version)s}",
+    _GNU_GRANT + " {Foundation, version %(version)s}",
 )
 
-# The Creative Commons licenses by their abbreviations, and their versions.
+# The Creative Commons licenses by their abbreviations.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",
@@ -75,32 +83,24 @@ _CREATIVE_COMMONS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
-_CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+# How each version spells the ban on derived works.
+_CREATIVE_COMMONS_VERSIONS = {"3.0": "NoDerivs", "4.0": "NoDerivatives"}
 
-_NOTICES = (
+TEMPLATES = (
     *(
         Template(license_id, license_id.split("-")[0], text)
         for license_id, texts in _WORDINGS.items()
         for text in texts
     ),
     *(
-        Template(license_id, "GNU", wording.format(name=name, version=version))
+        Template(license_id, "GNU", wording % {"name": name, "version": version})
         for license_id, name, version in _GNU
         for wording in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{short}-{version}", "CC", text)
+        Template(f"CC-{short}-{version}", "CC", "{%s %s}" % (spelled, version))
         for short, name in _CREATIVE_COMMONS.items()
-        for version in _CREATIVE_COMMONS_VERSIONS
-        for text in (f"CC {short} {version}", f"Creative Commons {name} {version}")
+        for version, ban in _CREATIVE_COMMONS_VERSIONS.items()
+        for spelled in (f"CC {short}", f"Creative Commons {name}".replace("NoDerivatives", ban))
     ),
 )
-
-# Source files often carry only a tag with the identifier.
-_TAGS = dict.fromkeys(
-    notice._replace(text=f"SPDX-License-Identifier: {notice.license}")
-    for notice in _NOTICES
-    if notice.family != "LicenseRef"
-)
-
-TEMPLATES = (*_NOTICES, *_TAGS)

@@ -2,7 +2,8 @@
 
 Documents are cut into windows of shingles that overlap by half, and templates into pieces of half
 a window. A window and a piece that agree in a band of their MinHash signatures make a candidate,
-which is verified by the exact share of the template's shingles in the passage around the window.
+which is verified by the exact share of the template's shingles in the passage around the window,
+and by the words that name the license and its version.
 
 A window of w shingles that holds even one whole piece has a Jaccard similarity of 1/w or more with
 it. ``Bands`` takes as many bands as make such a pair collide with the chosen probability.
@@ -22,6 +23,13 @@ from perilbook.sources.workspace import materialize, materialize_counted
 MIN_CONTAINMENT = 0.8
 KEYS_PER_SCAN = 1 << 20
 
+# An SPDX tag holds identifiers joined by operators. Suffixes say whether later versions apply.
+_IDENTIFIER = "[a-z0-9][a-z0-9.+-]*+"
+_OPERATOR = r"[ \t)]++(?i:AND|OR|WITH)[ \t(]++"
+_TAG = rf"(?i)SPDX-License-Identifier:[ \t(]*+({_IDENTIFIER}(?:{_OPERATOR}{_IDENTIFIER})*+)"
+_EXCEPTION = rf"(?i)[ \t)]++WITH[ \t(]++{_IDENTIFIER}"
+_SUFFIX = "(?i)(?:-only|-or-later)?[.+-]*$"
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -51,13 +59,17 @@ def scan_licenses(
 ) -> DataFrame:
     """For every ``(doc_id, text)``: the id, its sorted ``licenses`` and the best ``containment``.
 
-    A document without a match, or with a null or empty text, has no licenses and containment 0.
-    Every row gives one row, and rows that share an id, null included, share their matches. Texts of
-    any length are read whole, and other columns are ignored.
+    These are the notices of ``find_licenses`` and the ``tagged_licenses``. A document without
+    either, or with a null or empty text, has no licenses and containment 0. Every row gives one
+    row, so an empty table gives an empty result, and rows that share an id, null included, share
+    their matches. Texts of any length are read whole, and other columns are ignored.
     """
     document = F.struct("doc_id").alias("document")
+    tag = F.explode(tagged_licenses("text", templates)).alias("license")
+    tags = docs.where(F.col("text").contains("SPDX-")).select("doc_id", tag)
     found = (
         find_licenses(docs, templates, min_containment, bands)
+        .unionByName(tags.withColumn("containment", F.lit(1.0)), allowMissingColumns=True)
         .groupBy(document)
         .agg(F.collect_set("license").alias("licenses"), F.max("containment").alias("containment"))
     )
@@ -68,6 +80,20 @@ def scan_licenses(
     )
 
 
+def tagged_licenses(text: str, templates: Sequence[Template] = TEMPLATES) -> Column:
+    """Every license in the text's SPDX tags, without exceptions or suffixes such as ``-or-later``.
+
+    A tag is read, not matched, because its punctuation counts: ``MIT-0`` is not ``MIT``. The
+    identifier of a template takes that template's case, and any other stays as it is written.
+    """
+    names = {template.license.lower(): template.license for template in templates}
+    known = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    tags = F.regexp_extract_all(text, F.lit(_TAG))
+    terms = F.transform(tags, lambda tag: F.split(F.regexp_replace(tag, _EXCEPTION, ""), _OPERATOR))
+    bare = F.transform(F.flatten(terms), lambda term: F.regexp_replace(term, _SUFFIX, ""))
+    return F.transform(bare, lambda name: F.coalesce(F.try_element_at(known, F.lower(name)), name))
+
+
 def find_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -116,8 +142,15 @@ def _candidates(docs: DataFrame, index: DataFrame, bands: Bands) -> DataFrame:
 
 def _with_words(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``words``. The generator keeps later filters from splitting it again."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return texts.withColumn("words", F.explode_outer(F.array(words))).drop("text")
+    return texts.withColumn("words", F.explode_outer(F.array(_words(F.col("text"))))).drop("text")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _phrase(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], bands: Bands) -> DataFrame:
@@ -128,7 +161,10 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], bands: Bands)
     numbered = spark.range(1, numPartitions=1).select(listed.alias("template", "fields"))
     complaint = F.concat(F.lit("a template has fewer words than a shingle: "), "license")
     long_enough = F.assert_true(F.size("words") >= bands.shingle_words, complaint).isNull()
-    return materialize(_with_words(numbered.select("template", "fields.*")).where(long_enough))
+    braced = F.regexp_extract_all("text", F.lit(r"\{(.*?)\}"))
+    names = F.transform(braced, lambda name: _phrase(_words(name)))
+    named = numbered.select("template", "fields.*").withColumn("names", names)
+    return materialize(_with_words(named).where(long_enough))
 
 
 def _band_keys(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
@@ -167,8 +203,10 @@ def _verify(
     candidates: DataFrame, wordings: DataFrame, min_containment: float, bands: Bands
 ) -> DataFrame:
     wanted = wordings.withColumn("wanted", F.array_distinct(_shingles("words", bands)))
-    shingled = skew_join(candidates, broadcast_if_small(wanted), "template").withColumn(
-        "seen", F.explode_outer(F.array(_shingles("passage", bands)))
+    shingled = (
+        skew_join(candidates, broadcast_if_small(wanted), "template")
+        .where(F.forall("names", lambda name: _phrase(F.col("passage")).contains(name)))
+        .withColumn("seen", F.explode_outer(F.array(_shingles("passage", bands))))
     )
     found = F.size(F.array_intersect("wanted", "seen"))
     containment = found / F.size("wanted")

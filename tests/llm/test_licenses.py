@@ -65,6 +65,33 @@ def test_several_notices_look_alikes_and_long_texts(spark):
     assert scan(spark, [*cases, *AWKWARD_TEXTS]) == [*cases.values(), *[[]] * len(AWKWARD_TEXTS)]
 
 
+def test_names_versions_and_tags_decide_between_look_alikes(spark):
+    def grant(name, ending):
+        return (
+            "This is free software; you can redistribute it and/or modify it under the terms of the"
+            f" GNU {name} Public License as published by the Free Software Foundation{ending}"
+        )
+
+    either = "; either version {} of the License, or (at your option) any later version.".format
+    cases = {
+        grant("Library General", either(2)): ["LGPL-2.0"],
+        grant("Lesser General", either(2)): ["LGPL-2.0"],
+        grant("Lesser General", either(2.1)): ["LGPL-2.1"],
+        grant("General", "; either version 1, or any later version."): ["GPL-1.0"],
+        grant("General", either(2)): ["GPL-2.0"],
+        grant("General", ", version 3."): ["GPL-3.0"],
+        grant("General", either(9)): [],
+        grant("Imaginary General", either(3)): [],
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": ["CC-BY-NC-ND-3.0"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.7": [],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0\nor else": ["Apache-2.0", "MIT"],
+        "<!-- SPDX-License-Identifier: mit-->": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND Zlib": ["GPL-2.0", "Zlib"],
+    }
+    assert scan(spark, list(cases)) == list(cases.values())
+
+
 def test_both_licenses_of_a_dual_license_are_found(spark):
     text = "GNU General Public License, version 2 or GNU General Public License, version 3"
     assert scan(spark, [text]) == [["GPL-2.0", "GPL-3.0"]]
