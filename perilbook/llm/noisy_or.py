@@ -20,6 +20,9 @@ _NEGATIVES_PER_POSITIVE = 2.5
 _LEAK = 1e-3
 _LABEL_NOISE = 1e-2
 _LEAST_GAIN = 1e-3
+_REFINING_STEPS, _STEP = 400, 0.3
+# The variance of the Gaussian prior that holds a refined weight near its start.
+_PRIOR_VARIANCE = 1.0
 
 
 @dataclass(frozen=True)
@@ -67,10 +70,9 @@ def fit_noisy_or(bags: Bags, feature_count: int) -> np.ndarray:
     all instances again, adjusts the weights, and explains the bags that are left. It weighs the two
     labels in a fixed ratio, so the scores do not depend on how the bags were sampled.
     """
-    base_rate = (bags.positive.sum() + 1) / (len(bags.positive) + 2)
     weights, remaining = np.zeros(feature_count), bags
     for _ in range(_ERASING_PASSES):
-        found = _ascend(remaining, np.zeros(feature_count), _Objective(base_rate, _PROOF))
+        found = _ascend(remaining, np.zeros(feature_count), _Objective(_base_rate(bags), _PROOF))
         if not found.any():
             break
         weights = np.maximum(weights, found)
@@ -81,14 +83,58 @@ def fit_noisy_or(bags: Bags, feature_count: int) -> np.ndarray:
         _LEAK,
         feature_costs=np.where(proven, 0, _FEATURE_COST),
         weight_costs=np.where(proven, -_WEIGHT_COST, _WEIGHT_COST),
-        negative_weight=_NEGATIVES_PER_POSITIVE * base_rate / (1 - base_rate),
+        negative_weight=_negative_weight(bags),
     )
     return _ascend(bags, weights, objective)
 
 
-def _logits(bags: Bags, weights: np.ndarray) -> np.ndarray:
+def log_likelihood(bags: Bags, bias: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log likelihood of the labels, and its gradient for the bias and then for each weight.
+
+    A bag may be positive for no reason, or negative by mistake, and the two labels are weighed in
+    the same fixed ratio as in ``fit_noisy_or``.
+    """
+    hazards = hazard(_logits(bags, weights, bias))
+    totals = bags.plain * hazard(bias) + np.bincount(bags.owners, hazards, len(bags.plain))
+    spared = (1 - _LEAK) * np.exp(-totals)
+    chance = np.where(bags.positive, 1 - spared, spared + _LABEL_NOISE)
+    importance = np.where(bags.positive, 1, _negative_weight(bags))
+    by_bag = importance * np.where(bags.positive, spared, -spared) / chance
+    by_instance = by_bag[bags.owners] * probability(hazards)
+    for_bias = by_instance.sum() + by_bag @ bags.plain * probability(hazard(bias))
+    by_use = by_instance[bags.instances] * bags.counts
+    for_weights = np.bincount(bags.features, by_use, len(weights))
+    return importance @ np.log(chance), np.append(for_bias, for_weights)
+
+
+def refine_noisy_or(bags: Bags, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The bias and the signed, continuous weights that gradient ascent reaches from ``weights``.
+
+    Near a sparse fit the gradient no longer vanishes, so features that start at zero can now raise
+    or lower the instances that they occur in. The bias never exceeds ``BIAS``.
+    """
+    start = np.append(BIAS, weights)
+    fitted, squares = start.copy(), np.ones(len(start))
+    for _ in range(_REFINING_STEPS):
+        _, gradient = log_likelihood(bags, fitted[0], fitted[1:])
+        gradient -= (fitted - start) / _PRIOR_VARIANCE
+        squares += gradient**2
+        fitted += _STEP * gradient / np.sqrt(squares)
+        fitted[0] = min(fitted[0], BIAS)
+    return fitted[0], fitted[1:]
+
+
+def _base_rate(bags: Bags) -> float:
+    return (bags.positive.sum() + 1) / (len(bags.positive) + 2)
+
+
+def _negative_weight(bags: Bags) -> float:
+    return _NEGATIVES_PER_POSITIVE * _base_rate(bags) / (1 - _base_rate(bags))
+
+
+def _logits(bags: Bags, weights: np.ndarray, bias: float = BIAS) -> np.ndarray:
     terms = weights[bags.features] * bags.counts
-    return BIAS + np.bincount(bags.instances, terms, len(bags.owners))
+    return bias + np.bincount(bags.instances, terms, len(bags.owners))
 
 
 def _ascend(bags: Bags, weights: np.ndarray, objective: _Objective) -> np.ndarray:

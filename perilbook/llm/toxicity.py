@@ -3,10 +3,13 @@
 A logistic model gives each sentence a chance of being toxic, from the words and word stems in it.
 A document is toxic if any of its sentences is, so its score is their noisy-or. Training maximises
 the likelihood of the document labels under that rule, and never sees a labelled sentence.
+
+A sparse search first finds the words and stems that mark a sentence. Gradient ascent then refines
+their weights and the bias, and learns how the words next to a marker strengthen or excuse it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of, ranges, text_batches
-from perilbook.llm.noisy_or import BIAS, Bags, fit_noisy_or, hazard, probability
+from perilbook.llm.noisy_or import Bags, fit_noisy_or, hazard, probability, refine_noisy_or
 from perilbook.llm.sampling import sample_by_class, sample_rows
 from perilbook.llm.words import Spellings, Words, find_keys, map_characters
 from perilbook.sources.workspace import materialize
@@ -35,6 +38,9 @@ _FAMILY_WORDS = 5
 _PREDICTION = "toxicity double, toxic_sentences array<struct<start long, end long, score double>>"
 _SENTENCE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
+# Sentence numbers, the keys of features in those sentences, and how often each occurs there.
+Uses = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Sentences:
@@ -61,20 +67,40 @@ class _Sentences:
         of_word = np.repeat(np.arange(len(sizes)), sizes)
         return cls(words, of_word, owners, words.starts[first_words] - origins, ends - origins)
 
+    def markers(self, keys: np.ndarray) -> Uses:
+        """The uses of the words and stems with the given ascending ``keys``."""
+        sentences, features, counts = _occurrences(self.words, self.of_word, keys)
+        return sentences, keys[features], counts
+
+    def markers_in_context(self, keys: np.ndarray) -> Uses:
+        """``markers``, and the words beside each in its sentence, whose keys are inverted."""
+        marked, features, _ = _occurrences(self.words, np.arange(len(self.of_word)), keys)
+        places = np.unique(marked)
+        own, beside = np.tile(places, 2), np.append(places - 1, places + 1)
+        beside = beside[np.append(self.of_word, -1)[beside] == self.of_word[own]]
+        _, context = Spellings(self.words.vocabulary.take(self.words.ids[beside])).whole()
+        sentences = self.of_word[np.append(marked, beside)]
+        return sentences, np.append(keys[features], ~context), np.ones(len(sentences), np.int64)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending ``keys`` of the words and stems that make a sentence toxic, with weights."""
+    """The words and stems that are ``markers``, and ``weights`` for them and their neighbours.
+
+    ``markers`` and ``keys`` are ascending.
+    """
 
+    markers: np.ndarray
     keys: np.ndarray
     weights: np.ndarray
+    bias: float
 
     def predict(self, texts: pa.Array, sentence_threshold: float) -> pa.StructArray:
         """The score of each text, and its sentences that reach ``sentence_threshold``."""
         sentences = _Sentences.of(texts)
-        holders, features, counts = _occurrences(sentences.words, sentences.of_word, self.keys)
-        terms = self.weights[features] * counts
-        hazards = hazard(BIAS + np.bincount(holders, terms, len(sentences.texts)))
+        holders, keys, counts = sentences.markers_in_context(self.markers)
+        terms = np.append(self.weights, 0)[find_keys(keys, self.keys)] * counts
+        hazards = hazard(self.bias + np.bincount(holders, terms, len(sentences.texts)))
         scores = probability(hazards)
         found = scores >= sentence_threshold
         spans = [sentences.starts[found], sentences.ends[found], scores[found]]
@@ -113,9 +139,13 @@ def train_toxicity_model(
     """
     labelled = docs.select(text_col, F.col(label_col).cast("boolean")).toDF("text", "label")
     sample = materialize(_without_near_copies(sample_by_class(labelled, sample_bytes)))
-    keys = _candidate_features(sample)
-    weights = fit_noisy_or(_bags(sample, keys), len(keys))
-    return ToxicityModel(keys[weights > 0], weights[weights > 0])
+    candidates = _candidate_features(sample)
+    keys, bags = _bags(sample, lambda sentences: sentences.markers(candidates))
+    sparse = fit_noisy_or(bags, len(keys))
+    markers, marker_weights = keys[sparse > 0], sparse[sparse > 0]
+    keys, bags = _bags(sample, lambda sentences: sentences.markers_in_context(markers))
+    bias, weights = refine_noisy_or(bags, np.append(marker_weights, 0)[find_keys(keys, markers)])
+    return ToxicityModel(markers, keys, weights, bias)
 
 
 def score_toxicity(
@@ -125,8 +155,9 @@ def score_toxicity(
 
     ``toxic_sentences`` lists the sentences that reach ``sentence_threshold``, each with its
     ``score`` and its span in code points: ``start`` at its first word, ``end`` just past its stop.
-    A text that is null or has no word scores 0. Every row is kept, repeats included, texts of any
-    length are read whole, and columns that have either name already are replaced.
+    A text that is null or has no word scores 0. Every row is kept, repeats included, so an empty
+    table stays empty. Texts of any length are read whole, and columns that have either name already
+    are replaced.
     """
     prediction = _prediction(text_col, model, sentence_threshold)
     return docs.withColumns({name: prediction[name] for name in ("toxicity", "toxic_sentences")})
@@ -238,15 +269,15 @@ def _candidate_features(sample: DataFrame) -> np.ndarray:
     return np.sort(candidates.select("key").toArrow()["key"].to_numpy())
 
 
-def _bags(sample: DataFrame, keys: np.ndarray) -> Bags:
-    """The sample as bags of sentences, each reduced in its task to the few features it has."""
+def _bags(sample: DataFrame, uses: Callable[[_Sentences], Uses]) -> tuple[np.ndarray, Bags]:
+    """The keys in use, and the sample as bags of sentences, each reduced to those in its task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, labels in _labelled_texts(batches):
             sentences = _Sentences.of(texts)
-            holders, features, counts = _occurrences(sentences.words, sentences.of_word, keys)
+            holders, *used = uses(sentences)
             marked, sizes = np.unique(holders, return_counts=True)
-            entries = pa.StructArray.from_arrays([features, counts], ["feature", "count"])
+            entries = pa.StructArray.from_arrays(used, ["feature", "count"]).take(holders.argsort())
             lists = pa.ListArray.from_arrays(offsets_of(sizes), entries)
             marked_by_text = np.bincount(sentences.texts[marked], minlength=len(texts))
             yield pa.record_batch(
@@ -262,4 +293,6 @@ def _bags(sample: DataFrame, keys: np.ndarray) -> Bags:
     marked = docs["marked"].combine_chunks()
     sentences = marked.flatten()
     columns = [docs["label"], docs["plain"], *map(pc.list_parent_indices, (marked, sentences))]
-    return Bags(*map(np.asarray, [*columns, *sentences.flatten().flatten()]))
+    bags = Bags(*map(np.asarray, [*columns, *sentences.flatten().flatten()]))
+    keys, numbers = np.unique(bags.features, return_inverse=True)
+    return keys, replace(bags, features=numbers)

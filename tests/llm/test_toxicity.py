@@ -2,15 +2,19 @@
 
 import math
 import random
+import re
 import shutil
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from perilbook.llm import queries
-from perilbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from perilbook.llm.noisy_or import Bags, log_likelihood
+from perilbook.llm.toxicity import drop_toxic, labelled_texts, score_toxicity, train_toxicity_model
+from perilbook.llm.words import Spellings
 from tests.llm.samples import AWKWARD_TEXTS, documents, plan_of, prose, stored
 
 # Made-up words that stand in for insults. The last three share a stem.
@@ -65,6 +69,64 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert row.toxicity == pytest.approx(1 - spared)
 
 
+def test_scores_equal_a_plain_noisy_or_over_words_stems_and_neighbours(spark, model):
+    def key(word, size):
+        return int(Spellings(pa.array([word])).keys(np.array([0]), 0, size)[0])
+
+    weights = dict(zip(model.keys.tolist(), model.weights))
+    rng = random.Random(10)
+    texts = [example(rng, 1)[0] for _ in range(20)] + ["Grux blarf! Ka dreckling. grux", "ka"]
+    for text, row in zip(texts, score(spark, model, texts)):
+        spared = 1
+        for words in filter(None, map(str.split, re.split("[.!]", text.lower()))):
+            logit = model.bias
+            for place, word in enumerate(words):
+                stems = [key(word, size + 1) for size in range(3, min(len(word), 9))]
+                if marks := [k for k in [key(word, len(word) + 2), *stems] if k in model.markers]:
+                    beside = words[:place][-1:] + words[place + 1 :][:1]
+                    context = [~key(other, len(other) + 2) for other in beside]
+                    logit += sum(weights.get(k, 0) for k in marks + context)
+            spared /= 1 + math.exp(logit)
+        assert row.toxicity == pytest.approx(1 - spared)
+
+
+def test_the_likelihood_and_its_gradient_equal_plain_arithmetic():
+    rng = np.random.default_rng(11)
+    counts, owners = rng.integers(0, 3, (12, 3)), rng.integers(0, 5, 12)
+    positive, plain = np.array([True, False, True, False, False]), np.array([0, 4, 9, 0, 1])
+    bags = Bags(positive, plain, owners, *np.nonzero(counts), counts[counts > 0])
+
+    def likelihood(bias, *weights):
+        total = 0
+        for bag, label in enumerate(positive):
+            logits = [bias] * plain[bag] + [bias + row @ weights for row in counts[owners == bag]]
+            spared = 0.999 * math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+            total += math.log(1 - spared) if label else 2.5 * 3 / 4 * math.log(spared + 0.01)
+        return total
+
+    point = np.array([-3, 1.5, -0.7, 0.4])
+    value, gradient = log_likelihood(bags, point[0], point[1:])
+    assert value == pytest.approx(likelihood(*point))
+    slopes = [(likelihood(*(point + step)) - value) / 1e-7 for step in 1e-7 * np.eye(4)]
+    assert gradient == pytest.approx(slopes, abs=1e-4)
+
+
+def test_a_neighbouring_word_can_excuse_a_marker(spark):
+    rng = random.Random(12)
+    examples = [(f"{prose(rng, 30)} Grux {prose(rng, 30)}", 1) for _ in range(100)]
+    examples += [(prose(rng, 60), 0) for _ in range(300)]
+    recipes = [(f"{prose(rng, 30)} Grux pie {prose(rng, 30)}", 0) for _ in range(25)]
+    plain, excused = score(spark, train(spark, examples + recipes), ["Grux mi.", "Grux pie."])
+    assert excused.toxicity < 0.3 < 0.7 < plain.toxicity
+
+
+def test_any_toxic_label_decides_and_null_labels_count_for_nothing(spark):
+    given = [(0, 0), (0, 0), (1, 0), (1, 1), (2, None), (3, None), (3, 1), (None, 1), (9, 1)]
+    labels = spark.createDataFrame(given, "doc_id long, toxic int")
+    labelled = labelled_texts(documents(spark, list("abcde"), toxic=list("vwxyz")), labels)
+    assert sorted(labelled.collect()) == [(0, "a", 0), (1, "b", 1), (3, "d", 1)]
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = "Ka lo mi. " * 300_000
     clean, toxic = score(spark, model, [long, long + "Grux."])
