@@ -3,6 +3,9 @@
 This is the method of Jauhiainen, Lindén and Jauhiainen (2016). A word that any language was seen
 to use is scored by its log frequency in each language. Any other word is scored by the mean of its
 longest known n-grams, trying ever shorter ones. A text takes the mean of its words.
+
+Some language always wins. Whether the text is in any of them shows in how many of its longest
+n-grams are known, compared with what fresh text of the winner would give.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,8 @@ from perilbook.llm.words import Spellings, Words, find_keys
 UNDETERMINED = "und"
 SAMPLE_BYTES = 16 << 20
 LONGEST_NGRAM = 5
-MIN_SCORE = 0.4
+MIN_FIT = 0.5
+_PREDICTION = ("lang_pred", "lang_score", "lang_fit")
 _WHOLE_WORD = 0
 # A batch holds a score for each word and language, so it shrinks beyond this many languages.
 _FEW_LANGUAGES = 32
@@ -33,25 +37,29 @@ class _Frequencies:
 
     Entries ``offsets[i]`` to ``offsets[i + 1]`` belong to ``keys[i]``. A ``gain`` is the log
     frequency less that assumed where a language has no entry, so absent entries count as zero.
+    ``coverage`` is the share of a language's occurrences whose key would be known without them, and
+    so estimates how much of new text is known (Good, 1953).
     """
 
     keys: np.ndarray
     offsets: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: pa.Table) -> "_Frequencies":
+    def from_counts(cls, counts: pa.Table, language_count: int) -> "_Frequencies":
         counts = counts.sort_by([("key", "ascending"), ("language", "ascending")])
         languages, seen = counts["language"].to_numpy(), counts["count"].to_numpy()
-        totals = np.bincount(languages, seen)
+        totals = np.bincount(languages, seen, language_count)
+        coverage = (np.bincount(languages, seen * (seen > 1), language_count) + 1) / (totals + 1)
         unseen = 0.5 / totals.max(initial=1)
         gains = np.log(seen / totals[languages] / unseen).astype(np.float32)
         keys, starts = np.unique(counts["key"].to_numpy(), return_index=True)
-        return cls(keys, np.append(starts, len(counts)), languages, gains)
+        return cls(keys, np.append(starts, len(counts)), languages, gains, coverage)
 
     def add_means(self, scores: np.ndarray, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Add each word's mean gain over its known keys to ``scores``, and say which had any."""
+        """Add each word's mean gain over its known keys to ``scores``, and count those keys."""
         places = find_keys(keys, self.keys)
         words, places = words[places >= 0], places[places >= 0]
         known = np.bincount(words, minlength=scores.shape[1])
@@ -59,7 +67,7 @@ class _Frequencies:
         hits, entries = ranges(starts, self.offsets[places + 1] - starts)
         words = words[hits]
         np.add.at(scores, (self.languages[entries], words), self.gains[entries] / known[words])
-        return known > 0
+        return known
 
 
 @dataclass(frozen=True)
@@ -70,26 +78,37 @@ class LanguageModel:
     frequencies: tuple[_Frequencies, ...]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its share of the likelihood per word."""
-        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        """The likeliest language of each text, its share of the likelihood, and its fit."""
+        best, (score, fit) = np.zeros(len(texts), int), np.zeros((2, len(texts)))
         if self.languages:
-            means = self._mean_scores(texts)
+            means, known = self._measure(texts)
             best, score = means.argmax(axis=0), 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
+            fit = np.minimum(known / self.frequencies[-1].coverage[best], 1)
         no_letter = [not any(map(str.isalpha, text)) for text in texts.to_pylist()]
-        best[no_letter], score[no_letter] = len(self.languages), 0
+        best[no_letter], score[no_letter], fit[no_letter] = len(self.languages), 0, 0
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "lang_score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(fit)], _PREDICTION)
 
-    def _mean_scores(self, texts: pa.Array) -> np.ndarray:
+    def _measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean score in each language, and the known share of its longest n-grams."""
         words = Words.of(texts)
-        spellings = Spellings(words.vocabulary)
+        spellings, longest = Spellings(words.vocabulary), len(self.frequencies) - 1
         scores = np.zeros((len(self.languages), len(words.vocabulary)))
-        scored = self.frequencies[_WHOLE_WORD].add_means(scores, *spellings.whole())
-        for size in range(len(self.frequencies) - 1, 0, -1):
+        scored = self.frequencies[_WHOLE_WORD].add_means(scores, *spellings.whole()) > 0
+        ngram_counts = np.maximum(spellings.lengths - longest + 1, 1)
+        known_counts = ngram_counts * scored
+        for size in range(longest, 0, -1):
             ngrams = spellings.ngrams(np.flatnonzero(~scored), size)
-            scored |= self.frequencies[size].add_means(scores, *ngrams)
-        sums = [np.bincount(words.texts, by_word[words.ids], len(texts)) for by_word in scores]
-        return np.array(sums) / np.maximum(np.bincount(words.texts, minlength=len(texts)), 1)
+            known = self.frequencies[size].add_means(scores, *ngrams)
+            known_counts += known * (size == longest)
+            scored |= known > 0
+
+        def per_text(by_word: np.ndarray) -> np.ndarray:
+            return np.bincount(words.texts, by_word[words.ids], len(texts))
+
+        word_counts = np.maximum(np.bincount(words.texts, minlength=len(texts)), 1)
+        known_share = per_text(known_counts) / np.maximum(per_text(ngram_counts), 1)
+        return np.array(list(map(per_text, scores))) / word_counts, known_share
 
 
 def train_language_model(
@@ -124,34 +143,37 @@ def train_language_model(
     languages = counts["label"].unique().sort()
     counts = counts.append_column("language", pc.index_in(counts["label"], languages))
     by_size = (counts.filter(pc.field("size") == size) for size in range(longest_ngram + 1))
-    frequencies = tuple(map(_Frequencies.from_counts, by_size))
+    frequencies = tuple(_Frequencies.from_counts(own, len(languages)) for own in by_size)
     return LanguageModel(tuple(languages.to_pylist()), frequencies)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, from the text alone and without a shuffle.
+    """Add ``lang_pred``, ``lang_score`` and ``lang_fit``, from the text alone, without a shuffle.
 
     The score is the winner's share of the likelihood of an average word: near 1 for plain text in
-    one language, and down to one over the number of languages for mixed or unknown text. A text
-    that is null or has no letter gets ``und`` and 0, as do all if the model knows no language. A
-    tie goes to the language that sorts first. Every row is kept, repeats included, texts of any
-    length are read whole, and columns that have either name already are replaced.
+    one language, and down to one over the number of languages for mixed text. The fit is near 1 for
+    text as familiar as the winner's own, and near 0 for text in none of the languages.
+
+    A text that is null or has no letter gets ``und`` and zeros, as do all if the model knows no
+    language. A tie goes to the language that sorts first. Every row is kept, repeats included, so
+    an empty table stays empty. Texts of any length are read whole, and columns that have one of the
+    three names already are replaced.
     """
     prediction = _prediction(text_col, model)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "lang_score")})
+    return docs.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, to which ``identify_languages`` gives a score above ``min_score``."""
-    return docs.where(_prediction(text_col, model)["lang_score"] > min_score)
+    """The rows, unchanged, to which ``identify_languages`` gives a fit above ``min_fit``."""
+    return docs.where(_prediction(text_col, model)["lang_fit"] > min_fit)
 
 
 def _prediction(text_col: str, model: LanguageModel) -> Column:
     batch_bytes = BATCH_BYTES // (1 + len(model.languages) // _FEW_LANGUAGES)
 
-    @F.arrow_udf("lang_pred string, lang_score double")
+    @F.arrow_udf("lang_pred string, lang_score double, lang_fit double")
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(model.predict, text_batches(arrays, batch_bytes))
 

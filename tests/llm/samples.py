@@ -34,6 +34,16 @@ AWKWARD_TEXTS = [
     "A long text of many words. " * 8000,
 ]
 
+# Dutch, Finnish, Italian, Russian, Thai and gibberish.
+FOREIGN_TEXTS = [
+    "De kinderen spelen in de tuin en het weer is vandaag erg mooi, dus we gaan naar het strand.",
+    "Tänään on kaunis päivä ja lapset leikkivät puutarhassa, joten me menemme rannalle uimaan.",
+    "Oggi è una bella giornata e i bambini giocano in giardino, quindi andiamo alla spiaggia.",
+    "Сегодня хорошая погода, и дети играют в саду.",
+    "วันนี้อากาศดีและเด็กๆ เล่นอยู่ในสวน",
+    "qwrtp zxcvb mnbvc lkjhg",
+]
+
 
 def prose(rng: random.Random, words: int, language: str = "north") -> str:
     """Sentences of invented words."""

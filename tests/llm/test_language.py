@@ -2,15 +2,26 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from perilbook.llm import queries
 from perilbook.llm.language import identify_languages, keep_identified, train_language_model
 from perilbook.llm.sampling import sample_by_class
-from tests.llm.samples import AWKWARD_TEXTS, SYLLABLES, documents, plan_of, prose, stored
+from tests.llm.samples import (
+    AWKWARD_TEXTS,
+    FOREIGN_TEXTS,
+    SYLLABLES,
+    documents,
+    plan_of,
+    prose,
+    stored,
+)
 
 RNG = random.Random(3)
 TRAINING = [(prose(RNG, 60, language), language) for language in SYLLABLES for _ in range(10)]
@@ -109,9 +120,26 @@ def test_the_sample_is_bounded_and_has_every_label(spark):
     assert 3000 <= sizes["common"] < 3000 + max(map(len, texts))
 
 
-def test_held_out_accuracy_on_the_corpus(spark, corpus):
-    truth = stored(corpus, "documents", "doc_id", "lang")
-    rows = queries.document_languages(spark, corpus).collect()
+@pytest.mark.parametrize("learned", [["de"], ["en", "fr"], ["de", "en", "es", "fr"]], ids=len)
+def test_the_filter_drops_other_languages_however_few_it_knows(spark, corpus, learned):
+    docs = queries.read_table(spark, corpus, "documents")
+    docs = docs.where(docs.lang.isin(learned))
+    model, own = train_language_model(docs.where("doc_id % 2 = 0")), docs.where("doc_id % 2 = 1")
+    assert keep_identified(documents(spark, FOREIGN_TEXTS), model).collect() == []
+    assert keep_identified(own, model).count() >= 0.99 * own.count()
+
+
+def test_held_out_accuracy_on_the_corpus_without_the_held_out_labels(spark, corpus, tmp_path):
+    truth, texts = (stored(corpus, "documents", "doc_id", name) for name in ("lang", "text"))
+    held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
+    # The held-out rows get a made-up language, which would be predicted if it were learned.
+    labels = ["xx" if doc_id in held_out else language for doc_id, language in truth.items()]
+    table = pa.table({"doc_id": list(truth), "text": list(texts.values()), "lang": labels})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    rows = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in rows if row.held_out} == held_out
+    assert "xx" not in {row.lang_pred for row in rows}
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert len(right) > 200

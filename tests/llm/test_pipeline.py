@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from perilbook.llm import queries
 from perilbook.sources.workspace import materialize
-from tests.llm.samples import documents, stored
+from tests.llm.samples import FOREIGN_TEXTS, documents, stored
 
 
 def test_each_stage_removes_its_own_cases(spark, corpus):
@@ -27,6 +27,18 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
     assert set(survivors[3]) == {0, 1, 2}
 
 
+def test_every_stage_takes_empty_foreign_and_very_long_texts(spark, corpus):
+    texts = stored(corpus, "documents", "doc_id", "text")
+    labels = stored(corpus, "labels", "doc_id", "toxic")
+    clean = max((texts[i] for i in labels if not labels[i]), key=len)
+    docs = documents(spark, [None, "", f"{clean}\n" * 50, *FOREIGN_TEXTS[:2]])
+    survivors = [
+        {row.doc_id for row in stage(spark, docs, corpus).select("doc_id").collect()}
+        for _, stage in corpus_pipeline.STAGES
+    ]
+    assert survivors == [{2}, {0, 1, 2, 3, 4}, {0, 2, 3, 4}, {0, 1, 2, 3, 4}]
+
+
 def test_the_corpus_keeps_its_clean_documents(spark, corpus):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, corpus).collect()}
     labels = stored(corpus, "labels", "doc_id", "toxic")
