@@ -15,23 +15,39 @@ from perilbook.sources.workspace import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the corpus's languages, and those without text or letters."""
+    """Drop documents in none of the corpus's languages, and those without text or letters.
+
+    A very long text is judged whole, and repeated rows stay or go together. A tie between two
+    languages drops nothing, since only the fit counts.
+    """
     return keep_identified(docs, queries.corpus_language_model(spark, sf_dir))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic. A null or empty text is not toxic."""
+    """Drop documents that score as toxic, also at exactly the threshold.
+
+    A null or empty text is not toxic, a very long one is scored whole, and repeated rows stay or go
+    together.
+    """
     model = queries.corpus_toxicity_model(spark, sf_dir)
     return drop_toxic(docs, model, queries.TOXICITY_THRESHOLD)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the least id."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the least id.
+
+    Null and empty texts have the same fingerprint, so one of them stays. A very long text is
+    fingerprinted whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's pieces in sequences. A null or empty text is one end token."""
+    """Place every document's pieces in sequences. A null or empty text is one end token.
+
+    A very long text is cut into full sequences, and a repeated row is packed as often as it occurs.
+    Pieces of equal length are interchangeable, and are placed in a repeatable order.
+    """
     return pack_documents(
         docs,
         queries.PACKING_TOKENIZER,
