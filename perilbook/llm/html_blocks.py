@@ -5,7 +5,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-UNDECLARED, MAIN, ARTICLE, FURNITURE = range(4)
+# What an element declares itself to be. A doubtful one may be furniture or a wrapper of the page.
+PAGE, MAIN, ARTICLE, DOUBTFUL, FURNITURE = range(5)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -28,7 +29,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNNESTED_TAGS = frozenset("a dd dt li option p td th tr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form label menu nav select svg template".split()
+    "aside button dialog footer label menu nav select svg template".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments"
@@ -37,7 +38,17 @@ _FURNITURE_WORDS = frozenset(
     " sponsored subscribe widget".split()
 )
 # A class such as "has-sidebar" describes what lies beside the element, not the element.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed enabled has no open tag with without".split())
+# Words that suggest a wrapper, as in "content-sidebar-wrap".
+_WRAPPING_WORDS = frozenset("content entry layout main page post story wrap wrapper".split())
+
+
+class Region(NamedTuple):
+    """An element with a ``role``, within the region numbered ``parent``. Region 0 is the page."""
+
+    role: int
+    parent: int
+    in_content: bool
 
 
 class Block(NamedTuple):
@@ -45,12 +56,12 @@ class Block(NamedTuple):
 
     tags: str
     text: str
-    role: int
+    region: int
     only_links: bool
 
 
-def read_blocks(html: str) -> tuple[list[Block], str]:
-    """The blocks of a page in order, and the tags after the last.
+def read_blocks(html: str) -> tuple[list[Block], str, list[Region]]:
+    """The blocks of a page in order, the tags after the last, and the regions as they open.
 
     Character references are decoded, and white space in a block becomes single spaces. Scripts,
     styles and comments give no text. Missing and stray end tags are forgiven.
@@ -64,21 +75,23 @@ def read_blocks(html: str) -> tuple[list[Block], str]:
             reader.add_tag(name.lower(), closes, attributes)
     reader.add_text(parts[-1])
     reader.end_block()
-    return reader.blocks, " ".join(reader.tags)
+    return reader.blocks, " ".join(reader.tags), reader.regions
 
 
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self.tags: list[str] = []
+        self.regions = [Region(PAGE, 0, False)]
         self._texts: list[str] = []
         self._only_links = True
-        self._block_role = UNDECLARED
-        self._open = [("", UNDECLARED)]
+        self._block_region = 0
+        self._open = [("", 0)]
         self._open_counts = Counter()
 
     def add_text(self, text: str) -> None:
-        if self._open[-1][1] == FURNITURE and self._block_role != FURNITURE:
+        # Only furniture opens a region within a line, as an advert in the midst of a sentence does.
+        if self._open[-1][1] > self._block_region:
             return
         self._texts.append(unescape(text))
         if not self._open_counts["a"] and any(map(str.isalnum, self._texts[-1])):
@@ -91,17 +104,26 @@ class _Reader:
         if closes or name in _UNNESTED_TAGS and self._open[-1][0] == name:
             self._close(name)
         if not (closes or name in _VOID_TAGS or name == "svg" and attributes.endswith("/")):
-            self._open.append((name, _role(name, attributes, self._open[-1][1])))
+            self._open.append((name, self._enter(name, attributes)))
             self._open_counts[name] += 1
         if name not in _INLINE_TAGS:
-            self._block_role = self._open[-1][1]
+            self._block_region = self._open[-1][1]
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(" ".join(self.tags), text, self._block_role, self._only_links))
-            self.tags = []
+            tags, self.tags = " ".join(self.tags), []
+            self.blocks.append(Block(tags, text, self._block_region, self._only_links))
         self._texts, self._only_links = [], True
 
+    def _enter(self, name: str, attributes: str) -> int:
+        """The region inside an element. The main element counts whatever was left open before."""
+        number = self._open[-1][1]
+        for role in _roles(name, attributes, in_content := self.regions[number].in_content):
+            parent = 0 if role == MAIN and not in_content else number
+            self.regions.append(Region(role, parent, in_content or role in (MAIN, ARTICLE)))
+            number = len(self.regions) - 1
+        return number
+
     def _close(self, name: str) -> None:
         closed = None
         while closed != name and self._open_counts[name]:
@@ -109,27 +131,27 @@ class _Reader:
             self._open_counts[closed] -= 1
 
 
-def _role(name: str, attributes: str, outer: int) -> int:
-    """What an element declares itself to be, within an element whose role is ``outer``.
-
-    The main element counts even inside furniture, as where a form is wrapped around a whole page.
-    """
+def _roles(name: str, attributes: str, in_content: bool) -> list[int]:
+    """What an element declares. A reader's comment can be both furniture and an article."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if name == "main" or values.get("role") == "main":
-        return ARTICLE if outer == ARTICLE else MAIN
-    if name in _FURNITURE_TAGS or name == "header" and outer == UNDECLARED:
-        return FURNITURE
-    if values and name not in ("html", "body") and _is_marked_as_furniture(values, outer):
-        return FURNITURE
-    return max(ARTICLE, outer) if name == "article" else outer
+        return [MAIN]
+    if name in _FURNITURE_TAGS or name == "header" and not in_content:
+        return [FURNITURE]
+    marked = _marked_role(values, in_content) if values and name not in ("html", "body") else None
+    if name == "article":
+        return [FURNITURE, ARTICLE] if marked == FURNITURE else [ARTICLE]
+    return [marked] if marked else [DOUBTFUL] if name == "form" else []
 
 
-def _is_marked_as_furniture(attributes: dict[str, str], outer: int) -> bool:
+def _marked_role(attributes: dict[str, str], in_content: bool) -> int | None:
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        return FURNITURE
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    for label in labels.split():
         words = set(re.findall("[a-z]+", label))
-        marked = words & _FURNITURE_WORDS or "header" in words and outer == UNDECLARED
+        marked = words & _FURNITURE_WORDS or "header" in words and not in_content
         if marked and not words & _DESCRIBING_WORDS:
-            return True
-    return False
+            may_wrap = _WRAPPING_WORDS.intersection(re.findall("[a-z]+", labels))
+            return DOUBTFUL if may_wrap else FURNITURE
+    return None

@@ -1,61 +1,43 @@
 """The main text of web pages, by removing what the pages of a host have in common.
 
-Each page becomes a stream of tags and words. The streams of a host are joined under one suffix
-array, which finds the long substrings that many different pages share. A block that those cover
-is the host's template and goes; the unique runs stay. A host too large for one suffix array has
-several, whose counts are added up before any block is judged.
+Each page becomes a stream of tags and words. The streams of a host are joined under a suffix array,
+which finds the long substrings that many different pages share. A block that those cover is the
+host's template and goes; the unique runs stay.
+
+A large host is dealt into shards, each with a suffix array of its own. What is on some share of a
+host's pages is on that share of at least one shard's (Savasere, Omiecinski and Navathe, 1995). So
+the shards propose only such repeats, and each proposal is then counted over the whole host.
 
 Repetition cannot show an advert or a comment that differs on every page, nor the template of a host
-with a single page. So a unique run also goes if its markup declares it to be outside the article.
+with a single page. So a unique run also goes if ``page_layout`` places it outside the article.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
-from perilbook.llm.batches import offsets_of, ranges, run_sums, slices_by_size, text_batches
-from perilbook.llm.html_blocks import FURNITURE, UNDECLARED, read_blocks
-from perilbook.llm.suffix_array import (
-    repeat_spread,
-    spread_over_tokens,
-    window_hashes,
-    window_sharing,
-)
-from perilbook.operators.joins import broadcast_if_small, skew_join
+from perilbook.llm.batches import text_batches
+from perilbook.llm.page_layout import OUTSIDE
+from perilbook.llm.page_templates import PARSED, Evidence, Streams, TemplateRule, parse_page
+from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.sources.workspace import materialize
 
 SHARD_PAGES = 256
 SHARD_BYTES = 8 << 20
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#]*@)?([^/?#:]*)"
-# A line of a stream holds tags, or text that the markup places outside the article, nowhere, or in.
-_TAGS, _OUTSIDE, _UNSURE, _INSIDE = range(4)
-# Stands for a window that every page has, so its count is the host's number of distinct pages.
-_EVERY_PAGE = np.zeros(1, np.int64)
-_COUNTS = "host string, target long, source long, windows array<long>, pages array<long>"
-
-
-@dataclass(frozen=True)
-class TemplateRule:
-    """When a block counts as its host's template: repeats cover over half of its words.
-
-    A repeat has ``min_tokens`` tags and words or more, and occurs on two different pages at least.
-    That is enough before a page's first unique run and after its last. Between unique runs a
-    repeat may be a quotation, so it must occur on ``page_share`` of the pages, and inside a
-    declared article on ``article_pages`` and ``article_share`` of them. A page that would lose most
-    of its remaining words at its ends or from its article is a copy of another, and keeps them.
-    """
-
-    min_tokens: int = 8
-    page_share: float = 0.5
-    article_pages: int = 8
-    article_share: float = 0.9
+_SHARD = ["host", "shard"]
+_SUMMARY = pa.schema(
+    {"host": pa.string(), "shard": pa.int64()}
+    | {name: PARSED.field(name).type for name in ("digest", "article", "notices")}
+)
 
 
 def extract_main_text(
@@ -67,194 +49,138 @@ def extract_main_text(
     """For every ``(page_id, url, html)``: ``page_id``, ``url``, ``text`` and ``template_blocks``.
 
     ``text`` is the blocks that stay, in page order, one to a line. ``template_blocks`` counts
-    those removed as repeats. Pages are parsed before their one shuffle. A large host is dealt at
-    random into shards of about ``shard_pages`` pages or ``shard_bytes``, each with a suffix array
-    of its own. Its shards exchange a 64-bit hash and a page count for each window of
-    ``rule.min_tokens`` tokens, so the result does not depend on how the pages were dealt.
+    those found as repeats. Pages are parsed before their one shuffle. A large host is dealt at
+    random into shards of about ``shard_pages`` pages or ``shard_bytes``. All counts are over the
+    whole host, so the result does not depend on how the pages were dealt.
 
     Null, empty and textless pages give an empty text. Pages of any length are read whole. Every
-    row gives one row, and pages with the same stream count as one page. Pages without a host are
-    treated as one host. Other columns are ignored.
+    row gives one row, also with a null or repeated id, so an empty table gives an empty result.
+    Pages with the same stream count as one page, and of equally long blocks the first is the
+    longest. Pages without a host are treated as one host. Other columns are ignored.
     """
-    host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    shards = pages.groupBy("host").agg(F.ceil(load).alias("shards"))
-    large_hosts = broadcast_if_small(materialize(shards.where(F.col("shards") > 1)))
+    in_slices = partial(Streams.in_slices, width=rule.min_tokens, max_bytes=2 * shard_bytes)
+
+    def propose(shard: pa.Table, told: pa.Table) -> pa.Table:
+        own, found = _counted_pages(shard, told), [np.empty(0, np.int64)]
+        for streams in in_slices(own):
+            size = len(streams.pages)
+            is_whole_host = size == len(own) and not shard["shards"][0].is_valid
+            least = rule.least_pages(size) if is_whole_host else rule.page_share * size
+            found.append(streams.repeats(least))
+        return _of_host(shard, window=np.concatenate(found))
+
+    def count(shard: pa.Table, told: pa.Table) -> pa.Table:
+        own, windows = _counted_pages(shard, told), _listed(told, "windows")
+        counts = np.zeros(len(windows), np.int64)
+        for streams in in_slices(own) if len(windows) else ():
+            counts += streams.pages_with(windows)
+        return _of_host(shard, window=windows, pages=counts, of=np.full(len(windows), len(own)))
+
+    def remove_template(shard: pa.Table, told: pa.Table) -> pa.Table:
+        runs = [run for streams in in_slices(shard) for run in _unique_runs(streams, told, rule)]
+        columns = [shard["page_id"], shard["url"], *map(pa.array, zip(*runs))]
+        return pa.table(columns, schema.names)
+
+    by_shard = _parsed_shards(pages, rule, shard_pages, shard_bytes)
+    # Taking the summaries from the grouped pages lets Spark reuse their shuffle, and parse only
+    # once.
+    summaries = by_shard.applyInArrow(
+        lambda shard: shard.select(_SUMMARY.names), from_arrow_schema(_SUMMARY)
+    )
+    shards, copies = summaries.select(_SHARD).distinct(), _copies_elsewhere(summaries)
 
-    @F.arrow_udf("stream string, places array<byte>")
+    def told(*messages: DataFrame):
+        return by_shard.cogroup(union_all(messages).groupBy(_SHARD))
+
+    proposals = told(copies).applyInArrow(propose, "host string, window long").groupBy("host")
+    proposed = proposals.agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    counts = told(copies, skew_join(shards, proposed, "host")).applyInArrow(
+        count, "host string, window long, pages long, of long"
+    )
+    added = StructType.fromDDL("text string, template_blocks long")
+    schema = StructType([*pages.select("page_id", "url").schema, *added])
+    templates = skew_join(shards, _host_templates(counts, rule), "host")
+    return told(templates, _notices(summaries, rule)).applyInArrow(remove_template, schema)
+
+
+def _parsed_shards(
+    pages: DataFrame, rule: TemplateRule, shard_pages: int, shard_bytes: int
+) -> GroupedData:
+    """The parsed pages by host and shard. ``shards`` is null where a host has only one."""
+
+    @F.arrow_udf(from_arrow_type(PARSED))
     def parse(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in text_batches(arrays):
-            streams, places = zip(*map(_token_stream, batch.to_pylist()))
-            columns = [pa.array(streams, pa.string()), pa.array(places, pa.list_(pa.int8()))]
-            yield pa.StructArray.from_arrays(columns, ["stream", "places"])
-
-    def remove_template(shard: pa.Table, counts: pa.Table) -> pa.Table:
-        repeats = _HostRepeats(counts) if _shards_of_host(shard) > 1 else None
-        results = []
-        for rows in _slices(shard["stream"], shard_bytes) if repeats else [slice(None)]:
-            some = shard[rows]
-            streams, places = some["stream"].combine_chunks(), some["places"].combine_chunks()
-            columns = [some["page_id"], some["url"], *_unique_runs(streams, places, rule, repeats)]
-            results.append(pa.table(columns, ["page_id", "url", "text", "template_blocks"]))
-        return pa.concat_tables(results)
+            yield pa.array([parse_page(html, rule) for html in batch.to_pylist()], PARSED)
 
+    host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
+    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    sizes = pages.groupBy("host").agg(F.ceil(load).alias("shards"))
+    large_hosts = broadcast_if_small(materialize(sizes.where(F.col("shards") > 1)))
     draw = F.xxhash64("page_id", "url", "html").alias("draw")
     parsed = pages.select("page_id", "url", "host", draw, parse("html").alias("parsed"))
     shard = F.zeroifnull(F.pmod("draw", "shards")).alias("shard")
-    by_shard = (
+    return (
         skew_join(parsed, large_hosts, "host", "left")
         .select("host", shard, "shards", "page_id", "url", "parsed.*")
-        .withColumn("digest", F.unhex(F.md5("stream")))
-        .groupBy("host", "shard")
+        .groupBy(_SHARD)
     )
-    counts = _host_counts(by_shard, rule.min_tokens, shard_bytes).groupBy("host", "target")
-    added = StructType.fromDDL("text string, template_blocks long")
-    schema = StructType([*pages.schema[:2], *added])
-    return by_shard.cogroup(counts).applyInArrow(remove_template, schema)
 
 
-def _host_counts(by_shard: GroupedData, width: int, shard_bytes: int) -> DataFrame:
-    """For each ``target`` shard of a large host: its repeated ``windows``, on how many ``pages``.
+def _copies_elsewhere(summaries: DataFrame) -> DataFrame:
+    """For each shard, the digests of the ``copies`` that an earlier shard of its host counts."""
+    firsts = summaries.groupBy("host", "digest").agg(
+        F.min("shard").alias("first"), F.max("shard").alias("last")
+    )
+    scattered = skew_join(summaries, firsts.where("first < last"), ["host", "digest"])
+    later = scattered.where("shard > first").groupBy(_SHARD)
+    return later.agg(F.collect_set("digest").alias("copies"))
 
-    A window's hash picks the bucket that adds up its counts. A host has as many buckets as shards,
-    so no task holds a whole host. Copies of a page count only in the first shard that has one.
-    """
 
-    def count(shard: pa.Table, firsts: pa.Table) -> pa.Table:
-        host, buckets = shard["host"][0], _shards_of_host(shard)
-        if buckets == 1:
-            return _packed(host, 0, *[np.empty(0, np.int64)] * 3)
-        pages = shard.take(pc.index_in(shard["digest"].unique(), shard["digest"]))
-        counted = np.asarray(pc.is_in(pages["digest"], firsts["digest"]))
-        found = [(_EVERY_PAGE, [counted.sum()])]
-        for rows in _slices(pages["stream"], shard_bytes):
-            _, _, tokens, lengths = _split(pages["stream"][rows].combine_chunks())
-            sharing = window_sharing(tokens.indices.to_numpy(), lengths, width, counted[rows])
-            starts, hashes = window_hashes(tokens, lengths, width)
-            hashes, first = np.unique(hashes, return_index=True)
-            found.append((hashes, sharing[starts[first]]))
-        windows, counts = map(np.concatenate, zip(*found))
-        return _packed(host, shard["shard"][0].as_py(), windows % buckets, windows, counts)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        windows, counts = _unpacked(bucket)
-        shards = np.repeat(bucket["source"].to_numpy(), pc.list_value_length(bucket["windows"]))
-        _, numbers = np.unique(windows, return_inverse=True)
-        totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-        repeated = [column[totals > 1] for column in (shards, windows, totals)]
-        return _packed(bucket["host"][0], bucket["target"][0].as_py(), *repeated)
-
-    # Taking the digests from the grouped pages lets Spark reuse their shuffle, and parse only once.
-    digests = by_shard.applyInArrow(
-        lambda shard: shard.select(["host", "shard", "shards", "digest"]),
-        "host string, shard long, shards long, digest binary",
-    ).where(F.col("shards") > 1)
-    firsts = digests.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
-    in_shards = by_shard.cogroup(firsts.groupBy("host", "shard")).applyInArrow(count, _COUNTS)
-    return in_shards.groupBy("host", "target").applyInArrow(add_up, _COUNTS)
-
-
-def _shards_of_host(shard: pa.Table) -> int:
-    return shard["shards"][0].as_py() or 1
-
-
-def _slices(streams: pa.ChunkedArray, shard_bytes: int) -> list[slice]:
-    return slices_by_size(pc.binary_length(streams).to_numpy(), 2 * shard_bytes)
-
-
-def _packed(
-    host: pa.Scalar, source: int, targets: np.ndarray, windows: np.ndarray, pages: np.ndarray
-) -> pa.Table:
-    """One row of lists for each target, which shuffles far faster than a row for each window."""
-    order = np.argsort(targets)
-    distinct, sizes = np.unique(targets, return_counts=True)
-    lists = [pa.ListArray.from_arrays(offsets_of(sizes), x[order]) for x in (windows, pages)]
-    columns = [pa.repeat(host, len(distinct)), distinct, np.full(len(distinct), source), *lists]
-    return pa.table(columns, ["host", "target", "source", "windows", "pages"])
-
-
-def _unpacked(counts: pa.Table) -> list[np.ndarray]:
-    return [np.asarray(pc.list_flatten(counts[name]), np.int64) for name in ("windows", "pages")]
-
-
-class _HostRepeats:
-    """On how many distinct pages of the whole host the windows of one shard occur."""
-
-    def __init__(self, counts: pa.Table):
-        self._windows, self._pages = map(pa.array, _unpacked(counts))
-        self.host_pages = self._pages_with(_EVERY_PAGE)[0]
-
-    def spread(self, tokens: pa.DictionaryArray, lengths: np.ndarray, width: int) -> np.ndarray:
-        """What ``repeat_spread`` would give these streams among all those of their host."""
-        starts, hashes = window_hashes(tokens, lengths, width)
-        from_here = np.ones(len(tokens), np.int64)
-        from_here[starts] = self._pages_with(hashes)
-        return spread_over_tokens(from_here, width)
-
-    def _pages_with(self, windows: np.ndarray) -> np.ndarray:
-        return self._pages.take(pc.index_in(windows, self._windows)).fill_null(1).to_numpy()
-
-
-def _token_stream(html: str) -> tuple[str, list[int]]:
-    """A page as lines of tags and of text in turn, and where its markup places each line."""
-    blocks, last_tags = read_blocks(html)
-    declared = max((block.role for block in blocks if block.role != FURNITURE), default=UNDECLARED)
-    lines, places = [], []
-    for tags, text, role, only_links in blocks:
-        place = _INSIDE if declared != UNDECLARED else _OUTSIDE if only_links else _UNSURE
-        lines += [tags, text]
-        places += [_TAGS, place if role == declared else _OUTSIDE]
-    return "\n".join([*lines, last_tags]), [*places, _TAGS]
-
-
-def _split(streams: pa.Array) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray, np.ndarray]:
-    """Each page's lines, the token at which each line starts, the tokens, and each page's count."""
-    by_page = pc.split_pattern(streams, "\n")
-    by_line = pc.split_pattern(by_page.flatten(), " ")
-    line_tokens = by_line.offsets.to_numpy()
-    lengths = np.diff(line_tokens[by_page.offsets.to_numpy()])
-    return by_page, line_tokens, by_line.flatten().dictionary_encode(), lengths
-
-
-def _unique_runs(
-    streams: pa.Array, places: pa.Array, rule: TemplateRule, repeats: _HostRepeats | None
-) -> tuple[pa.Array, ...]:
-    """The text that stays of each page, and its number of template blocks.
-
-    Without ``repeats``, the pages must be all those of their host.
-    """
-    distinct = streams.dictionary_encode()
-    by_page, line_tokens, tokens, lengths = _split(distinct.dictionary)
-    page_lines = by_page.offsets.to_numpy()
-    if repeats:
-        host_pages, spread = repeats.host_pages, repeats.spread(tokens, lengths, rule.min_tokens)
-    else:
-        host_pages = len(by_page)
-        spread = repeat_spread(tokens.indices.to_numpy(), lengths, rule.min_tokens)
-
-    numbers = distinct.indices.to_numpy()
-    pages, lines = ranges(page_lines[numbers], np.diff(page_lines)[numbers])
-    words, place = np.diff(line_tokens)[lines], places.flatten().to_numpy()
-
-    def covered(least_pages: int, share: float) -> np.ndarray:
-        repeated = spread >= max(least_pages, share * host_pages)
-        return 2 * run_sums(repeated, line_tokens)[lines] > words
-
-    def per_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(pages, values, len(streams)).astype(np.int64)
-
-    eligible = np.isin(place, (_UNSURE, _INSIDE))
-    repeated = covered(2, 0)
-    template = (place == _OUTSIDE) & repeated | (place == _UNSURE) & covered(2, rule.page_share)
-    unique = eligible & ~repeated
-    before_line, before_page = offsets_of(unique)[:-1], offsets_of(per_page(unique))
-    at_an_end = (before_line == before_page[pages]) | (before_line == before_page[pages + 1])
-    suspect = (place == _UNSURE) & repeated & at_an_end & ~template
-    suspect |= (place == _INSIDE) & covered(rule.article_pages, rule.article_share)
-    is_copy = 2 * per_page(words * suspect) > per_page(words * (eligible & ~template))
-    template |= suspect & ~is_copy[pages]
-    stays = eligible & ~template
-    blocks = by_page.flatten().take(lines[stays])
-    kept = pa.ListArray.from_arrays(offsets_of(per_page(stays)), blocks)
-    return pc.binary_join(kept, "\n"), pa.array(per_page(template))
+def _host_templates(counts: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Each host's widespread ``windows``, ascending: a few pages' worth at most, by their share."""
+    totals = counts.groupBy("host", "window").agg(
+        F.sum("pages").alias("pages"), F.sum("of").alias("host_pages")
+    )
+    return (
+        totals.where(F.col("pages") >= F.col("host_pages") * rule.page_share)
+        .groupBy("host", "host_pages")
+        .agg(F.sort_array(F.collect_list(F.struct("window", "pages"))).alias("repeats"))
+        .selectExpr("host", "host_pages", "repeats.window AS windows", "repeats.pages")
+    )
+
+
+def _notices(summaries: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For each shard, its possible notices that stand beside enough articles of its host."""
+    blocks = summaries.select(*_SHARD, "article", F.explode("notices.key").alias("notice"))
+    uses = blocks.groupBy("host", "notice").agg(F.count_distinct("article").alias("articles"))
+    common = skew_join(blocks, uses.where(F.col("articles") >= rule.min_pages), ["host", "notice"])
+    return common.groupBy(_SHARD).agg(F.collect_set("notice").alias("notices"))
+
+
+def _listed(told: pa.Table, column: str) -> np.ndarray:
+    return np.asarray(pc.list_flatten(told[column]), np.int64)
+
+
+def _counted_pages(shard: pa.Table, told: pa.Table) -> pa.Table:
+    """The distinct pages that this shard counts for its host."""
+    digests, firsts = np.unique(shard["digest"], return_index=True)
+    return shard.take(firsts[~np.isin(digests, _listed(told, "copies"))])
+
+
+def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table({"host": pa.repeat(shard["host"][0], len(columns["window"])), **columns})
+
+
+def _unique_runs(streams: Streams, told: pa.Table, rule: TemplateRule) -> Iterator[tuple[str, int]]:
+    """The text that stays of each page, and its number of template blocks."""
+    common, host_pages = set(_listed(told, "notices").tolist()), pc.max(told["host_pages"]).as_py()
+    measured = streams.blocks(_listed(told, "windows"), _listed(told, "pages"))
+    marked = (streams.pages[column].to_pylist() for column in ("places", "notices"))
+    for (texts, words, spreads), places, notices in zip(measured, *marked):
+        noticed = {n for x in notices if x["key"] in common for n in range(x["first"], x["end"])}
+        blocks = [Evidence(*own, n in noticed) for n, own in enumerate(zip(words, places, spreads))]
+        goes = rule.template(blocks, host_pages or 0)
+        kept = (x for x, place, gone in zip(texts, places, goes) if place != OUTSIDE and not gone)
+        yield "\n".join(kept), sum(goes)

@@ -23,27 +23,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, intervals
 
 
-def repeat_spread(tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most streams that share a substring of ``min_tokens`` or more over it.
+def window_sharing(tokens: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """For each token, how many streams have the ``width`` tokens from there.
 
     ``tokens`` holds streams of the given ``lengths`` end to end. A longer repeat covers nothing
-    that its substrings of ``min_tokens`` do not, so the suffixes need no deeper order.
+    that its windows of that width do not, so the suffixes need no deeper order.
     """
-    sharing = window_sharing(tokens, lengths, min_tokens, np.ones(len(lengths), bool))
-    return spread_over_tokens(sharing, min_tokens)
-
-
-def window_sharing(
-    tokens: np.ndarray, lengths: np.ndarray, width: int, counted: np.ndarray
-) -> np.ndarray:
-    """For each token, how many of the ``counted`` streams have the ``width`` tokens from there."""
     ends = offsets_of(lengths)[1:]
     # Each stream ends in a token of its own, so that no repeat runs on into the next stream.
     joined = np.insert(tokens.astype(np.int64), ends, -1 - np.arange(len(lengths)))
     streams = np.repeat(np.arange(len(lengths)), lengths + 1)
     order, intervals = suffix_array(joined, width)
 
-    pairs = np.sort((intervals * len(lengths) + streams[order])[counted[streams[order]]])
+    pairs = np.sort(intervals * len(lengths) + streams[order])
     distinct = pairs[np.diff(pairs, prepend=-1) > 0]
     sharing = np.bincount(distinct // len(lengths), minlength=len(joined))
     from_here = np.empty(len(joined), np.int32)

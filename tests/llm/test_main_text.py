@@ -4,8 +4,8 @@ import html
 import random
 import re
 import time
-from collections import defaultdict
-from urllib.parse import urlsplit
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from hypothesis import strategies as st
 from perilbook.llm import queries
 from perilbook.llm.html_blocks import read_blocks
 from perilbook.llm.main_text import extract_main_text
-from perilbook.llm.suffix_array import repeat_spread, suffix_array
+from perilbook.llm.page_layout import place_blocks
+from perilbook.llm.suffix_array import spread_over_tokens, suffix_array, window_sharing
 from tests.llm.samples import prose, stored
+from tests.plans import executed_steps
 
 WELCOME = "Welcome to our humble site, where every visitor is a friend"
 SHARING = "If you liked this story then please tell all of your friends"
@@ -87,12 +89,102 @@ def test_template_text_goes_from_articles_but_copied_articles_stay(spark):
     assert extract(spark, varied + copies) == stories + [stories[0]] * 10
 
 
+@pytest.mark.parametrize("copies, others", [(2, 0), (2, 2), (2, 3), (3, 3), (30, 20)])
+def test_an_article_on_several_pages_stays_whatever_the_size_of_its_host(spark, copies, others):
+    rng = random.Random(25)
+    articles = [[prose(rng, 12), prose(rng, 60), prose(rng, 20)] for _ in range(1 + others)]
+    articles += articles[:1] * (copies - 1)
+    texts = [[*blocks, f"{n} views"] for n, blocks in enumerate(articles)]
+    pages = [("//a.example", "<div>".join([WELCOME] * (others > 0) + blocks)) for blocks in texts]
+    assert extract(spark, pages) == list(map("\n".join, texts))
+
+
+def test_a_first_paragraph_that_two_articles_share_stays(spark):
+    rng = random.Random(26)
+    opening = prose(rng, 20)
+    articles = [[opening if n < 2 else prose(rng, 20), prose(rng, 60)] for n in range(22)]
+    pages = [("//a.example", undeclared_page(n, blocks)) for n, blocks in enumerate(articles)]
+    assert extract(spark, pages) == list(map("\n".join, articles))
+
+
+def plain_rule(pages):
+    """The default rule for one host's pages of plain paragraphs, by counting every window."""
+    streams = {page: " ".join(f"<p> {text}" for text in page).split() + [""] for page in pages}
+    windows = Counter(w for s in streams.values() for w in {*zip(*(s[n:] for n in range(8)))})
+    least = max(2, min(3, len(streams)), len(streams) / 2)
+    size = {text: len(text.split()) for page in pages for text in page}
+    beside, runs = defaultdict(set), defaultdict(dict)
+    for page in pages:
+        for first, end in combinations(range(len(page) + 1), 2):
+            run = " <p> ".join(page[first:end])
+            if len(run.split()) >= 8 and max(map(size.get, page[first:end])) <= 50:
+                _, key = runs[page].setdefault(first, (end, re.sub("[0-9]+", "", run)))
+                beside[key].add(max(page, key=size.get))
+    for page in pages:
+        stream, spreads, start = streams[page], [], 1
+        counts = [windows[tuple(stream[n : n + 8])] for n in range(len(stream))]
+        for text in page:
+            over = [max(counts[max(n - 7, 0) : n + 1]) for n in range(start, start + size[text])]
+            spread = sorted(over)[(size[text] - 1) // 2]
+            spreads.append(spread if spread >= least else 0)
+            start += size[text] + 1
+        goes = [spread > 0 for spread in spreads]
+        notices = [range(n, end) for n, (end, key) in runs[page].items() if len(beside[key]) >= 3]
+        own = [n for n in range(len(page)) if not goes[n] and n not in set().union(*notices)]
+        goes = [gone or not (own and own[0] <= n <= own[-1]) for n, gone in enumerate(goes)]
+        longest = page.index(max(page, key=size.get))
+        if goes[longest] and sum(size[x] * (1 if gone else -1) for x, gone in zip(page, goes)) > 0:
+            goes = [spread > spreads[longest] for spread in spreads]
+        yield "\n".join(text for text, gone in zip(page, goes) if not gone)
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 5])
+def test_random_pages_equal_a_plain_count_of_every_window(spark, shard_pages):
+    rng = random.Random(27)
+    shares = (0.02, 0.04, 0.1, 0.45, 0.5, 0.55, 0.9)
+    passages = {prose(rng, words): share for share in shares for words in (5, 14, 60)}
+    pages = []
+    for number in range(80):
+        blocks = [text for text, share in passages.items() if rng.random() < share]
+        blocks += [prose(rng, rng.choice([3, 30, 90]))] + [f"{SHARING} {number}"] * (number < 9)
+        pages.append(tuple(rng.sample(blocks, len(blocks))))
+    pages += pages[:3] * 20
+    marked_up = [("//a.example", "<p>" + "<p>".join(page)) for page in pages]
+    assert extract(spark, marked_up, shard_pages=shard_pages) == list(plain_rule(pages))
+
+
+def test_repetition_alone_finds_the_articles_of_the_corpus_without_their_markup(spark, corpus):
+    # Only the suffix array can find a line that stands in the midst of every article.
+    interruption = f"</h1><p>{WELCOME}</p>"
+    telling = r"<(/?)(a|nav|article|aside|header|footer|div)\b[^>]*>"
+    pages, wanted = [], []
+    for markup in stored(corpus, "pages", "page_id", "html").values():
+        unmarked = re.sub(telling, r"<\1div>", re.sub('<div class="ad">.*?</div>', "", markup))
+        unsigned = re.sub(r"\S+\.example\.\w+", "a.example", unmarked)
+        pages.append(("//a.example", unsigned.replace("</h1>", interruption)))
+        article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        wanted.append("\n".join(block.text for block in read_blocks(article)[0]))
+    texts = extract(spark, pages)
+    assert not any(WELCOME in text for text in texts)
+    assert np.mean([article in text for text, article in zip(texts, wanted)]) > 0.9
+    # A menu or footer that fewer than three of these pages have cannot be known as such.
+    assert np.mean([article == text for text, article in zip(texts, wanted)]) > 0.6
+
+
+def test_null_and_repeated_page_ids_keep_their_rows(spark):
+    given = [(None, None, "<p>a"), (None, None, "<p>b"), (1, "//x", "<p>c"), (1, "//x", "<p>c")]
+    table = spark.createDataFrame(given, "page_id long, url string, html string")
+    found = extract_main_text(table).orderBy("text").collect()
+    assert [(row.page_id, row.url, f"<p>{row.text}") for row in found] == given
+
+
 CLUTTERED = (
     "<header>Site</header><nav>Menu</nav><p>Stray<article><header><h1>Head</h1></header>"
     "<p>Body<span class=ad>Buy</span>.<div class='ad-slot'>Buy</div><aside>More</aside>"
     "<form>Mail <input></form><p hidden>No</p><ul><li>One<li><a href=/>Two</a></ul>"
     "<section id=comments><article>First!</article></section></article><footer>Legal"
 )
+STORY = " ".join(["A story of some length."] * 40)
 SINGLE_PAGES = {
     None: "",
     "": "",
@@ -107,6 +199,18 @@ SINGLE_PAGES = {
     CLUTTERED: "Head\nBody.\nOne\nTwo",
     "<div class=has-sidebar><div role=main>Kept</div></i></p><div>Beside</div></div>": "Kept",
     "<form><label>Search</label><main><p>Wrapped</main>Send</form>": "Wrapped",
+    "<form>Search<article><p>In a form</p></article></form>": "In a form",
+    "<div class=content-sidebar-wrap><article>Wrapped</article><div>Beside</div></div>": "Wrapped",
+    "<article class='post comments-open'>Open<div class=comments>First!</div></article>": "Open",
+    "<main><p>The story itself</p></main><article>Next story</article>": "The story itself",
+    "<main><h1>Title</h1><article><p>Body</p></article></main>": "Title\nBody",
+    "<div class=sidebar-left><article>Mislabelled</article></div>": "Mislabelled",
+    f"<form><div>{STORY}</div><footer>Legal</footer></form>": STORY,
+    f"<div>{STORY}</div><article>Next story</article>": f"{STORY}\nNext story",
+    f"<article>Short</article><div id=comments><article>{STORY[:90]}</article></div>": "Short",
+    f"<article>Brief</article><div id=comments><article>{STORY}</article></div>": "Brief",
+    f"<article>{STORY}</article><article>{STORY}</article><article>Next": f"{STORY}\n{STORY}",
+    "<article></article><form>Mail <input></form><div class=cookie>We use cookies": "",
     "<div>" * 50_000 + "deep " * 100_000: " ".join(["deep"] * 100_000),
 }
 
@@ -135,21 +239,11 @@ def test_the_corpus_gives_exactly_its_articles(spark, corpus):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
-def test_every_menu_that_a_host_of_the_corpus_repeats_is_found_as_template(spark, corpus):
-    pages = stored(corpus, "pages", "page_id", "html")
-    by_menu = defaultdict(list)
-    for row in queries.page_texts(spark, corpus).collect():
-        menu = re.search("<nav>.*</nav>", pages[row.page_id], re.DOTALL)[0]
-        by_menu[urlsplit(row.url).hostname, menu].append(row.template_blocks)
-    repeated = [(menu, found) for (_, menu), found in by_menu.items() if len(found) > 1]
-    assert repeated
-    assert all(min(found) >= menu.count("<li>") for menu, found in repeated)
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/='\" \n&#;!-p", "<p", "</", "<nav", "<main", "<!--", "id"])))
 def test_any_markup_gives_single_lines_of_trimmed_text(parts):
-    blocks, last_tags = read_blocks("".join(parts))
+    blocks, last_tags, regions = read_blocks("".join(parts))
+    assert len(place_blocks(blocks, regions)) == len(blocks)
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
     assert "\n" not in "".join([*(block.tags for block in blocks), last_tags])
 
@@ -181,4 +275,11 @@ def test_repeats_equal_a_search_for_every_long_substring(streams, min_tokens):
         for place in range(len(text))
     ]
     tokens, lengths = np.array(sum(streams, []), int), np.array(list(map(len, streams)))
-    assert repeat_spread(tokens, lengths, min_tokens).tolist() == expected
+    sharing = window_sharing(tokens, lengths, min_tokens)
+    assert spread_over_tokens(sharing, min_tokens).tolist() == expected
+
+
+def test_the_pages_are_parsed_and_shuffled_once(spark, corpus):
+    texts = queries.page_texts(spark, corpus)
+    texts.collect()
+    assert [step.name for step in executed_steps(texts)].count("ArrowEvalPython") == 1
