@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilbook.operators.joins import union_all
 from perilbook.sources.workspace import materialize
 
 WORDS_SETTING = "spark.perilbook.bloomFilter.words"
@@ -31,10 +32,6 @@ class BloomFilter:
         by_word = rows.groupBy(_word(key, words).alias("_word"))
         return cls(by_word.agg(F.bit_or(_bits(key)).alias("_bits")), words)
 
-    def stored(self) -> "BloomFilter":
-        """The same filter, computed now, for use in several places."""
-        return replace(self, table=materialize(self.table))
-
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key``, of the same type as the filter's, may be in it. None moves."""
         unset = F.bitwise_not("_bits").bitwiseAND(_bits(key))
@@ -42,8 +39,16 @@ class BloomFilter:
         return rows.join(F.broadcast(self.table), may_be_in, "left_semi")
 
 
+def stored_filters(*filters: BloomFilter) -> list[BloomFilter]:
+    """The same filters, computed now and in one step, for use in several places."""
+    numbered = (bloom.table.withColumn("_filter", F.lit(n)) for n, bloom in enumerate(filters))
+    stored = materialize(union_all(numbered))
+    return [replace(bloom, table=stored.where(f"_filter = {n}")) for n, bloom in enumerate(filters)]
+
+
 def _word(key: str, words: int) -> Column:
-    return F.expr(f"(xxhash64({key}) >>> 18) % {words}")
+    """Never null, so that a join adds no filter to the words' plan, and its shuffle is reused."""
+    return F.expr(f"coalesce((xxhash64({key}) >>> 18) % {words}, 0)")
 
 
 def _bits(key: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilbook.functions.amounts import WHOLE, or_zero, percentage
 from perilbook.functions.text import fold, is_label, yes_no
 from perilbook.operators.filters import match_labels
-from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
+from perilbook.operators.joins import broadcast_if_small, optional_join, skew_join, union_all
 from perilbook.operators.policies import (
     book_numbers,
     collapse_insureds,
@@ -78,8 +78,9 @@ def distinct_details(limits: DataFrame) -> DataFrame:
 
 def with_limits(policies: DataFrame, src: Sources) -> DataFrame:
     """A row for each limit of the policies, and one more for each policy with a null limit."""
-    limits = skew_join(labelled_limits(src), src.policy_coverage_part, PART_ID)
-    return skew_join(union_all([limits, src.policy.select("policy_id")]), policies, "policy_id")
+    sections = union_all([src.policy_coverage_part, src.policy.select("policy_id")])
+    parts = skew_join(sections, policies, "policy_id")
+    return optional_join(parts, labelled_limits(src), PART_ID, F.col(PART_ID).isNotNull())
 
 
 @shared_view

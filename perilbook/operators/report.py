@@ -1,6 +1,6 @@
 """Putting the exposure report together from its blocks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold, is_label
 from perilbook.operators import coverage, spine
+from perilbook.operators.bloom import BloomFilter, stored_filters
 from perilbook.operators.columns import (
     clip_text,
     contents_fallback,
@@ -26,7 +27,7 @@ from perilbook.operators.filters import (
     is_reported_product,
 )
 from perilbook.operators.joins import optional_join, skew_join, union_all
-from perilbook.operators.ledger import premium_totals
+from perilbook.operators.ledger import keyed_entries, premium_totals
 from perilbook.operators.locations import printed_addresses, printed_buildings
 from perilbook.operators.ordering import sort_pages, with_pages
 from perilbook.operators.policies import (
@@ -82,6 +83,9 @@ REPORT_COLUMNS = (
 )
 STAGING_COLUMNS = tuple(heading.replace(" ", "_") for heading in REPORT_COLUMNS)
 
+# Turns a book into premium columns, with one row for each ``policy_key``.
+Pricing = Callable[[Sources], DataFrame]
+
 _SORT_KEYS = ("policy_key", "location_number", "location_id")
 _COVER_COLUMNS = (
     *("policy_id", "policy_number", "policy_key", "located", "in_book", "attachment_point"),
@@ -168,41 +172,42 @@ def assemble_exposure(locations: DataFrame, numbers: DataFrame, rules: Rules) ->
 
 
 def unrounded_rows(
-    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules, paged: bool = False
+    src: Sources, first: date, last: date, pricing: Pricing, rules: Rules, paged: bool = False
 ) -> DataFrame:
     """The rows of all reports from ``first`` to ``last``, before ``report_amounts``.
 
     Only the numbers of reportable policies are joined at all. An expired policy that shares such a
     number lists its locations too. The rows are ``paged`` if ``report_order`` is to follow.
     """
-    spark, reported = premiums.sparkSession, reportable_policies(src, first, last, rules)
+    reported = reportable_policies(src, first, last, rules)
     reportable = is_in_term(first, last) & is_reported_product(rules.excluded_products)
-
-    def narrow() -> tuple[Sources, list[spine.Details]]:
-        listed = spine.location_filter(src, reported, first)
-        parts = [part.sifted(listed) for part in spine.location_parts(src)]
-        return src.with_locations(listed.sift), [_printed_details(part, rules) for part in parts]
+    cover, (sifted, details, premiums) = side_by_side(
+        reported.sparkSession,
+        partial(stored_cover, src, reported),
+        partial(_sifted_inputs, src, reported, first, pricing, rules),
+    )
 
     def by_location() -> DataFrame:
-        listed = active_locations(spine.listed_locations(listed_policies(cover), narrowed), first)
+        listed = active_locations(spine.listed_locations(listed_policies(cover), sifted), first)
         listed = with_pages(listed, _SORT_KEYS) if paged else listed
         return reported_flood_limit(spine.location_spine(listed, details))
 
-    cover, (narrowed, details) = side_by_side(spark, lambda: stored_cover(src, reported), narrow)
     by_number = partial(number_blocks, cover, reportable, premiums, src)
-    return assemble_exposure(*side_by_side(spark, by_location, by_number), rules).where(reportable)
+    locations, numbers = side_by_side(reported.sparkSession, by_location, by_number)
+    return assemble_exposure(locations, numbers, rules).where(reportable)
 
 
 def exposure_rows(
-    src: Sources, first: date, last: date, premiums: DataFrame, rules: Rules, paged: bool = False
+    src: Sources, first: date, last: date, pricing: Pricing, rules: Rules, paged: bool = False
 ) -> DataFrame:
-    """The finished rows of all reports from ``first`` to ``last``, with ``premiums`` attached."""
-    return report_amounts(unrounded_rows(src, first, last, premiums, rules, paged), rules)
+    """The finished rows of all reports from ``first`` to ``last``, with their ``pricing``."""
+    return report_amounts(unrounded_rows(src, first, last, pricing, rules, paged), rules)
 
 
 def report_rows(src: Sources, asof: date, rules: Rules, ordered: bool = False) -> DataFrame:
     """The report's 35 columns for one date."""
-    rows = exposure_rows(src.open(), asof, asof, premium_block(src, asof, rules), rules, ordered)
+    pricing = partial(premium_block, asof=asof, rules=rules)
+    rows = exposure_rows(src.open(), asof, asof, pricing, rules, paged=ordered)
     return report_layout(report_order(rows) if ordered else rows, rules.currency)
 
 
@@ -251,6 +256,19 @@ def report_order(paged: DataFrame) -> DataFrame:
     return sort_pages(paged, _SORT_KEYS)
 
 
+def _sifted_inputs(
+    src: Sources, reported: DataFrame, asof: date, pricing: Pricing, rules: Rules
+) -> tuple[Sources, list[spine.Details], DataFrame]:
+    """The book, details and premiums, without most rows of numbers that are not ``reported``."""
+    numbers = BloomFilter.of(reported, "policy_key")
+    numbers, places = stored_filters(numbers, spine.location_filter(src, numbers, asof))
+    sifted = src.with_locations(places.sift).changed(
+        ledger=lambda entries: numbers.sift(keyed_entries(entries), "policy_key")
+    )
+    details = [_printed_details(part.sifted(places), rules) for part in spine.location_parts(src)]
+    return sifted, details, pricing(sifted)
+
+
 def _printed_details(part: spine.Part, rules: Rules) -> spine.Details:
     views = [partial(printed_buildings, occupancy_width=rules.occupancy_width), printed_addresses]
     amounts = amount_texts(part.src, *AMOUNT_COLUMNS, strict=rules.strict)

@@ -54,15 +54,15 @@ class Details:
     split: dict[str, DataFrame]
 
 
-def location_filter(src: Sources, numbers: DataFrame, asof: date) -> BloomFilter:
+def location_filter(src: Sources, numbers: BloomFilter, asof: date) -> BloomFilter:
     """A filter of the locations that lie under the policy ``numbers`` and are not yet removed.
 
-    A Bloom filter of the numbers sifts the policies, and one of those sifts the locations. Neither
-    table is shuffled for it.
+    The numbers sift the policies, and a filter of those sifts the locations. Neither table is
+    shuffled for it.
     """
-    policies = BloomFilter.of(numbers, "policy_key").sift(numbered_policies(src), "policy_key")
-    locations = BloomFilter.of(policies, "policy_id").sift(all_locations(src), "policy_id")
-    return BloomFilter.of(active_locations(locations, asof), "location_id").stored()
+    policies = BloomFilter.of(numbers.sift(numbered_policies(src), "policy_key"), "policy_id")
+    locations = policies.sift(active_locations(all_locations(src), asof), "policy_id")
+    return BloomFilter.of(locations, "location_id")
 
 
 def crowded_locations(src: Sources) -> list[int]:

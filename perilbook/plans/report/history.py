@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +77,8 @@ def _partition(month: date) -> str:
 
 def _store_months(src: Sources, months: Sequence[date], rules: Rules, table: str) -> None:
     """Join the book once for all months. Each month is then a filter of that, with no shuffle."""
-    premiums = _premium_columns(src, months, rules)
-    rows = materialize(exposure_rows(src, months[0], months[-1], premiums, rules))
+    pricing = partial(_premium_columns, months=months, rules=rules)
+    rows = materialize(exposure_rows(src, months[0], months[-1], pricing, rules))
 
     def store(month: date) -> None:
         live = active_locations(in_force(rows, month), month)

@@ -1,5 +1,7 @@
 """Steps that list locations and describe their addresses, buildings and amounts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def whole_amounts(spark: SparkSession, book: Book) -> DataFrame:
 def contents_fallback(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Each reported location's contents as typed, and as printed beside each policy limit."""
     src = load_sources(spark, book).open()
-    premiums = report.premium_block(src, asof, DEFAULT_RULES)
-    rows = report.unrounded_rows(src, asof, asof, premiums, DEFAULT_RULES)
+    pricing = partial(report.premium_block, asof=asof, rules=DEFAULT_RULES)
+    rows = report.unrounded_rows(src, asof, asof, pricing, DEFAULT_RULES)
     typed = columns.whole_amounts(rows, ["contents"]).selectExpr(
         "location_id", "product", "policy_limit", "contents AS typed_contents", "contents"
     )

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, wraps
+from functools import cache, partial, wraps
 from os import PathLike, fspath
 
 from pyspark.errors import AnalysisException
@@ -76,14 +76,19 @@ class Sources:
             list(pool.map(lambda alike: [self[name] for name in alike], by_table.values()))
         return self
 
-    def with_locations(self, choose: Callable[[DataFrame, str], DataFrame]) -> "Sources":
-        """This book with ``choose(rows, key)`` applied to every relation that names locations."""
+    def changed(self, **changes: Callable[[DataFrame], DataFrame]) -> "Sources":
+        """This book with the named relations passed through functions, on their first use."""
 
         def open_relation(name: str) -> DataFrame:
-            return choose(self[name], LOCATION_KEYS[name]) if name in LOCATION_KEYS else self[name]
+            return changes[name](self[name]) if name in changes else self[name]
 
         return Sources(open_relation, self.paths, self.location_buckets)
 
+    def with_locations(self, choose: Callable[[DataFrame, str], DataFrame]) -> "Sources":
+        """This book with ``choose(rows, key)`` applied to every relation that names locations."""
+        changes = {name: partial(choose, key=key) for name, key in LOCATION_KEYS.items()}
+        return self.changed(**changes)
+
     def create_views(self) -> None:
         """Let SQL statements of the session read the sixteen relations by name."""
         for name in RELATIONS:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perilbook import exposure_report, load_sources, scratch_scope
 from perilbook.functions.text import fold, is_label, stored_openings
-from perilbook.operators.bloom import WORDS_SETTING, BloomFilter
+from perilbook.operators.bloom import WORDS_SETTING, BloomFilter, stored_filters
 from perilbook.operators.filters import match_labels
 from perilbook.operators.ordering import sort_pages, with_pages
 from perilbook.plans.report.blocks import net_premium
@@ -50,6 +50,10 @@ def test_only_listed_locations_are_shuffled_and_only_narrow_rows_are_sampled(
             needed[next(step for step in scan.consumers if step.name == "Exchange")] += own
     assert all(step.metric("shuffleRecordsWritten") < 1.15 * own for step, own in needed.items())
 
+    (ledger,) = [step for step in steps if "fact_prem.parquet" in step.text]
+    route = [step.name for step in ledger.consumers]
+    assert route.index("BroadcastHashJoin") < route.index("HashAggregate")
+
     shuffles = [step.node for step in steps if step.name == "Exchange"]
     (ranged,) = [node for node in shuffles if "range" in node.outputPartitioning().toString()]
     assert ranged.output().size() <= 6
@@ -63,7 +67,7 @@ def test_a_saturated_filter_changes_no_row(spark, messy_book, settings):
 @pytest.mark.parametrize("words, let_through", [(1 << 22, 0.001), (1000, 0.06), (10, 1)])
 def test_a_bloom_filter_is_bounded_and_loses_no_key(spark, settings, words, let_through):
     settings({WORDS_SETTING: str(words)})
-    bloom = BloomFilter.of(spark.range(0, 80_000, 10), "id").stored()
+    (bloom,) = stored_filters(BloomFilter.of(spark.range(0, 80_000, 10), "id"))
     passed = bloom.sift(spark.range(80_000), "id")
     own, others = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
     assert bloom.table.count() <= min(words, 8000)
