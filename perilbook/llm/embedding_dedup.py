@@ -14,17 +14,21 @@ from perilbook.llm.batches import offsets_of
 from perilbook.llm.cliques import NO_CLIQUE, Cliques
 from perilbook.llm.components import least_of_group, linked_groups
 from perilbook.llm.multi_index import MultiIndex, unit_vectors
-from perilbook.llm.vectors import as_matrix, is_usable, rows_by_size, sample_matrix, task_rows
+from perilbook.llm.sampling import sample_by_stratum
+from perilbook.llm.vectors import as_matrix, is_usable, task_rows
 from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.sources.workspace import materialize
 
 TARGET_RECALL = 0.995
 CELL_ROWS = 32
-REGION_ROWS = 16_384
+REGION_ROWS = 65_536
 SAMPLE_VALUES = 1 << 21
 
 _LEAST_CODES, _SAMPLE_ROWS_PER_CODE = 2, 8
 _VECTORS_AT_ONCE = 1024
+_CLIQUE_ROWS = 16_384
+# A region of long vectors has fewer rows, so that it holds no more components than this.
+_REGION_VALUES = 1 << 22
 _REGION = ["label", "size", "region"]
 _SIDES = ("visitor", "resident")
 _VERIFIED = "node long, links long, root long"
@@ -63,39 +67,40 @@ def embedding_duplicates(
     # Two hashes of 64 bits name a vector, so that rows find their node again without carrying it.
     digest = F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label"))
     rows = rows.withColumn("digest", F.when(takes_part, digest))
-    nodes = materialize(
-        rows.where(takes_part)
-        .groupBy("digest", "label", "vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "size": F.size("vector")})
+    usable = rows.where(takes_part).withColumn("size", F.size("vector"))
+    nodes = usable.groupBy("digest", "label", "size", "vector").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-
-    sizes = rows_by_size(nodes)
-    region_rows = task_rows(nodes.sparkSession, sum(sizes.values()), region_rows)
-
-    def through_index(size: int) -> DataFrame:
+    # These estimates only size the index and the tasks.
+    distinct = F.approx_count_distinct("digest", 0.02).alias("count")
+    labels = materialize(usable.groupBy("label", "size").agg(distinct))
+    by_size = sorted(labels.groupBy("size").agg(F.sum("count"), F.max("count")).collect())
+    fitting = min([region_rows, *(_REGION_VALUES // size + 1 for size, _, _ in by_size)])
+    region_rows = task_rows(rows.sparkSession, sum(total for _, total, _ in by_size), fitting)
+
+    def through_index(size: int, total: int, largest_label: int) -> DataFrame:
         alike = nodes.where(F.col("size") == size)
         rng = np.random.default_rng(seed)
-        sample = sample_matrix(alike.select("label", "vector"), sample_values // size)
-        labels = materialize(alike.groupBy("label").count())
-        (largest_label,) = labels.agg(F.max("count")).first()
-        cliques = Cliques.find(sample, min_cosine, region_rows / sizes[size])
+        vectors = alike.select("size", "label", "vector")
+        drawn = sample_by_stratum(vectors, "size", {size: total}, sample_values // size)
+        sample = as_matrix(drawn.toArrow()["vector"])
+        cliques = Cliques.find(sample, min_cosine, min(region_rows, _CLIQUE_ROWS) / total)
         sample = cliques.thinned(sample)
         codes = min(math.isqrt(largest_label // cell_rows), len(sample) // _SAMPLE_ROWS_PER_CODE)
         index = MultiIndex.fit(sample, max(codes + 1, _LEAST_CODES), rng)
         probes = index.probes_for_recall(sample, min_cosine, target_recall, rng)
-        regions = labels.select("label", F.ceil(F.col("count") / region_rows).alias("regions"))
-        placed = skew_join(alike, broadcast_if_small(regions), "label")
+        regions = labels.withColumn("regions", F.ceil(F.col("count") / region_rows))
+        placed = skew_join(alike, broadcast_if_small(regions), ["label", "size"])
         return _route(placed, cliques, index, probes)
 
-    verified = nodes.sparkSession.createDataFrame([], _VERIFIED)
-    if sizes:
-        routed = materialize(union_all(map(through_index, sizes)))
+    outcomes = nodes.selectExpr("digest", "0L AS n_links", "first_id AS component_id")
+    if by_size:
+        routed = union_all(through_index(*figures) for figures in by_size)
+        routed = materialize(routed.withColumn("node", F.monotonically_increasing_id()))
         compared = _verify(_visits(routed), min_cosine, 2 * region_rows)
-        verified = materialize(compared.union(_within_cliques(routed)))
+        outcomes = _outcomes(routed, materialize(compared.union(_within_cliques(routed))))
 
     component_id = F.coalesce("component_id", "vec_id")
-    outcomes = _outcomes(nodes, verified)
     return skew_join(rows.select("vec_id", "digest"), outcomes, "digest", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
@@ -122,7 +127,7 @@ def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -
                 yield pa.StructArray.from_arrays([cliques.of(matrix), visits], ["clique", "visits"])
 
     routed = nodes.withColumn("route", traverse("vector", "regions"))
-    return routed.select("label", "size", "node", "copies", "vector", "route.*")
+    return routed.select("digest", "first_id", "label", "size", "copies", "vector", "route.*")
 
 
 def _visits(routed: DataFrame) -> DataFrame:
@@ -156,20 +161,22 @@ def _by_region(nearest: np.ndarray, regions: np.ndarray, grid_cells: int) -> pa.
 def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Bring each region's visitors to its residents; if crowded, a block of each at a time.
 
-    Two blocks in the lane of one clique never meet, so its members are copied no more often as it
+    The residents are among the visitors, so only a crowded region has them sent a second time. Two
+    blocks in the lane of one clique never meet, so its members are copied no more often as it
     grows.
     """
     crowded = materialize(_crowded_regions(visits, block_rows))
     one_block = F.create_map(F.lit(NO_CLIQUE), F.lit(1).cast("long"))
     visits = skew_join(visits, broadcast_if_small(crowded), _REGION, "left").withColumns(
         {f"{side}_blocks": F.coalesce(f"{side}_blocks", one_block) for side in _SIDES}
+        | {"crowded": F.col("visitor_blocks").isNotNull()}
     )
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         blocks, clique = F.col(f"{own}_blocks"), F.col("clique")
         lane = F.when(F.map_contains_key(blocks, clique), clique).otherwise(NO_CLIQUE)
         # Both sides come from one table, and new aliases keep their columns apart.
-        names = (*_REGION, "node", "copies", "vector", "clique", "cells", "resident")
+        names = (*_REGION, "node", "copies", "vector", "clique", "cells", "resident", "crowded")
         lanes = rows.select(
             *[F.col(name).alias(name) for name in names],
             lane.alias(f"{own}_lane"),
@@ -184,7 +191,7 @@ def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
             .groupBy(*_REGION, "visitor_lane", "visitor_block", "resident_lane", "resident_block")
         )
 
-    residents = visits.where("resident").withColumn("cells", F.slice("cells", 1, 1))
+    residents = visits.where("resident AND crowded").withColumn("cells", F.slice("cells", 1, 1))
     return (
         in_blocks(visits, "visitor", "resident")
         .cogroup(in_blocks(residents, "resident", "visitor"))
@@ -214,6 +221,8 @@ def _crowded_regions(visits: DataFrame, block_rows: int) -> DataFrame:
 
 def _link(visitors: pa.Table, residents: pa.Table, min_cosine: float) -> pa.Table:
     """Each linked node of a block, with its links there outside its clique and its star's root."""
+    if len(visitors) and not visitors["crowded"][0].as_py():
+        residents = visitors.filter(visitors["resident"])
     shared = ["node", "copies", "vector", "clique"]
     both = pa.concat_tables([visitors.select(shared), residents.select(shared)])
     nodes, rows, numbers = np.unique(both["node"], return_index=True, return_inverse=True)
@@ -234,7 +243,7 @@ def _link(visitors: pa.Table, residents: pa.Table, min_cosine: float) -> pa.Tabl
 
 def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     """Cell by cell, in bounded runs: its visitors, its residents, and which visitors live there."""
-    homes = np.asarray(pc.list_flatten(residents["cells"]))
+    homes = np.asarray(pc.list_element(residents["cells"], 0))
     cells = np.asarray(pc.list_flatten(visitors["cells"]))
     owners = np.asarray(pc.list_parent_indices(visitors["cells"]))
     at_home = np.asarray(visitors["resident"])[owners] & (np.diff(owners, prepend=-1) > 0)

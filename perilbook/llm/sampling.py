@@ -21,7 +21,7 @@ def sample_rows(df: DataFrame, most: int) -> DataFrame:
 
 
 def sample_by_stratum(
-    df: DataFrame, stratum: str, sizes: Mapping[str, int], most: int
+    df: DataFrame, stratum: str, sizes: Mapping[object, int], most: int
 ) -> DataFrame:
     """At most ``most`` distinct rows, shared about equally among strata of the given ``sizes``."""
     draw, rate = _uniform_draw(*df.columns), F.lit(0.0)
