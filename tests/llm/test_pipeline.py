@@ -30,8 +30,8 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
 def test_every_stage_takes_empty_foreign_and_very_long_texts(spark, corpus):
     texts = stored(corpus, "documents", "doc_id", "text")
     labels = stored(corpus, "labels", "doc_id", "toxic")
-    clean = max((texts[i] for i in labels if not labels[i]), key=len)
-    docs = documents(spark, [None, "", f"{clean}\n" * 50, *FOREIGN_TEXTS[:2]])
+    clean = texts[min(i for i in labels if not labels[i])] + "\n"
+    docs = documents(spark, [None, "", clean * (10**6 // len(clean)), *FOREIGN_TEXTS[:2]])
     survivors = [
         {row.doc_id for row in stage(spark, docs, corpus).select("doc_id").collect()}
         for _, stage in corpus_pipeline.STAGES
