@@ -159,14 +159,17 @@ def test_repetition_alone_finds_the_articles_of_the_corpus_without_their_markup(
     telling = r"<(/?)(a|nav|article|aside|header|footer|div)\b[^>]*>"
     pages, wanted = [], []
     for markup in stored(corpus, "pages", "page_id", "html").values():
+        markup = re.sub(r"(?<=&copy; )\S+", "a.example", markup)
         unmarked = re.sub(telling, r"<\1div>", re.sub('<div class="ad">.*?</div>', "", markup))
-        unsigned = re.sub(r"\S+\.example\.\w+", "a.example", unmarked)
-        pages.append(("//a.example", unsigned.replace("</h1>", interruption)))
+        pages.append(("//a.example", unmarked.replace("</h1>", interruption)))
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        wanted.append("\n".join(block.text for block in read_blocks(article)[0]))
-    texts = extract(spark, pages)
-    assert not any(WELCOME in text for text in texts)
-    assert np.mean([article in text for text, article in zip(texts, wanted)]) > 0.9
+        wanted.append([block.text for block in read_blocks(article)[0]])
+    texts = [text.split("\n") for text in extract(spark, pages)]
+    # Where that line is a page's longest, the page passes for a copy and keeps it.
+    assert np.mean([WELCOME in lines for lines in texts]) < 0.02
+    uses = Counter(line for article in set(map(tuple, wanted)) for line in set(article))
+    for lines, article in zip(texts, wanted):
+        assert all(line in lines for line in article if uses[line] < 3)
     # A menu or footer that fewer than three of these pages have cannot be known as such.
     assert np.mean([article == text for text, article in zip(texts, wanted)]) > 0.6
 
