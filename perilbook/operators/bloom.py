@@ -1,4 +1,4 @@
-"""Dropping rows before a shuffle that the join after it would drop anyway."""
+"""Sparing rows a shuffle: those that a join would drop, and those with nothing to merge with."""
 
 from dataclasses import dataclass, replace
 
@@ -26,17 +26,31 @@ class BloomFilter:
     words: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "BloomFilter":
-        """The filter of a column's values, with as many words as the session's setting allows."""
+    def of(cls, rows: DataFrame, key: str, *apart: str) -> "BloomFilter":
+        """The filter of a column's values, with as many words as the session's setting allows.
+
+        One shuffle can build several, told ``apart`` by further columns and picked with ``where``.
+        """
         words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
-        by_word = rows.groupBy(_word(key, words).alias("_word"))
+        by_word = rows.groupBy(*apart, _word(key, words).alias("_word"))
         return cls(by_word.agg(F.bit_or(_bits(key)).alias("_bits")), words)
 
+    def where(self, condition: str) -> "BloomFilter":
+        """One of several filters that share a table."""
+        return replace(self, table=self.table.where(condition))
+
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key``, of the same type as the filter's, may be in it. None moves."""
+        return self._probe(rows, key, "left_semi")
+
+    def others(self, rows: DataFrame, key: str) -> DataFrame:
+        """Just the rows that ``sift`` leaves out. Their ``key`` is certainly not in the filter."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
         unset = F.bitwise_not("_bits").bitwiseAND(_bits(key))
         may_be_in = (_word(key, self.words) == F.col("_word")) & (unset == 0)
-        return rows.join(F.broadcast(self.table), may_be_in, "left_semi")
+        return rows.join(F.broadcast(self.table), may_be_in, how)
 
 
 def stored_filters(*filters: BloomFilter) -> list[BloomFilter]:
@@ -46,6 +60,17 @@ def stored_filters(*filters: BloomFilter) -> list[BloomFilter]:
     return [replace(bloom, table=stored.where(f"_filter = {n}")) for n, bloom in enumerate(filters)]
 
 
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide stored rows into those whose ``key`` certainly occurs once, and all the rest.
+
+    Only the keys are shuffled. Where rows are wide and repeats are few, merging the rest alone
+    moves far less than grouping everything. Null keys count as equal.
+    """
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    (repeats,) = stored_filters(BloomFilter.of(repeated, key))
+    return repeats.others(rows, key), repeats.sift(rows, key)
+
+
 def _word(key: str, words: int) -> Column:
     """Never null, so that a join adds no filter to the words' plan, and its shuffle is reused."""
     return F.expr(f"coalesce((xxhash64({key}) >>> 18) % {words}, 0)")

@@ -11,8 +11,13 @@ BROADCAST_BYTES = 8 << 20
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Ask for a broadcast only if the files behind ``df`` are small; otherwise let it shuffle."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if _estimated_bytes(df) <= max_bytes else df
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether the session's own threshold lets a join broadcast ``df`` instead of shuffling it."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def skew_join(
@@ -60,3 +65,7 @@ def pad_missing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.text import fold, is_label
 from perilbook.operators import coverage, spine
-from perilbook.operators.bloom import BloomFilter, stored_filters
 from perilbook.operators.columns import (
     clip_text,
     contents_fallback,
@@ -26,8 +25,8 @@ from perilbook.operators.filters import (
     is_in_term,
     is_reported_product,
 )
-from perilbook.operators.joins import optional_join, skew_join, union_all
-from perilbook.operators.ledger import keyed_entries, premium_totals
+from perilbook.operators.joins import is_broadcast, optional_join, skew_join, union_all
+from perilbook.operators.ledger import premium_totals
 from perilbook.operators.locations import printed_addresses, printed_buildings
 from perilbook.operators.ordering import sort_pages, with_pages
 from perilbook.operators.policies import (
@@ -38,6 +37,7 @@ from perilbook.operators.policies import (
     with_product,
 )
 from perilbook.operators.properties import AMOUNT_COLUMNS, amount_texts
+from perilbook.operators.sieve import Sieve
 from perilbook.rules import DEFAULT_RULES, POLICY_LIMIT, Rules
 from perilbook.session import side_by_side
 from perilbook.sources import Sources
@@ -181,10 +181,13 @@ def unrounded_rows(
     """
     reported = reportable_policies(src, first, last, rules)
     reportable = is_in_term(first, last) & is_reported_product(rules.excluded_products)
+    sieve = cache(partial(Sieve.of, src, reported, first))
+    # Limits that are broadcast gain nothing from waiting for the sieve.
+    covering = src if is_broadcast(src.policy_limit) else sieve().cover(src)
     cover, (sifted, details, premiums) = side_by_side(
         reported.sparkSession,
-        partial(stored_cover, src, reported),
-        partial(_sifted_inputs, src, reported, first, pricing, rules),
+        partial(stored_cover, covering, reported),
+        lambda: _sifted_inputs(src, sieve(), pricing, rules),
     )
 
     def by_location() -> DataFrame:
@@ -192,7 +195,7 @@ def unrounded_rows(
         listed = with_pages(listed, _SORT_KEYS) if paged else listed
         return reported_flood_limit(spine.location_spine(listed, details))
 
-    by_number = partial(number_blocks, cover, reportable, premiums, src)
+    by_number = partial(number_blocks, cover, reportable, premiums, covering)
     locations, numbers = side_by_side(reported.sparkSession, by_location, by_number)
     return assemble_exposure(locations, numbers, rules).where(reportable)
 
@@ -257,16 +260,12 @@ def report_order(paged: DataFrame) -> DataFrame:
 
 
 def _sifted_inputs(
-    src: Sources, reported: DataFrame, asof: date, pricing: Pricing, rules: Rules
+    src: Sources, sieve: Sieve, pricing: Pricing, rules: Rules
 ) -> tuple[Sources, list[spine.Details], DataFrame]:
-    """The book, details and premiums, without most rows of numbers that are not ``reported``."""
-    numbers = BloomFilter.of(reported, "policy_key")
-    numbers, places = stored_filters(numbers, spine.location_filter(src, numbers, asof))
-    sifted = src.with_locations(places.sift).changed(
-        ledger=lambda entries: numbers.sift(keyed_entries(entries), "policy_key")
-    )
-    details = [_printed_details(part.sifted(places), rules) for part in spine.location_parts(src)]
-    return sifted, details, pricing(sifted)
+    """The book, details and premiums, without most rows of the numbers that are not reported."""
+    sifted = sieve.schedule(src)
+    parts = [part.sifted(sieve.locations) for part in spine.location_parts(src)]
+    return sifted, [_printed_details(part, rules) for part in parts], pricing(sifted)
 
 
 def _printed_details(part: spine.Part, rules: Rules) -> spine.Details:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from perilbook import exposure_report, load_sources, scratch_scope
 from perilbook.functions.text import fold, is_label, stored_openings
-from perilbook.operators.bloom import WORDS_SETTING, BloomFilter, stored_filters
+from perilbook.operators import report as report_steps
+from perilbook.operators.bloom import WORDS_SETTING, BloomFilter, split_repeated, stored_filters
 from perilbook.operators.filters import match_labels
 from perilbook.operators.ordering import sort_pages, with_pages
+from perilbook.operators.sieve import Sieve
 from perilbook.plans.report.blocks import net_premium
 from perilbook.plans.report.history import exposure_report_history
 from perilbook.plans.report.monthly import deliver_report, exposure_staging_table, publish_report
@@ -30,6 +32,7 @@ LOCATION_TABLES = {
     "policy_risk_location_building": "policy_risk_location_id",
     "custom_property": "instance_id",
 }
+COVER_TABLES = ("policy_limit", "policy_deductible_sir", "policy_insured", "policy_coverage_part")
 
 
 def test_only_listed_locations_are_shuffled_and_only_narrow_rows_are_sampled(
@@ -59,8 +62,50 @@ def test_only_listed_locations_are_shuffled_and_only_narrow_rows_are_sampled(
     assert ranged.output().size() <= 6
 
 
-def test_a_saturated_filter_changes_no_row(spark, messy_book, settings):
-    settings({WORDS_SETTING: "2"})
+def test_limits_parties_and_deductibles_are_sifted_before_they_move(
+    spark, sample_book, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(report_steps, "materialize", lambda df: plans.append(df) or materialize(df))
+    plans.append(exposure_report(spark, sample_book))
+    assert all(plan.collect() for plan in plans)
+    steps = [step for plan in plans for step in executed_steps(plan)]
+    for table in COVER_TABLES:
+        ((total,),) = query(sample_book, f"SELECT count(*) FROM {table}")
+        (scan,) = [step for step in steps if f"{table}.parquet" in step.text]
+        shuffle = next(step for step in scan.consumers if step.name == "Exchange")
+        assert 0 < shuffle.metric("shuffleRecordsWritten") < 0.45 * total, table
+
+
+def test_the_sieve_keeps_expired_terms_and_removed_locations_of_a_number(spark, tmp_path):
+    terms = [(1, "A-1", "2024-01-01"), (2, "a-1 ", "2020-01-01"), (3, "B-2", None), (4, None, None)]
+    tables = {
+        "insurance_policy": [(*term, None, 0, 1, 1) for term in terms],
+        "policy_risk_location": [(10, 1, 1, None), (20, 2, 1, "2021-01-01"), (30, 3, 1, None)],
+        "policy_coverage_part": [(100, 1), (200, 2), (300, 3), (400, None)],
+        "policy_deductible_sir": [(part, "Flood", 1) for part in (100, 200, 200, 300, 400, None)],
+        "v_bus": [("A-1  ",), ("B-2",), (None,)],
+    }
+    src = load_sources(spark, write_book(tmp_path, tables))
+    sieve = Sieve.of(src, spark.sql("SELECT 'a-1' AS policy_key"), STATEMENT_DATE)
+    cover, schedule = sieve.cover(src), sieve.schedule(src)
+
+    def keys(table) -> list:
+        return sorted(row[0] for row in rows(table))
+
+    assert keys(cover.policy) == [1, 2]
+    assert keys(cover.policy_deductible_sir) == [100, 200, 200]
+    assert keys(cover.v_bus) == ["A-1  "]
+    assert keys(cover.policy_risk_location) == [10, 20]
+    assert keys(schedule.policy_risk_location) == [10]
+
+
+@pytest.mark.parametrize("words, threshold", [(2, "10m"), (2, "-1"), (1 << 22, "-1")])
+def test_neither_a_fine_nor_a_saturated_filter_changes_a_row(
+    spark, messy_book, settings, words, threshold
+):
+    settings({WORDS_SETTING: str(words), "spark.sql.autoBroadcastJoinThreshold": threshold})
     assert_matches_sql(exposure_report(spark, messy_book), messy_book, REPORT_SQL)
 
 
@@ -74,6 +119,15 @@ def test_a_bloom_filter_is_bounded_and_loses_no_key(spark, settings, words, let_
     assert own == 8000 and others - own <= let_through * 72_000
 
 
+@pytest.mark.parametrize("words, least_single", [(1 << 22, 895), (16, 800), (1, 0)])
+def test_every_repeated_key_is_split_off_and_no_row_is_lost(spark, settings, words, least_single):
+    settings({WORDS_SETTING: str(words)})
+    table = spark.range(1100).selectExpr("id", "nullif(id % 1000, 0) AS count")
+    single, rest = (rows(part) for part in split_repeated(table, "count"))
+    assert_same_rows([*single, *rest], rows(table))
+    assert len(single) >= least_single and all(100 <= key < 1000 for _, key in single)
+
+
 def test_pages_give_a_total_order_to_rows_that_have_since_moved_and_multiplied(spark):
     keys = ["a", "b"]
     narrow = spark.range(3000).selectExpr("nullif(least(id * 7 % 9, 5), 0) a", "id * 13 % 1000 b")
