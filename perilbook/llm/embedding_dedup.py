@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: candidates from an inverted multi-index, verified by exact cosine."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice, product
 
 import numpy as np
@@ -15,7 +16,9 @@ from perilbook.llm.cliques import NO_CLIQUE, Cliques
 from perilbook.llm.components import least_of_group, linked_groups
 from perilbook.llm.multi_index import MultiIndex, unit_vectors
 from perilbook.llm.sampling import sample_by_stratum
+from perilbook.llm.sketches import least_sketch_cosine, sketch
 from perilbook.llm.vectors import as_matrix, is_usable, task_rows
+from perilbook.operators.bloom import BloomFilter, split_repeated, stored_filters
 from perilbook.operators.joins import broadcast_if_small, skew_join, union_all
 from perilbook.sources.workspace import materialize
 
@@ -31,7 +34,8 @@ _CLIQUE_ROWS = 16_384
 _REGION_VALUES = 1 << 22
 _REGION = ["label", "size", "region"]
 _SIDES = ("visitor", "resident")
-_VERIFIED = "node long, links long, root long"
+_ROUTE = "clique int, sketch array<byte>, visits array<struct<region long, cells array<int>>>"
+_VERIFIED = "node long, links long, root long, region long"
 
 
 def embedding_duplicates(
@@ -57,6 +61,9 @@ def embedding_duplicates(
     vectors, and a vector is sent once to each region that it visits. A region with over twice that
     many is compared in blocks, and tasks return counts and stars instead of pairs.
 
+    What travels first is a sketch of one byte a component. The vector follows, for the exact check,
+    only to those regions in which its sketch may have a link. This screening loses no link.
+
     Only vectors of one size have a cosine, so each size has an index of its own. A row links with
     nothing if its label is null, or if its vector is null, zero or not finite. Every row gives one
     row, so an empty table gives an empty result, and repeated rows link with one another. A null
@@ -68,9 +75,6 @@ def embedding_duplicates(
     digest = F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label"))
     rows = rows.withColumn("digest", F.when(takes_part, digest))
     usable = rows.where(takes_part).withColumn("size", F.size("vector"))
-    nodes = usable.groupBy("digest", "label", "size", "vector").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
-    )
     # These estimates only size the index and the tasks.
     distinct = F.approx_count_distinct("digest", 0.02).alias("count")
     labels = materialize(usable.groupBy("label", "size").agg(distinct))
@@ -79,7 +83,7 @@ def embedding_duplicates(
     region_rows = task_rows(rows.sparkSession, sum(total for _, total, _ in by_size), fitting)
 
     def through_index(size: int, total: int, largest_label: int) -> DataFrame:
-        alike = nodes.where(F.col("size") == size)
+        alike = usable.where(F.col("size") == size)
         rng = np.random.default_rng(seed)
         vectors = alike.select("size", "label", "vector")
         drawn = sample_by_stratum(vectors, "size", {size: total}, sample_values // size)
@@ -93,12 +97,13 @@ def embedding_duplicates(
         placed = skew_join(alike, broadcast_if_small(regions), ["label", "size"])
         return _route(placed, cliques, index, probes)
 
-    outcomes = nodes.selectExpr("digest", "0L AS n_links", "first_id AS component_id")
+    outcomes = usable.selectExpr("digest", "0L AS n_links", "vec_id AS component_id")
     if by_size:
         routed = union_all(through_index(*figures) for figures in by_size)
-        routed = materialize(routed.withColumn("node", F.monotonically_increasing_id()))
-        compared = _verify(_visits(routed), min_cosine, 2 * region_rows)
-        outcomes = _outcomes(routed, materialize(compared.union(_within_cliques(routed))))
+        nodes = _merged(materialize(routed.withColumn("node", F.monotonically_increasing_id())))
+        promising = _screened(nodes, min_cosine, 2 * region_rows)
+        compared = _verify(promising, lambda size: min_cosine, 2 * region_rows).drop("region")
+        outcomes = _outcomes(nodes, materialize(compared.union(_within_cliques(nodes))))
 
     component_id = F.coalesce("component_id", "vec_id")
     return skew_join(rows.select("vec_id", "digest"), outcomes, "digest", "left").select(
@@ -109,14 +114,14 @@ def embedding_duplicates(
     )
 
 
-def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -> DataFrame:
-    """Each node with its ``clique``, and its ``visits`` to the cells of each region of the grid.
+def _route(rows: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -> DataFrame:
+    """Each row with its ``clique``, its ``sketch``, and its ``visits`` to each region's cells.
 
-    Of two nodes in different cells, the one in the earlier cell travels, so they meet only once. A
-    node's own cell thus comes first.
+    Of two vectors in different cells, the one in the earlier cell travels, so they meet only once.
+    A vector's own cell thus comes first.
     """
 
-    @F.arrow_udf("clique int, visits array<struct<region long, cells array<int>>>")
+    @F.arrow_udf(_ROUTE)
     def traverse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for vectors, regions in batches:
             for first in range(0, len(vectors), _VECTORS_AT_ONCE):
@@ -124,19 +129,40 @@ def _route(nodes: DataFrame, cliques: Cliques, index: MultiIndex, probes: int) -
                 matrix = as_matrix(vectors[some])
                 nearest = np.column_stack([*islice(index.nearest_cells(matrix), probes)])
                 visits = _by_region(nearest, regions[some].to_numpy(), index.cells)
-                yield pa.StructArray.from_arrays([cliques.of(matrix), visits], ["clique", "visits"])
+                route = [cliques.of(matrix), sketch(matrix), visits]
+                yield pa.StructArray.from_arrays(route, ["clique", "sketch", "visits"])
+
+    routed = rows.withColumn("route", traverse("vector", "regions"))
+    first_id = F.col("vec_id").alias("first_id")
+    return routed.select("digest", first_id, "label", "size", "vector", "route.*")
+
 
-    routed = nodes.withColumn("route", traverse("vector", "regions"))
-    return routed.select("digest", "first_id", "label", "size", "copies", "vector", "route.*")
+def _merged(routed: DataFrame) -> DataFrame:
+    """One node for all the ``copies`` of a vector. Those that have no copy are not moved."""
+    single, repeated = split_repeated(routed, "digest")
+    merged = repeated.groupBy("digest", "label", "size", "vector").agg(
+        F.count("*").alias("copies"),
+        *[F.min(name).alias(name) for name in ("first_id", "node")],
+        *[F.min_by(name, "node").alias(name) for name in ("clique", "sketch", "visits")],
+    )
+    return union_all([single.withColumn("copies", F.lit(1).cast("long")), materialize(merged)])
 
 
-def _visits(routed: DataFrame) -> DataFrame:
+def _visits(nodes: DataFrame, carried: str) -> DataFrame:
     """A row for each node in each ``region``: its ``cells`` there, and if it is ``resident``."""
-    visits = routed.select("*", F.posexplode("visits").alias("turn", "visit"))
-    kept = ["label", "size", "node", "copies", "vector", "clique"]
+    visits = nodes.select("*", F.posexplode("visits").alias("turn", "visit"))
+    kept = ["label", "size", "node", "copies", F.col(carried).alias("vector"), "clique"]
     return visits.select(*kept, "visit.*", (F.col("turn") == 0).alias("resident"))
 
 
+def _screened(nodes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """The visits, with their vectors, on which a node's sketch comes near enough to another."""
+    near = _verify(_visits(nodes, "sketch"), partial(least_sketch_cosine, min_cosine), block_rows)
+    visit = F.struct("node", "region")
+    (promising,) = stored_filters(BloomFilter.of(near.withColumn("visit", visit), "visit"))
+    return promising.sift(_visits(nodes, "vector").withColumn("visit", visit), "visit")
+
+
 def _within_cliques(routed: DataFrame) -> DataFrame:
     """Each member of a clique, linked to all the other members that have its label."""
     clique = ["label", "size", "clique"]
@@ -158,12 +184,12 @@ def _by_region(nearest: np.ndarray, regions: np.ndarray, grid_cells: int) -> pa.
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[starts])), visits)
 
 
-def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _verify(visits: DataFrame, min_cosine: Callable[[int], float], block_rows: int) -> DataFrame:
     """Bring each region's visitors to its residents; if crowded, a block of each at a time.
 
     The residents are among the visitors, so only a crowded region has them sent a second time. Two
     blocks in the lane of one clique never meet, so its members are copied no more often as it
-    grows.
+    grows. ``min_cosine`` gives the threshold for each size of vector.
     """
     crowded = materialize(_crowded_regions(visits, block_rows))
     one_block = F.create_map(F.lit(NO_CLIQUE), F.lit(1).cast("long"))
@@ -191,11 +217,16 @@ def _verify(visits: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
             .groupBy(*_REGION, "visitor_lane", "visitor_block", "resident_lane", "resident_block")
         )
 
+    def compare(key: tuple[pa.Scalar, ...], guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        _, size, region, *_ = key
+        linked = _link(guests, hosts, min_cosine(size.as_py()))
+        return linked.append_column("region", pa.repeat(region, len(linked)))
+
     residents = visits.where("resident AND crowded").withColumn("cells", F.slice("cells", 1, 1))
     return (
         in_blocks(visits, "visitor", "resident")
         .cogroup(in_blocks(residents, "resident", "visitor"))
-        .applyInArrow(lambda guests, hosts: _link(guests, hosts, min_cosine), _VERIFIED)
+        .applyInArrow(compare, _VERIFIED)
     )
 
 
