@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.operators.joins import union_all
@@ -10,6 +10,7 @@ from perilbook.sources.workspace import materialize
 
 WORDS_SETTING = "spark.perilbook.bloomFilter.words"
 DEFAULT_WORDS = 1 << 22
+_USEFUL_KEYS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class BloomFilter:
 
         One shuffle can build several, told ``apart`` by further columns and picked with ``where``.
         """
-        words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
+        words = _allowed_words(rows.sparkSession)
         by_word = rows.groupBy(*apart, _word(key, words).alias("_word"))
         return cls(by_word.agg(F.bit_or(_bits(key)).alias("_bits")), words)
 
@@ -53,6 +54,11 @@ class BloomFilter:
         return rows.join(F.broadcast(self.table), may_be_in, how)
 
 
+def filter_capacity(spark: SparkSession) -> int:
+    """The most keys with which a filter of this session still holds back half of the others."""
+    return _allowed_words(spark) * _USEFUL_KEYS_PER_WORD
+
+
 def stored_filters(*filters: BloomFilter) -> list[BloomFilter]:
     """The same filters, computed now and in one step, for use in several places."""
     numbered = (bloom.table.withColumn("_filter", F.lit(n)) for n, bloom in enumerate(filters))
@@ -71,6 +77,10 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return repeats.others(rows, key), repeats.sift(rows, key)
 
 
+def _allowed_words(spark: SparkSession) -> int:
+    return int(spark.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
+
+
 def _word(key: str, words: int) -> Column:
     """Never null, so that a join adds no filter to the words' plan, and its shuffle is reused."""
     return F.expr(f"coalesce((xxhash64({key}) >>> 18) % {words}, 0)")
