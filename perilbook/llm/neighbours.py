@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from perilbook.llm.batches import offsets_of, ranges
 from perilbook.llm.kdtree import KdTree, squared_box_distances
+from perilbook.llm.sampling import sample_rows
 from perilbook.llm.vectors import (
     as_matrix,
     is_usable,
-    rows_by_size,
-    sample_matrix,
+    places_by_size,
+    project,
     squared_norms,
     task_rows,
 )
@@ -61,40 +62,53 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``, and other columns are ignored. The score is the
     exact Euclidean distance, ties go to the smaller ``vec_id``, and a query never finds its own id.
     Each true neighbour is found with probability ``confidence`` or more. Every candidate is
-    indexed; only the cell borders come from a sample, of ``sample_values`` components at most. A
-    task holds up to about ``shard_rows`` candidates and ``query_block_rows`` queries, however many
-    vectors are alike.
-
-    Only vectors of one size have a distance, so each size is searched on its own. Rows take no part
-    if their id is null, or if their vector is null, zero or not finite. A repeated candidate id
-    counts once, at its nearest, and a repeated query id is searched once, with its least vector of
-    a size that some candidate has. Empty inputs give no rows.
+    indexed; only the cell borders come from a sample, of ``sample_values`` projected components at
+    most. A task holds up to about ``shard_rows`` candidates and ``query_block_rows`` queries,
+    however many vectors are alike.
+
+    Only vectors of one size have a distance, so a query finds only candidates of its own size. All
+    sizes share one tree and one plan. Rows take no part if their id is null, or if their vector is
+    null, zero or not finite. A repeated candidate id counts once, at its nearest, and a repeated
+    query id is searched once, with its least vector of a size that some candidate has. Empty inputs
+    give no rows.
     """
     if not 0 < confidence < 1 or projections % 2 or min(k, projections) < 1:
         raise ValueError("confidence must lie in (0, 1), projections be even, and k be positive")
     spark, candidates = candidates.sparkSession, _vectors(candidates)
-    totals = rows_by_size(candidates)
-    queries = _vectors(queries).where(F.size("vector").isin([*totals]))
-    queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    size = F.size("vector").alias("size")
+    sizes = materialize(candidates.groupBy(size).count())
+    figures = sizes.selectExpr("sum(count)", "sum(count * size)", "max(size)")
+    total, values, longest = figures.first()
+    if not total:
+        return _nearest(spark.createDataFrame([], _FOUND), k)
+    queries = _vectors(queries).select("*", size)
+    queries = skew_join(queries, broadcast_if_small(sizes), "size", "left_semi")
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    def search_size(size: int) -> DataFrame:
-        asked, offered = (side.where(F.size("vector") == size) for side in (queries, candidates))
-        rows = task_rows(spark, totals[size], shard_rows)
-        matrix = np.random.default_rng(seed).standard_normal((size, projections))
-        sample = sample_matrix(offered, sample_values // size).reshape(-1, size)
-        top, _ = KdTree.build(sample @ matrix, len(sample) * rows / totals[size])
-        stretch = chi_square_quantile(confidence, projections)
-        search = _Search(matrix, top, k, stretch, query_block_rows)
-        return _search_cells(search, asked, offered, rows)
+    rows = task_rows(spark, total, shard_rows)
+    matrix = np.random.default_rng(seed).standard_normal((longest, projections))
+    drawn = sample_rows(candidates, sample_values // max(values // total, projections))
+    sample = _projected(drawn, matrix)
+    top, _ = KdTree.build(sample, len(sample) * rows / total)
+    stretch = chi_square_quantile(confidence, projections)
+    search = _Search(matrix, top, k, stretch, query_block_rows)
+    return _nearest(_search_cells(search, queries, candidates, rows), k)
 
-    found = [search_size(size) for size in rows_by_size(queries)]
-    return _nearest(union_all(found or [spark.createDataFrame([], _FOUND)]), k)
+
+def _projected(sample: DataFrame, matrix: np.ndarray) -> np.ndarray:
+    """The points of a sample. Only they are collected, so a very long vector costs no more."""
+
+    @F.arrow_udf("array<double>")
+    def point(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(project(vectors, matrix)), pa.list_(pa.float64()))
+
+    return as_matrix(sample.select(point("vector")).toArrow()[0]).reshape(-1, matrix.shape[1])
 
 
 def _search_cells(
     search: "_Search", queries: DataFrame, candidates: DataFrame, shard_rows: int
 ) -> DataFrame:
-    """What queries of one size find in their home shard, and then in the others within reach."""
+    """What the queries find in their home shard, and then in the others within reach."""
     rows = materialize(search.add_cell(candidates))
     shards = np.ones(1 << search.top.depth, np.int64)
     for cell, count in rows.groupBy("cell").count().collect():
@@ -143,7 +157,7 @@ class _Search:
     def add_cell(self, vectors: DataFrame) -> DataFrame:
         @F.arrow_udf("long")
         def cell(batch: pa.Array) -> pa.Array:
-            return pa.array(self.top.leaf_of(as_matrix(batch) @ self.matrix))
+            return pa.array(self.top.leaf_of(project(batch, self.matrix)))
 
         return vectors.withColumn("cell", cell("vector"))
 
@@ -154,7 +168,7 @@ class _Search:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in pa.Table.from_batches([batch]).to_batches(step):
-                    points = as_matrix(some["vector"]) @ self.matrix
+                    points = project(some["vector"], self.matrix)
                     reach = self._reach(points, some["bound"].to_numpy())
                     sent, cells = self.top.leaves_within(points, reach)
                     copies, targets = ranges(offsets_of(shards)[cells], shards[cells])
@@ -171,9 +185,12 @@ class _Search:
     def search_shard(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
         """Each query's best in one shard that are within its ``bound``."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(queries) and len(shard):
-            leaves = _Leaves(shard.sort_by("vec_id"), self.matrix)
-            batches = queries.combine_chunks().to_batches(_QUERIES_AT_ONCE)
+        offered = places_by_size(shard["vector"])
+        for size, asking in places_by_size(queries["vector"]).items():
+            if size not in offered:
+                continue
+            leaves = _Leaves(shard.take(offered[size]).sort_by("vec_id"), self.matrix[:size])
+            batches = queries.take(asking).combine_chunks().to_batches(_QUERIES_AT_ONCE)
             found += [self._search_leaves(batch, leaves) for batch in batches]
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
@@ -181,7 +198,7 @@ class _Search:
         """Take each query through the leaves, nearest first, until its stopping test holds."""
         ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_numpy()
         vectors = as_matrix(queries["vector"])
-        points = vectors @ self.matrix
+        points = vectors @ self.matrix[: vectors.shape[1]]
         gaps = squared_box_distances(points, leaves.points.min(axis=1), leaves.points.max(axis=1))
         best = np.full((len(ids), self.k), np.inf)
         best_ids = np.zeros(best.shape, np.int64)

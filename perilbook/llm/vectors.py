@@ -3,11 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from perilbook.llm.sampling import sample_rows
-
 _SMALLEST_TASK = 2048
 
 
@@ -20,15 +18,20 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & complete & ((least != 0) | (greatest != 0)), F.lit(False))
 
 
-def rows_by_size(vectors: DataFrame) -> dict[int, int]:
-    """The row count for each size of the column ``vector``, commonest first."""
-    sizes = vectors.groupBy(F.size("vector").alias("size")).count().collect()
-    return dict(sorted(sizes, key=lambda row: (row["count"], row["size"]), reverse=True))
+def places_by_size(vectors: pa.Array | pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """For each size of vector, the places of those that have it, in order."""
+    sizes = np.asarray(pc.list_value_length(vectors))
+    order = np.argsort(sizes, kind="stable")
+    distinct, firsts = np.unique(sizes[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, firsts[1:])))
 
 
-def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
-    """A repeatable sample of at most ``rows`` of the column ``vector``."""
-    return as_matrix(sample_rows(vectors, rows).toArrow()["vector"])
+def project(vectors: pa.Array, matrix: np.ndarray) -> np.ndarray:
+    """Vectors of any sizes, each times as many rows of ``matrix`` as it has components."""
+    points = np.empty((len(vectors), matrix.shape[1]))
+    for size, places in places_by_size(vectors).items():
+        points[places] = as_matrix(vectors.take(places)) @ matrix[:size]
+    return points
 
 
 def task_rows(spark: SparkSession, total: int, most: int) -> int:
