@@ -12,8 +12,9 @@ from xxhash import xxh64_intdigest
 from perilbook.llm.batches import text_batches
 from perilbook.llm.components import linked_groups
 from perilbook.llm.pigeonring import hamming_links
+from perilbook.operators.bloom import BloomFilter, filter_capacity, stored_filters
 from perilbook.operators.joins import skew_join
-from perilbook.sources.workspace import materialize
+from perilbook.sources.workspace import materialize, materialize_counted
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -56,18 +57,25 @@ def drop_near_duplicates(
 
     It is the row with the least ``doc_id``, nulls last. Rows that share an id are told apart by
     their texts, and of rows that share both, any one stays.
+
+    A Bloom filter of the rows that go or are repeated lets nearly all others stay where they were
+    read. Only if there are too many for the filter are all texts shuffled, with the same result.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
     ).alias("doc_id")
     groups = near_duplicate_groups(docs.select(identity, "text"), shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    # Ranking before the join lets each task discard its repeated rows ahead of the shuffle. The two
-    # share that shuffle only if their keys agree in type down to which fields may be null.
-    identity = identity.cast(keepers.schema["doc_id"].dataType).alias("doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    rows = docs.select(identity, F.struct("*").alias("row")).withColumn("copy", copy)
-    return rows.where(F.col("copy") == 1).join(keepers, "doc_id", "left_semi").select("row.*")
+    goes = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("goes")
+    fates = groups.groupBy("doc_id").agg(goes, F.count("*").alias("copies"))
+    surplus, n_surplus = materialize_counted(fates.where("goes OR copies > 1"))
+    # A ranking and a join share a shuffle only if their keys agree on which fields may be null.
+    identity = identity.cast(surplus.schema["doc_id"].dataType).alias("doc_id")
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    if n_surplus > filter_capacity(docs.sparkSession):
+        return _without_surplus(rows, surplus)
+    (doubtful,) = stored_filters(BloomFilter.of(surplus, "doc_id"))
+    untouched = doubtful.others(rows, "doc_id").select("row.*")
+    return untouched.union(_without_surplus(doubtful.sift(rows, "doc_id"), surplus))
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -87,6 +95,13 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
+def _without_surplus(rows: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Ranking before the join lets each task discard its repeated rows ahead of the shuffle."""
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    firsts = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return firsts.join(surplus.where("goes"), "doc_id", "left_anti").select("row.*")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]

@@ -14,7 +14,9 @@ from perilbook.llm import components as linking
 from perilbook.llm import queries
 from perilbook.llm.pigeonring import Ring, close_pairs, hamming_links
 from perilbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from perilbook.operators.bloom import DEFAULT_WORDS, WORDS_SETTING
 from tests.llm.samples import AWKWARD_TEXTS, components, documents, plan_of, prose, stored
+from tests.plans import executed_steps
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -105,10 +107,26 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
-def test_dropping_shuffles_the_texts_once(spark, corpus, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_beyond_the_filters_capacity_the_texts_are_shuffled_once(spark, corpus, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", WORDS_SETTING: "1"})
     plan = plan_of(drop_near_duplicates(queries.read_table(spark, corpus, "documents")))
     assert plan.partition("FileScan")[0].count("Exchange") == 1
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("words, most_moved", [(DEFAULT_WORDS, 0.12), (8, 0.4), (1, 1)])
+def test_only_doubtful_texts_move_and_the_filters_size_changes_no_row(
+    spark, corpus, settings, words, most_moved
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", WORDS_SETTING: str(words)})
+    docs = queries.read_table(spark, corpus, "documents")
+    firsts = {row.component_id for row in near_duplicate_groups(docs).collect()}
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+    scans = [step for step in executed_steps(kept) if "documents.parquet" in step.text]
+    shuffles = [step for scan in scans for step in scan.consumers if step.name == "Exchange"]
+    moved = sum(step.metric("shuffleRecordsWritten") for step in shuffles)
+    assert 0 < moved <= most_moved * docs.count()
 
 
 def test_no_documents(spark):
