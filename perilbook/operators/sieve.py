@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from perilbook.functions.text import fold
 from perilbook.operators.bloom import BloomFilter, stored_filters
 from perilbook.operators.coverage import PART_ID
-from perilbook.operators.filters import active_locations
+from perilbook.operators.filters import active_locations, in_force
 from perilbook.operators.joins import union_all
 from perilbook.operators.ledger import keyed_entries
 from perilbook.operators.locations import all_locations
-from perilbook.operators.policies import numbered_policies
+from perilbook.operators.policies import numbered_policies, policy_terms
 from perilbook.sources import Sources
 
 _BY_POLICY = ("policy", "policy_risk_location", "policy_coverage_part", "insured_names")
@@ -72,3 +72,14 @@ class Sieve:
         return src.with_locations(self.locations.sift).changed(
             ledger=lambda entries: self.numbers.sift(keyed_entries(entries), "policy_key")
         )
+
+
+def live_book(src: Sources, asof: date) -> Sources:
+    """The book without most of the locations that are not at risk on ``asof``, or their details.
+
+    It gives the same result as the whole book to any job that starts from ``live_locations``.
+    Nothing is stored: the filter is part of the job's plan, and all its scans share one broadcast.
+    """
+    policies = BloomFilter.of(in_force(policy_terms(src), asof), "policy_id")
+    live = policies.sift(active_locations(all_locations(src), asof), "policy_id")
+    return src.with_locations(BloomFilter.of(live, "location_id").sift)

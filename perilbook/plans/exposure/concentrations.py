@@ -17,6 +17,7 @@ from perilbook.operators.locations import (
 )
 from perilbook.operators.policies import policy_terms, with_product
 from perilbook.operators.properties import with_amounts
+from perilbook.operators.sieve import live_book
 from perilbook.operators.subtotals import at_levels
 from perilbook.report_date import AsOf, dated
 from perilbook.sources import Book, load_sources
@@ -38,7 +39,7 @@ def top_locations_by_state(
     Spark keeps only each task's own top ``count`` per state before it shuffles, so a state with
     most of the book is never sorted whole.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     valued = with_amounts(live_locations(src, asof), src, "contents")
     by_value = Window.partitionBy("country", "state").orderBy(F.desc("contents"), "location_id")
     return (
@@ -52,7 +53,7 @@ def top_locations_by_state(
 @dated
 def shared_address_clash(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Street addresses, such as art depots, where one fire would hit several policies at once."""
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     valued = with_amounts(live_locations(src, asof), src, "contents")
     return (
         skew_join(address_keys(src).distinct(), valued, "location_id")
@@ -98,7 +99,7 @@ def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = None) -> D
     ``dimensions`` names the columns that a row is split by, as in 'cod', 'c-d' or '---'. A location
     with several buildings counts once in each row that one of them falls in.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     letters = {"c": "construction_code", "o": "occupancy_code", "d": "decade"}
     levels = {
         "".join(choice): [letters[letter] for letter in choice if letter != "-"]
@@ -121,7 +122,7 @@ def building_class_cube(spark: SparkSession, book: Book, asof: AsOf = None) -> D
 @dated
 def limit_adequacy(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Each policy's limit beside the contents of its live locations, to find the underinsured."""
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     policies = policy_terms(src).join(greatest_policy_limit(src), "policy_id", "left")
     limit = F.col("limit_amount").cast(WHOLE)
     over_limit = F.when(F.max(limit).isNotNull(), F.count_if(F.col("contents") > limit))
@@ -147,7 +148,7 @@ def approx_contents_quantiles(
     A mergeable KLL sketch of whole numbers needs no sort and returns values that really occur, to
     the last digit. At the default size its rank error is about 0.02%.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     live = live_locations(src, asof, with_product(policy_terms(src), src))
     return (
         with_amounts(live, src, "contents")

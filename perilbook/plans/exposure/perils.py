@@ -19,6 +19,7 @@ from perilbook.operators.policies import (
 )
 from perilbook.operators.properties import AMOUNT_COLUMNS, with_amounts
 from perilbook.operators.report import reportable_policies, reported_flood_limit
+from perilbook.operators.sieve import live_book
 from perilbook.operators.subtotals import at_levels, with_blank_row
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import COVER_NAMES, DEFAULT_RULES, Rules
@@ -35,7 +36,7 @@ def peril_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> Da
     A location counts once in every row that one of its addresses puts it in, so the rows of a level
     can add up to more than the level above.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     amounts = ["contents", "eq_limit", "ws_limit"]
     place = ["country", "state", "postal_code"]
     levels = {"postal_code": place, "state": place[:2], "country": place[:1], "total": []}
@@ -57,7 +58,7 @@ def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> Da
 
     The report omits a flood limit if the policy is outside finance's book or has no defined limit.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     live = live_locations(src, asof, coverage.with_flood_eligibility(policy_terms(src), src))
     limit, eligible = F.col("flood_limit"), F.col("flood_eligible")
     return (
@@ -74,7 +75,7 @@ def flood_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> Da
 @dated
 def terrorism_accumulation(spark: SparkSession, book: Book, asof: AsOf = None) -> DataFrame:
     """Live contents by city, and how much of them carries TRIA or Terrorism cover."""
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     covers = (
         coverage.policy_limits(src, *COVER_NAMES)
         .where(coverage.is_covered())

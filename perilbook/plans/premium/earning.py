@@ -15,6 +15,7 @@ from perilbook.operators.locations import addresses, live_locations
 from perilbook.operators.policies import numbered_policies, with_product
 from perilbook.operators.properties import with_amounts
 from perilbook.operators.running import running_totals
+from perilbook.operators.sieve import live_book
 from perilbook.report_date import AsOf, dated
 from perilbook.sources import Book, Sources, load_sources
 
@@ -70,7 +71,7 @@ def location_premium_allocation(spark: SparkSession, book: Book, asof: AsOf = No
     difference between two rounded running totals, so the shares add up to the premium exactly. If
     no location has contents, all weigh the same.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     priced = skew_join(numbered_policies(src), gross_premiums(src.ledger, asof), "policy_key")
     valued = with_amounts(live_locations(src, asof, priced), src, "contents").select(
         "location_id",
@@ -106,7 +107,7 @@ def premium_by_state(spark: SparkSession, book: Book, asof: AsOf = None) -> Data
     src = load_sources(spark, book)
     place = F.struct(fold("state").alias("state"), fold("country_code").alias("country"))
     homes = (
-        addresses(src)
+        addresses(live_book(src, asof))
         .where(F.rtrim("state") != "")
         .groupBy("location_id")
         .agg(F.min(place).alias("home"))

@@ -9,6 +9,7 @@ from perilbook.operators.joins import skew_join
 from perilbook.operators.locations import addresses, buildings, live_locations, plausible_year
 from perilbook.operators.policies import numbered_policies
 from perilbook.operators.properties import with_amounts
+from perilbook.operators.sieve import live_book
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import CONSTRUCTION_CLASSES, CUSTOM_CLASS, OCCUPANCY_CLASSES
 from perilbook.sources import Book, load_sources
@@ -70,7 +71,7 @@ def location_data_completeness(spark: SparkSession, book: Book, asof: AsOf = Non
 
     Catastrophe models fall back on cautious defaults for whatever is missing here.
     """
-    src = load_sources(spark, book)
+    src = live_book(load_sources(spark, book), asof)
     address_checks = {"with_address": (F.trim("street") != "") & (F.trim("postal_code") != "")}
     building_checks = {
         "with_year": plausible_year(asof).isNotNull(),
