@@ -77,10 +77,30 @@ def distinct_details(limits: DataFrame) -> DataFrame:
 
 
 def with_limits(policies: DataFrame, src: Sources) -> DataFrame:
-    """A row for each limit of the policies, and one more for each policy with a null limit."""
-    sections = union_all([src.policy_coverage_part, src.policy.select("policy_id")])
-    parts = skew_join(sections, policies, "policy_id")
-    return optional_join(parts, labelled_limits(src), PART_ID, F.col(PART_ID).isNotNull())
+    """A row for each limit of the policies, and one more for each policy with a null limit.
+
+    The limits go to their policies, so the wide policy rows move once and not once for each part.
+    """
+    limits = skew_join(reported_limits(src), src.policy_coverage_part, PART_ID)
+    return skew_join(union_all([limits, src.policy.select("policy_id")]), policies, "policy_id")
+
+
+def reported_limits(src: Sources) -> DataFrame:
+    """Every limit, with null for whatever the report does not read from a limit of its kind.
+
+    ``is_share`` says if it is worded as a policy limit.
+    """
+    is_share = is_label("description", POLICY_LIMIT)
+    is_policy_limit = F.col("definition") == POLICY_LIMIT
+    is_cover = F.col("definition").isin(*FLAG_COLUMNS.values())
+    read_where = {
+        "definition": is_policy_limit | is_cover,
+        "is_not_covered": is_cover,
+        "amount": is_policy_limit | is_share,
+        "full_quota_amount": is_share,
+    }
+    values = [F.when(is_read, F.col(name)).alias(name) for name, is_read in read_where.items()]
+    return labelled_limits(src).select(PART_ID, "is_defined", is_share.alias("is_share"), *values)
 
 
 @shared_view

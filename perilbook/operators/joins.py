@@ -1,12 +1,14 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
+CROWDING_FACTOR = 2
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -52,6 +54,22 @@ def optional_join(rows: DataFrame, other: DataFrame, key: str, matched: Column)
     return rows.join(padded, F.when(matched, F.col(key)).eqNullSafe(F.col("_match"))).drop("_match")
 
 
+def crowded_tables(tables: Mapping[str, DataFrame], key: str) -> set[str]:
+    """The names of the tables that a shuffle by ``key`` would deal out unevenly.
+
+    Only those need a join that can be split, which moves both of its sides again. The others can
+    all meet in one partitioning. No row moves to find out: the driver gets a count per partition.
+    """
+    keys = union_all(rows.select(F.lit(name).alias("name"), key) for name, rows in tables.items())
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.dropna().groupBy("name", F.pmod(F.hash(key), F.lit(partitions))).count()
+    loads = defaultdict(list)
+    for name, _, count in counts.collect():
+        loads[name].append(count)
+    even = {name: sum(loads[name]) / partitions for name in loads}
+    return {name for name in loads if max(loads[name]) > CROWDING_FACTOR * even[name]}
+
+
 def pad_missing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add a row of nulls for every parent without children.
 

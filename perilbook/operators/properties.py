@@ -82,25 +82,21 @@ def flood_limit_values(properties: DataFrame, strict: bool = False) -> DataFrame
 
 
 def staged_amounts(src: Sources, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Per location the three winning texts and ``has_flood_limit``; and its distinct flood limits.
+    """Per location the three winning texts; and its flood limits, as often as they were entered.
 
     Both come from one stored pass over the properties. The flood limits are whole numbers as text,
     or, when ``strict``, also the texts that cannot be read.
     """
     texts = [name for name in AMOUNT_COLUMNS if name != "flood_limit"]
     number = plain_amount("property_value").cast("string")
-    entered = (F.col("property") == FLOOD_LIMIT) & is_populated()
-    flood_limit = F.when(entered, F.coalesce(number, "property_value") if strict else number)
-    reduced = materialize(
-        property_values(src, *AMOUNT_COLUMNS.values())
-        .groupBy("location_id", flood_limit.alias("flood_limit"))
-        .agg(*[_winning_text(AMOUNT_COLUMNS[name], strict).alias(name) for name in texts])
+    flood_limit = F.when(is_populated(), F.coalesce(number, "property_value") if strict else number)
+    is_flood = F.col("property") == FLOOD_LIMIT
+    value = F.when(is_flood, flood_limit).otherwise(F.col("property_value"))
+    values = materialize(
+        property_values(src, *AMOUNT_COLUMNS.values()).withColumn("property_value", value)
     )
-    winners = reduced.groupBy("location_id").agg(
-        *[F.max(name).alias(name) for name in texts],
-        (F.count("flood_limit") > 0).alias("has_flood_limit"),
-    )
-    return winners, reduced.select("location_id", "flood_limit").dropna()
+    floods = values.where(is_flood).selectExpr("location_id", "property_value AS flood_limit")
+    return location_property_max(values.where(~is_flood), texts, strict), floods.dropna()
 
 
 def _winning_text(label: str, strict: bool) -> Column:

@@ -7,8 +7,9 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilbook.functions.text import fold, is_label
+from perilbook.functions.text import fold
 from perilbook.operators import coverage, spine
+from perilbook.operators.bloom import split_repeated
 from perilbook.operators.columns import (
     clip_text,
     contents_fallback,
@@ -25,7 +26,13 @@ from perilbook.operators.filters import (
     is_in_term,
     is_reported_product,
 )
-from perilbook.operators.joins import is_broadcast, optional_join, skew_join, union_all
+from perilbook.operators.joins import (
+    crowded_tables,
+    is_broadcast,
+    optional_join,
+    skew_join,
+    union_all,
+)
 from perilbook.operators.ledger import premium_totals
 from perilbook.operators.locations import printed_addresses, printed_buildings
 from perilbook.operators.ordering import sort_pages, with_pages
@@ -91,7 +98,7 @@ _COVER_COLUMNS = (
     *("policy_id", "policy_number", "policy_key", "located", "in_book", "attachment_point"),
     *("insured_name", "effective_date", "expiration_date", "product", "underwriter"),
     *(coverage.PART_ID, "definition", "is_defined", "is_not_covered"),
-    *("amount", "full_quota_amount"),
+    *("amount", "full_quota_amount", "is_share"),
 )
 
 
@@ -122,8 +129,7 @@ def stored_cover(src: Sources, numbers: DataFrame | None = None) -> DataFrame:
         known = both.groupBy("policy_key").agg(is_in_book, F.bool_or("wanted").alias("wanted"))
         policies = skew_join(numbered_policies(src), known.where("wanted"), "policy_key")
     limits = coverage.with_limits(policy_parties(with_located(policies, src), src), src)
-    is_share = is_label("description", POLICY_LIMIT).alias("is_share")
-    return materialize(limits.select(*_COVER_COLUMNS, is_share))
+    return materialize(limits.select(*_COVER_COLUMNS))
 
 
 def listed_policies(cover: DataFrame) -> DataFrame:
@@ -137,9 +143,9 @@ def number_blocks(
 ) -> DataFrame:
     """All that is known by policy number, in every combination.
 
-    ``detailed`` picks the policies of ``cover`` whose details are shown. The blocks with at most
-    four rows to a number meet in one partitioning. The shares and the details can each have very
-    many, so each is attached by a join that is split on both sides.
+    ``detailed`` picks the policies of ``cover`` whose details are shown. The blocks meet in one
+    partitioning. But the shares and the details can each have very many rows to a number, and
+    where they do, they are attached afterwards by a join that is split on both sides.
     """
     cover = cover.where(F.col("policy_key").isNotNull())
     detailed &= F.col("located") & (F.col("definition") == POLICY_LIMIT)
@@ -156,12 +162,15 @@ def number_blocks(
         F.bool_or(detailed).alias("has_details"),
         *[F.max(name).alias(name) for name in coverage.DEDUCTIBLE_LABELS],
     ).join(premiums, "policy_key", "left")
-    for mark, block in {
-        "has_share": coverage.quota_share(cover.where("is_share")),
-        "has_details": coverage.distinct_details(cover.where(detailed)),
-    }.items():
-        numbers = optional_join(numbers, block, "policy_key", F.col(mark)).drop(mark)
-    return numbers
+    limits = {"has_share": cover.where("is_share"), "has_details": cover.where(detailed)}
+    blocks = {"has_share": coverage.quota_share, "has_details": coverage.distinct_details}
+    crowded = crowded_tables(limits, "policy_key")
+    for mark in sorted(blocks.keys() - crowded):
+        block = blocks[mark](limits[mark].repartition("policy_key"))
+        numbers = numbers.join(block, "policy_key", "left")
+    for mark in sorted(crowded):
+        numbers = optional_join(numbers, blocks[mark](limits[mark]), "policy_key", F.col(mark))
+    return numbers.drop(*blocks)
 
 
 def assemble_exposure(locations: DataFrame, numbers: DataFrame, rules: Rules) -> DataFrame:
@@ -236,10 +245,16 @@ def report_amounts(df: DataFrame, rules: Rules) -> DataFrame:
 def collapse_perils(
     df: DataFrame, perils: Sequence[str] = ("eq_limit", "eq_deductible", "flood_limit")
 ) -> DataFrame:
-    """Merge rows that differ only in their peril amounts, keeping the greatest of each."""
+    """Merge rows that differ only in their peril amounts, keeping the greatest of each.
+
+    The rows are wide and few of them merge, so they are stored, and only those whose hash may
+    repeat are shuffled.
+    """
     keys = [column for column in df.columns if column not in perils]
-    merged = df.groupBy(*keys).agg(*[F.max(peril).alias(peril) for peril in perils])
-    return merged.select(*df.columns)
+    hashed = materialize(df.withColumn("_hash", F.xxhash64(*keys)))
+    single, repeated = split_repeated(hashed, "_hash")
+    merged = repeated.groupBy(*keys).agg(*[F.max(peril).alias(peril) for peril in perils])
+    return union_all([single, merged]).select(*df.columns)
 
 
 def report_layout(

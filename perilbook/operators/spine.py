@@ -1,20 +1,19 @@
 """Joining locations to their addresses, buildings and amounts, moving as little as possible.
 
 These are the widest tables of the book. Rows of locations that will not be listed are dropped as
-they are read. Tables that are stored in buckets by location are joined where they lie. Otherwise,
-and for the few locations that would overload their bucket, the joins are split by adaptive
-execution.
+they are read. Tables that are stored in buckets by location are joined where they lie. The others
+are shuffled once, into a partitioning that they share. Only a table in which some location would
+overload its task has a join of its own, which is split by adaptive execution.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.operators.bloom import BloomFilter
-from perilbook.operators.joins import optional_join, union_all
+from perilbook.operators.joins import crowded_tables, optional_join, union_all
 from perilbook.operators.locations import all_locations
 from perilbook.operators.policies import policy_terms, with_located
 from perilbook.session import run_together
@@ -45,11 +44,13 @@ class Details:
 
     The ``joined`` tables meet them in one partitioning. Each of the ``split`` ones has a join of
     its own, and is listed under the column of ``joined`` that says if a location has such rows.
+    A table that is named in ``shown`` is attached only where that condition holds.
     """
 
     holds: Column
-    joined: Sequence[DataFrame]
+    joined: dict[str, DataFrame]
     split: dict[str, DataFrame]
+    shown: dict[str, Column]
 
 
 def crowded_locations(src: Sources) -> list[int]:
@@ -82,20 +83,36 @@ def distinct_locations(details: DataFrame) -> DataFrame:
 
 
 def location_details(
-    part: Part, views: Sequence[View], measures: DataFrame | None = None, keep_repeats: bool = False
+    part: Part,
+    views: Sequence[View],
+    measures: DataFrame | None = None,
+    keep_repeats: bool = False,
+    only_where: Mapping[View, Column] | None = None,
 ) -> Details:
     """Prepare ``views``, with any number of rows to a location, and ``measures``, with one at most.
 
-    Repeats are merged here, before one view could multiply those of another.
+    Repeats are merged here, before one view could multiply those of another. A view may be shown
+    ``only_where`` the listed location meets a condition; elsewhere it gives one row of nulls.
     """
-    stored = {f"_has_detail_{place}": view(part.src) for place, view in enumerate(views)}
-    tables = stored if keep_repeats else {mark: distinct_locations(stored[mark]) for mark in stored}
-    single = [] if measures is None else [measures]
-    if part.in_place:
-        return Details(part.holds, [*tables.values(), *single], {})
-    ids = union_all(stored[mark].selectExpr("location_id", f"true AS {mark}") for mark in stored)
-    present = ids.groupBy("location_id").agg(*[F.max(mark).alias(mark) for mark in stored])
-    return Details(part.holds, [*single, present], tables)
+    marks = {view: f"_has_detail_{place}" for place, view in enumerate(views)}
+    stored = {mark: view(part.src) for view, mark in marks.items()}
+    crowded = set() if part.in_place else crowded_tables(stored, "location_id")
+    joined, split = {} if measures is None else {"measures": measures}, {}
+    for mark, rows in stored.items():
+        if not (keep_repeats or part.in_place or mark in crowded):
+            # One shuffle then serves both the merging and the join.
+            rows = rows.dropna(subset="location_id").repartition("location_id")
+        tables = split if mark in crowded else joined
+        tables[mark] = rows if keep_repeats else distinct_locations(rows)
+    if part.in_place and measures is not None:
+        # The first join sets the partitioning, and the measures need not be in buckets.
+        joined["measures"] = joined.pop("measures")
+    if split:
+        ids = union_all(stored[mark].selectExpr("location_id", f"true AS {mark}") for mark in split)
+        present = [F.max(mark).alias(mark) for mark in split]
+        joined["present"] = ids.groupBy("location_id").agg(*present)
+    shown = {marks[view]: condition for view, condition in (only_where or {}).items()}
+    return Details(part.holds, joined, split, shown)
 
 
 def spine_policies(src: Sources) -> DataFrame:
@@ -135,11 +152,11 @@ def _attach(locations: DataFrame, details: Details) -> DataFrame:
     spread = F.coalesce("location_id", F.xxhash64("policy_number"))
     matches = (F.col("_spread") == F.col("_id")) & F.col("location_id").isNotNull()
 
-    def join(spine: DataFrame, table: DataFrame) -> DataFrame:
+    spine = locations.withColumn("_spread", spread)
+    for name, table in details.joined.items():
         renamed = table.withColumnRenamed("location_id", "_id")
-        return spine.join(renamed, matches, "left").drop("_id")
-
-    spine = reduce(join, details.joined, locations.withColumn("_spread", spread))
+        spine = spine.join(renamed, matches & details.shown.get(name, True), "left").drop("_id")
     for mark, table in details.split.items():
-        spine = optional_join(spine, table, "location_id", F.col(mark))
+        matched = F.col(mark) & details.shown.get(mark, True)
+        spine = optional_join(spine, table, "location_id", matched)
     return spine.drop("_spread", *details.split)

@@ -11,13 +11,13 @@ from perilbook.functions.text import fold
 from perilbook.operators import report, spine
 from perilbook.operators.columns import whole_amounts
 from perilbook.operators.filters import active_locations, is_in_term, is_reported_product
-from perilbook.operators.joins import optional_join, union_all
+from perilbook.operators.joins import union_all
 from perilbook.operators.locations import printed_addresses, printed_buildings
 from perilbook.operators.properties import AMOUNT_COLUMNS, staged_amounts
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEFAULT_RULES, Rules
 from perilbook.session import side_by_side
-from perilbook.sources import Book, load_sources
+from perilbook.sources import Book, Sources, load_sources
 from perilbook.sources.book import read_stored
 from perilbook.sources.sinks import export_report, read_export, stage_table, store_table
 from perilbook.sources.workspace import child_path, output_folder, scratch_scope
@@ -89,18 +89,21 @@ def staging_rows(
     """
     src = load_sources(spark, book).open()
 
-    def describe(part: spine.Part) -> tuple[spine.Details, DataFrame]:
+    def describe(part: spine.Part) -> spine.Details:
         texts, floods = staged_amounts(part.src, rules.strict)
-        return spine.location_details(part, [printed_buildings, printed_addresses], texts), floods
+
+        def flood_limits(_: Sources) -> DataFrame:
+            return floods
+
+        views = [printed_buildings, printed_addresses, flood_limits]
+        eligible = {flood_limits: F.col("flood_eligible")}
+        return spine.location_details(part, views, texts, only_where=eligible)
 
     def by_location() -> DataFrame:
-        details, floods = zip(*described)
         listed = active_locations(spine.listed_locations(report.listed_policies(cover), src), asof)
-        shows_flood = F.col("flood_eligible") & F.col("has_flood_limit")
-        rows = spine.location_spine(listed, details)
-        return optional_join(rows, union_all(floods), "location_id", shows_flood)
+        return spine.location_spine(listed, details)
 
-    cover, described, premiums = side_by_side(
+    cover, details, premiums = side_by_side(
         spark,
         lambda: report.stored_cover(src),
         lambda: list(map(describe, spine.location_parts(src))),
@@ -152,7 +155,8 @@ def report_from_staging(
         staged = exposure_staging_table(spark, book, asof, rules, folder)
     else:
         staged = read_stored(spark, staging, report.STAGING_COLUMNS)
-    reported = store_table(report.unstage(staged, asof, rules), folder, "exposure_report")
+    with scratch_scope():
+        reported = store_table(report.unstage(staged, asof, rules), folder, "exposure_report")
 
     product = fold("Product").alias("product")
     kept = is_in_term(asof) & is_reported_product(rules.excluded_products)
