@@ -5,6 +5,7 @@ import pytest
 from perilbook.operators import report
 from perilbook.operators.joins import crowded_tables
 from perilbook.plans.report.monthly import exposure_staging_table
+from perilbook.sources import load_sources
 from perilbook.specifications import STATEMENT_DATE, specification
 from tests.compare import assert_matches_sql
 from tests.plans import executed_steps
@@ -33,3 +34,12 @@ def test_only_a_table_with_a_hot_key_is_crowded(spark):
     keys = {"even": "id % 1000", "hot": "least(id, 2000)", "unkeyed": "if(id < 1000, id, NULL)"}
     tables = {name: spark.range(3000).selectExpr(f"{key} AS id") for name, key in keys.items()}
     assert crowded_tables({**tables, "empty": spark.range(0)}, "id") == {"hot"}
+
+
+def test_a_policy_is_not_shuffled_again_for_each_of_its_parts(spark, sample_book, monkeypatch):
+    monkeypatch.setattr(report, "materialize", lambda df: df)
+    src = load_sources(spark, sample_book)
+    cover = report.stored_cover(src)
+    policies = src.policy.count()
+    assert len(cover.collect()) > 2 * policies
+    assert max(moved_rows(cover, "underwriter")) == policies
