@@ -4,9 +4,10 @@ import pytest
 
 from perilbook.operators import report
 from perilbook.operators.joins import crowded_tables
-from perilbook.plans.report.monthly import exposure_staging_table
+from perilbook.plans.report.monthly import exposure_staging_table, staging_rows
 from perilbook.sources import load_sources
 from perilbook.specifications import STATEMENT_DATE, specification
+from tests.books import CODES, write_book
 from tests.compare import assert_matches_sql
 from tests.plans import executed_steps
 
@@ -43,3 +44,32 @@ def test_a_policy_is_not_shuffled_again_for_each_of_its_parts(spark, sample_book
     policies = src.policy.count()
     assert len(cover.collect()) > 2 * policies
     assert max(moved_rows(cover, "underwriter")) == policies
+
+
+def test_details_move_once_to_meet_and_once_for_the_last_join(spark, sample_book):
+    staged = staging_rows(spark, sample_book)
+    assert_matches_sql(staged, sample_book, specification("exposure_staging_table"))
+    for column in ("street", "year_built", "flood_limit", "underwriter", "policy_deductible"):
+        assert 1 <= len(moved_rows(staged, column)) <= 2, column
+
+
+def test_crowded_and_even_tables_still_meet_in_every_combination(spark, tmp_path):
+    # A made-up book. Policies 0 and 1 have many limits and flood limits; only 0 is in finance's.
+    ids = range(80)
+    crowd = [*((n, 1) for n in ids), *((n % 2, 2 + n % 14) for n in range(400))]
+    tables = {
+        "code_list": CODES,
+        "insurance_policy": [(n, f"A-{n}", "2024-01-01", "2025-01-01", 0, 1, 1) for n in ids],
+        "policy_risk_location": [(n, n, 1, None) for n in ids],
+        "postal_address": [(n, f"{n} Elm St", None, "Fresno", "CA", None, "US") for n in ids] * 2,
+        "policy_risk_location_building": [(0, 1900 + n % 3, *[None] * 6) for n in ids],
+        "custom_property": [(n, 3, str(amount)) for n, amount in crowd if n != 2],
+        "policy_coverage_part": [(n, n) for n in ids],
+        "policy_limit": [
+            *((n, 0, "Other", amount, None, False) for n, amount in crowd),
+            *((n, 1, "Policy Limit", 1, 4, False) for n in ids[:-1]),
+        ],
+        "v_bus": [(f"A-{n}",) for n in ids[::2]],
+    }
+    book = write_book(tmp_path, tables)
+    assert_matches_sql(staging_rows(spark, book), book, specification("exposure_staging_table"))
