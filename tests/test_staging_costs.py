@@ -3,12 +3,13 @@
 import pytest
 
 from perilbook.operators import report
+from perilbook.operators.bloom import WORDS_SETTING
 from perilbook.operators.joins import crowded_tables
 from perilbook.plans.report.monthly import exposure_staging_table, staging_rows
 from perilbook.sources import load_sources
 from perilbook.specifications import STATEMENT_DATE, specification
 from tests.books import CODES, write_book
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.plans import executed_steps
 
 
@@ -73,3 +74,18 @@ def test_crowded_and_even_tables_still_meet_in_every_combination(spark, tmp_path
     }
     book = write_book(tmp_path, tables)
     assert_matches_sql(staging_rows(spark, book), book, specification("exposure_staging_table"))
+
+
+@pytest.mark.parametrize("words, most_moved", [(1 << 22, 10), (1, 1006)])
+def test_only_rows_that_may_merge_are_shuffled_and_equal_hashes_merge_nothing(
+    spark, settings, words, most_moved
+):
+    settings({WORDS_SETTING: str(words)})
+    single = [(str(n), "x", n) for n in range(1000)]
+    # A hash skips nulls, so it cannot tell these two apart.
+    alike = [("a", None, 1), (None, "a", 2)]
+    merging = [(None, None, 3), (None, None, None), ("b", "b", 4), ("b", "b", 5)]
+    table = spark.createDataFrame([*single, *alike, *merging], "a string, b string, peril int")
+    merged = report.collapse_perils(table, ["peril"])
+    assert_same_rows(rows(merged), [*single, *alike, (None, None, 3), ("b", "b", 5)])
+    assert sum(moved_rows(merged, "a")) <= most_moved
