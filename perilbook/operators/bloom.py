@@ -48,6 +48,11 @@ class BloomFilter:
         """Just the rows that ``sift`` leaves out. Their ``key`` is certainly not in the filter."""
         return self._probe(rows, key, "left_anti")
 
+    def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """All rows, with a column ``name`` that says whether ``sift`` would keep them."""
+        probed = self._probe(rows, key, "left")
+        return probed.select(*rows.columns, F.col("_word").isNotNull().alias(name))
+
     def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
         unset = F.bitwise_not("_bits").bitwiseAND(_bits(key))
         may_be_in = (_word(key, self.words) == F.col("_word")) & (unset == 0)

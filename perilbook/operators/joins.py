@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,13 +62,14 @@ def crowded_tables(tables: Mapping[str, DataFrame], key: str) -> set[str]:
     all meet in one partitioning. No row moves to find out: the driver gets a count per partition.
     """
     keys = union_all(rows.select(F.lit(name).alias("name"), key) for name, rows in tables.items())
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = keys.dropna().groupBy("name", F.pmod(F.hash(key), F.lit(partitions))).count()
-    loads = defaultdict(list)
-    for name, _, count in counts.collect():
-        loads[name].append(count)
-    even = {name: sum(loads[name]) / partitions for name in loads}
-    return {name for name in loads if max(loads[name]) > CROWDING_FACTOR * even[name]}
+    return _crowded_names(keys, key)
+
+
+def crowded_subsets(rows: DataFrame, subsets: Mapping[str, Column], key: str) -> set[str]:
+    """``crowded_tables`` for subsets of one table, which may overlap, from one scan of it."""
+    names = F.array(*[F.when(holds, name) for name, holds in subsets.items()])
+    wanted = rows.where(reduce(or_, subsets.values()))
+    return _crowded_names(wanted.select(F.explode(names).alias("name"), key), key)
 
 
 def pad_missing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -85,5 +87,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _crowded_names(keys: DataFrame, key: str) -> set[str]:
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.dropna().groupBy("name", F.pmod(F.hash(key), F.lit(partitions))).count()
+    loads = defaultdict(list)
+    for name, _, count in counts.collect():
+        loads[name].append(count)
+    even = {name: sum(loads[name]) / partitions for name in loads}
+    return {name for name in loads if max(loads[name]) > CROWDING_FACTOR * even[name]}
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

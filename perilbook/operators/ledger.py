@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import MONEY, money_sum
+from perilbook.functions.dates import midnight
 from perilbook.functions.text import fold, is_label
 from perilbook.operators.filters import booked_ledger
 from perilbook.rules import DEDUCTION, PREMIUM
@@ -30,13 +31,18 @@ def amount_of(entry_type: str) -> Column:
     return F.when(is_label("amt_type", entry_type), F.col("amt"))
 
 
-def premium_totals(ledger: DataFrame) -> DataFrame:
-    """Per policy number, the sums of premium and of deductions; null where there are none."""
+def premium_totals(ledger: DataFrame, earlier: date | None = None) -> DataFrame:
+    """Per policy number, the sums of premium and of deductions; null where there are none.
+
+    With an ``earlier`` cutoff, the same pass also gives each sum as it stood then, in a column
+    named ``earlier_`` and the sum's name.
+    """
+    amounts = {"gross_policy_premium": amount_of(PREMIUM), "add_ded": amount_of(DEDUCTION)}
+    if earlier is not None:
+        booked = F.col("d_book") <= midnight(earlier)
+        amounts |= {f"earlier_{name}": F.when(booked, amount) for name, amount in amounts.items()}
     numbers = keyed_entries(ledger).groupBy("policy_key")
-    return numbers.agg(
-        F.sum(amount_of(PREMIUM)).cast(MONEY).alias("gross_policy_premium"),
-        F.sum(amount_of(DEDUCTION)).cast(MONEY).alias("add_ded"),
-    )
+    return numbers.agg(*[F.sum(amount).cast(MONEY).alias(name) for name, amount in amounts.items()])
 
 
 def gross_premiums(ledger: DataFrame, cutoff: date | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from perilbook.operators.filters import (
     is_reported_product,
 )
 from perilbook.operators.joins import (
-    crowded_tables,
+    crowded_subsets,
     is_broadcast,
     optional_join,
     skew_join,
@@ -108,9 +108,13 @@ def reportable_policies(src: Sources, first: date, last: date, rules: Rules) ->
     return exclude_products(policies, rules.excluded_products).drop("product")
 
 
-def premium_block(src: Sources, asof: date, rules: Rules) -> DataFrame:
-    """Gross premium, deductions and net premium per policy number, as booked by ``asof``."""
-    return net_premium(premium_totals(booked_ledger(src.ledger, asof, rules.ledger_source)))
+def premium_block(src: Sources, asof: date, rules: Rules, earlier: date | None = None) -> DataFrame:
+    """Gross premium, deductions and net premium per policy number, as booked by ``asof``.
+
+    The ``premium_totals`` of an ``earlier`` date come from the same scan of the ledger.
+    """
+    ledger = booked_ledger(src.ledger, asof, rules.ledger_source)
+    return net_premium(premium_totals(ledger, earlier))
 
 
 def stored_cover(src: Sources, numbers: DataFrame | None = None) -> DataFrame:
@@ -162,9 +166,10 @@ def number_blocks(
         F.bool_or(detailed).alias("has_details"),
         *[F.max(name).alias(name) for name in coverage.DEDUCTIBLE_LABELS],
     ).join(premiums, "policy_key", "left")
-    limits = {"has_share": cover.where("is_share"), "has_details": cover.where(detailed)}
+    subsets = {"has_share": F.col("is_share"), "has_details": detailed}
+    limits = {mark: cover.where(holds) for mark, holds in subsets.items()}
     blocks = {"has_share": coverage.quota_share, "has_details": coverage.distinct_details}
-    crowded = crowded_tables(limits, "policy_key")
+    crowded = crowded_subsets(cover, subsets, "policy_key")
     for mark in sorted(blocks.keys() - crowded):
         block = blocks[mark](limits[mark].repartition("policy_key"))
         numbers = numbers.join(block, "policy_key", "left")
@@ -216,13 +221,38 @@ def exposure_rows(
     return report_amounts(unrounded_rows(src, first, last, pricing, rules, paged), rules)
 
 
-def report_rows(src: Sources, asof: date, rules: Rules, ordered: bool = False) -> DataFrame:
-    """The report's 35 columns for one date."""
-    pricing = partial(premium_block, asof=asof, rules=rules)
-    rows = exposure_rows(src.open(), asof, asof, pricing, rules, paged=ordered)
+def report_rows(
+    src: Sources, asof: date, rules: Rules, ordered: bool = False, joined: DataFrame | None = None
+) -> DataFrame:
+    """The report's 35 columns for one date.
+
+    ``joined`` may give the ``exposure_rows`` of a longer period, priced as of that date and paged
+    if they are to be ``ordered``. The book is then not read again.
+    """
+    if joined is None:
+        pricing = partial(premium_block, asof=asof, rules=rules)
+        rows = exposure_rows(src.open(), asof, asof, pricing, rules, paged=ordered)
+    else:
+        rows = active_locations(in_force(joined, asof), asof)
     return report_layout(report_order(rows) if ordered else rows, rules.currency)
 
 
+def report_editions(
+    src: Sources, earlier: date, asof: date, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The ``report_rows`` of an ``earlier`` date and of ``asof``, from one stored join of the book.
+
+    Only the premiums, the terms in force and the removed locations depend on the date.
+    """
+    pricing = partial(premium_block, asof=asof, rules=rules, earlier=earlier)
+    rows = materialize(exposure_rows(src.open(), earlier, asof, pricing, rules))
+    totals = {name: F.col(f"earlier_{name}") for name in ("gross_policy_premium", "add_ded")}
+    return (
+        report_rows(src, earlier, rules, joined=net_premium(rows.withColumns(totals))),
+        report_rows(src, asof, rules, joined=rows),
+    )
+
+
 def unstage(staged: DataFrame, asof: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report's rows, in no order, from a staging table that was built for the same date."""
     rows = staged.select(*[F.col(heading).alias(heading.lower()) for heading in STAGING_COLUMNS])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilbook.functions.amounts import or_zero, plain_amount
+from perilbook.operators.bloom import BloomFilter, stored_filters
 from perilbook.operators.joins import skew_join, union_all
 from perilbook.operators.properties import named_properties
 from perilbook.rules import AMOUNT_PROPERTIES
@@ -39,6 +40,18 @@ REFERENCES = {
     ),
 }
 
+# The large relations whose rows, with their texts, are much wider than a hash.
+_WIDE_RELATIONS = (
+    "policy",
+    "address",
+    "policy_risk_location_building",
+    "custom_property",
+    "policy_limit",
+    "policy_deductible_sir",
+    "policy_named_insured",
+    "fact_prem",
+)
+
 
 def source_control_counts(
     spark: SparkSession, book: Book, finance_dir: str | PathLike | None = None
@@ -47,10 +60,25 @@ def source_control_counts(
 
     Fails naming the table or column if one is missing or mistyped. Later SQL statements of the
     session can read each relation by its name.
+
+    Of a wide relation only a hash of each row is shuffled, and then the rows whose hash repeats,
+    which are compared exactly. The call stores a filter of those hashes. It lasts as long as the
+    caller's ``scratch_scope``, or else the application.
     """
     src = load_sources(spark, book, finance_dir).open()
     src.create_views()
-    return union_all(_control_counts(name, src[name]) for name in RELATIONS)
+    hashed = {name: _with_hash(name, src[name]) for name in _WIDE_RELATIONS}
+    repeated = union_all(
+        rows.groupBy("_hash").count().where(F.col("count") > 1) for rows in hashed.values()
+    )
+    (repeats,) = stored_filters(BloomFilter.of(repeated, "_hash"))
+
+    def marked(name: str) -> DataFrame:
+        if name not in hashed:
+            return src[name].withColumn("may_repeat", F.lit(True))
+        return repeats.mark(hashed[name], "_hash", "may_repeat").drop("_hash")
+
+    return union_all(_control_counts(name, marked(name)) for name in RELATIONS)
 
 
 def orphan_rows(spark: SparkSession, book: Book) -> DataFrame:
@@ -91,14 +119,25 @@ def property_value_quarantine(
     return flagged.select(*keys, "copies", "is_location")
 
 
+def _with_hash(name: str, relation: DataFrame) -> DataFrame:
+    """48 bits tell nearly all of a trillion rows apart, and compress better than all 64."""
+    row_hash = F.xxhash64(F.lit(name), *relation.columns)
+    return relation.withColumn("_hash", F.shiftrightunsigned(row_hash, 16))
+
+
 def _control_counts(name: str, relation: DataFrame) -> DataFrame:
-    nulls = F.expr(" + ".join(f"int({column} IS NULL)" for column in relation.columns))
-    distinct = relation.groupBy(*relation.columns).agg(F.count("*").alias("copies"))
-    return distinct.select(
+    """Rows that ``may_repeat`` are grouped by value. The others are only counted, by their nulls."""
+    columns = relation.drop("may_repeat").columns
+    may_repeat = F.col("may_repeat")
+    nulls = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
+    values = [F.when(may_repeat, F.col(column)).alias(column) for column in columns]
+    groups = relation.groupBy(may_repeat, nulls.alias("nulls"), *values).count()
+    rows = F.col("count")
+    return groups.select(
         F.lit(name).alias("relation"),
-        or_zero(F.sum("copies")).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        or_zero(F.sum(F.col("copies") * nulls)).alias("null_cells"),
+        or_zero(F.sum(rows)).alias("row_count"),
+        or_zero(F.sum(F.when(may_repeat, 1).otherwise(rows))).alias("distinct_rows"),
+        or_zero(F.sum(rows * F.col("nulls"))).alias("null_cells"),
     )
 
 

@@ -13,7 +13,7 @@ from perilbook.operators.filters import booked_ledger, match_labels
 from perilbook.operators.joins import skew_join, union_all
 from perilbook.operators.ledger import amount_of, keyed_entries
 from perilbook.operators.policies import numbered_policies
-from perilbook.operators.report import REPORT_COLUMNS, premium_block, report_rows
+from perilbook.operators.report import REPORT_COLUMNS, premium_block, report_editions, report_rows
 from perilbook.plans.quality.report_audits import report_exclusion_reasons
 from perilbook.report_date import AsOf, dated
 from perilbook.rules import DEDUCTION, DEFAULT_RULES, PREMIUM, Rules
@@ -107,6 +107,10 @@ def report_differences(
         return read_stored(spark, path, REPORT_COLUMNS)
 
     month_before = (asof - timedelta(days=1)).replace(day=1)
+    # A join for both dates also reads amounts that neither shows, which must not fail a strict run.
+    if before is None and after is None and not rules.strict:
+        editions = report_editions(load_sources(spark, book), month_before, asof, rules)
+        return compare_reports(*editions)
     return compare_reports(edition(before, month_before), edition(after, asof))
 
 
