@@ -129,29 +129,26 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(*[F.count(name).alias(name) for name in _EDITIONS])
         .withColumn("group", _group_of("row"))
     )
-    groups = materialize(
+    groups = (
         rows.groupBy("group")
         .agg(
-            *[F.sum(name).alias(f"rows_{name}") for name in _EDITIONS],
+            (F.least(*map(F.max, _EDITIONS)) > 0).alias("in_both"),
             F.bool_or(F.col("before") != F.col("after")).alias("differs"),
         )
         .where("differs")
-        .withColumn(
-            "difference",
-            F.when(F.col("rows_before") == 0, "added")
-            .when(F.col("rows_after") == 0, "dropped")
-            .otherwise("changed"),
-        )
     )
-    is_changed = F.col("difference") == "changed"
-    changed = skew_join(rows, groups.where(is_changed).select("group"), "group", "left_semi")
+    difference = (
+        F.when(F.col("rows_before") == 0, "added")
+        .when(F.col("rows_after") == 0, "dropped")
+        .otherwise("changed")
+    )
     names = F.transform(F.sort_array("places"), lambda place: F.lit(list(REPORT_COLUMNS))[place])
-    return groups.join(_changed_places(changed), "group", "left").select(
+    return _changed_places(skew_join(rows, groups, "group")).select(
         "group.*",
-        "difference",
+        difference.alias("difference"),
         "rows_before",
         "rows_after",
-        F.when(is_changed, F.concat_ws(",", names)).alias("changed_columns"),
+        F.when(difference == "changed", F.concat_ws(",", names)).alias("changed_columns"),
     )
 
 
@@ -204,15 +201,23 @@ def _group_of(row: str) -> Column:
 
 
 def _changed_places(rows: DataFrame) -> DataFrame:
-    """Per group, the ``places`` of the columns that have a value in one edition only."""
+    """Per group, its rows in each edition, and the ``places`` of columns with a value in only one.
+
+    The rows are counted by their first cell. A group that is not ``in_both`` gives just that one.
+    """
     cells = F.array(*[F.col("row")[name].cast("string") for name in REPORT_COLUMNS])
+    cells = F.when(F.col("in_both"), cells).otherwise(F.array(F.lit(None)))
+    is_first, is_one_sided = F.col("place") == 0, F.least(*_EDITIONS) == 0
     return (
         rows.select("group", *_EDITIONS, F.posexplode(cells).alias("place", "value"))
         .groupBy("group", "place", "value")
-        .agg(F.least(*map(F.max, _EDITIONS)).alias("fewest"))
-        .where(F.col("fewest") == 0)
+        .agg(*[F.sum(name).alias(name) for name in _EDITIONS])
+        .where(is_first | is_one_sided)
         .groupBy("group")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(
+            *[F.sum(F.when(is_first, F.col(name))).alias(f"rows_{name}") for name in _EDITIONS],
+            F.collect_set(F.when(is_one_sided, F.col("place"))).alias("places"),
+        )
     )
 
 

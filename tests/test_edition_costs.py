@@ -72,3 +72,29 @@ def test_a_strict_comparison_ignores_amounts_that_neither_edition_shows(spark, t
     between = covered(1, "between", "2024-05-02", "2024-05-31")
     book = small_book(tmp_path, *between, value(1, "TBD"))
     assert rows(report_differences(spark, book, rules=Rules(strict=True))) == []
+
+
+def test_a_comparison_stores_one_step_and_counts_null_keys_and_repeats(spark, monkeypatch):
+    def edition(*cells: tuple):
+        named = spark.createDataFrame(cells, "Policy_Number string, location_ID long, City string")
+        others = [name for name in report.REPORT_COLUMNS if name not in named.columns]
+        return named.selectExpr("*", *[f"string(NULL) AS `{name}`" for name in others])
+
+    same, dropped, added = ("same", 1, None), ("old", None, "x"), (None, 2, None)
+    before = edition(same, dropped, dropped, (None, None, None), ("A", 3, "x"), ("a", 3, "x"))
+    after = edition(same, added, added, (None, None, ""), ("a ", 3, "x"))
+    plans = []
+    monkeypatch.setattr(
+        reconciliation, "materialize", lambda df: plans.append(df) or materialize(df)
+    )
+
+    assert_same_rows(
+        rows(reconciliation.compare_reports(before, after)),
+        [
+            ("old", None, "dropped", 2, 0, None),
+            (None, 2, "added", 0, 2, None),
+            (None, None, "changed", 1, 1, "City"),
+            ("a", 3, "changed", 2, 1, "Policy_Number"),
+        ],
+    )
+    assert len(plans) == 1
